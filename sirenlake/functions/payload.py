@@ -1,0 +1,33 @@
+"""Strict decoding of the JSON payloads that the message broker carries."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from sirenlake.schema import text_schema
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_enclosed(payload: str, fields: Sequence[str]) -> Column:
+    """Parse ``[<payload>, <end mark>]`` into an array for :func:`enclosed_object` to open.
+
+    ``from_json`` stops after the first value and so overlooks whatever trails it. Enclosing the
+    payload makes the one parse prove that it is complete and alone. The end mark is the
+    payload's own hash, which the payload cannot imitate.
+    """
+    before_mark = F.lit(f',{{"{fields[0]}":"')
+    text = F.concat(F.lit("["), payload, before_mark, _end_mark(payload), F.lit('"}]'))
+    return F.from_json(text, ArrayType(text_schema(fields)), _STRICT_JSON)
+
+
+def enclosed_object(parsed: str, payload: str, fields: Sequence[str]) -> Column:
+    """The payload as a struct of ``fields``, or null unless it is one complete JSON object."""
+    reached_end = F.get(parsed, 1)[fields[0]] == _end_mark(payload)
+    return F.when(reached_end, F.get(parsed, 0))
+
+
+def _end_mark(payload: str) -> Column:
+    return F.xxhash64(payload).cast("string")
