@@ -1,0 +1,54 @@
+"""Reading the broker's messages: ``msg_id``, ``received_at`` and a JSON ``payload``."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sirenlake.functions.evaluation import evaluate_once
+from sirenlake.functions.formats import HOUR, MINUTE
+from sirenlake.functions.missing import is_blank
+from sirenlake.functions.payload import enclosed_object, parse_enclosed
+from sirenlake.schema import EVENT_ID, INCIDENT_COLUMNS
+
+# A message that is received further than this from the event it reports is too late to count.
+TIMELY_SECONDS = 2 * HOUR
+
+# How far a source may hand messages over out of the order of `received_at`.
+DISORDER_SECONDS = 1 * MINUTE
+
+
+def decode(feed: DataFrame, fields: Sequence[str] = INCIDENT_COLUMNS) -> DataFrame:
+    """Add the event id, the other ``fields`` and ``status``. Asking for fewer fields is faster.
+
+    ``status`` is ``malformed`` unless the payload is one complete JSON object, and the fields are
+    then null. It is ``no_id`` for an object with a blank event id and ``ok`` otherwise.
+    """
+    fields = list(dict.fromkeys([EVENT_ID, *fields]))
+    status = (
+        F.when(F.col("record").isNull(), "malformed").when(is_blank(EVENT_ID), "no_id").otherwise("ok")
+    )
+    return (
+        evaluate_once(feed, parsed=parse_enclosed("payload", fields))
+        .withColumn("record", enclosed_object("parsed", "payload", fields))
+        .select("*", "record.*")
+        .withColumn("status", status)
+        .drop("parsed", "record")
+    )
+
+
+def usable_messages(feed: DataFrame, fields: Sequence[str] = INCIDENT_COLUMNS) -> DataFrame:
+    """The messages that decode to a record with an event id."""
+    return decode(feed, fields).where(~is_blank(EVENT_ID)).drop("payload", "status")
+
+
+def is_timely(seconds: str) -> Column:
+    """The message was received close to the moment in ``seconds``, before it or after."""
+    delay = f"unix_micros(received_at) - {seconds} * 1000000"
+    return F.expr(f"abs({delay}) <= {TIMELY_SECONDS * 1_000_000}")
+
+
+def complete_until(batch: DataFrame) -> float:
+    """The second before which no later batch can bring a ``received_at``, judging by this one."""
+    latest = batch.selectExpr("max(unix_seconds(received_at))").first()[0]
+    return float("-inf") if latest is None else float(latest - DISORDER_SECONDS)
