@@ -1,6 +1,7 @@
 """Strict decoding of the JSON payloads that the message broker carries."""
 
 from collections.abc import Sequence
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,24 +11,21 @@ from sirenlake.schema import text_schema
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Random, so that no payload can imitate it. It never shows in a result.
+_END_MARK = token_hex(8)
 
-def parse_enclosed(payload: str, fields: Sequence[str]) -> Column:
-    """Parse ``[<payload>, <end mark>]`` into an array for :func:`enclosed_object` to open.
-
-    ``from_json`` stops after the first value and so overlooks whatever trails it. Enclosing the
-    payload makes the one parse prove that it is complete and alone. The end mark is the
-    payload's own hash, which the payload cannot imitate.
-    """
-    before_mark = F.lit(f',{{"{fields[0]}":"')
-    text = F.concat(F.lit("["), payload, before_mark, _end_mark(payload), F.lit('"}]'))
-    return F.from_json(text, ArrayType(text_schema(fields)), _STRICT_JSON)
 
+def parse_object(payload: str, fields: Sequence[str]) -> Column:
+    """The payload as a struct of text ``fields``, or null unless it is one complete JSON object.
 
-def enclosed_object(parsed: str, payload: str, fields: Sequence[str]) -> Column:
-    """The payload as a struct of ``fields``, or null unless it is one complete JSON object."""
-    reached_end = F.get(parsed, 1)[fields[0]] == _end_mark(payload)
-    return F.when(reached_end, F.get(parsed, 0))
+    ``from_json`` stops after the first value and so overlooks whatever trails it. Parsing
+    ``[<payload>, <end mark>]`` instead proves in the same pass that the payload stands alone.
+    """
+    enclosed = F.concat(F.lit("["), payload, F.lit(f',{{"{fields[0]}":"{_END_MARK}"}}]'))
+    parsed = F.from_json(enclosed, ArrayType(text_schema(fields)), _STRICT_JSON)
 
+    def first_if_marked(values: Column) -> Column:
+        return F.when(F.get(values, 1)[fields[0]] == _END_MARK, F.get(values, 0))
 
-def _end_mark(payload: str) -> Column:
-    return F.xxhash64(payload).cast("string")
+    # The lambda names the parsed array, which would otherwise be parsed once for each use.
+    return F.transform(F.array(parsed), first_if_marked)[0]

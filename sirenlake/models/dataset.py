@@ -23,17 +23,19 @@ def slow_examples(clean: DataFrame, *extra_keys: Column) -> DataFrame:
     """The distinct rows of features and 0/1 ``label``, with their number as ``weight``.
 
     All features are categories, so these rows tell a learner what the incidents would, and their
-    number hardly grows with the data.
+    number hardly grows with the data. They are checkpointed, since training reads them often.
     """
     label = F.col("slow_response").cast("double").alias("label")
-    return clean.groupBy(*extra_keys, *FEATURE_COLUMNS, label).agg(F.count("*").alias("weight"))
+    rows = clean.groupBy(*extra_keys, *FEATURE_COLUMNS, label).agg(F.count("*").alias("weight"))
+    return stage(rows).frame
 
 
 def minutes_examples(clean: DataFrame) -> DataFrame:
     """The distinct rows of features, with mean minutes as ``label`` and number as ``weight``."""
-    return response_totals(clean, *FEATURE_COLUMNS).selectExpr(
+    rows = response_totals(clean, *FEATURE_COLUMNS).selectExpr(
         *FEATURE_COLUMNS, "hundredths / (100 * incidents) AS label", "incidents AS weight"
     )
+    return stage(rows).frame
 
 
 def awaiting_arrival(raw: DataFrame) -> DataFrame:

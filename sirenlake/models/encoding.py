@@ -8,7 +8,7 @@ and tree models alike.
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -49,22 +49,28 @@ class TargetEncoding:
     codes: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, weight: float, mean: float, link: Link) -> "TargetEncoding":
-        """Learn the codes from examples whose total ``weight`` and ``mean`` label are given."""
+    def fit(cls, examples: DataFrame, link: Link) -> "TargetEncoding":
+        """Learn the codes from rows of features, ``label`` and ``weight``."""
         pairs = ", ".join(f"'{name}', {value}" for name, value in CATEGORIES.items())
-        smoothed = (F.col("total") + SMOOTHING_ROWS * mean) / (F.col("weight") + SMOOTHING_ROWS)
-        codes = (
+        values = stage(
             examples.selectExpr("*", f"stack({len(CATEGORIES)}, {pairs}) AS (category, value)")
             .groupBy("category", "value")
-            .agg(F.expr("double(sum(weight)) AS weight"), F.expr("sum(weight * label) AS total"))
-            .where(F.col("weight") >= max(2, weight / RAREST_CODED))
-            .select(
-                *("category", "value", "weight"),
-                F.expr("total / weight AS mean_label"),
-                (_linked(smoothed, link) - _linked(F.lit(mean), link)).alias("code"),
+            .agg(F.expr("double(sum(weight)) AS weight"), F.expr("sum(weight * label) AS total")),
+            rows=F.expr(f"sum(weight) / {len(CATEGORIES)}"),
+            mean=F.expr("sum(total) / sum(weight)"),
+        )
+        mean = f"{values.totals['mean']!r}D"
+        smoothed = f"(total + {SMOOTHING_ROWS} * {mean}) / (weight + {SMOOTHING_ROWS})"
+        frequent = values.frame.where(f"weight >= {max(2, values.totals['rows'] / RAREST_CODED)}")
+        return cls(
+            frequent.selectExpr(
+                "category",
+                "value",
+                "weight",
+                "total / weight AS mean_label",
+                f"{_linked(smoothed, link)} - {_linked(mean, link)} AS code",
             )
         )
-        return cls(stage(codes).frame)
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add the array ``codes``, with one code per category. Works on streams too."""
@@ -84,5 +90,5 @@ class TargetEncoding:
         return cls(read_parquet(spark, _CODES_SCHEMA, path))
 
 
-def _linked(mean: Column, link: Link) -> Column:
-    return F.ln(mean / (1 - mean) if link == "logit" else mean)
+def _linked(mean: str, link: Link) -> str:
+    return f"ln({mean} / (1 - {mean}))" if link == "logit" else f"ln({mean})"

@@ -31,18 +31,14 @@ class TrainingSet:
         prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
             "double(id) AS label", "0.5D AS weight"
         )
-        staged = stage(
-            examples.unionByName(prior, allowMissingColumns=True),
-            weight=F.sum("weight"),
-            mean=F.expr("sum(weight * label) / sum(weight)"),
-        )
-        encoding = TargetEncoding.fit(staged.frame, link=link, **staged.totals)
-        vectors = encoding.transform(staged.frame).select(_features(), "label", "weight")
+        examples = examples.unionByName(prior, allowMissingColumns=True)
+        encoding = TargetEncoding.fit(examples, link)
+        vectors = encoding.transform(examples).select(_features(), "label", "weight")
         return cls(encoding, stage(vectors).frame)
 
 
 def logistic_regression(penalty: float = 1e-4) -> Estimator:
-    return LogisticRegression(weightCol="weight", regParam=penalty)
+    return LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4)
 
 
 def with_probability(classifier: Model, encoded: DataFrame) -> DataFrame:

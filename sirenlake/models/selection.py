@@ -1,17 +1,16 @@
 """Choosing a classifier and its settings by cross-validation."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from functools import reduce
 from itertools import product
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sirenlake.concurrency import concurrently
 from sirenlake.models.dataset import slow_examples
 from sirenlake.models.evaluation import outcomes_of, quality
 from sirenlake.models.response import (
@@ -23,11 +22,6 @@ from sirenlake.models.response import (
 from sirenlake.schema import EVENT_ID
 from sirenlake.sources.scratch import stage
 
-_Item = TypeVar("_Item")
-_Result = TypeVar("_Result")
-
-_CONCURRENT_FITS = 8
-
 
 class Candidate(NamedTuple):
     model: str
@@ -66,7 +60,7 @@ def cross_validate(
     spark = training_rows.sparkSession
     candidates = candidates or default_candidates()
     fold_of_row = F.pmod(F.xxhash64(EVENT_ID), F.lit(folds)).alias("fold")
-    examples = stage(slow_examples(training_rows, fold_of_row)).frame
+    examples = slow_examples(training_rows, fold_of_row)
 
     def prepare(fold: int) -> tuple[DataFrame, DataFrame]:
         training = TrainingSet.from_examples(examples.where(F.col("fold") != fold), "logit")
@@ -80,8 +74,8 @@ def cross_validate(
             {"model": F.lit(candidate.model), "settings": F.lit(candidate.settings)}
         )
 
-    splits = _concurrently(spark, prepare, range(folds))
-    scored = reduce(DataFrame.union, _concurrently(spark, validate, product(candidates, splits)))
+    splits = concurrently(spark, prepare, range(folds))
+    scored = reduce(DataFrame.union, concurrently(spark, validate, product(candidates, splits)))
     leaderboard = stage(_leaderboard(scored)).frame
 
     best = leaderboard.where("is_best").select("model", "settings").first()
@@ -105,12 +99,3 @@ def _leaderboard(scored: DataFrame) -> DataFrame:
         .withColumn("model_rank", F.row_number().over(best_first))
         .withColumn("is_best", F.col("model_rank") == 1)
     )
-
-
-def _concurrently(
-    spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item]
-) -> list[_Result]:
-    """Submit the items' Spark jobs side by side; each alone is too small to fill a cluster."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]

@@ -1,42 +1,93 @@
-"""Comparing groups fairly when each of them handles a different mix of work."""
+"""Comparing groups fairly when each of them handles a different mix of work.
 
-from pyspark.sql import DataFrame, Window
+Minutes are modelled as the *level* of the group, which is the overall mean plus the group's
+effect, plus an effect of the kind of work. The two are fitted in turn (backfitting). The incidents
+are read once; the iterations work on *cells*, one row of totals per group and kind.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sirenlake.functions.literals import array_literal
 from sirenlake.functions.missing import is_blank
 from sirenlake.operators.response import response_totals
-from sirenlake.sources.scratch import stage
+from sirenlake.sources.scratch import Staged, stage
+
+MAX_INLINE_GROUPS = 2000
 
 
 def mix_adjusted_response(
-    clean: DataFrame, key: str = "nypd_pct_cd", mix: str = "typ_desc", iterations: int = 10
+    clean: DataFrame,
+    key: str = "nypd_pct_cd",
+    mix: str = "typ_desc",
+    iterations: int = 10,
+    max_inline_groups: int = MAX_INLINE_GROUPS,
 ) -> DataFrame:
-    """Per non-blank ``key``: its mean minutes, and ``adjusted_mins`` with ``mix`` taken out.
-
-    Minutes are modelled as the overall mean plus an effect of ``key`` plus an effect of ``mix``,
-    and ``adjusted_mins`` is the sum of the first two. The effects of ``mix`` and of ``key`` are
-    fitted in turn (backfitting). The incidents are read once. The iterations work on one row of
-    totals per combination of the two, and all share one shuffle of those rows.
-    """
-    totals = response_totals(clean.where(~is_blank(key)), key, mix)
-    cells = stage(totals.selectExpr(key, mix, "incidents", "hundredths / 100 AS minutes")).frame
-    sums = [F.sum("incidents").alias("incidents"), F.sum("minutes").alias("minutes")]
-    keys = stage(cells.groupBy(key).agg(*sums), mean=F.expr("sum(minutes) / sum(incidents)"))
-
-    by_mix = cells.repartition(mix)
-    same_mix = Window.partitionBy(mix)
-    unexplained = F.expr("sum(minutes - incidents * adjusted_mins)").over(same_mix)
-    mix_effect = unexplained / F.sum("incidents").over(same_mix)
-    adjusted = F.expr("sum(minutes - incidents * mix_effect) / sum(incidents) AS adjusted_mins")
-
-    fitted = keys.frame.withColumn("adjusted_mins", F.lit(keys.totals["mean"]).cast("double"))
-    for _ in range(iterations):
-        fitted = (
-            by_mix.join(fitted.select(key, "adjusted_mins").hint(keys.join_hint()), key)
-            .withColumn("mix_effect", mix_effect)
-            .groupBy(key)
-            .agg(*sums, adjusted)
+    """Per non-blank ``key``: its mean minutes, and ``adjusted_mins`` with ``mix`` taken out."""
+    cells = stage(
+        response_totals(clean.where(~is_blank(key)), key, mix).selectExpr(
+            f"{key} AS grp", f"{mix} AS kind", "incidents", "hundredths / 100 AS minutes"
         )
-    return fitted.selectExpr(
-        key, "incidents", "minutes / incidents AS avg_response_mins", "adjusted_mins"
+    ).frame
+    groups = stage(
+        cells.groupBy("grp").agg(
+            F.sum("incidents").alias("incidents"), F.sum("minutes").alias("minutes")
+        ),
+        mean=F.expr("coalesce(sum(minutes) / sum(incidents), 0)"),
+    )
+    fit = _fit_inline if 0 < groups.rows <= max_inline_groups else _fit_by_joins
+    return fit(cells, groups, iterations).selectExpr(
+        f"grp AS {key}",
+        "incidents",
+        "minutes / incidents AS avg_response_mins",
+        "level AS adjusted_mins",
     )
+
+
+def _fit_inline(cells: DataFrame, groups: Staged, iterations: int) -> DataFrame:
+    """With few groups, their levels travel in the plan, and an iteration is one aggregation."""
+    names, incidents, minutes = zip(*groups.frame.collect())
+    place = F.array_position(array_literal(names, "string"), F.col("grp")).cast("int") - 1
+    kinds = stage(
+        cells.groupBy("kind")
+        .agg(
+            F.collect_list(F.struct(place.alias("place"), "incidents")).alias("cells"),
+            F.sum("incidents").alias("kind_incidents"),
+            F.sum("minutes").alias("kind_minutes"),
+        )
+        .drop("kind")
+    ).frame
+
+    expected = "aggregate(cells, 0D, (total, cell) -> total + cell.incidents * levels[cell.place])"
+    levels = [groups.totals["mean"]] * len(names)
+    for _ in range(iterations):
+        explained = (
+            kinds.withColumn("levels", array_literal(levels, "double"))
+            .selectExpr("cells", f"(kind_minutes - {expected}) / kind_incidents AS effect")
+            .selectExpr("effect", "inline(cells)")
+            .groupBy("place")
+            .agg(F.expr("sum(incidents * effect)"))
+        )
+        levels = [(minutes[at] - total) / incidents[at] for at, total in sorted(explained.collect())]
+    return groups.frame.withColumn("level", array_literal(levels, "double")[place])
+
+
+def _fit_by_joins(cells: DataFrame, groups: Staged, iterations: int) -> DataFrame:
+    """The same fit for any number of groups, with levels and effects held in tables."""
+    levels = stage(groups.frame.withColumn("level", F.lit(groups.totals["mean"])))
+    for _ in range(iterations):
+        effects = stage(
+            cells.join(levels.for_join("grp", "level"), "grp")
+            .groupBy("kind")
+            .agg(F.expr("sum(minutes - incidents * level) / sum(incidents) AS effect"))
+        )
+        levels = stage(
+            cells.join(effects.for_join(), "kind")
+            .groupBy("grp")
+            .agg(
+                F.expr("sum(incidents) AS incidents"),
+                F.expr("sum(minutes) AS minutes"),
+                F.expr("sum(minutes - incidents * effect) / sum(incidents) AS level"),
+            )
+        )
+    return levels.frame

@@ -4,21 +4,22 @@ from collections.abc import Sequence
 from math import dist, isqrt
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.functions.evaluation import evaluate_once
+from sirenlake.functions.literals import array_literal
 from sirenlake.operators.locations import location_counts
 from sirenlake.sources.scratch import Staged, stage
 
 Point = tuple[float, float]
 
 # The map is summarised in about this many tiles a side to choose the starting points.
-_TILES_PER_SIDE = 150
+_TILES_PER_SIDE = 400
 _SEEDING_ITERATIONS = 200
 
 
-def staging_points(raw: DataFrame, points: int = 25, tolerance_feet: float = 50.0) -> DataFrame:
+def staging_points(raw: DataFrame, points: int = 25, tolerance_feet: float = 90.0) -> DataFrame:
     """Per point: ``x`` and ``y``, the ``incidents`` nearest to it and their mean squared distance.
 
     Lloyd's iterations run in Spark over the distinct locations, weighted by their incidents,
@@ -49,25 +50,28 @@ def staging_points(raw: DataFrame, points: int = 25, tolerance_feet: float = 50.
 
 def _serve(locations: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Give each location to its nearest centre, ties to the first, and sum up each area."""
-    xs, ys = ([f"{float(value)!r}D" for value in axis] for axis in zip(*centres))
-    squares = ", ".join(f"(x - {x}) * (x - {x}) + (y - {y}) * (y - {y})" for x, y in zip(xs, ys))
+    centre_x, centre_y = np.array(centres, dtype=float).T
+
+    @F.pandas_udf("int")
+    def nearest(x: pd.Series, y: pd.Series) -> pd.Series:
+        squares = (x.to_numpy()[:, None] - centre_x) ** 2 + (y.to_numpy()[:, None] - centre_y) ** 2
+        return pd.Series(squares.argmin(axis=1) + 1)
+
+    points = array_literal([{"x": x, "y": y} for x, y in centres], "struct<x double, y double>")
     return (
-        evaluate_once(locations, squares=F.expr(f"array({squares})"))
-        .withColumn("square", F.array_min("squares"))
-        .groupBy(F.expr("int(array_position(squares, square)) AS point_id"))
+        locations.withColumn("point_id", nearest("x", "y"))
+        .withColumn("point", F.element_at(points, F.col("point_id")))
+        .withColumn("square", F.expr("pow(x - point.x, 2) + pow(y - point.y, 2)"))
+        .groupBy("point_id", "point")
         .agg(
             F.expr("count(*) AS locations"),
             F.expr("sum(incidents) AS incidents"),
             F.expr("sum(incidents * double(x)) / sum(incidents) AS mean_x"),
             F.expr("sum(incidents * double(y)) / sum(incidents) AS mean_y"),
             F.expr("sum(incidents * square) / sum(incidents) AS mean_squared_feet"),
-            F.expr("max(struct(square, x, y)) AS farthest"),
-        )
-        .selectExpr(
-            "*",
-            f"element_at(array({', '.join(xs)}), point_id) AS x",
-            f"element_at(array({', '.join(ys)}), point_id) AS y",
+            F.expr("struct(max_by(x, square) AS x, max_by(y, square) AS y) AS farthest"),
         )
+        .select("*", "point.*")
     )
 
 
@@ -113,4 +117,5 @@ def _tile_summary(locations: Staged, per_side: int) -> np.ndarray:
         F.expr("sum(incidents * double(x)) / sum(incidents)"),
         F.expr("sum(incidents * double(y)) / sum(incidents)"),
     )
-    return np.array(sorted(tiles.collect()), dtype=float)
+    summary = np.column_stack([column.to_numpy() for column in tiles.toArrow().columns])
+    return summary[np.lexsort((summary[:, 1], summary[:, 0]))]

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlake.concurrency import concurrently
 from sirenlake.functions.names import tidy_name
 from sirenlake.operators import cleaning, response
 from sirenlake.operators.profiling import blank_counts
@@ -87,9 +88,9 @@ def _write_reports(clean: DataFrame, folder: str) -> dict[str, DataFrame]:
         "response_by_hour": response.by_hour(clean),
         "label_balance": response.label_balance(clean),
     }
-    for name, report in reports.items():
-        report.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return {
-        name: read_parquet(clean.sparkSession, report.schema, f"{folder}/{name}")
-        for name, report in reports.items()
-    }
+
+    def write(name: str) -> DataFrame:
+        reports[name].write.mode("overwrite").parquet(f"{folder}/{name}")
+        return read_parquet(clean.sparkSession, reports[name].schema, f"{folder}/{name}")
+
+    return dict(zip(reports, concurrently(clean.sparkSession, write, reports)))

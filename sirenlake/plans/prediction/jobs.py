@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from sirenlake.models.dataset import is_test, slow_examples
 from sirenlake.models.evaluation import outcomes_of, quality
 from sirenlake.models.response import SlowResponseModel
-from sirenlake.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +31,9 @@ class TrainingRun:
 
 def train_classifier(clean: DataFrame) -> TrainingRun:
     """Split the clean table by event id and train on the training side, reading it once."""
-    examples = stage(slow_examples(clean, is_test().alias("is_test"))).frame
-    return TrainingRun(SlowResponseModel.fit(examples.where("NOT is_test")), examples.where("is_test"))
+    examples = slow_examples(clean, is_test().alias("is_test"))
+    model = SlowResponseModel.fit(examples.where("NOT is_test"))
+    return TrainingRun(model, held_out=examples.where("is_test"))
 
 
 def deploy_classifier(clean: DataFrame, model_dir: str) -> SlowResponseModel:

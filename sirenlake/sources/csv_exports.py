@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sirenlake.functions.csv_text import is_one_record, raw_fields, toggles_quoting, unquote
 from sirenlake.functions.names import quoted
 from sirenlake.functions.evaluation import evaluate_once
-from sirenlake.schema import INCIDENT_COLUMNS, text_schema
+from sirenlake.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA, text_schema
 from sirenlake.sources.filesystem import FileInfo, FileSystem, literal_path
 from sirenlake.sources.scratch import stage
 from sirenlake.sources.splits import (
@@ -56,9 +56,13 @@ def read_csv_by_header(spark: SparkSession, path: str, quoted_lines: bool = Fals
     """A first look at unknown exports: all strings, named by the header of one of the files.
 
     The default is Spark's own dialect with one record per line, which is quick but cuts records
-    at quoted line breaks. ``quoted_lines`` switches to RFC 4180, at one task per file.
+    at quoted line breaks. ``quoted_lines`` switches to RFC 4180, at one task per file. An empty
+    folder has the usual columns.
     """
-    return spark.read.csv(literal_path(path), header=True, **(RFC_4180 if quoted_lines else {}))
+    reader = spark.read.options(header=True, **(RFC_4180 if quoted_lines else {}))
+    if not FileSystem(spark, path).total_size(path):
+        reader = reader.schema(INCIDENT_SCHEMA)
+    return reader.csv(literal_path(path))
 
 
 def _read_whole_files(

@@ -77,11 +77,17 @@ class FileSystem:
 
     def rename(self, source: str, target: str, replace: bool = False) -> None:
         """Rename in one step. Unless ``replace`` is set, an existing target is an error."""
-        rename_option = getattr(self._hadoop, "Options$Rename")
-        options = self._gateway.new_array(rename_option, 1)
-        options[0] = rename_option.OVERWRITE if replace else rename_option.NONE
-        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
-        context.rename(self._path(source), self._path(target), options)
+        taken = self.exists(target)
+        if taken and not replace:
+            raise FileExistsError(target)
+        if taken and not self.is_mounted:
+            option = getattr(self._hadoop, "Options$Rename")
+            overwrite = self._gateway.new_array(option, 1)
+            overwrite[0] = option.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
+            context.rename(self._path(source), self._path(target), overwrite)
+        elif not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
 
     def concatenate(self, target: str, parts: list[str]) -> None:
         """Move the contents of ``parts`` to the end of ``target``."""

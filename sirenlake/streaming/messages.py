@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sirenlake.functions.evaluation import evaluate_once
 from sirenlake.functions.formats import HOUR, MINUTE
 from sirenlake.functions.missing import is_blank
-from sirenlake.functions.payload import enclosed_object, parse_enclosed
+from sirenlake.functions.payload import parse_object
 from sirenlake.schema import EVENT_ID, INCIDENT_COLUMNS
 
 # A message that is received further than this from the event it reports is too late to count.
@@ -25,15 +25,12 @@ def decode(feed: DataFrame, fields: Sequence[str] = INCIDENT_COLUMNS) -> DataFra
     then null. It is ``no_id`` for an object with a blank event id and ``ok`` otherwise.
     """
     fields = list(dict.fromkeys([EVENT_ID, *fields]))
-    status = (
-        F.when(F.col("record").isNull(), "malformed").when(is_blank(EVENT_ID), "no_id").otherwise("ok")
-    )
+    malformed = F.when(F.col("record").isNull(), "malformed")
     return (
-        evaluate_once(feed, parsed=parse_enclosed("payload", fields))
-        .withColumn("record", enclosed_object("parsed", "payload", fields))
+        evaluate_once(feed, record=parse_object("payload", fields))
         .select("*", "record.*")
-        .withColumn("status", status)
-        .drop("parsed", "record")
+        .withColumn("status", malformed.when(is_blank(EVENT_ID), "no_id").otherwise("ok"))
+        .drop("record")
     )
 
 

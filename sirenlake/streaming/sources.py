@@ -13,6 +13,7 @@ from sirenlake.sources.parquet import read_parquet
 from sirenlake.streaming.job import StreamJob
 
 _BATCH_BYTES_PER_CORE = 128 << 20
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 # Kafka offsets count within a partition; the partition's number goes into the bits above these.
 _OFFSET_BITS = 48
@@ -59,7 +60,8 @@ def replay_feed(job: StreamJob, archive: str, batch_bytes: int | None = None) ->
     of ``received_at``, which are then released one by one. Calling again resumes the replay.
     """
     spark = job.spark
-    slices = ceil(FileSystem(spark, archive).total_size(archive) / (batch_bytes or default_batch_bytes(spark)))
+    size = FileSystem(spark, archive).total_size(archive)
+    slices = ceil(size / (batch_bytes or default_batch_bytes(spark)))
     files = FileSystem(spark, job.output_dir)
     waiting, released = f"{job.output_dir}/replay/waiting", f"{job.output_dir}/replay/released"
 
@@ -67,7 +69,7 @@ def replay_feed(job: StreamJob, archive: str, batch_bytes: int | None = None) ->
         _slice_by_time(read_parquet(spark, FEED_SCHEMA, archive), slices, waiting)
         files.make_folder(released)
     if not files.exists(released):
-        job.drain(stream_parquet(spark, FEED_SCHEMA, archive))
+        job.drain(_on_all_cores(stream_parquet(spark, FEED_SCHEMA, archive), size))
         return
 
     source = spark.readStream.schema(FEED_SCHEMA).parquet(f"{literal_path(released)}/*")
@@ -77,6 +79,12 @@ def replay_feed(job: StreamJob, archive: str, batch_bytes: int | None = None) ->
         job.drain(source)
 
 
+def _on_all_cores(feed: DataFrame, size: int) -> DataFrame:
+    """Spread a feed too small to give each core a split; decoding costs far more than moving it."""
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    return feed.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else feed
+
+
 def _slice_by_time(feed: DataFrame, slices: int, folder: str) -> None:
     moment = F.unix_micros("received_at")
     fractions = [number / slices for number in range(1, slices)]

@@ -19,6 +19,10 @@ def run_sql(sql: str, tables_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def spec_rows(name: str, tables_dir: str) -> list[dict]:
+    return run_sql(spec_sql(name), tables_dir).to_pylist()
+
+
 def assert_matches_spec(frame: DataFrame, name: str, tables_dir: str) -> None:
     assert_same_table(frame.toArrow(), run_sql(spec_sql(name), tables_dir))
 
