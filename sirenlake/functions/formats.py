@@ -1,9 +1,9 @@
 """Strict parsing of the export's date, time, timestamp and map-grid text.
 
 Text is valid if all of it, untrimmed, fits its format in zero-padded ASCII digits and names a
-real moment. Anything else parses to null. A pattern decides validity and the digits are then
-read by position, so bad text raises no exception and the result is the same under every session
-time zone, ANSI mode and parser policy. All clock times are UTC.
+real moment. Anything else parses to null. A pattern checks the shape, and the fields are then put
+in ISO order for a cast, which knows the calendar. Unlike ``to_timestamp``, that gives the same
+result under every session time zone, ANSI mode and parser policy. All clock times are UTC.
 """
 
 from pyspark.sql import Column
@@ -15,47 +15,57 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_UP_TO_28TH = r"(?:0[1-9]|1[0-2])/(?:0[1-9]|1\d|2[0-8])"
-_29TH_OR_30TH = r"(?:0[13-9]|1[0-2])/(?:29|30)"
-_31ST = r"(?:0[13578]|1[02])/31"
-_LEAP_YEAR = r"(?:\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
-
 # The export's formats: MM/dd/yyyy, HH:mm:ss, MM/dd/yyyy hh:mm:ss a, and feet on the map grid.
-DATE_PATTERN = rf"(?:{_UP_TO_28TH}|{_29TH_OR_30TH}|{_31ST}|02/29(?=/{_LEAP_YEAR}))/(?!0000)\d{{4}}"
-TIME_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-TIMESTAMP_PATTERN = rf"{DATE_PATTERN} (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]"
-GRID_PATTERN = r"[1-9]\d{0,6}"
-
-
-def fits(name: str, pattern: str) -> Column:
-    """The whole text matches ``pattern``; null for null text."""
-    return F.expr(_fits(name, pattern))
+_DATE = r"\d\d/\d\d/(?!0000)\d\d\d\d"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_TIMESTAMP = rf"{_DATE} (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]"
+_GRID_VALUE = r"[1-9]\d{0,6}"
 
 
 def parse_date(name: str) -> Column:
     """The date in ``MM/dd/yyyy`` text."""
-    return _if_valid(name, DATE_PATTERN, _leading_date(name))
+    return _if_fits(name, _DATE, _leading_date(name))
 
 
 def parse_hour(name: str) -> Column:
     """The hour, 0 to 23, in ``HH:mm:ss`` text."""
-    return _if_valid(name, TIME_PATTERN, _digits(name, 1, 2))
+    return _if_fits(name, _TIME, f"try_cast(substr({quoted(name)}, 1, 2) AS int)")
 
 
 def parse_seconds(name: str) -> Column:
     """Seconds since the epoch in ``MM/dd/yyyy hh:mm:ss AM`` text."""
-    afternoon = f"contains({quoted(name)}, 'P') OR contains({quoted(name)}, 'p')"
-    hour = f"{_digits(name, 12, 2)} % 12 + if({afternoon}, 12, 0)"
-    seconds = (
-        f"bigint(unix_date({_leading_date(name)})) * {DAY} + ({hour}) * {HOUR}"
-        f" + {_digits(name, 15, 2)} * {MINUTE} + {_digits(name, 18, 2)}"
-    )
-    return _if_valid(name, TIMESTAMP_PATTERN, seconds)
+    text = quoted(name)
+    on_the_dial = f"try_cast({_iso_date(name)} || substr({text}, 11, 9) AS timestamp_ntz)"
+    afternoon = f"contains({text}, 'P') OR contains({text}, 'p')"
+    at_twelve, otherwise = f"if({afternoon}, 0, {-12 * HOUR})", f"if({afternoon}, {12 * HOUR}, 0)"
+    shift = f"if(contains({text}, ' 12:'), {at_twelve}, {otherwise})"
+    seconds = f"bigint({on_the_dial} - TIMESTAMP_NTZ '1970-01-01') + {shift}"
+    return _if_fits(name, _TIMESTAMP, seconds)
+
+
+def is_date(name: str) -> Column:
+    """The text is a valid date."""
+    return parse_date(name).isNotNull()
+
+
+def is_time(name: str) -> Column:
+    """The text is a valid time of day."""
+    return _fits(name, _TIME)
+
+
+def is_timestamp(name: str) -> Column:
+    """The text is a valid timestamp. This costs less than parsing it."""
+    return _if_fits(name, _TIMESTAMP, _leading_date(name)).isNotNull()
+
+
+def is_grid_value(name: str) -> Column:
+    """The text is a valid number of feet on the map grid."""
+    return _fits(name, _GRID_VALUE)
 
 
 def is_located(east: str = "geo_cd_x", north: str = "geo_cd_y") -> Column:
     """Both grid values are valid, so they can be cast to integers."""
-    return fits(east, GRID_PATTERN) & fits(north, GRID_PATTERN)
+    return is_grid_value(east) & is_grid_value(north)
 
 
 def floor_to(name: str, step: int) -> Column:
@@ -68,18 +78,22 @@ def utc_date(name: str) -> Column:
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({quoted(name)}) / {DAY})))")
 
 
-def _fits(name: str, pattern: str) -> str:
+def _matches(name: str, pattern: str) -> str:
     return rf"{quoted(name)} RLIKE r'\A(?:{pattern})\z'"
 
 
-def _if_valid(name: str, pattern: str, value: str) -> Column:
-    return F.expr(f"CASE WHEN {_fits(name, pattern)} THEN {value} END")
+def _fits(name: str, pattern: str) -> Column:
+    return F.expr(f"{quoted(name)} IS NOT NULL AND {_matches(name, pattern)}")
+
+
+def _if_fits(name: str, pattern: str, value: str) -> Column:
+    return F.expr(f"CASE WHEN {_matches(name, pattern)} THEN {value} END")
 
 
 def _leading_date(name: str) -> str:
-    return f"make_date({_digits(name, 7, 4)}, {_digits(name, 1, 2)}, {_digits(name, 4, 2)})"
+    return f"try_cast({_iso_date(name)} AS date)"
 
 
-def _digits(name: str, start: int, length: int) -> str:
-    # Valid text is ASCII, and slicing bytes spares Spark the walk over UTF-8 characters.
-    return f"int(string(substr(binary({quoted(name)}), {start}, {length})))"
+def _iso_date(name: str) -> str:
+    text = quoted(name)
+    return f"substr({text}, 7, 4) || '-' || substr({text}, 1, 2) || '-' || substr({text}, 4, 2)"

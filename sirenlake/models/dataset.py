@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.functions.formats import TIMESTAMP_PATTERN, fits
+from sirenlake.functions.formats import is_timestamp
 from sirenlake.functions.missing import is_empty
 from sirenlake.operators.cleaning import has_keys, with_calendar_features
 from sirenlake.operators.ranking import number_rows
@@ -40,7 +40,7 @@ def minutes_examples(clean: DataFrame) -> DataFrame:
 
 def awaiting_arrival(raw: DataFrame) -> DataFrame:
     """The records with a valid dispatch and no arrival, with the model's features."""
-    dispatched = has_keys() & fits("disp_ts", TIMESTAMP_PATTERN)
+    dispatched = has_keys() & is_timestamp("disp_ts")
     return with_calendar_features(raw.where(is_empty("arrivd_ts") & dispatched))
 
 

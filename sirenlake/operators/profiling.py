@@ -1,17 +1,11 @@
 """Data-quality profiles. Each takes one pass and works on any table with suitable columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.functions.formats import (
-    DATE_PATTERN,
-    GRID_PATTERN,
-    TIME_PATTERN,
-    TIMESTAMP_PATTERN,
-    fits,
-)
+from sirenlake.functions.formats import is_date, is_grid_value, is_time, is_timestamp
 from sirenlake.functions.missing import is_blank, is_empty
 from sirenlake.functions.names import quoted
 
@@ -23,16 +17,16 @@ SCORECARD_COLUMNS = {
     "null_dispatch": "disp_ts",
 }
 
-INCIDENT_FORMATS = {
-    "create_date": DATE_PATTERN,
-    "incident_date": DATE_PATTERN,
-    "incident_time": TIME_PATTERN,
-    "add_ts": TIMESTAMP_PATTERN,
-    "disp_ts": TIMESTAMP_PATTERN,
-    "arrivd_ts": TIMESTAMP_PATTERN,
-    "closng_ts": TIMESTAMP_PATTERN,
-    "geo_cd_x": GRID_PATTERN,
-    "geo_cd_y": GRID_PATTERN,
+FORMAT_CHECKS = {
+    "create_date": is_date,
+    "incident_date": is_date,
+    "incident_time": is_time,
+    "add_ts": is_timestamp,
+    "disp_ts": is_timestamp,
+    "arrivd_ts": is_timestamp,
+    "closng_ts": is_timestamp,
+    "geo_cd_x": is_grid_value,
+    "geo_cd_y": is_grid_value,
 }
 
 
@@ -67,18 +61,20 @@ def arrival_coverage(raw: DataFrame, key: str = "boro_nm") -> DataFrame:
     )
 
 
-def format_validity(frame: DataFrame, formats: Mapping[str, str] = INCIDENT_FORMATS) -> DataFrame:
-    """Per column, how many values are null, blank, fit its pattern, or are something else."""
+def format_validity(
+    frame: DataFrame, checks: Mapping[str, Callable[[str], Column]] = FORMAT_CHECKS
+) -> DataFrame:
+    """Per column, how many values are null, blank, pass its check, or are something else."""
 
-    def counts(name: str, pattern: str) -> Column:
+    def counts(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
             F.expr(f"count_if({quoted(name)} IS NULL) AS null_rows"),
             F.count_if(is_blank(name)).alias("unfilled_rows"),
-            F.count_if(fits(name, pattern)).alias("valid_rows"),
+            F.count_if(checks[name](name)).alias("valid_rows"),
         )
 
-    columns = F.array(*(counts(name, pattern) for name, pattern in formats.items()))
+    columns = F.array(*map(counts, checks))
     return (
         frame.agg(F.count("*").alias("total_rows"), columns.alias("columns"))
         .selectExpr("total_rows", "inline(columns)")
@@ -100,7 +96,9 @@ def code_name_conflicts(frame: DataFrame, name_of_code: Mapping[str, str]) -> Da
     """
     checks = (
         F.struct(
-            F.lit(code).alias("checked_column"), F.col(code).alias("code"), F.col(name).alias("name")
+            F.lit(code).alias("checked_column"),
+            F.col(code).alias("code"),
+            F.col(name).alias("name"),
         )
         for code, name in name_of_code.items()
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sirenlake.functions.evaluation import evaluate_once
-from sirenlake.functions.formats import TIMESTAMP_PATTERN, fits, parse_seconds
+from sirenlake.functions.formats import is_timestamp, parse_seconds
 from sirenlake.functions.response import SLOW_SECONDS
 from sirenlake.schema import EVENT_ID
 from sirenlake.streaming.job import StreamJob, cached
@@ -45,10 +45,10 @@ class OverdueAlertsJob(StreamJob):
 
     def finish(self) -> None:
         """Declare a drained feed over: every dispatch that still waits is overdue."""
-        step = self._waiting.latest_batch()
-        waiting = self._waiting.read()
+        step = self._waiting.latest_batch() + 1
+        waiting = self._waiting.read(before=step)
         if not waiting.isEmpty():
-            self._settle(waiting, float("inf"), step + 1)
+            self._settle(waiting, float("inf"), step)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self._process)
@@ -61,8 +61,8 @@ class OverdueAlertsJob(StreamJob):
         )
         with cached(dispatches):
             settled = self._settled.stored_around(dispatches, step)
-            unsettled = dispatches.join(settled, _DISPATCH, "left_anti")
-            self._settle(unsettled, complete_until(batch), step)
+            with cached(dispatches.join(settled, _DISPATCH, "left_anti")) as unsettled:
+                self._settle(unsettled, complete_until(batch), step)
 
     def _settle(self, dispatches: DataFrame, clock: float, step: int) -> None:
         due = dispatches.selectExpr(
@@ -77,13 +77,13 @@ class OverdueAlertsJob(StreamJob):
 
 def _dispatch_reports(feed: DataFrame) -> DataFrame:
     messages = usable_messages(feed, ["boro_nm", "disp_ts", "arrivd_ts", "closng_ts"])
-    has_news = fits("arrivd_ts", TIMESTAMP_PATTERN) | fits("closng_ts", TIMESTAMP_PATTERN)
+    has_news = is_timestamp("arrivd_ts") | is_timestamp("closng_ts")
     return (
         evaluate_once(messages, dispatched_at=F.timestamp_seconds(parse_seconds("disp_ts")))
         .where("dispatched_at IS NOT NULL")
         .select(
             *_DISPATCH,
-            (F.expr(f"received_at <= {_DEADLINE}") & has_news).eqNullSafe(True).alias("answered"),
+            (F.expr(f"received_at <= {_DEADLINE}") & has_news).alias("answered"),
             F.struct("received_at", "msg_id", "boro_nm").alias("first_message"),
         )
     )

@@ -9,20 +9,32 @@ from sirenlake.functions.formats import MINUTE, floor_to, is_located, parse_seco
 from sirenlake.schema import EVENT_ID
 from sirenlake.sources.scratch import stage
 from sirenlake.streaming.job import StreamJob, cached
-from sirenlake.streaming.messages import TIMELY_SECONDS, complete_until, is_timely, usable_messages
-from sirenlake.streaming.sinks import BatchTable, CarryOver
+from sirenlake.streaming.messages import (
+    SETTLED_SECONDS,
+    TIMELY_SECONDS,
+    complete_until,
+    is_timely,
+    usable_messages,
+)
+from sirenlake.streaming.sinks import BatchTable, CarryOver, DayTable
 
 # A burst lasts as long as each call follows the one before within this time.
 BURST_GAP_SECONDS = 30 * MINUTE
 
 _LOCATION = ["geo_cd_x", "geo_cd_y"]
+_LOCATION_SCHEMA = "geo_cd_x string, geo_cd_y string"
+
+# No timely message can move the start of a burst this long.
+_IS_LONG = f"last_call - first_call >= {SETTLED_SECONDS}"
 
 
 class CallBurstsJob(StreamJob):
     """Finds the bursts with calls about two or more incidents, from timely messages.
 
-    The calls of a burst are carried from batch to batch for as long as a delayed message could
-    extend it or join it to another. Then the burst is written for good and its calls are let go.
+    A burst is carried from batch to batch for as long as a delayed message could extend it or
+    join it to another, and is then written for good. At a busy corner that moment may never come,
+    so only short bursts carry their event ids along. A long one stores each batch's ids once,
+    travels on as a single row without an id, and has them counted when it ends.
 
     Spark's session windows would show a burst only once it is over, and would send all calls of
     a busy location to one task.
@@ -30,68 +42,101 @@ class CallBurstsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        location = "geo_cd_x string, geo_cd_y string"
         self.finished = BatchTable(
             spark,
             f"{output_dir}/bursts",
-            f"{location}, first_call_at timestamp, last_call_at timestamp, incidents long",
+            f"{_LOCATION_SCHEMA}, first_call_at timestamp, last_call_at timestamp, incidents long",
         )
-        self._ongoing = CarryOver(
+        self.ongoing = CarryOver(
             spark,
             f"{output_dir}/ongoing",
-            f"{location}, {EVENT_ID} string, entered long, first_call long, last_call long",
+            f"{_LOCATION_SCHEMA}, {EVENT_ID} string, first_call long, last_call long",
+        )
+        self._stored_ids = DayTable(
+            spark,
+            f"{output_dir}/long_bursts",
+            f"{_LOCATION_SCHEMA}, {EVENT_ID} string, first_call_at timestamp",
+            "first_call_at",
         )
 
     def read(self) -> DataFrame:
         """The finished bursts and those still going on."""
-        latest = self._ongoing.latest_batch()
-        return self.finished.read(through=latest).union(_summarise(self._ongoing.read()))
+        latest = self.ongoing.latest_batch()
+        ongoing = self._summarise(self.ongoing.read(before=latest + 1), latest + 1)
+        return self.finished.read(through=latest).union(ongoing)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        located = usable_messages(batch, [*_LOCATION, "add_ts"]).where(is_located())
-        new_calls = (
-            evaluate_once(located, entered=parse_seconds("add_ts"))
-            .where(is_timely("entered"))
-            .select(*_LOCATION, EVENT_ID, "entered")
-        )
-        carried = self._ongoing.read(before=batch_id).select(*new_calls.columns)
+        spans = _timely_calls(batch).unionByName(self.ongoing.read(before=batch_id))
+        slotted = spans.distinct().withColumn("slot", floor_to("first_call", BURST_GAP_SECONDS))
         is_over = F.col("last_call") < complete_until(batch) - TIMELY_SECONDS - BURST_GAP_SECONDS
-        with cached(new_calls.union(carried).distinct()) as calls:
-            in_bursts = with_bursts(calls)
-            self.finished.append(_summarise(in_bursts.where(is_over)), batch_id)
-            self._ongoing.save(in_bursts.where(~is_over), batch_id)
+        is_long = F.expr(_IS_LONG)
+        with cached(slotted):
+            slots = stage(_bursts_of_slots(slotted), goes_on=F.bool_or(is_long & ~is_over))
+            calls = (
+                slotted.drop("first_call", "last_call")
+                .join(slots.for_join(), [*_LOCATION, "slot"])
+                .drop("slot")
+            )
+            self.finished.append(self._summarise(calls.where(is_over), batch_id), batch_id)
+
+            ongoing = calls.where(~is_over)
+            if slots.totals["goes_on"]:
+                ids = ongoing.where(is_long & F.col(EVENT_ID).isNotNull())
+                self._stored_ids.append(_with_moments(ids), batch_id)
+                ongoing = ongoing.withColumn(EVENT_ID, F.when(~is_long, F.col(EVENT_ID))).distinct()
+            self.ongoing.save(ongoing, batch_id)
+
+    def _summarise(self, calls: DataFrame, batch_id: int) -> DataFrame:
+        calls = _with_moments(calls)
+        if self._stored_ids.exists():
+            long_bursts = stage(calls.where(F.col(EVENT_ID).isNull()).drop(EVENT_ID))
+            ids = self._stored_ids.stored_around(long_bursts.frame, batch_id)
+            calls = calls.unionByName(
+                ids.join(long_bursts.for_join(), [*_LOCATION, "first_call_at"])
+            )
+        return (
+            calls.groupBy(*_LOCATION, "first_call_at", "last_call_at")
+            .agg(F.count_distinct(EVENT_ID).alias("incidents"))
+            .where("incidents >= 2")
+        )
+
+
+def _timely_calls(feed: DataFrame) -> DataFrame:
+    """Each call as a burst of its own, from ``first_call`` to ``last_call`` in seconds."""
+    located = usable_messages(feed, [*_LOCATION, "add_ts"]).where(is_located())
+    return (
+        evaluate_once(located, entered=parse_seconds("add_ts"))
+        .where(is_timely("entered"))
+        .selectExpr(*_LOCATION, EVENT_ID, "entered AS first_call", "entered AS last_call")
+    )
 
 
-def with_bursts(calls: DataFrame) -> DataFrame:
-    """Add to each call the ``first_call`` and ``last_call`` of its burst.
+def _bursts_of_slots(slotted: DataFrame) -> DataFrame:
+    """The ``first_call`` and ``last_call`` of the burst that each location and slot belong to.
 
-    Calls in the same half-hour slot always share a burst, so gaps are looked for between slots.
-    A location's window then holds 48 rows a day, however many calls it makes.
+    Spans that start in the same half-hour slot always share a burst, so gaps are looked for
+    between slots. A location's window then holds 48 rows a day, however many calls it makes.
     """
-    slotted = calls.withColumn("slot", floor_to("entered", BURST_GAP_SECONDS))
     in_order = Window.partitionBy(*_LOCATION).orderBy("slot")
-    continues = F.col("earliest") - F.lag("latest").over(in_order) <= BURST_GAP_SECONDS
-    slots = (
+    reached = F.max("latest").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("earliest") - reached <= BURST_GAP_SECONDS
+    return (
         slotted.groupBy(*_LOCATION, "slot")
-        .agg(F.min("entered").alias("earliest"), F.max("entered").alias("latest"))
+        .agg(F.min("first_call").alias("earliest"), F.max("last_call").alias("latest"))
         .withColumn("opening", F.when(continues, None).otherwise(F.col("earliest")))
         .withColumn("first_call", F.max("opening").over(in_order))
         .withColumn("last_call", F.max("latest").over(Window.partitionBy(*_LOCATION, "first_call")))
         .select(*_LOCATION, "slot", "first_call", "last_call")
     )
-    return slotted.join(stage(slots).for_join(), [*_LOCATION, "slot"]).drop("slot")
 
 
-def _summarise(calls: DataFrame) -> DataFrame:
-    return (
-        calls.groupBy(
-            *_LOCATION,
-            F.timestamp_seconds("first_call").alias("first_call_at"),
-            F.timestamp_seconds("last_call").alias("last_call_at"),
-        )
-        .agg(F.count_distinct(EVENT_ID).alias("incidents"))
-        .where("incidents >= 2")
+def _with_moments(calls: DataFrame) -> DataFrame:
+    return calls.select(
+        *_LOCATION,
+        EVENT_ID,
+        F.timestamp_seconds("first_call").alias("first_call_at"),
+        F.timestamp_seconds("last_call").alias("last_call_at"),
     )

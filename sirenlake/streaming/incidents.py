@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from sirenlake.functions.formats import TIMESTAMP_PATTERN, fits
+from sirenlake.functions.formats import is_timestamp
 from sirenlake.operators.duplicates import highest_per_key
 from sirenlake.schema import EVENT_ID, INCIDENT_SCHEMA
 from sirenlake.streaming.job import StreamJob
@@ -36,9 +36,9 @@ class CurrentIncidentsJob(StreamJob):
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         stage = (
-            F.when(fits("closng_ts", TIMESTAMP_PATTERN), 3)
-            .when(fits("arrivd_ts", TIMESTAMP_PATTERN), 2)
-            .when(fits("disp_ts", TIMESTAMP_PATTERN), 1)
+            F.when(is_timestamp("closng_ts"), 3)
+            .when(is_timestamp("arrivd_ts"), 2)
+            .when(is_timestamp("disp_ts"), 1)
             .otherwise(0)
         )
         records = usable_messages(source).withColumn("stage", stage)

@@ -44,9 +44,10 @@ class IngestJob(StreamJob):
         return source.writeStream.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct()
-        for table in (self.messages, self.quarantine):
-            unseen = unseen.join(table.stored_around(batch, batch_id), "msg_id", "left_anti")
+        accepted = self.messages.stored_around(batch, batch_id).select("msg_id")
+        rejected = self.quarantine.stored_around(batch, batch_id).select("msg_id")
+        seen = accepted.union(rejected)
+        unseen = batch.dropDuplicates(["msg_id"]).join(seen, "msg_id", "left_anti")
         with cached(decode(unseen)) as decoded:
             self.messages.append(decoded.where("status = 'ok'"), batch_id)
             self.quarantine.append(decoded.where("status <> 'ok'"), batch_id)

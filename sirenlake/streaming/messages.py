@@ -17,6 +17,9 @@ TIMELY_SECONDS = 2 * HOUR
 # How far a source may hand messages over out of the order of `received_at`.
 DISORDER_SECONDS = 1 * MINUTE
 
+# One timely message may be early and the next as late, but none lags the newest event by this much.
+SETTLED_SECONDS = 2 * TIMELY_SECONDS + DISORDER_SECONDS + 1
+
 
 def decode(feed: DataFrame, fields: Sequence[str] = INCIDENT_COLUMNS) -> DataFrame:
     """Add the event id, the other ``fields`` and ``status``. Asking for fewer fields is faster.

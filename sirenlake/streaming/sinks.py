@@ -24,6 +24,9 @@ class _Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.path = self._files.qualified(path)
 
+    def exists(self) -> bool:
+        return self._files.exists(self.path)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         rows = read_parquet(self._spark, self.schema, *folders, root=self.path)
         return rows.select(*self.schema.names)
@@ -47,14 +50,14 @@ class DayTable(_Table):
         )
 
     def read(self) -> DataFrame:
-        return self._scan([self.path] if self._files.exists(self.path) else [])
+        return self._scan([self.path] if self.exists() else [])
 
     def stored_around(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """What earlier batches stored on the days and within the time span of ``rows``.
 
         This is how a job remembers all it has seen without holding it in streaming state.
         """
-        if not self._files.exists(self.path):
+        if not self.exists():
             return self._scan([])
         moment = F.unix_micros(self._time_column)
         days = rows.groupBy(utc_date(self._time_column).cast("string")).agg(
@@ -85,13 +88,18 @@ class _BatchFolders(_Table):
         markers = self._files.find(self.path, "batch=*/_SUCCESS")
         return sorted(_batch_number(marker.path.removesuffix("/_SUCCESS")) for marker in markers)
 
-    def _folders(self, batch_ids: list[int]) -> list[str]:
-        return [f"{self.path}/batch={batch_id}" for batch_id in batch_ids]
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
+
+    def _scan_batches(self, batch_ids: list[int]) -> DataFrame:
+        return self._scan([self._folder(batch_id) for batch_id in batch_ids])
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
-        (folder,) = self._folders([batch_id])
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        (
+            rows.select(*self.schema.names)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(self._folder(batch_id), mode="overwrite")
+        )
 
 
 class BatchTable(_BatchFolders):
@@ -102,7 +110,7 @@ class BatchTable(_BatchFolders):
 
     def read(self, through: float = inf) -> DataFrame:
         """The rows of all batches, or of those up to the batch ``through``."""
-        return self._scan(self._folders([batch for batch in self._completed() if batch <= through]))
+        return self._scan_batches([batch for batch in self._completed() if batch <= through])
 
 
 class CarryOver(_BatchFolders):
@@ -111,10 +119,12 @@ class CarryOver(_BatchFolders):
     def save(self, rows: DataFrame, batch_id: int) -> None:
         self._write(rows, batch_id)
 
-    def read(self, before: float = inf) -> DataFrame:
-        """What the latest batch, or the latest one before the batch ``before``, handed on."""
-        earlier = [batch_id for batch_id in self._completed() if batch_id < before]
-        return self._scan(self._folders(earlier[-1:]))
+    def read(self, before: int) -> DataFrame:
+        """What the latest batch before the batch ``before`` handed on."""
+        for batch_id in reversed(range(before)):
+            if self._files.exists(f"{self._folder(batch_id)}/_SUCCESS"):
+                return self._scan_batches([batch_id])
+        return self._scan([])
 
 
 class UpsertTable(_BatchFolders):
@@ -141,12 +151,12 @@ class UpsertTable(_BatchFolders):
         first_covered = batch_id + 1 - self._span(batch_id)
         folded = [earlier for earlier in self._live(batch_id - 1) if earlier >= first_covered]
         if folded:
-            rows = rows.unionByName(self._scan(self._folders(folded)))
+            rows = rows.unionByName(self._scan_batches(folded))
         self._write(self._merge(rows), batch_id)
 
     def read(self) -> DataFrame:
         live = self._live(self.latest_batch())
-        rows = self._scan(self._folders(live))
+        rows = self._scan_batches(live)
         return self._merge(rows).select(*self.schema.names) if len(live) > 1 else rows
 
     def _span(self, batch_id: int) -> int:

@@ -16,16 +16,10 @@ from sirenlake.functions.response import slow_flag
 from sirenlake.operators.cleaning import KEY_COLUMNS, is_clean
 from sirenlake.schema import EVENT_ID
 from sirenlake.streaming.job import StreamJob
-from sirenlake.streaming.messages import (
-    DISORDER_SECONDS,
-    TIMELY_SECONDS,
-    is_timely,
-    usable_messages,
-)
+from sirenlake.streaming.messages import SETTLED_SECONDS, is_timely, usable_messages
 from sirenlake.streaming.sinks import UpsertTable, add_up
 
-# One timely message may be early and the next as late, so this delay drops none of them.
-WATERMARK_DELAY = f"{2 * TIMELY_SECONDS + DISORDER_SECONDS + 1} seconds"
+WATERMARK_DELAY = f"{SETTLED_SECONDS} seconds"
 
 
 def first_sightings(stream: DataFrame, *keys: Column | str) -> DataFrame:
