@@ -46,6 +46,7 @@ def repeated_keys(frame: DataFrame, key: str = EVENT_ID) -> DataFrame:
     """For each non-blank key with several rows: its rows, its versions and where they differ.
 
     The keys are counted first, on their own, so that only the rows of repeated keys are compared.
+    Those are then grouped as whole rows, which spreads the versions of a hot key over all tasks.
     """
     repeated = stage(
         frame.where(~is_blank(key)).groupBy(key).count().where("count > 1").select(key)
@@ -53,8 +54,9 @@ def repeated_keys(frame: DataFrame, key: str = EVENT_ID) -> DataFrame:
     differing = (F.when(_varies(name), name) for name in frame.columns if name != key)
     return (
         frame.join(repeated.for_join(), key, "left_semi")
-        .groupBy(*map(quoted, frame.columns))
+        .groupBy(F.struct(*map(quoted, frame.columns)).alias("version"))
         .agg(F.count("*").alias("copies"))
+        .select("version.*", "copies")
         .groupBy(key)
         .agg(
             F.sum("copies").alias("row_count"),

@@ -64,12 +64,18 @@ def header_schema(lines: DataFrame, expected: Sequence[str] = INCIDENT_COLUMNS)
 def _header_records(lines: DataFrame) -> DataFrame:
     """Each file's first record as ``header``.
 
-    One pass finds the first lines. The table is read again only if one of them ends inside
-    quotes, to follow it to the line that closes them.
+    The line numbers alone tell where the files start, which lets the scan of the text skip nearly
+    all of it. It is read further only if a first line ends inside quotes, to follow it to the line
+    that closes them.
     """
+    starts = stage(
+        lines.groupBy("file_id").agg(F.min("line_no").alias("line_no")),
+        latest=F.zeroifnull(F.max("line_no")),
+    )
     first_lines = stage(
-        lines.groupBy("file_id")
-        .agg(F.min("line_no").alias("first_no"), F.min_by("line_text", "line_no").alias("header"))
+        lines.where(F.col("line_no") <= starts.totals["latest"])
+        .join(starts.for_join(), ["file_id", "line_no"])
+        .selectExpr("file_id", "line_no AS first_no", "line_text AS header")
         .withColumn("runs_on", toggles_quoting("header")),
         running_on=F.count_if("runs_on"),
     )

@@ -54,8 +54,11 @@ def distinct_profile(frame: DataFrame) -> DataFrame:
         )
         for name in frame.columns
     )
+    # A row without values gives every column a summary, also in an empty table.
+    nothing = frame.sparkSession.sql("SELECT 0 AS _merge_group")
     return (
-        hashes.groupBy("_merge_group")
+        hashes.unionByName(nothing, allowMissingColumns=True)
+        .groupBy("_merge_group")
         .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .groupBy("column_name")

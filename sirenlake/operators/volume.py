@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.functions.missing import is_empty, none_null
+from sirenlake.functions.names import quoted
 from sirenlake.operators.profiling import SCORECARD_COLUMNS
 from sirenlake.sources.scratch import stage
 
@@ -12,8 +13,8 @@ TOP_TYPES = 10
 
 def count_by(frame: DataFrame, key: str, measure: str = "total_incidents") -> DataFrame:
     """Rows per value of ``key`` other than null and ``''``: most frequent first, then by value."""
-    counts = frame.where(~is_empty(key)).groupBy(key).agg(F.count("*").alias(measure))
-    return counts.orderBy(F.desc(measure), key)
+    counts = frame.where(~is_empty(key)).groupBy(quoted(key)).agg(F.count("*").alias(measure))
+    return counts.orderBy(F.desc(measure), quoted(key))
 
 
 def most_frequent(frame: DataFrame, key: str, top: int = TOP_TYPES) -> DataFrame:

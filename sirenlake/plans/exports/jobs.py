@@ -16,11 +16,11 @@ from sirenlake.plans.cleaning.jobs import publish_clean_table
 from sirenlake.schema import INCIDENT_COLUMNS
 from sirenlake.session import smoke_check
 from sirenlake.sources.catalog import bind_raw_folder, use_database
-from sirenlake.sources.csv_exports import read_csv_records, without_headers
+from sirenlake.sources.csv_exports import read_csv_records
 from sirenlake.sources.delimited import split_lines
 from sirenlake.sources.filesystem import FileSystem
 from sirenlake.sources.parquet import read_parquet, verify_count
-from sirenlake.sources.splits import read_lines
+from sirenlake.sources.splits import read_lines, without_headers
 
 log = logging.getLogger(__name__)
 

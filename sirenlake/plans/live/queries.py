@@ -47,7 +47,7 @@ def stream_csv_folder(
     exports = files.data_files(incoming)
     for lot in (exports[: len(exports) // 2], exports[len(exports) // 2 :]):
         for export in lot:
-            files.rename(export.path, f"{watched}/{export.name}", replace=True)
+            files.replace(export.path, f"{watched}/{export.name}")
         job.drain(watch_csv_folder(spark, watched))
     return with_file_ids(job.read())
 

@@ -3,6 +3,7 @@
 Only metadata passes through here. Rows are always read and written by tasks.
 """
 
+import os
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -75,25 +76,30 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def rename(self, source: str, target: str, replace: bool = False) -> None:
-        """Rename in one step. Unless ``replace`` is set, an existing target is an error."""
-        taken = self.exists(target)
-        if taken and not replace:
+    def rename(self, source: str, target: str) -> None:
+        """Rename a file or folder in one step. An existing target is an error."""
+        if self.exists(target):
             raise FileExistsError(target)
-        if taken and not self.is_mounted:
-            option = getattr(self._hadoop, "Options$Rename")
-            overwrite = self._gateway.new_array(option, 1)
-            overwrite[0] = option.OVERWRITE
-            context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
-            context.rename(self._path(source), self._path(target), overwrite)
-        elif not self._fs.rename(self._path(source), self._path(target)):
+        if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def replace(self, source: str, target: str) -> None:
+        """Rename a file in one step, taking the place of any earlier file of that name."""
+        if self.is_mounted:
+            os.replace(self.mounted_path(source), self.mounted_path(target))
+            return
+        option = getattr(self._hadoop, "Options$Rename")
+        overwrite = self._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._settings)
+        context.rename(self._path(source), self._path(target), overwrite)
+
     def concatenate(self, target: str, parts: list[str]) -> None:
-        """Move the contents of ``parts`` to the end of ``target``."""
+        """Move the contents of ``parts`` into a new file, which must lie in their folder."""
         sources = self._gateway.new_array(self._path, len(parts))
         for index, part in enumerate(parts):
             sources[index] = self._path(part)
+        self.write_text(target, "")
         self._fs.concat(self._path(target), sources)
 
     def read_text(self, path: str) -> str:

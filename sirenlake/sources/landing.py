@@ -5,51 +5,53 @@ import re
 import shutil
 from collections import defaultdict
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.sources.filesystem import FileInfo, FileSystem, literal_path
+from sirenlake.sources.splits import file_name
 
-LINES_PER_PART = 250_000
+MAX_LINES_PER_TASK = 1_000_000
 
+_MIN_LINES_PER_TASK = 100_000
 
-def land_files(lines: DataFrame, raw_dir: str, lines_per_part: int = LINES_PER_PART) -> None:
+
+def land_files(lines: DataFrame, raw_dir: str, lines_per_task: int = MAX_LINES_PER_TASK) -> None:
     """Write rows of ``file_id``, ``line_no`` and ``line_text`` as ``<file_id>.csv`` files.
 
-    Tasks write a long file in parts, which are then joined. Only an object store, which cannot
-    join files, gets each from a single writer. Files are built beside the raw folder and renamed
-    into it under fixed names, so a reader never sees half a file and a rerun doubles nothing.
+    Each task writes an equal range of lines, so a long file comes in parts, which are then joined.
+    Only an object store, which cannot join files, gets each from a single writer. Files are built
+    beside the raw folder and renamed into it under fixed names, so a reader never sees half a file
+    and a rerun doubles nothing.
     """
     spark = lines.sparkSession
     files = FileSystem(spark, raw_dir)
     raw_dir = files.qualified(raw_dir)
     files.make_folder(raw_dir)
-    can_join = files.can_concatenate or files.is_mounted
-    part = F.expr(f"line_no DIV {lines_per_part}") if can_join else F.lit(0)
+    ranges = ["file_id", "line_no"] if files.can_concatenate or files.is_mounted else ["file_id"]
 
     with files.temporary_folder(f"{raw_dir.rpartition('/')[0]}/_landing-") as workshop:
         (
-            lines.withColumn("part", F.concat_ws("_", "file_id", part))
-            .repartition("part")
-            .sortWithinPartitions("part", "line_no")
-            .select("part", "line_text")
-            .write.partitionBy("part")
+            lines.repartitionByRange(_writer_tasks(lines, lines_per_task), *ranges)
+            .sortWithinPartitions("file_id", "line_no")
+            .select("file_id", "line_text")
+            .write.partitionBy("file_id")
             .options(compression="none", lineSep="\n", maxRecordsPerFile=0)
             .text(f"{workshop}/parts")
         )
-        parts = _parts_by_file(files.find(workshop, "parts/part=*/part-*"))
-        for file_id, path in _join_parts(spark, files, parts, workshop).items():
-            files.rename(path, f"{raw_dir}/{file_id}.csv", replace=True)
+        parts = _parts_by_file(files.find(workshop, "parts/file_id=*/part-*"))
+        for file_id, path in _join_parts(spark, files, parts).items():
+            files.replace(path, f"{raw_dir}/{file_id}.csv")
 
 
 def landing_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """``file_name``, ``size_bytes`` and ``line_count`` of each non-empty file in the folder."""
     lines = spark.read.text(literal_path(raw_dir), lineSep="\n")
-    return lines.groupBy(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-    ).agg(F.count("*").alias("line_count"))
+    return lines.groupBy(file_name(), F.col("_metadata.file_size").alias("size_bytes")).agg(
+        F.count("*").alias("line_count")
+    )
 
 
 def with_file_ids(frame: DataFrame) -> DataFrame:
@@ -58,18 +60,23 @@ def with_file_ids(frame: DataFrame) -> DataFrame:
     return frame.select(file_id.alias("file_id"), "*").drop("file_name")
 
 
+def _writer_tasks(lines: DataFrame, lines_per_task: int) -> int:
+    total, cores = lines.count(), lines.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(total / lines_per_task), min(cores, total // _MIN_LINES_PER_TASK), 1)
+
+
 def _parts_by_file(written: list[FileInfo]) -> dict[int, list[FileInfo]]:
-    def file_and_part(piece: FileInfo) -> tuple[int, ...]:
-        return tuple(map(int, re.search(r"/part=(-?\d+)_(-?\d+)/[^/]+$", piece.path).groups()))
+    def file_and_task(part: FileInfo) -> tuple[int, ...]:
+        return tuple(map(int, re.search(r"/file_id=(-?\d+)/part-(\d+)[^/]*$", part.path).groups()))
 
     parts = defaultdict(list)
-    for piece in sorted(written, key=file_and_part):
-        parts[file_and_part(piece)[0]].append(piece)
+    for part in sorted(written, key=file_and_task):
+        parts[file_and_task(part)[0]].append(part)
     return parts
 
 
 def _join_parts(
-    spark: SparkSession, files: FileSystem, parts: dict[int, list[FileInfo]], workshop: str
+    spark: SparkSession, files: FileSystem, parts_by_file: dict[int, list[FileInfo]]
 ) -> dict[int, str]:
     """Make one file of each list of parts and return where the files lie.
 
@@ -77,16 +84,17 @@ def _join_parts(
     byte range; a retried task writes the same bytes to the same place.
     """
     joined, copies = {}, []
-    for file_id, pieces in parts.items():
-        joined[file_id] = pieces[0].path
-        if len(pieces) > 1 and files.can_concatenate:
-            files.concatenate(pieces[0].path, [piece.path for piece in pieces[1:]])
-        elif len(pieces) > 1:
-            joined[file_id] = f"{workshop}/{file_id}"
-            target = files.mounted_path(joined[file_id])
-            offsets = accumulate((piece.size for piece in pieces), initial=0)
-            for piece, offset in zip(pieces, offsets):
-                copies.append((files.mounted_path(piece.path), target, offset))
+    for file_id, parts in parts_by_file.items():
+        if len(parts) == 1:
+            joined[file_id] = parts[0].path
+            continue
+        whole = joined[file_id] = f"{parts[0].path}.whole"
+        if files.can_concatenate:
+            files.concatenate(whole, [part.path for part in parts])
+            continue
+        offsets = accumulate((part.size for part in parts), initial=0)
+        for part, offset in zip(parts, offsets):
+            copies.append((files.mounted_path(part.path), files.mounted_path(whole), offset))
 
     def copy_into_place(copy: tuple[str, str, int]) -> None:
         source_path, target_path, offset = copy

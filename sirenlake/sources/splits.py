@@ -9,7 +9,8 @@ boundaries, so two passes see the same splits even if executors come and go betw
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from sirenlake.sources.filesystem import FileInfo, literal_path
 
@@ -27,6 +28,13 @@ def max_split_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(SPLIT_BYTES_SETTING, str(DEFAULT_MAX_SPLIT_BYTES)))
 
 
+def file_name() -> Column:
+    """``file_name``, the name of a scanned row's file, without the escapes of Spark's metadata."""
+    name = "_metadata.file_name"
+    decoded = f"url_decode(replace({name}, '+', '%2B'))"
+    return F.expr(f"if(contains({name}, '%'), {decoded}, {name})").alias("file_name")
+
+
 def scan_splits(
     spark: SparkSession,
     files: Sequence[FileInfo],
@@ -56,9 +64,8 @@ def positioned_scan(
     private.conf.set("spark.sql.files.openCostInBytes", split_bytes)
     private.conf.set("spark.sql.files.maxPartitionNum", 2**31 - 1)
     view = f"scan_{uuid4().hex}"
-    load(private.read).selectExpr(
-        "*", "_metadata.file_name", "_metadata.file_block_start AS split_start"
-    ).createGlobalTempView(view)
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    load(private.read).select("*", file_name(), split_start).createGlobalTempView(view)
     rows = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     spark.catalog.dropGlobalTempView(view)
 

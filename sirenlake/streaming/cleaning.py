@@ -7,10 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from sirenlake.functions.response import slow_flag
 from sirenlake.operators.cleaning import clean, is_clean, with_features, with_response_seconds
 from sirenlake.schema import CLEAN_SCHEMA, INCIDENT_SCHEMA
-from sirenlake.sources.csv_exports import RFC_4180, read_csv_records, without_headers
+from sirenlake.sources.csv_exports import RFC_4180, read_csv_records
 from sirenlake.sources.filesystem import FileInfo, literal_path
 from sirenlake.sources.parquet import read_parquet
-from sirenlake.sources.splits import max_split_bytes
+from sirenlake.sources.splits import file_name, max_split_bytes, without_headers
 from sirenlake.streaming.job import StreamJob, cached
 from sirenlake.streaming.sinks import BatchTable
 from sirenlake.streaming.sources import default_batch_bytes
@@ -39,7 +39,7 @@ def watch_csv_folder(spark: SparkSession, raw_dir: str, batch_bytes: int | None
     records = (
         spark.readStream.load(folder, "csv", INCIDENT_SCHEMA, header=True, **RFC_4180, **pace)
         .where(f"_metadata.file_size <= {limit}")
-        .select("_metadata.file_name", "*")
+        .select(file_name(), "*")
     )
     large_files = (
         spark.readStream.load(folder, "binaryFile", _FILE_LISTING_SCHEMA, **pace)

@@ -92,8 +92,10 @@ def test_the_quick_scan_restores_plain_exports(spark, tmp_path):
 def test_nothing_of_an_earlier_clean_table_stays(spark, awkward_tables, tmp_path):
     clean_incidents(spark, awkward_tables, f"{tmp_path}/out")
     smaller = write_tables(tmp_path / "tables", raw_incidents=RECORDS)
-    assert clean_incidents(spark, smaller, f"{tmp_path}/out").count() == 2
-    assert spark.table("clean_incidents").count() == 2
+    table = clean_incidents(spark, smaller, f"{tmp_path}/out")
+    # Parquet keeps the '' borough of record 5, which a CSV reader turns into null.
+    for rows in (table, spark.table("clean_incidents")):
+        assert sorted(row.cad_evnt_id for row in rows.collect()) == ["1", "2", "5"]
 
 
 def test_a_write_that_loses_rows_is_caught(spark, tmp_path, monkeypatch):

@@ -26,7 +26,8 @@ FILES = {
 
 
 def shuffled_lines(spark, files):
-    lines = [row for n, text in files.items() for row in file_lines(n, text, first_no=-50, step=3)]
+    numbering = {"first_no": -50, "step": 10**15}
+    lines = [row for n, text in files.items() for row in file_lines(n, text, **numbering)]
     Random(1).shuffle(lines)
     return frame_of(spark, "export_lines", lines)
 
@@ -41,10 +42,10 @@ def write_files(folder, files):
     return str(folder)
 
 
-@pytest.mark.parametrize("lines_per_part", [25, 1_000_000])
-def test_files_land_byte_for_byte(spark, tmp_path, lines_per_part):
+@pytest.mark.parametrize("lines_per_task", [25, 1_000_000])
+def test_files_land_byte_for_byte(spark, tmp_path, lines_per_task):
     raw = tmp_path / "a lake [new] 100%" / "raw"
-    land_files(shuffled_lines(spark, FILES), str(raw), lines_per_part)
+    land_files(shuffled_lines(spark, FILES), str(raw), lines_per_task)
 
     assert contents(raw) == FILES
     assert [path.name for path in raw.parent.iterdir()] == ["raw"]
@@ -64,7 +65,7 @@ def test_parts_are_joined_by_a_file_system_that_can(spark, tmp_path):
         settings.set(key, value)
     try:
         assert FileSystem(spark, str(tmp_path)).can_concatenate
-        land_files(shuffled_lines(spark, FILES), f"{tmp_path}/raw", lines_per_part=25)
+        land_files(shuffled_lines(spark, FILES), f"{tmp_path}/raw", lines_per_task=25)
     finally:
         for key in concatenating:
             settings.unset(key)
@@ -76,19 +77,19 @@ def test_landing_again_after_a_stop_replaces_whole_files(spark, tmp_path, monkey
     older = {file_id: "older\n" for file_id in [*FILES, 99]}
     land_files(shuffled_lines(spark, older), str(raw))
 
-    rename = FileSystem.rename
+    replace = FileSystem.replace
 
-    def stop_at_file_7(self, source, target, replace=False):
+    def stop_at_file_7(self, source, target):
         if target.endswith("/7.csv"):
             raise OSError("stopped")
-        rename(self, source, target, replace)
+        replace(self, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(FileSystem, "rename", stop_at_file_7)
+        patch.setattr(FileSystem, "replace", stop_at_file_7)
         land_files(shuffled_lines(spark, FILES), str(raw))
     assert contents(raw) == older | {-1: FILES[-1]}
 
-    land_files(shuffled_lines(spark, FILES), str(raw), lines_per_part=25)
+    land_files(shuffled_lines(spark, FILES), str(raw), lines_per_task=25)
     assert contents(raw) == older | FILES
     assert landing_report(spark, str(raw)).count() == 4
 
@@ -108,7 +109,7 @@ def test_both_readers_agree_with_plain_python(spark, configure, tmp_path, split_
     files = {
         "minimal.csv": csv_text(records()),
         "all quoted [1].csv": csv_text(records(), csv.QUOTE_ALL),
-        "late header.csv": "\n" * 130 + csv_text(records()[:20]),
+        "late header+100%.csv": "\n" * 130 + csv_text(records()[:20]),
     }
     folder = write_files(tmp_path, files)
 
