@@ -65,7 +65,8 @@ def index_categories(clean: DataFrame) -> DataFrame:
 
     indexed = incidents
     for feature, name in _INDEXED_COLUMNS.items():
-        lookup = indexes.where(F.col("feature") == feature).selectExpr(f"value AS {feature}", "index")
+        values = indexes.where(F.col("feature") == feature)
+        lookup = values.select(F.col("value").alias(feature), "index")
         index = F.coalesce("index", F.lit(counts.totals[feature])).cast("int")
         indexed = indexed.join(lookup.hint(counts.join_hint()), feature, "left")
         indexed = indexed.withColumn(name, index).drop("index")

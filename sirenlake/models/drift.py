@@ -43,11 +43,12 @@ def monthly_drift(clean: DataFrame, columns: Sequence[str] = WATCHED_COLUMNS) ->
         .agg(F.sum("now").alias("incidents"), F.sum("before").alias("incidents_before"))
         .where("incidents > 0 AND incidents_before > 0")
     )
+    change = "abs(now / incidents - before / incidents_before)"
     return (
         values.join(F.broadcast(months), "month_start")
         .groupBy("month_start", "feature", "incidents")
         .agg(
-            F.expr("least(sum(abs(now / incidents - before / incidents_before)) / 2, 1) AS distance"),
+            F.expr(f"least(sum({change}) / 2, 1) AS distance"),
             F.expr("count_if(before = 0) AS new_values"),
         )
     )

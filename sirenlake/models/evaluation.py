@@ -78,6 +78,16 @@ def threshold_counts(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def calibration(outcomes: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys`` and tenth of the probability scale, the slow share predicted and observed."""
+    tenth = F.expr("int(least(floor(probability * 10), 9) * 10) AS from_pct")
+    return outcomes.groupBy(*keys, tenth).agg(
+        F.expr("sum(slow + fast) AS incidents"),
+        F.expr("sum(probability * (slow + fast)) / sum(slow + fast) AS predicted_share"),
+        F.expr("sum(slow) / sum(slow + fast) AS slow_share"),
+    )
+
+
 def baseline_metrics(clean: DataFrame, key: str = "typ_desc") -> DataFrame:
     """The yardstick for any classifier: predicting each type's slow share in the training rows.
 

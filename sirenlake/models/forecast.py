@@ -1,7 +1,8 @@
 """A one-week forecast of calls per borough and hour.
 
 The forecast for an hour is the expected total of its day times the hour's usual share of that
-weekday. Totals follow the recent weeks and the city's trend; shares come from all of history.
+weekday. Totals follow the recent weeks and the city's trend; shares come from all of history, less
+each hour's busiest week, so that a single incident reported many times does not become a habit.
 """
 
 from collections import Counter
@@ -57,10 +58,11 @@ def forecast_hourly_volume(raw: DataFrame, cutoff: date, key: str = "boro_nm") -
         .selectExpr(key, "int(slot DIV 24) AS weekday", "slot % 24 AS hour")
     )
     slots = hours.groupBy(*week.columns).agg(
-        F.expr("sum(if(day < 0, calls, 0)) AS past_calls"),
+        F.expr("sum(if(day < 0, calls, 0)) - max(if(day < 0, calls, 0)) AS past_calls"),
         F.expr("sum(if(day >= 0, calls, 0)) AS actual_calls"),
     )
-    city_slots = history.groupBy("weekday", "hour").agg(F.sum("calls").alias("city_calls"))
+    # One row for each of the 168 hours of the week, few enough to broadcast.
+    city_slots = slots.groupBy("weekday", "hour").agg(F.sum("past_calls").alias("city_calls"))
 
     same_day = Window.partitionBy(key, "weekday")
     city_share = (F.col("city_calls") + 1) / F.sum(F.col("city_calls") + 1).over(same_day)
@@ -89,7 +91,8 @@ def _day_totals(history: DataFrame, key: str) -> DataFrame:
     clipped to three Poisson deviations around their median, so that a storm or an outage is not
     forecast to come again. A day on which the whole city was silent counts as unrecorded.
     """
-    city_days = dict(history.where(f"day >= {-7 * TREND_WEEKS}").groupBy("day").sum("calls").collect())
+    trend_days = history.where(f"day >= {-7 * TREND_WEEKS}")
+    city_days = dict(trend_days.groupBy("day").sum("calls").collect())
     recorded = Counter(day % 7 for day in city_days if day >= -7 * LEVEL_WEEKS)
     weeks = F.lit([recorded[weekday] for weekday in range(7)])[F.col("weekday")]
     growth = F.pow(_weekly_growth(city_days), F.expr("(weekday - day) / 7"))
@@ -115,6 +118,6 @@ def _day_totals(history: DataFrame, key: str) -> DataFrame:
 def _weekly_growth(city_days: dict[int, int]) -> float:
     """The factor by which the city's calls grow in a week: the median over days weeks apart."""
     lag = 7 * _TREND_LAG_WEEKS
-    ratios = [calls / city_days[day - lag] for day, calls in city_days.items() if day - lag in city_days]
+    ratios = [city_days[day] / city_days[day - lag] for day in city_days if day - lag in city_days]
     growth = median(ratios) ** (1 / _TREND_LAG_WEEKS) if len(ratios) >= lag else 1.0
     return min(max(growth, 1 - STEEPEST_WEEKLY_TREND), 1 + STEEPEST_WEEKLY_TREND)

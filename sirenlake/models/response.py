@@ -115,5 +115,5 @@ def _features() -> Column:
 def _linear_score(model: Model) -> Column:
     """A linear model as plain arithmetic on ``codes``, which unlike ``transform`` is compiled."""
     weights = enumerate(model.coefficients.toArray().tolist())
-    terms = [f"{model.intercept!r}D", *(f"{weight!r}D * codes[{place}]" for place, weight in weights)]
-    return F.expr(" + ".join(terms))
+    terms = " + ".join(f"{weight!r}D * codes[{place}]" for place, weight in weights)
+    return F.expr(f"{model.intercept!r}D + {terms}")

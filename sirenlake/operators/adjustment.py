@@ -67,8 +67,9 @@ def _fit_inline(cells: DataFrame, groups: Staged, iterations: int) -> DataFrame:
             .selectExpr("effect", "inline(cells)")
             .groupBy("place")
             .agg(F.expr("sum(incidents * effect)"))
+            .collect()
         )
-        levels = [(minutes[at] - total) / incidents[at] for at, total in sorted(explained.collect())]
+        levels = [(minutes[at] - total) / incidents[at] for at, total in sorted(explained)]
     return groups.frame.withColumn("level", array_literal(levels, "double")[place])
 
 

@@ -44,7 +44,7 @@ def _simple_graph(edges: DataFrame) -> Staged:
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     # Every other pass, a node may not choose itself. That folds a star, of any size, at once.
-    choices = "stack(2, a, b, b, a)" if seed % 2 else "stack(4, a, b, b, a, a, a, b, b)"
+    choices = "stack(4, a, b, b, a, a, a, b, b)" if seed % 2 else "stack(2, a, b, b, a)"
     return (
         edges.selectExpr(f"{choices} AS (node, choice)")
         .groupBy("node")

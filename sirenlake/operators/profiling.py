@@ -17,6 +17,9 @@ SCORECARD_COLUMNS = {
     "null_dispatch": "disp_ts",
 }
 
+# Each code column and the name column that should follow from it.
+NAME_OF_CODE = {"nypd_pct_cd": "boro_nm", "radio_code": "typ_desc"}
+
 FORMAT_CHECKS = {
     "create_date": is_date,
     "incident_date": is_date,
@@ -88,11 +91,12 @@ def format_validity(
     )
 
 
-def code_name_conflicts(frame: DataFrame, name_of_code: Mapping[str, str]) -> DataFrame:
+def code_name_conflicts(
+    frame: DataFrame, name_of_code: Mapping[str, str] = NAME_OF_CODE
+) -> DataFrame:
     """Per code column and code, its usual name and how many rows call it something else.
 
-    ``name_of_code`` maps each code column to the column that should follow from it. Rows with a
-    blank code or name take no part. Equally frequent names yield to the lowest.
+    Rows with a blank code or name take no part. Equally frequent names yield to the lowest.
     """
     checks = (
         F.struct(

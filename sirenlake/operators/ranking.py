@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from sirenlake.sources.scratch import stage
 
 
-def number_rows(frame: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(
+    frame: DataFrame, group: str, order: Sequence[Column | str], name: str
+) -> DataFrame:
     """Add ``name``, each row's place from 0 within its non-null ``group`` by ``order``.
 
     The rows are sorted across all tasks, and each task numbers its own range. Only the sizes of

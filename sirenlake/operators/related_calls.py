@@ -19,7 +19,9 @@ from sirenlake.operators.components import connected_components
 from sirenlake.schema import EVENT_ID
 from sirenlake.sources.scratch import stage
 
-_BOX = ["typ_desc", "box_x", "box_y", "box_t"]
+# Spark sorts fastest when the first key tells most rows apart, so time leads.
+_BOX = ["box_t", "box_x", "box_y", "typ_desc"]
+_BLOCK = ["block_t", "block_x", "block_y", "typ_desc"]
 
 # Boxes meet in blocks of this many boxes a side, which bounds the rows under one join key.
 _BOXES_PER_BLOCK = 8
@@ -112,19 +114,26 @@ def _between_boxes(boxes: DataFrame, feet: int, seconds: int) -> DataFrame:
     def within_reach(gap_x: str, gap_y: str, gap_t: str) -> str:
         return f"{gap_t} <= {seconds} AND {gap_x} * {gap_x} + {gap_y} * {gap_y} <= {feet * feet}"
 
+    extents_meet = within_reach(
+        "greatest(host.low.x - visitor.high.x, visitor.low.x - host.high.x, 0)",
+        "greatest(host.low.y - visitor.high.y, visitor.low.y - host.high.y, 0)",
+        "host.low.t - visitor.high.t",
+    )
     reaches_extent = within_reach(
         "greatest(host.low.x - p.x, p.x - host.high.x, 0)",
         "greatest(host.low.y - p.y, p.y - host.high.y, 0)",
         "host.low.t - p.last_t",
     )
     reaches_site = within_reach("(q.x - p.x)", "(q.y - p.y)", "q.first_t - p.last_t")
-    return (
+    reaches_host = f"{reaches_extent} AND exists(host.sites, q -> {reaches_site})"
+    near = (
         visitors.alias("visitor")
-        .join(hosts.hint("merge").alias("host"), ["typ_desc", "block_x", "block_y", "block_t"])
-        .where(
-            "(visitor.box_t, visitor.box_x, visitor.box_y) < (host.box_t, host.box_x, host.box_y)"
-            f" AND exists(visitor.sites, p -> {reaches_extent}"
-            f" AND exists(host.sites, q -> {reaches_site}))"
-        )
+        .join(hosts.hint("merge").alias("host"), _BLOCK)
+        .where(f"visitor.box_t <= host.box_t AND {extents_meet}")
+        .where("visitor.box_t < host.box_t OR visitor.leader < host.leader")
+    )
+    return (
+        evaluate_once(near, is_linked=F.expr(f"exists(visitor.sites, p -> {reaches_host})"))
+        .where("is_linked")
         .selectExpr("visitor.leader AS a", "host.leader AS b")
     )

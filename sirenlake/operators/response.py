@@ -15,7 +15,7 @@ PERCENTILES = (50, 90, 99)
 
 
 def response_totals(clean: DataFrame, *keys: str | Column) -> DataFrame:
-    """Per group: ``incidents``, ``slow_count`` and ``hundredths``, the sum of the minutes × 100."""
+    """Per group: ``incidents``, ``slow_count`` and ``hundredths``, 100 times their minutes."""
     return clean.groupBy(*keys).agg(
         F.expr("count(*) AS incidents"),
         F.expr("sum(slow_response) AS slow_count"),

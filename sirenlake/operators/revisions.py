@@ -1,6 +1,6 @@
 """Applying re-exported records to the stored raw and clean tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.formats import parse_date, utc_date
@@ -8,7 +8,7 @@ from sirenlake.functions.missing import is_blank
 from sirenlake.functions.response import seconds_of
 from sirenlake.operators.cleaning import clean
 from sirenlake.operators.duplicates import highest_per_key
-from sirenlake.schema import CLEAN_SCHEMA, EVENT_ID, REVISION_SCHEMA
+from sirenlake.schema import CLEAN_SCHEMA, EVENT_ID, INCIDENT_COLUMNS, REVISION_SCHEMA
 from sirenlake.sources.partitioned import PartitionedTable
 from sirenlake.sources.scratch import stage
 
@@ -20,6 +20,32 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return highest_per_key(revisions.where(~is_blank(EVENT_ID)), [EVENT_ID], _PRECEDENCE)
 
 
+def revised_columns(raw: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per column, what the winning revisions do to the records that they replace.
+
+    A value is ``filled_in`` if it was blank, ``withdrawn`` if it becomes blank, and ``corrected``
+    if other text takes its place.
+    """
+    compared = [name for name in INCIDENT_COLUMNS if name != EVENT_ID]
+    winners = winning_revisions(revisions).selectExpr(
+        EVENT_ID, *(f"{name} AS new_{name}" for name in compared)
+    )
+
+    def counts(name: str) -> Column:
+        was_blank, turns_blank = is_blank(name), is_blank(f"new_{name}")
+        differs = F.col(name) != F.col(f"new_{name}")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("replaced_rows"),
+            F.count_if(was_blank & ~turns_blank).alias("filled_in"),
+            F.count_if(~was_blank & turns_blank).alias("withdrawn"),
+            F.count_if(~was_blank & ~turns_blank & differs).alias("corrected"),
+        )
+
+    pairs = raw.join(stage(winners).for_join(), EVENT_ID)
+    return pairs.agg(F.array(*map(counts, compared)).alias("columns")).select(F.inline("columns"))
+
+
 class RawStore:
     """The raw incident table under revisions.
 

@@ -21,15 +21,16 @@ def dated(frame: DataFrame) -> DataFrame:
 
 def daily_response(clean: DataFrame, key: str = "boro_nm", days: int = 7) -> DataFrame:
     """Per ``key`` and day, the day's response and that of the ``days`` calendar days up to it."""
-    trailing = Window.partitionBy(key).orderBy(F.unix_date("incident_day")).rangeBetween(1 - days, 0)
-    incidents = F.sum("incidents").over(trailing)
+    in_order = Window.partitionBy(key).orderBy(F.unix_date("incident_day"))
+    trailing = in_order.rangeBetween(1 - days, 0)
+    incidents, hundredths = F.sum("incidents").over(trailing), F.sum("hundredths").over(trailing)
     return response_totals(dated(clean), key, "incident_day").select(
         key,
         "incident_day",
         "incidents",
         F.expr("hundredths / (100 * incidents) AS avg_response_mins"),
         incidents.alias(f"incidents_{days}d"),
-        (F.sum("hundredths").over(trailing) / (100 * incidents)).alias(f"avg_response_mins_{days}d"),
+        (hundredths / (100 * incidents)).alias(f"avg_response_mins_{days}d"),
         (F.sum("slow_count").over(trailing) / incidents).alias(f"slow_share_{days}d"),
     )
 

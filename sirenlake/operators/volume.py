@@ -47,7 +47,7 @@ def standing_reports(raw: DataFrame) -> DataFrame:
     ).frame
 
     boroughs = groups.where(~is_empty("boro_nm"))
-    types = groups.where(~is_empty("typ_desc")).orderBy(F.desc("rows"), "typ_desc")
+    types = groups.where(~is_empty("typ_desc")).orderBy(F.desc("rows"), "typ_desc").limit(TOP_TYPES)
     hours = groups.where(none_null("hour_of_day"))
     totals = groups.where("by_hour").agg(
         *(F.sum(name).alias(name) for name in ["rows", *SCORECARD_COLUMNS])
@@ -60,7 +60,7 @@ def standing_reports(raw: DataFrame) -> DataFrame:
     }
     return (
         _report("borough", boroughs, F.col("boro_nm"), {"total_incidents": "rows"})
-        .union(_report("top_types", types.limit(TOP_TYPES), F.col("typ_desc"), {"frequency": "rows"}))
+        .union(_report("top_types", types, F.col("typ_desc"), {"frequency": "rows"}))
         .union(_report("hour", hours, F.col("hour_of_day"), {"incidents": "rows"}))
         .union(_report("quality", totals, F.lit("all"), quality))
         .union(_report("arrival", boroughs, F.col("boro_nm"), arrival))

@@ -75,7 +75,7 @@ def hourly_backlog(raw: DataFrame, key: str = "boro_nm") -> DataFrame:
         .agg(F.expr("sum(step) AS change"), F.expr("count_if(step > 0) AS opened"))
         .withColumn("hour", floor_to("second", HOUR))
     )
-    within_hour = Window.partitionBy(key, "hour").orderBy("second")
+    within_hour = Window.partitionBy("hour", key).orderBy("second")
     hours = (
         seconds.withColumn("rise", F.sum("change").over(_so_far(within_hour)))
         .groupBy(key, "hour")
@@ -133,7 +133,7 @@ def load_at_dispatch(raw: DataFrame, key: str = "nypd_pct_cd") -> DataFrame:
     load = stage(_load_timeline(calls, key))
     return (
         calls.where("response_seconds IS NOT NULL")
-        .join(load.for_join(), [key, "dispatched"])
+        .join(load.for_join(), ["dispatched", key])
         .selectExpr(
             EVENT_ID,
             key,
@@ -149,7 +149,8 @@ def _load_timeline(calls: DataFrame, key: str) -> DataFrame:
     """The load figures of each ``key`` at every second in which it dispatched a clean incident."""
 
     def step(second: str, calls: str = "0", arrivals: str = "0", asked: str = "false") -> str:
-        return f"struct({second} AS second, {calls} AS calls, {arrivals} AS arrivals, {asked} AS asked)"
+        changes = f"{calls} AS calls, {arrivals} AS arrivals"
+        return f"struct({second} AS second, {changes}, {asked} AS asked)"
 
     def counts_for(moment: str, length: int, measure: str) -> list[str]:
         start, end = f"({moment} + 1)", f"({moment} + 1 + {length})"
@@ -163,7 +164,7 @@ def _load_timeline(calls: DataFrame, key: str) -> DataFrame:
         *counts_for("dispatched + response_seconds", DAY, "arrivals"),
         step("if(response_seconds IS NULL, NULL, dispatched)", asked="true"),
     ]
-    today = _so_far(Window.partitionBy(key, floor_to("second", DAY)).orderBy("second"))
+    today = _so_far(Window.partitionBy(floor_to("second", DAY), key).orderBy("second"))
     mean_response = F.try_divide(F.sum("seconds").over(today), F.sum("arrivals").over(today))
     return (
         calls.selectExpr(key, "response_seconds", f"inline(array({', '.join(steps)}))")

@@ -2,8 +2,8 @@
 WITH attempts AS (
     SELECT *,
         list_transform([add_ts, disp_ts, arrivd_ts, closng_ts], lambda t: CASE
-            WHEN strftime(try_strptime(t, '%m/%d/%Y %I:%M:%S %p'), '%m/%d/%Y %I:%M:%S %p') = upper(t)
-                AND t NOT LIKE '%/0000 %'
+            WHEN strftime(try_strptime(t, '%m/%d/%Y %I:%M:%S %p'), '%m/%d/%Y %I:%M:%S %p')
+                = upper(t) AND t NOT LIKE '%/0000 %'
             THEN try_strptime(t, '%m/%d/%Y %I:%M:%S %p') END) AS moments,
         try_strptime(incident_date, '%m/%d/%Y') AS some_date,
         try_strptime(incident_time, '%H:%M:%S') AS some_time

@@ -51,7 +51,8 @@ def drop_missing_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def response_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the minutes from dispatch to arrival before the plausibility rule removes any."""
     raw = read_raw_incidents(spark, tables_dir)
-    timed = cleaning.with_response_seconds(raw.where(cleaning.has_keys() & cleaning.has_timestamps()))
+    filled = raw.where(cleaning.has_keys() & cleaning.has_timestamps())
+    timed = cleaning.with_response_seconds(filled)
     minutes = minutes_of("response_seconds").alias("response_time_mins")
     return timed.select(EVENT_ID, "disp_ts", "arrivd_ts", minutes)
 

@@ -55,7 +55,7 @@ def clean_csv_folder(spark: SparkSession, raw_dir: str, output_dir: str) -> Clea
 
     run = CleaningRun(
         table=table.frame,
-        headers={tuple(tidy_name(name or "") for name in names) for names in headers.get["layouts"]},
+        headers={tuple(tidy_name(name or "") for name in row) for row in headers.get["layouts"]},
         blank_counts=blanks.get,
         row_counts=rows.get,
         reports=_write_reports(table.frame, f"{output_dir}/reports"),

@@ -17,7 +17,9 @@ from sirenlake.sources.scratch import scratch_folder
 from sirenlake.sources.tables import read_table
 
 
-def land_raw_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def land_raw_files(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Put the exports into the raw folder unchanged, and list each file's bytes and lines."""
     lake = _land(spark, tables_dir, output_dir)
     return with_file_ids(landing_report(spark, f"{lake}/raw"))

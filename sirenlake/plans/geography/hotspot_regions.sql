@@ -13,7 +13,8 @@ WITH RECURSIVE cells AS (
     UNION
     SELECT r.cell_x, r.cell_y, r.incidents, d.*
     FROM reachable r
-    JOIN dense d ON d.cell_x BETWEEN to_x - 1 AND to_x + 1 AND d.cell_y BETWEEN to_y - 1 AND to_y + 1
+    JOIN dense d
+        ON d.cell_x BETWEEN to_x - 1 AND to_x + 1 AND d.cell_y BETWEEN to_y - 1 AND to_y + 1
 )
 SELECT
     cell_x,

@@ -19,8 +19,9 @@ class TrainingRun:
     model: SlowResponseModel
     held_out: DataFrame
 
-    def test_outcomes(self) -> DataFrame:
-        return outcomes_of(self.model.score(self.held_out))
+    def test_outcomes(self, *features: str) -> DataFrame:
+        """The slow and fast held-out incidents per probability and any of the ``features``."""
+        return outcomes_of(self.model.score(self.held_out), *features)
 
     def report(self) -> dict[str, float | None]:
         """Log and return the area under the ROC curve, the Brier score and the accuracy."""

@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT
         date_trunc('month', incident_day)::DATE AS month_start,
         unnest(['boro_nm', 'typ_desc', 'hour_of_day', 'day_of_week', 'slow_response']) AS feature,
-        [unnest([boro_nm, typ_desc, hour_of_day::TEXT, day_of_week::TEXT, slow_response::TEXT])] AS v
+        [unnest([boro_nm, typ_desc, hour_of_day::TEXT, day_of_week::TEXT, slow_response::TEXT])]
+            AS v
     FROM $clean_rows
     WHERE incident_day IS NOT NULL
 ), shares AS (

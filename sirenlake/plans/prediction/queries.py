@@ -48,6 +48,12 @@ def slow_response_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.threshold_counts(run.test_outcomes())
 
 
+def slow_response_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check per borough that the classifier's probabilities come true as often as they say."""
+    run = train_classifier(clean(read_raw_incidents(spark, tables_dir)))
+    return evaluation.calibration(run.test_outcomes("boro_nm"), "boro_nm")
+
+
 def slow_response_model_selection(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:

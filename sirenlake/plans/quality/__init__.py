@@ -1 +1 @@
-"""First looks at the raw table and checks of its quality."""
+"""First looks at the raw table, and checks of its quality and that of the feed."""

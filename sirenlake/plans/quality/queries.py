@@ -1,10 +1,10 @@
-"""Queries that inspect ``raw_incidents`` as it is."""
+"""Queries that inspect ``raw_incidents`` and ``incident_feed`` as they are."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenlake.operators import duplicates, profiling, sketches
+from sirenlake.operators import delivery, duplicates, profiling, repair, sketches
 from sirenlake.schema import OVERVIEW_COLUMNS
-from sirenlake.sources.tables import read_raw_incidents
+from sirenlake.sources.tables import read_raw_incidents, read_table
 
 PREVIEW_ROWS = 10
 
@@ -46,9 +46,12 @@ def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def code_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check that each radio code has one type description and each precinct one borough."""
-    return profiling.code_name_conflicts(
-        read_raw_incidents(spark, tables_dir), {"radio_code": "typ_desc", "nypd_pct_cd": "boro_nm"}
-    )
+    return profiling.code_name_conflicts(read_raw_incidents(spark, tables_dir))
+
+
+def repair_blank_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recover the records whose blank borough or type follows from their precinct or radio code."""
+    return repair.repaired_records(read_raw_incidents(spark, tables_dir))
 
 
 def repeated_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +62,13 @@ def repeated_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def one_row_per_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reduce the export to one record per event id, so that repeats stop inflating counts."""
     return duplicates.one_row_per_incident(read_raw_incidents(spark, tables_dir))
+
+
+def feed_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show how late the messages of each stage come, to choose how long live jobs should wait."""
+    return delivery.delay_profile(read_table(spark, tables_dir, "incident_feed"))
+
+
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the stretches of over an hour in which the broker received nothing."""
+    return delivery.outages(read_table(spark, tables_dir, "incident_feed"))

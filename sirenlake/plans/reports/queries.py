@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenlake.operators import response, sketches, trends, volume, workload
+from sirenlake.operators import response, sketches, survival, trends, volume, workload
 from sirenlake.operators.adjustment import mix_adjusted_response
 from sirenlake.operators.cleaning import clean
 from sirenlake.sources.tables import read_raw_incidents
@@ -58,6 +58,11 @@ def response_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return response.histogram(clean(read_raw_incidents(spark, tables_dir)))
 
 
+def arrival_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimate the share reached by each minute, counting the dispatches without arrival too."""
+    return survival.arrival_curve(read_raw_incidents(spark, tables_dir))
+
+
 def slowest_types_per_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find each borough's five incident types with the longest mean response."""
     return response.slowest_types(clean(read_raw_incidents(spark, tables_dir)))

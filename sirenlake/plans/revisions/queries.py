@@ -5,11 +5,17 @@ A store that ``output_dir`` already holds is updated, not rebuilt, so these serv
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenlake.operators.revisions import CleanStore, RawStore
+from sirenlake.operators.revisions import CleanStore, RawStore, revised_columns
 from sirenlake.sources.scratch import scratch_folder
 from sirenlake.sources.tables import read_raw_incidents, read_table
 
 
+def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preview a merge: per column, the values that revisions fill in, withdraw or correct."""
+    revisions = read_table(spark, tables_dir, "incident_revisions")
+    return revised_columns(read_raw_incidents(spark, tables_dir), revisions)
+
+
 def merge_revisions(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:

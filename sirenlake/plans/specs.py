@@ -16,4 +16,5 @@ def has_spec(name: str) -> bool:
 def spec_sql(name: str) -> str:
     """The named specification as one self-contained statement over the input tables."""
     template = Template(_FILES[name].read_text(encoding="utf-8"))
-    return template.substitute({part: f"(\n{spec_sql(part)})" for part in template.get_identifiers()})
+    parts = {part: f"(\n{spec_sql(part)})" for part in template.get_identifiers()}
+    return template.substitute(parts)

@@ -69,8 +69,8 @@ class PartitionedTable:
 
         stored = self.read(version)
         name = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
-        changing = stored.join(keys, keys.columns, "left_semi").select(name).union(rows.select(name))
-        touched = [row[0] for row in changing.distinct().collect()]
+        losing = stored.join(keys, keys.columns, "left_semi").select(name)
+        touched = [row[0] for row in losing.union(rows.select(name)).distinct().collect()]
         if touched:
             kept = stored.where(name.isin(touched)).join(keys, keys.columns, "left_anti")
             self._commit(kept.unionByName(rows), version, replaced=set(touched))

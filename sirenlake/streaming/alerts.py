@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from sirenlake.functions.evaluation import evaluate_once
 from sirenlake.functions.formats import is_timestamp, parse_seconds
 from sirenlake.functions.response import SLOW_SECONDS
+from sirenlake.operators.messages import usable_messages
 from sirenlake.schema import EVENT_ID
+from sirenlake.streaming.clock import complete_until
 from sirenlake.streaming.job import StreamJob, cached
-from sirenlake.streaming.messages import complete_until, usable_messages
 from sirenlake.streaming.sinks import BatchTable, CarryOver, DayTable
 
 _DISPATCH = [EVENT_ID, "dispatched_at"]

@@ -6,16 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sirenlake.functions.evaluation import evaluate_once
 from sirenlake.functions.formats import MINUTE, floor_to, is_located, parse_seconds
+from sirenlake.operators.messages import usable_messages
 from sirenlake.schema import EVENT_ID
 from sirenlake.sources.scratch import stage
+from sirenlake.streaming.clock import SETTLED_SECONDS, TIMELY_SECONDS, complete_until, is_timely
 from sirenlake.streaming.job import StreamJob, cached
-from sirenlake.streaming.messages import (
-    SETTLED_SECONDS,
-    TIMELY_SECONDS,
-    complete_until,
-    is_timely,
-    usable_messages,
-)
 from sirenlake.streaming.sinks import BatchTable, CarryOver, DayTable
 
 # A burst lasts as long as each call follows the one before within this time.

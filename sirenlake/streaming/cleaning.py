@@ -13,7 +13,7 @@ from sirenlake.sources.parquet import read_parquet
 from sirenlake.sources.splits import file_name, max_split_bytes, without_headers
 from sirenlake.streaming.job import StreamJob, cached
 from sirenlake.streaming.sinks import BatchTable
-from sirenlake.streaming.sources import default_batch_bytes
+from sirenlake.streaming.sources import default_batch_bytes, file_source_options
 
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -25,17 +25,20 @@ class CleaningJob(StreamJob):
         return read_parquet(self.spark, CLEAN_SCHEMA, f"{self.output_dir}/clean")
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return clean(source).writeStream.format("parquet").option("path", f"{self.output_dir}/clean")
+        writer = clean(source).writeStream.format("parquet")
+        return writer.option("path", f"{self.output_dir}/clean")
 
 
-def watch_csv_folder(spark: SparkSession, raw_dir: str, batch_bytes: int | None = None) -> DataFrame:
+def watch_csv_folder(
+    spark: SparkSession, raw_dir: str, batch_bytes: int | None = None
+) -> DataFrame:
     """The CSV files that land in ``raw_dir``, as the source of a :class:`FolderLoadJob`.
 
     A file that fits in a split yields its records. A larger one would tie up one task, so it
     yields a single row with its ``path`` and ``length``, and the job then reads it in parallel.
     """
     folder, limit = literal_path(raw_dir), max_split_bytes(spark)
-    pace = {"maxBytesPerTrigger": batch_bytes or default_batch_bytes(spark), "maxFileAge": "36500d"}
+    pace = file_source_options(batch_bytes or default_batch_bytes(spark))
     records = (
         spark.readStream.load(folder, "csv", INCIDENT_SCHEMA, header=True, **RFC_4180, **pace)
         .where(f"_metadata.file_size <= {limit}")

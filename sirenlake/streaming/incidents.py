@@ -1,15 +1,13 @@
 """The current record of every incident."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from sirenlake.functions.formats import is_timestamp
 from sirenlake.operators.duplicates import highest_per_key
+from sirenlake.operators.messages import reported_stage, usable_messages
 from sirenlake.schema import EVENT_ID, INCIDENT_SCHEMA
 from sirenlake.streaming.job import StreamJob
-from sirenlake.streaming.messages import usable_messages
 from sirenlake.streaming.sinks import UpsertTable
 
 _SCHEMA = (
@@ -35,13 +33,7 @@ class CurrentIncidentsJob(StreamJob):
         return self.incidents.read()
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        stage = (
-            F.when(is_timestamp("closng_ts"), 3)
-            .when(is_timestamp("arrivd_ts"), 2)
-            .when(is_timestamp("disp_ts"), 1)
-            .otherwise(0)
-        )
-        records = usable_messages(source).withColumn("stage", stage)
+        records = usable_messages(source).withColumn("stage", reported_stage())
         return records.writeStream.foreachBatch(self.incidents.upsert)
 
 

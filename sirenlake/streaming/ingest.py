@@ -14,10 +14,10 @@ from sirenlake.functions.missing import is_empty
 from sirenlake.models.dataset import awaiting_arrival
 from sirenlake.models.response import SlowResponseModel
 from sirenlake.operators.cleaning import KEY_COLUMNS
+from sirenlake.operators.messages import decode, usable_messages
 from sirenlake.operators.profiling import SCORECARD_COLUMNS
 from sirenlake.schema import CLEAN_SCHEMA, EVENT_ID, FEATURE_COLUMNS, FEED_SCHEMA, INCIDENT_SCHEMA
 from sirenlake.streaming.job import StreamJob, cached
-from sirenlake.streaming.messages import decode, usable_messages
 from sirenlake.streaming.sinks import DayTable, UpsertTable, add_up
 
 _RECEIPT = FEED_SCHEMA[:2]
@@ -62,7 +62,10 @@ class FeedHealthJob(StreamJob):
         measures = ", ".join(f"{name} long" for name in ["deliveries", "messages", *self._faults])
         self._seen = DayTable(spark, f"{output_dir}/seen", _RECEIPT, "received_at")
         self.counts = UpsertTable(
-            spark, f"{output_dir}/hours", f"window_start timestamp, {measures}", add_up("window_start")
+            spark,
+            f"{output_dir}/hours",
+            f"window_start timestamp, {measures}",
+            add_up("window_start"),
         )
 
     def read(self) -> DataFrame:
@@ -78,7 +81,8 @@ class FeedHealthJob(StreamJob):
         return faults.writeStream.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries"))) as messages:
+        messages = batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries"))
+        with cached(messages):
             seen = self._seen.stored_around(messages, batch_id).selectExpr("msg_id", "true AS seen")
             marked = messages.join(seen, "msg_id", "left")
             self._seen.append(marked.where("seen IS NULL"), batch_id)

@@ -24,13 +24,16 @@ def default_batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
 
 
+def file_source_options(batch_bytes: int | None) -> dict[str, str | int]:
+    """Options under which a file source skips no file for its age and keeps to ``batch_bytes``."""
+    return {"maxFileAge": "36500d"} | ({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {})
+
+
 def stream_parquet(
     spark: SparkSession, schema: StructType, path: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """The files at ``path``, a folder or a single file, as a stream, oldest first."""
-    reader = spark.readStream.schema(schema)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(schema).options(**file_source_options(batch_bytes))
     # The file source insists on a folder unless the path is a pattern, so it is made one.
     folder, _, name = literal_path(FileSystem(spark, path).qualified(path)).rpartition("/")
     return reader.parquet(f"{folder}/{{{name}}}")

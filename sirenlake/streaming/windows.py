@@ -14,9 +14,10 @@ from sirenlake.functions.formats import parse_seconds
 from sirenlake.functions.missing import is_empty
 from sirenlake.functions.response import slow_flag
 from sirenlake.operators.cleaning import KEY_COLUMNS, is_clean
+from sirenlake.operators.messages import usable_messages
 from sirenlake.schema import EVENT_ID
+from sirenlake.streaming.clock import SETTLED_SECONDS, is_timely
 from sirenlake.streaming.job import StreamJob
-from sirenlake.streaming.messages import SETTLED_SECONDS, is_timely, usable_messages
 from sirenlake.streaming.sinks import UpsertTable, add_up
 
 WATERMARK_DELAY = f"{SETTLED_SECONDS} seconds"

@@ -115,7 +115,8 @@ def _feed(random: Random) -> list[dict]:
                 known |= {"boro_nm": random.choice([None, *BOROUGHS]), "extra": {"a": [1]}}
             payload = json.dumps(known, ensure_ascii=random.random() < 0.5)
             if random.random() < 0.08:
-                payload = random.choice([*BAD_PAYLOADS, payload[:-1], payload[:40], f" {payload}\n"])
+                altered = [payload[:-1], payload[:40], f" {payload}\n"]
+                payload = random.choice([*BAD_PAYLOADS, *altered])
             received = min(max(entered, 0), 2 * DAY) + random.choice(delays)
             messages.append(message(len(messages) * 7919 % 10_007, received, payload))
     messages += random.choices(messages, k=100) + messages[1:2] * 100

@@ -25,7 +25,8 @@ def test_dates_follow_the_calendar(spark):
 
     days = [(y, m, d) for y in (0, 1, 1582, 2023, 2024, 9999) for m in range(14) for d in range(33)]
     days += [(year, 2, 29) for year in range(10_000)]
-    parsed = evaluate(spark, formats.parse_date("text"), [f"{m:02}/{d:02}/{y:04}" for y, m, d in days])
+    texts = [f"{month:02}/{day:02}/{year:04}" for year, month, day in days]
+    parsed = evaluate(spark, formats.parse_date("text"), texts)
     assert parsed == [real_date(*day) for day in days]
 
 
@@ -48,6 +49,8 @@ def test_timestamps_are_utc_and_bad_text_is_null(spark, configure, ansi):
     expected = [moment.replace(tzinfo=UTC).timestamp() for moment in valid.values()]
     parsed = evaluate(spark, formats.parse_seconds("text"), [*valid, *invalid])
     assert parsed == expected + [None] * len(invalid)
+    checked = evaluate(spark, formats.is_timestamp("text"), [*valid, *invalid])
+    assert checked == [True] * len(valid) + [False] * len(invalid)
 
 
 def test_hours_need_a_whole_padded_time(spark):

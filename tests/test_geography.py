@@ -32,7 +32,8 @@ def test_components_of_chains_stars_and_tangles(spark, edges_per_task):
     edges += [(str(random.randrange(400)), str(random.randrange(400))) for _ in range(200)]
     edges += [("alone", "alone"), ("é", "🚨"), ("🚨", "é")]
 
-    labels = connected_components(spark.createDataFrame(edges, ["a", "b"]), edges_per_task).collect()
+    graph = spark.createDataFrame(edges, ["a", "b"])
+    labels = connected_components(graph, edges_per_task).collect()
     found = defaultdict(set)
     for node, component in labels:
         found[component].add(node)
@@ -43,8 +44,9 @@ def test_components_of_chains_stars_and_tangles(spark, edges_per_task):
 @pytest.mark.parametrize(("feet", "seconds", "side"), [(300, 900, 3600), (5, 2, 60), (1, 0, 8)])
 def test_related_calls_equal_the_comparison_of_all_pairs(spark, feet, seconds, side):
     random = Random(feet)
+    span = 20 * seconds + 30
     calls = [
-        (str(n), random.randint(1, side), random.randint(1, side), random.randrange(20 * seconds + 30))
+        (str(n), random.randint(1, side), random.randint(1, side), random.randrange(span))
         for n in range(800)
     ]
     links = [

@@ -86,6 +86,20 @@ def test_the_evaluation_equals_a_count_over_the_scored_incidents(spark, sample_t
     ]
 
 
+def test_the_calibration_equals_a_count_over_the_scored_incidents(spark, sample_tables, held_out):
+    bands = defaultdict(list)
+    for row in held_out:
+        bands[row.boro_nm, min(int(row.probability * 10), 9) * 10].append(row)
+
+    calibration = queries.slow_response_calibration(spark, sample_tables).collect()
+    assert sorted(row[:2] for row in calibration) == sorted(bands)
+    for row in calibration:
+        members = bands[row[:2]]
+        assert row.incidents == len(members)
+        assert row.predicted_share == pytest.approx(fmean(one.probability for one in members))
+        assert row.slow_share == pytest.approx(fmean(one.slow_response for one in members))
+
+
 def test_tied_and_extreme_scores_in_the_auc(spark):
     random = Random(1)
     scores = random.choices([0.0, 0.25, 0.2500001, 0.2500002, 0.5, 1.0], k=300)
@@ -174,7 +188,9 @@ def test_selection_prefers_trees_where_features_interact(spark, tmp_path):
         for number, (borough, kind, response) in enumerate(cases * 40)
     ]
     incidents = clean(frame_of(spark, "raw_incidents", records))
-    forest = RandomForestClassifier(weightCol="weight", bootstrap=False, featureSubsetStrategy="all")
+    forest = RandomForestClassifier(
+        weightCol="weight", bootstrap=False, featureSubsetStrategy="all"
+    )
     candidates = [Candidate("linear", "", logistic_regression()), Candidate("forest", "", forest)]
 
     selection = cross_validate(incidents, candidates, folds=2)
@@ -235,3 +251,6 @@ def test_the_forecast_ignores_the_future_and_a_past_storm(spark):
     storm = [incident(entered=30 * DAY + hour * HOUR) for hour in range(24)] * 20
     ancient = [incident(incident_date="01/01/2000")]
     assert sum(forecast(steady + storm + ancient)) == pytest.approx(168, rel=0.03)
+
+    copies = [incident(entered=20 * DAY)] * 500
+    assert forecast(steady + copies) == pytest.approx([1] * 168, rel=0.15)

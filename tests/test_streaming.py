@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from sirenlake.models.dataset import slow_examples
 from sirenlake.models.response import SlowResponseModel
 from sirenlake.operators.cleaning import clean
+from sirenlake.operators.messages import decode
 from sirenlake.plans.live.queries import stream_csv_folder
 from sirenlake.schema import FEED_SCHEMA, INCIDENT_SCHEMA
 from sirenlake.sources.tables import read_raw_incidents, table_path
@@ -20,7 +21,6 @@ from sirenlake.streaming.bursts import CallBurstsJob
 from sirenlake.streaming.cleaning import CleaningJob, FolderLoadJob
 from sirenlake.streaming.incidents import CurrentIncidentsJob
 from sirenlake.streaming.ingest import FeedHealthJob, IngestJob, PredictionJob
-from sirenlake.streaming.messages import decode
 from sirenlake.streaming.sources import feed_from_kafka, replay_feed, stream_parquet
 from sirenlake.streaming.windows import HourlyCountsJob, SlidingSlowRateJob
 from tests.comparison import assert_matches_spec, assert_same_table
@@ -190,6 +190,22 @@ def test_a_delayed_call_joins_two_bursts_which_are_then_let_go(spark, tmp_path):
     assert rig.job().finished.read().count() == 1
 
 
+def test_an_endless_burst_is_carried_as_one_row_and_counted_exactly(spark, tmp_path):
+    def calls(numbers):
+        return [message(n, n * 600, incident(n % 100, entered=n * 600)) for n in numbers]
+
+    rig = Rig(spark, tmp_path, CallBurstsJob)
+    rig.deliver(calls(range(60)))
+    rig.deliver(calls(range(60, 160)))
+    assert rig.job().ongoing.read(before=2).count() == 1
+    burst = ("5000", "5000", at(0), at(159 * 600), 100)
+    assert rig.result() == [burst]
+
+    rig.deliver(calls([300]))
+    assert rig.result() == [burst]
+    assert rig.job().finished.read().count() == 1
+
+
 def test_an_upsert_table_folds_its_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks.UpsertTable, "FOLD_FACTOR", 2)
     table = sinks.UpsertTable(spark, str(tmp_path), "id long, hits long", sinks.add_up("id"))
