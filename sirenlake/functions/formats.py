@@ -1,7 +1,7 @@
 """Strict parsing of the export's date, time, timestamp and map-grid text.
 
 Text is valid if all of it, untrimmed, fits its format in zero-padded ASCII digits and names a
-real moment. Anything else parses to null. A pattern checks the shape, and the fields are then put
+real moment. Anything else parses to null. A pattern checks the shape, and the date is then put
 in ISO order for a cast, which knows the calendar. Unlike ``to_timestamp``, that gives the same
 result under every session time zone, ANSI mode and parser policy. All clock times are UTC.
 """
@@ -29,18 +29,19 @@ def parse_date(name: str) -> Column:
 
 def parse_hour(name: str) -> Column:
     """The hour, 0 to 23, in ``HH:mm:ss`` text."""
-    return _if_fits(name, _TIME, f"try_cast(substr({quoted(name)}, 1, 2) AS int)")
+    return _if_fits(name, _TIME, _two_digits(name, 1))
 
 
 def parse_seconds(name: str) -> Column:
     """Seconds since the epoch in ``MM/dd/yyyy hh:mm:ss AM`` text."""
-    text = quoted(name)
-    on_the_dial = f"try_cast({_iso_date(name)} || substr({text}, 11, 9) AS timestamp_ntz)"
-    afternoon = f"contains({text}, 'P') OR contains({text}, 'p')"
-    at_twelve, otherwise = f"if({afternoon}, 0, {-12 * HOUR})", f"if({afternoon}, {12 * HOUR}, 0)"
-    shift = f"if(contains({text}, ' 12:'), {at_twelve}, {otherwise})"
-    seconds = f"bigint({on_the_dial} - TIMESTAMP_NTZ '1970-01-01') + {shift}"
-    return _if_fits(name, _TIMESTAMP, seconds)
+    afternoon = f"contains({quoted(name)}, 'P') OR contains({quoted(name)}, 'p')"
+    # Doubles hold these numbers exactly and are spared the overflow checks of integers.
+    hour = f"{_two_digits(name, 12)} % 12 + if({afternoon}, 12D, 0D)"
+    seconds = (
+        f"unix_date({_leading_date(name)}) * {DAY}D + ({hour}) * {HOUR}D"
+        f" + {_two_digits(name, 15)} * {MINUTE}D + {_two_digits(name, 18)}"
+    )
+    return _if_fits(name, _TIMESTAMP, f"bigint({seconds})")
 
 
 def is_date(name: str) -> Column:
@@ -91,9 +92,10 @@ def _if_fits(name: str, pattern: str, value: str) -> Column:
 
 
 def _leading_date(name: str) -> str:
-    return f"try_cast({_iso_date(name)} AS date)"
+    text = quoted(name)
+    iso = f"concat(substr({text}, 7, 4), '-', substr({text}, 1, 2), '-', substr({text}, 4, 2))"
+    return f"try_cast({iso} AS date)"
 
 
-def _iso_date(name: str) -> str:
-    text = quoted(name)
-    return f"substr({text}, 7, 4) || '-' || substr({text}, 1, 2) || '-' || substr({text}, 4, 2)"
+def _two_digits(name: str, start: int) -> str:
+    return f"try_cast(substr({quoted(name)}, {start}, 2) AS int)"

@@ -14,7 +14,10 @@ from sirenlake.operators.response import response_totals
 
 
 def dated(frame: DataFrame) -> DataFrame:
-    """The rows with a valid ``incident_date``, which is added as ``incident_day``."""
+    """The rows with a valid ``incident_date``, which is added as ``incident_day``.
+
+    A day has only one valid spelling, so rows may be grouped by the text first and dated after.
+    """
     with_day = evaluate_once(frame, incident_day=parse_date("incident_date"))
     return with_day.where("incident_day IS NOT NULL")
 
@@ -24,7 +27,7 @@ def daily_response(clean: DataFrame, key: str = "boro_nm", days: int = 7) -> Dat
     in_order = Window.partitionBy(key).orderBy(F.unix_date("incident_day"))
     trailing = in_order.rangeBetween(1 - days, 0)
     incidents, hundredths = F.sum("incidents").over(trailing), F.sum("hundredths").over(trailing)
-    return response_totals(dated(clean), key, "incident_day").select(
+    return dated(response_totals(clean, key, "incident_date")).select(
         key,
         "incident_day",
         "incidents",

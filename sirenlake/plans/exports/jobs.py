@@ -18,7 +18,6 @@ from sirenlake.session import smoke_check
 from sirenlake.sources.catalog import bind_raw_folder, use_database
 from sirenlake.sources.csv_exports import read_csv_records
 from sirenlake.sources.delimited import split_lines
-from sirenlake.sources.filesystem import FileSystem
 from sirenlake.sources.parquet import read_parquet, verify_count
 from sirenlake.sources.splits import read_lines, without_headers
 
@@ -44,7 +43,7 @@ def clean_csv_folder(spark: SparkSession, raw_dir: str, output_dir: str) -> Clea
     the reports read that table.
     """
     smoke_check(spark)
-    records = read_csv_records(spark, FileSystem(spark, raw_dir).data_files(raw_dir))
+    records = read_csv_records(spark, [raw_dir])
     headers, blanks, rows = Observation(), Observation(), Observation()
     layouts = F.collect_set(F.when(F.col("is_header"), F.array(*INCIDENT_COLUMNS))).alias("layouts")
     raw = without_headers(records.observe(headers, layouts)).drop("file_name")
@@ -78,8 +77,8 @@ def report_on_raw_folder(
 
 def reconcile_raw_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per file, how far its quote-aware and its quote-blind reading agree."""
-    files = FileSystem(spark, raw_dir).data_files(raw_dir)
-    return compare_readings(read_csv_records(spark, files), split_lines(read_lines(spark, files)))
+    text_rows = split_lines(read_lines(spark, [raw_dir]))
+    return compare_readings(read_csv_records(spark, [raw_dir]), text_rows)
 
 
 def _write_reports(clean: DataFrame, folder: str) -> dict[str, DataFrame]:

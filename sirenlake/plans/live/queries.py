@@ -44,7 +44,7 @@ def stream_csv_folder(
     land_files(read_table(spark, tables_dir, "export_lines"), incoming)
     files = FileSystem(spark, watched)
     files.make_folder(watched)
-    exports = files.data_files(incoming)
+    exports = files.find(incoming, "*.csv")
     for lot in (exports[: len(exports) // 2], exports[len(exports) // 2 :]):
         for export in lot:
             files.replace(export.path, f"{watched}/{export.name}")

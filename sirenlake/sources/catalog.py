@@ -37,6 +37,6 @@ def bind_raw_folder(spark: SparkSession, raw_dir: str, name: str = "incidents")
     if files.qualified(details["Location"]) != location:
         raise ValueError(f"{table} is bound to {details['Location']}, not to {location}")
 
-    lines = positioned_scan(spark, files.total_size(raw_dir), lambda reader: reader.table(table))
+    lines = positioned_scan(spark, [raw_dir], lambda reader: reader.table(table))
     without_headers(split_lines(lines)).drop("file_name").createOrReplaceTempView(quoted(name))
     return spark.table(quoted(name))

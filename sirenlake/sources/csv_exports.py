@@ -5,25 +5,29 @@ are bound by position. Empty and missing fields are null, surplus fields are dro
 are skipped and nothing is trimmed.
 
 Spark's multi-line reader takes one task per file, so it gets only the files that fit in a split.
-Larger files are read as lines, in parallel, and their records are put together again.
+Larger files are read as lines, in parallel, and their records are put together again. Only the few
+records that cross from one split into another are shuffled for that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenlake.functions.csv_text import is_one_record, raw_fields, toggles_quoting, unquote
+from sirenlake.functions.csv_text import is_one_record, toggles_quoting
 from sirenlake.functions.evaluation import evaluate_once
 from sirenlake.functions.names import quoted
 from sirenlake.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA, text_schema
-from sirenlake.sources.filesystem import FileInfo, FileSystem, literal_path
-from sirenlake.sources.scratch import stage
+from sirenlake.sources.filesystem import literal_path, total_size
+from sirenlake.sources.scratch import Staged, stage
 from sirenlake.sources.splits import (
     DEFAULT_MAX_SPLIT_BYTES,
     max_split_bytes,
+    positioned_scan,
     read_lines,
-    scan_splits,
     without_headers,
 )
 
@@ -35,21 +39,18 @@ def read_csv_exports(
     spark: SparkSession, folder: str, columns: Sequence[str] = INCIDENT_COLUMNS
 ) -> DataFrame:
     """``file_name`` and ``columns`` for every record in the folder but each file's header."""
-    files = FileSystem(spark, folder).data_files(folder)
-    return without_headers(read_csv_records(spark, files, columns))
+    return without_headers(read_csv_records(spark, [folder], columns))
 
 
 def read_csv_records(
-    spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str] = INCIDENT_COLUMNS
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str] = INCIDENT_COLUMNS
 ) -> DataFrame:
-    """``file_name``, ``is_header`` and ``columns`` for every record of the files."""
+    """``file_name``, ``is_header`` and ``columns`` for every record in the files or folders."""
     limit = max_split_bytes(spark)
-    small = [file for file in files if file.size <= limit]
-    large = [file for file in files if file.size > limit]
-    if not large:
-        return _read_whole_files(spark, small, columns)
-    records = _read_split_files(spark, large, columns)
-    return records.unionByName(_read_whole_files(spark, small, columns)) if small else records
+    records = _read_whole_files(spark, paths, limit, columns)
+    if total_size(spark, *paths) <= limit:
+        return records
+    return _read_split_files(spark, paths, limit, columns).unionByName(records)
 
 
 def read_csv_by_header(spark: SparkSession, path: str, quoted_lines: bool = False) -> DataFrame:
@@ -60,100 +61,120 @@ def read_csv_by_header(spark: SparkSession, path: str, quoted_lines: bool = Fals
     folder has the usual columns.
     """
     reader = spark.read.options(header=True, **(RFC_4180 if quoted_lines else {}))
-    if not FileSystem(spark, path).total_size(path):
+    if not total_size(spark, path):
         reader = reader.schema(INCIDENT_SCHEMA)
     return reader.csv(literal_path(path))
 
 
 def _read_whole_files(
-    spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str]
+    spark: SparkSession, paths: Sequence[str], limit: int, columns: Sequence[str]
 ) -> DataFrame:
-    schema = text_schema(columns)
-    records = scan_splits(
-        spark, files, lambda reader: reader.format("csv").schema(schema).options(**RFC_4180)
-    )
+    def load(reader: DataFrameReader) -> DataFrame:
+        rows = reader.csv([literal_path(path) for path in paths], text_schema(columns), **RFC_4180)
+        return rows.where(f"_metadata.file_size <= {limit}")
+
+    records = positioned_scan(spark, paths, load)
     return records.selectExpr("file_name", "line_no = 0 AS is_header", *map(quoted, columns))
 
 
 def _read_split_files(
-    spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str]
+    spark: SparkSession, paths: Sequence[str], limit: int, columns: Sequence[str]
 ) -> DataFrame:
-    lines = read_lines(spark, files).withColumn("toggles", toggles_quoting("line_text"))
-    records = _join_lines(_assign_to_splits(lines))
-    fields = evaluate_once(records, fields=raw_fields("record")).selectExpr(
+    records = _records_of(read_lines(spark, paths, limit))
+    text = F.rtrim("record", F.lit("\r"))
+    fields = F.from_csv(text, text_schema(columns).toDDL(), RFC_4180)
+    return evaluate_once(records, fields=fields).select("file_name", "is_header", "fields.*")
+
+
+def _records_of(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``is_header`` and the text of each ``record``.
+
+    Lines that a stray quote ties together do not form a record. They are parted again, so that
+    one bad line does not swallow the good ones after it.
+    """
+    lines = lines.withColumn("toggles", toggles_quoting("line_text"))
+    edges = _split_edges(lines)
+    marked = lines.join(edges.for_join(), ["file_name", "split_start"], "left").selectExpr(
         "file_name",
-        "is_header",
-        *(f"get(fields, {place}) AS {quoted(name)}" for place, name in enumerate(columns)),
+        "line_no",
+        "line_text",
+        "toggles",
+        "line_no <=> header_line AS has_header",
+        "CASE WHEN line_no <= head_end THEN coalesce(head_record, line_no)"
+        " WHEN line_no >= tail_start THEN tail_start END AS crossing_record",
     )
-    return fields.withColumns({name: F.nullif(unquote(name), F.lit("")) for name in columns})
 
+    local = marked.where("crossing_record IS NULL")
+    if edges.join_hint() != "broadcast":
+        local = local.sortWithinPartitions("file_name", "line_no")
+    texts = _join_lines_in_order(local)
+    if edges.totals["crossings"]:
+        crossing = (
+            marked.where("crossing_record IS NOT NULL")
+            .groupBy("file_name", "crossing_record")
+            .agg(
+                F.expr("bool_or(has_header) AS has_header"),
+                F.expr(r"listagg(line_text, '\n') WITHIN GROUP (ORDER BY line_no) AS text"),
+            )
+        )
+        texts = texts.unionByName(crossing.drop("crossing_record"))
+
+    is_whole = ~F.col("text").contains("\n") | is_one_record("text")
+    records = F.when(is_whole, F.array("text")).otherwise(F.split("text", "\n"))
+    return (
+        texts.select("file_name", "has_header", F.posexplode(records).alias("place", "record"))
+        .where(r"record NOT IN ('', '\r')")
+        .selectExpr("file_name", "has_header AND place = 0 AS is_header", "record")
+    )
 
-def _assign_to_splits(lines: DataFrame) -> DataFrame:
-    """Give each line the ``home_split`` in which its record starts, and mark the header.
 
-    A first pass reduces every split to one row. A split starts inside a record if an odd number
-    of the file's earlier lines toggle quoting; its lines up to the next toggle then belong to
-    the last split that had one. A quote still open after 128 MiB is broken and is followed no
-    further, which bounds what one task has to put together.
+def _split_edges(lines: DataFrame) -> Staged:
+    """One row for each split that holds its file's ``header_line`` or shares a record.
+
+    A split starts inside a record if an odd number of the file's earlier lines toggle quoting.
+    Its lines up to ``head_end`` then belong to the record that line ``head_record`` opened. Those
+    from ``tail_start`` on open a record that a later split closes. A quote still open after
+    128 MiB is broken and is followed no further, which bounds what one task has to put together.
     """
     splits = lines.groupBy("file_name", "split_start").agg(
         F.count_if("toggles").alias("toggle_count"),
         F.expr("min(line_no) FILTER (WHERE toggles) AS first_toggle"),
+        F.expr("max(line_no) FILTER (WHERE toggles) AS last_toggle"),
         F.expr(r"min(line_no) FILTER (WHERE line_text NOT IN ('', '\r')) AS first_text"),
+        F.expr("max(line_no) AS last_line"),
     )
-    earlier = (
-        Window.partitionBy("file_name")
-        .orderBy("split_start")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    so_far = Window.partitionBy("file_name").orderBy("split_start")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
     starts_inside = F.sum("toggle_count").over(earlier) % 2 == 1
+    ends_inside = F.sum("toggle_count").over(so_far) % 2 == 1
     opening_split = F.expr("max(if(toggle_count > 0, split_start, NULL))").over(earlier)
     reach = max_split_bytes(lines.sparkSession) + DEFAULT_MAX_SPLIT_BYTES
     in_reach = F.col("split_start") - opening_split < reach
-    notes = splits.select(
+    edges = splits.select(
         "file_name",
         "split_start",
-        "first_toggle",
-        F.when(starts_inside & in_reach, opening_split).alias("opening_split"),
         F.when(F.count("first_text").over(earlier) == 0, F.col("first_text")).alias("header_line"),
-    ).where("opening_split IS NOT NULL OR header_line IS NOT NULL")
-
-    return lines.join(stage(notes).for_join(), ["file_name", "split_start"], "left").selectExpr(
-        "file_name",
-        "coalesce(if(line_no > first_toggle, NULL, opening_split), split_start) AS home_split",
-        "line_no",
-        "line_text",
-        "toggles",
-        "line_no <=> header_line AS is_header",
-    )
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record, with one shuffle into groups the size of a split.
-
-    Lines that a stray quote ties together do not form a record. They are parted again, so that
-    one bad line does not swallow the good ones after it.
-    """
-    so_far = (
-        Window.partitionBy("file_name", "home_split")
-        .orderBy("line_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    continues = F.count_if("toggles").over(so_far) % 2 == 1
-    opening_line = F.expr("max(if(toggles, line_no, NULL))").over(so_far)
-    joined = (
-        lines.withColumn("first_line", F.when(continues, opening_line).otherwise(F.col("line_no")))
-        .groupBy("file_name", "home_split", "first_line")
-        .agg(
-            F.expr("sort_array(collect_list(struct(line_no, line_text))).line_text AS texts"),
-            F.bool_or("is_header").alias("has_header"),
-        )
-        .withColumn("text", F.array_join("texts", "\n"))
-    )
-    as_lines = (F.size("texts") == 1) | ~is_one_record("text")
-    records = F.when(as_lines, F.col("texts")).otherwise(F.array("text"))
-    return (
-        joined.select("file_name", "has_header", F.posexplode(records).alias("place", "record"))
-        .where(r"record NOT IN ('', '\r')")
-        .selectExpr("file_name", "has_header AND place = 0 AS is_header", "record")
+        F.when(starts_inside, F.coalesce("first_toggle", "last_line")).alias("head_end"),
+        F.when(in_reach, F.max("last_toggle").over(earlier)).alias("head_record"),
+        F.when(ends_inside, F.col("last_toggle")).alias("tail_start"),
+    ).where("coalesce(header_line, head_end, tail_start) IS NOT NULL")
+    return stage(edges, crossings=F.count("tail_start"))
+
+
+def _join_lines_in_order(lines: DataFrame) -> DataFrame:
+    """Join each record's lines into its ``text``, in tasks that see whole records in order."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            rows = pa.concat_batches([*unfinished, batch])
+            is_open = rows["toggles"].to_numpy(zero_copy_only=False).cumsum() % 2
+            bounds = np.append(0, np.flatnonzero(is_open == 0) + 1)
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, rows["line_text"]), "\n")
+            first_lines = rows.select(["file_name", "has_header"]).take(bounds[:-1])
+            yield first_lines.append_column("text", texts)
+            unfinished = [rows.slice(bounds[-1])]
+
+    return lines.select("file_name", "has_header", "line_text", "toggles").mapInArrow(
+        join, "file_name string, has_header boolean, text string"
     )

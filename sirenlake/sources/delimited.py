@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from sirenlake.functions.evaluation import evaluate_once
 from sirenlake.functions.names import quoted
 from sirenlake.schema import INCIDENT_COLUMNS
-from sirenlake.sources.filesystem import FileSystem
 from sirenlake.sources.splits import read_lines, without_headers
 
 
@@ -20,8 +19,7 @@ def read_delimited(
     spark: SparkSession, folder: str, columns: Sequence[str] = INCIDENT_COLUMNS
 ) -> DataFrame:
     """``file_name`` and ``columns`` for every line in the folder but each file's first."""
-    lines = read_lines(spark, FileSystem(spark, folder).data_files(folder))
-    return without_headers(split_lines(lines, columns))
+    return without_headers(split_lines(read_lines(spark, [folder]), columns))
 
 
 def split_lines(lines: DataFrame, columns: Sequence[str] = INCIDENT_COLUMNS) -> DataFrame:

@@ -27,6 +27,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def total_size(spark: SparkSession, *paths: str) -> int:
+    """The bytes in the given files and folders. A missing one is an error."""
+    return sum(FileSystem(spark, path).size(path) for path in paths)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -58,8 +63,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def total_size(self, path: str) -> int:
+    def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
+        if not self.exists(path):
+            raise FileNotFoundError(path)
         return self._fs.getContentSummary(self._path(path)).getLength()
 
     def find(self, folder: str, pattern: str) -> list[FileInfo]:
@@ -67,12 +74,6 @@ class FileSystem:
         found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
         return sorted(FileInfo(entry.getPath().toString(), entry.getLen()) for entry in found)
 
-    def data_files(self, folder: str) -> list[FileInfo]:
-        """The entries of a folder that Spark's readers see."""
-        if not self.exists(folder):
-            raise FileNotFoundError(folder)
-        return self.find(folder, "[^_.]*")
-
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.sources.filesystem import FileInfo, literal_path
+from sirenlake.sources.filesystem import literal_path, total_size
 
 SPLIT_BYTES_SETTING = "spark.sirenlake.maxSplitBytes"
 DEFAULT_MAX_SPLIT_BYTES = 128 << 20
@@ -35,26 +35,14 @@ def file_name() -> Column:
     return F.expr(f"if(contains({name}, '%'), {decoded}, {name})").alias("file_name")
 
 
-def scan_splits(
-    spark: SparkSession,
-    files: Sequence[FileInfo],
-    configure: Callable[[DataFrameReader], DataFrameReader],
-) -> DataFrame:
-    """Scan ``files`` with a configured reader; see :func:`positioned_scan` for the columns."""
-    paths = [literal_path(file.path) for file in files]
-    return positioned_scan(
-        spark, sum(file.size for file in files), lambda reader: configure(reader).load(paths)
-    )
-
-
 def positioned_scan(
-    spark: SparkSession, total_bytes: int, load: Callable[[DataFrameReader], DataFrame]
+    spark: SparkSession, paths: Sequence[str], load: Callable[[DataFrameReader], DataFrame]
 ) -> DataFrame:
-    """The file scan that ``load`` opens, with ``file_name``, ``split_start`` and ``line_no``.
+    """The scan of ``paths`` that ``load`` opens, with ``file_name``, ``split_start``, ``line_no``.
 
     ``line_no`` is 0 for a file's first row and rises through the file, with gaps between splits.
     """
-    even_share = total_bytes // spark.sparkContext.defaultParallelism
+    even_share = total_size(spark, *paths) // spark.sparkContext.defaultParallelism
     split_bytes = min(max_split_bytes(spark), max(_MIN_SPLIT_BYTES, even_share))
 
     # A scan is split by the settings of the session that opened it, so a private session
@@ -73,10 +61,14 @@ def positioned_scan(
     return rows.selectExpr("*", f"2 * split_start + {row_in_split} AS line_no")
 
 
-def read_lines(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
-    """Every physical line of the files as ``line_text``, empty lines too, with its position."""
-    lines = scan_splits(spark, files, lambda reader: reader.format("text").option("lineSep", "\n"))
-    return lines.withColumnRenamed("value", "line_text")
+def read_lines(spark: SparkSession, paths: Sequence[str], larger_than: int = 0) -> DataFrame:
+    """Every line, empty ones too, of the files above a size as ``line_text``, with its position."""
+
+    def load(reader: DataFrameReader) -> DataFrame:
+        lines = reader.text([literal_path(path) for path in paths], lineSep="\n")
+        return lines.where(f"_metadata.file_size > {larger_than}")
+
+    return positioned_scan(spark, paths, load).withColumnRenamed("value", "line_text")
 
 
 def without_headers(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from sirenlake.functions.response import slow_flag
 from sirenlake.operators.cleaning import clean, is_clean, with_features, with_response_seconds
 from sirenlake.schema import CLEAN_SCHEMA, INCIDENT_SCHEMA
 from sirenlake.sources.csv_exports import RFC_4180, read_csv_records
-from sirenlake.sources.filesystem import FileInfo, literal_path
+from sirenlake.sources.filesystem import literal_path
 from sirenlake.sources.parquet import read_parquet
 from sirenlake.sources.splits import file_name, max_split_bytes, without_headers
 from sirenlake.streaming.job import StreamJob, cached
@@ -35,7 +35,7 @@ def watch_csv_folder(
     """The CSV files that land in ``raw_dir``, as the source of a :class:`FolderLoadJob`.
 
     A file that fits in a split yields its records. A larger one would tie up one task, so it
-    yields a single row with its ``path`` and ``length``, and the job then reads it in parallel.
+    yields a single row with its ``path``, and the job then reads it in parallel.
     """
     folder, limit = literal_path(raw_dir), max_split_bytes(spark)
     pace = file_source_options(batch_bytes or default_batch_bytes(spark))
@@ -47,7 +47,7 @@ def watch_csv_folder(
     large_files = (
         spark.readStream.load(folder, "binaryFile", _FILE_LISTING_SCHEMA, **pace)
         .where(f"length > {limit}")
-        .select("path", "length")
+        .select("path")
     )
     return records.unionByName(large_files, allowMissingColumns=True)
 
@@ -73,12 +73,12 @@ class FolderLoadJob(StreamJob):
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(with_response_seconds(batch)) as rows:
-            listed = rows.where("path IS NOT NULL").select("path", "length").collect()
-            records = rows.where("path IS NULL").drop("path", "length")
+            listed = rows.where("path IS NOT NULL").select("path").collect()
+            records = rows.where("path IS NULL").drop("path")
             if not listed:
                 self._load(records, batch_id)
                 return
-            large = read_csv_records(self.spark, [FileInfo(*file) for file in listed])
+            large = read_csv_records(self.spark, [file.path for file in listed])
             with cached(with_response_seconds(without_headers(large))) as more_records:
                 self._load(records.unionByName(more_records), batch_id)
 

@@ -126,6 +126,10 @@ class CarryOver(_BatchFolders):
                 return self._scan_batches([batch_id])
         return self._scan([])
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that not even a repeat of the latest batch needs, for housekeeping to expire."""
+        return [self._folder(batch_id) for batch_id in self._completed()[:-2]]
+
 
 class UpsertTable(_BatchFolders):
     """One row per key. ``merge`` reduces any set of rows to that, in whatever steps it is applied.
@@ -159,6 +163,12 @@ class UpsertTable(_BatchFolders):
         rows = self._scan_batches(live)
         return self._merge(rows).select(*self.schema.names) if len(live) > 1 else rows
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that not even a repeat of the latest batch needs, for housekeeping to expire."""
+        latest = self.latest_batch()
+        needed = {latest, *self._live(latest - 1)}
+        return [self._folder(batch_id) for batch_id in self._completed() if batch_id not in needed]
+
     def _span(self, batch_id: int) -> int:
         """How many batches, ending with this one, its folder covers."""
         span = 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sirenlake.schema import FEED_SCHEMA
-from sirenlake.sources.filesystem import FileSystem, literal_path
+from sirenlake.sources.filesystem import FileSystem, literal_path, total_size
 from sirenlake.sources.parquet import read_parquet
 from sirenlake.streaming.job import StreamJob
 
@@ -63,7 +63,7 @@ def replay_feed(job: StreamJob, archive: str, batch_bytes: int | None = None) ->
     of ``received_at``, which are then released one by one. Calling again resumes the replay.
     """
     spark = job.spark
-    size = FileSystem(spark, archive).total_size(archive)
+    size = total_size(spark, archive)
     slices = ceil(size / (batch_bytes or default_batch_bytes(spark)))
     files = FileSystem(spark, job.output_dir)
     waiting, released = f"{job.output_dir}/replay/waiting", f"{job.output_dir}/replay/released"

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 
 from sirenlake.operators.headers import describe_columns, header_schema, tidy_column_names
+from sirenlake.sources import csv_exports
 from sirenlake.sources.csv_exports import read_csv_by_header, read_csv_exports
 from sirenlake.sources.delimited import read_delimited
 from sirenlake.sources.filesystem import FileSystem
@@ -157,6 +158,14 @@ def test_a_stray_quote_in_a_large_file_loses_no_other_line(spark, configure, tmp
     assert rows == {("1", '5" nail', "3"): 1, ("x", "y", "z"): 100}
 
 
+def test_a_quote_that_stays_open_too_long_is_given_up(spark, configure, tmp_path, monkeypatch):
+    configure(SPLIT_BYTES_SETTING, 100)
+    monkeypatch.setattr(csv_exports, "DEFAULT_MAX_SPLIT_BYTES", 100)
+    text = 'a,b,c\n1,5" nail,3\n' + "x,y,z\n" * 100 + '2,6" nail,3\n4,"two\nlines",6\n'
+    rows = read_csv_exports(spark, write_files(tmp_path, {"1.csv": text}), COLUMNS).collect()
+    assert Counter(row.b for row in rows) == {'5" nail': 1, "y": 100, '6" nail': 1, "two\nlines": 1}
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv_exports(spark, f"{tmp_path}/absent")

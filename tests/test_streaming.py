@@ -1,6 +1,7 @@
 """Results must not depend on batch sizes, restarts or crashes. The payloads are made up."""
 
 import json
+import shutil
 from pathlib import Path
 from random import Random
 
@@ -70,6 +71,11 @@ def slices(table, count):
     return [table.slice(start, size) for start in range(0, table.num_rows, size)]
 
 
+def expire(table):
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+
+
 def crash_after_the_first_write(patch):
     for table_type, method in [(sinks.DayTable, "append"), (sinks._BatchFolders, "_write")]:
 
@@ -211,8 +217,19 @@ def test_an_upsert_table_folds_its_batches(spark, tmp_path, monkeypatch):
     table = sinks.UpsertTable(spark, str(tmp_path), "id long, hits long", sinks.add_up("id"))
     for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8]:
         table.upsert(spark.range(batch_id + 1).selectExpr("id", "1L AS hits"), batch_id)
+        expire(table)
         assert dict(table.read().collect()) == {n: batch_id + 1 - n for n in range(batch_id + 1)}
     assert {Path(path).parent.name for path in table.read().inputFiles()} == {"batch=7", "batch=8"}
+    assert {path.name for path in tmp_path.iterdir()} == {"batch=7", "batch=8"}
+
+
+def test_a_carry_over_keeps_what_a_repeated_batch_needs(spark, tmp_path):
+    table = sinks.CarryOver(spark, str(tmp_path), "id long")
+    assert table.read(before=0).isEmpty()
+    for batch_id in (0, 2, 4):
+        table.save(spark.range(batch_id + 1), batch_id)
+    expire(table)
+    assert [table.read(before=batch_id).count() for batch_id in (2, 4, 6)] == [0, 3, 5]
 
 
 def test_payloads_are_judged_as_a_strict_json_parser_would(spark):
