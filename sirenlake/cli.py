@@ -16,7 +16,7 @@ from sirenlake.schema import FEED_SCHEMA, INCIDENT_SCHEMA
 from sirenlake.session import build_session
 from sirenlake.sources.catalog import bind_raw_folder, use_database
 from sirenlake.sources.csv_exports import read_csv_by_header
-from sirenlake.sources.landing import landing_report
+from sirenlake.sources.landing import landing_report, upload_files
 from sirenlake.streaming.alerts import OverdueAlertsJob
 from sirenlake.streaming.bursts import CallBurstsJob
 from sirenlake.streaming.cleaning import CleaningJob, FolderLoadJob, watch_csv_folder
@@ -75,6 +75,13 @@ def _inspect(args: Namespace) -> None:
     blank_profile(records).show(vertical=True)
 
 
+def _land(args: Namespace) -> None:
+    """Put CSV exports into the raw folder and list what it holds."""
+    spark = _session(args)
+    upload_files(spark, args.source, args.raw)
+    _show(landing_report(spark, args.raw), args)
+
+
 def _clean(args: Namespace) -> None:
     """Turn a folder of CSV exports into the clean table and its reports."""
     spark = _session(args)
@@ -153,6 +160,10 @@ def _parser() -> ArgumentParser:
 
     add("inspect", _inspect).add_argument("path", help="a CSV file or a folder of them")
 
+    land = add("land", _land)
+    land.add_argument("source", help="a CSV file or a folder of them")
+    land.add_argument("--raw", required=True, help="the lake's raw folder")
+
     clean = add("clean", _clean)
     clean.add_argument("--raw", required=True, help="folder with the CSV exports")
     clean.add_argument("--output", required=True, help="folder for the table and the reports")

@@ -47,12 +47,10 @@ def with_probability(classifier: Model, encoded: DataFrame) -> DataFrame:
         probability = 1 / (1 + F.exp(-_linear_score(classifier)))
         return encoded.withColumn("probability", probability).drop("codes")
 
-    if getattr(classifier, "hasSummary", False):
-        # The training summary refers to the session, which must not be shipped to the tasks.
-        classifier._java_obj.setSummary(encoded.sparkSession._jvm.scala.Option.empty())
+    # A copy leaves the training summary behind, which cannot be shipped to the tasks.
+    scored = classifier.copy().transform(encoded.select("*", _features()))
     kept = [name for name in encoded.columns if name != "codes"]
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return classifier.transform(encoded.select("*", _features())).select(*kept, probability)
+    return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     A component is labelled with one of its nodes, no matter which.
 
-    The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, 2020): each node
+    The graph is shrunk by randomised contraction (Bögeholz et al., 2020): each node
     merges into the neighbour with the lowest hash. That takes only grouping and equi-joins and a
     logarithmic number of passes, also on long chains. Once a measured remainder of at most
     ``edges_per_task`` edges is left, one task finishes it and the merges are traced back.

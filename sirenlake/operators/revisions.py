@@ -1,6 +1,6 @@
 """Applying re-exported records to the stored raw and clean tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.formats import parse_date, utc_date
@@ -27,23 +27,21 @@ def revised_columns(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     if other text takes its place.
     """
     compared = [name for name in INCIDENT_COLUMNS if name != EVENT_ID]
-    winners = winning_revisions(revisions).selectExpr(
-        EVENT_ID, *(f"{name} AS new_{name}" for name in compared)
-    )
-
-    def counts(name: str) -> Column:
-        was_blank, turns_blank = is_blank(name), is_blank(f"new_{name}")
-        differs = F.col(name) != F.col(f"new_{name}")
-        return F.struct(
-            F.lit(name).alias("column_name"),
+    winners = stage(winning_revisions(revisions).drop(*_PRECEDENCE))
+    revised = winners.for_join().select(EVENT_ID, F.array(*compared).alias("revised"))
+    was_blank, turns_blank = is_blank("old"), is_blank("new")
+    return (
+        raw.join(revised, EVENT_ID)
+        .select("revised", F.posexplode(F.array(*compared)).alias("place", "old"))
+        .withColumn("new", F.get("revised", "place"))
+        .groupBy(F.get(F.lit(compared), "place").alias("column_name"))
+        .agg(
             F.count("*").alias("replaced_rows"),
             F.count_if(was_blank & ~turns_blank).alias("filled_in"),
             F.count_if(~was_blank & turns_blank).alias("withdrawn"),
-            F.count_if(~was_blank & ~turns_blank & differs).alias("corrected"),
+            F.count_if(~was_blank & ~turns_blank & F.expr("old <> new")).alias("corrected"),
         )
-
-    pairs = raw.join(stage(winners).for_join(), EVENT_ID)
-    return pairs.agg(F.array(*map(counts, compared)).alias("columns")).select(F.inline("columns"))
+    )
 
 
 class RawStore:

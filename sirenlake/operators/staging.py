@@ -5,7 +5,7 @@ from math import dist, isqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sirenlake.functions.literals import array_literal
@@ -15,7 +15,7 @@ from sirenlake.sources.scratch import Staged, stage
 Point = tuple[float, float]
 
 # The map is summarised in about this many tiles a side to choose the starting points.
-_TILES_PER_SIDE = 400
+_TILES_PER_SIDE = 100
 _SEEDING_ITERATIONS = 200
 
 
@@ -34,18 +34,25 @@ def staging_points(raw: DataFrame, points: int = 25, tolerance_feet: float = 90.
         north=F.max("y"),
     )
     wanted = min(points, locations.rows)
-    centres = _starting_points(locations, wanted) if wanted else [(0.0, 0.0)]
+    centres = _starting_points(locations, wanted) if wanted else []
     while True:
         served = _serve(locations.frame, sorted(centres))
         areas = served.collect()
         settled = all(dist((a.x, a.y), (a.mean_x, a.mean_y)) <= tolerance_feet for a in areas)
-        if settled and len(areas) == len(centres) == wanted or not wanted:
+        if settled and len(areas) == wanted:
             return served.select("point_id", "x", "y", "incidents", "mean_squared_feet")
+        centres = _next_centres(areas, wanted)
 
-        divisible = [area for area in areas if area.locations > 1]
-        divisible.sort(key=lambda area: (-area.incidents * area.mean_squared_feet, area.point_id))
-        centres = [(area.mean_x, area.mean_y) for area in areas]
-        centres += [(a.farthest.x, a.farthest.y) for a in divisible[: wanted - len(areas)]]
+
+def _next_centres(areas: Sequence[Row], wanted: int) -> list[Point]:
+    """The areas' means and, if those are too few, the farthest spots of the worst-served areas.
+
+    Both moves lower the total squared distance, so the iterations come to an end.
+    """
+    divisible = [area for area in areas if area.locations > 1]
+    divisible.sort(key=lambda area: (-area.incidents * area.mean_squared_feet, area.point_id))
+    extra = [(area.farthest.x, area.farthest.y) for area in divisible[: wanted - len(areas)]]
+    return [(area.mean_x, area.mean_y) for area in areas] + extra
 
 
 def _serve(locations: DataFrame, centres: Sequence[Point]) -> DataFrame:

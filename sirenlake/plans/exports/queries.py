@@ -11,7 +11,7 @@ from sirenlake.operators.headers import header_schema
 from sirenlake.plans.exports import jobs
 from sirenlake.sources.csv_exports import read_csv_by_header, read_csv_exports
 from sirenlake.sources.delimited import read_delimited
-from sirenlake.sources.landing import land_files, landing_report, with_file_ids
+from sirenlake.sources.landing import land_files, landing_report, with_file_ids, with_file_names
 from sirenlake.sources.parquet import write_verified
 from sirenlake.sources.scratch import scratch_folder
 from sirenlake.sources.tables import read_table
@@ -80,5 +80,5 @@ def export_header_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _land(spark: SparkSession, tables_dir: str, output_dir: str | None) -> str:
     lake = output_dir or scratch_folder(spark)
-    land_files(read_table(spark, tables_dir, "export_lines"), f"{lake}/raw")
+    land_files(with_file_names(read_table(spark, tables_dir, "export_lines")), f"{lake}/raw")
     return lake

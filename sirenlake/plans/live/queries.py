@@ -9,7 +9,7 @@ from sirenlake.operators.cleaning import clean
 from sirenlake.plans.prediction.jobs import deploy_classifier
 from sirenlake.schema import INCIDENT_SCHEMA
 from sirenlake.sources.filesystem import FileSystem
-from sirenlake.sources.landing import land_files, with_file_ids
+from sirenlake.sources.landing import land_files, with_file_ids, with_file_names
 from sirenlake.sources.scratch import scratch_folder
 from sirenlake.sources.tables import read_raw_incidents, read_table, table_path
 from sirenlake.streaming.alerts import OverdueAlertsJob
@@ -41,7 +41,7 @@ def stream_csv_folder(
     """
     job = FolderLoadJob(spark, _job_dir(spark, output_dir, "folder_load"))
     incoming, watched = f"{job.output_dir}/incoming", f"{job.output_dir}/raw"
-    land_files(read_table(spark, tables_dir, "export_lines"), incoming)
+    land_files(with_file_names(read_table(spark, tables_dir, "export_lines")), incoming)
     files = FileSystem(spark, watched)
     files.make_folder(watched)
     exports = files.find(incoming, "*.csv")

@@ -6,15 +6,12 @@ WITH winners AS (
 ), new_cells AS (
     SELECT cad_evnt_id, column_name, if(trim(t, ' ') <> '', t, NULL) AS new_text
     FROM winners UNPIVOT INCLUDE NULLS (t FOR column_name IN (COLUMNS(* EXCLUDE cad_evnt_id)))
-), pairs AS (
-    SELECT * FROM old_cells JOIN new_cells USING (cad_evnt_id, column_name)
 )
 SELECT
     column_name,
-    count(cad_evnt_id) AS replaced_rows,
+    count(*) AS replaced_rows,
     count(new_text) FILTER (old_text IS NULL) AS filled_in,
     count(old_text) FILTER (new_text IS NULL) AS withdrawn,
     count(*) FILTER (old_text <> new_text) AS corrected
-FROM (SELECT column_name FROM (DESCRIBE raw_incidents) WHERE column_name <> 'cad_evnt_id')
-LEFT JOIN pairs USING (column_name)
+FROM old_cells JOIN new_cells USING (cad_evnt_id, column_name)
 GROUP BY column_name

@@ -1,4 +1,4 @@
-"""Putting export files into the lake's raw folder, byte for byte, and checking what landed."""
+"""Putting export files into the lake's raw folder, line for line, and checking what landed."""
 
 import os
 import re
@@ -6,20 +6,29 @@ import shutil
 from collections import defaultdict
 from itertools import accumulate
 from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.sources.filesystem import FileInfo, FileSystem, literal_path
-from sirenlake.sources.splits import file_name
+from sirenlake.sources.splits import file_name, read_lines
 
 MAX_LINES_PER_TASK = 1_000_000
 
 _MIN_LINES_PER_TASK = 100_000
 
 
+def upload_files(spark: SparkSession, source: str, raw_dir: str) -> None:
+    """Land a file, or the files of a folder, that all tasks can read. They keep their names.
+
+    Lines stay byte for byte. A byte order mark is dropped and a missing last line feed is added.
+    """
+    land_files(read_lines(spark, [source]), raw_dir)
+
+
 def land_files(lines: DataFrame, raw_dir: str, lines_per_task: int = MAX_LINES_PER_TASK) -> None:
-    """Write rows of ``file_id``, ``line_no`` and ``line_text`` as ``<file_id>.csv`` files.
+    """Write rows of ``file_name``, ``line_no`` and ``line_text`` as files of the raw folder.
 
     Each task writes an equal range of lines, so a long file comes in parts, which are then joined.
     Only an object store, which cannot join files, gets each from a single writer. Files are built
@@ -30,20 +39,21 @@ def land_files(lines: DataFrame, raw_dir: str, lines_per_task: int = MAX_LINES_P
     files = FileSystem(spark, raw_dir)
     raw_dir = files.qualified(raw_dir)
     files.make_folder(raw_dir)
-    ranges = ["file_id", "line_no"] if files.can_concatenate or files.is_mounted else ["file_id"]
+    can_join = files.can_concatenate or files.is_mounted
+    ranges = ["file_name", "line_no"] if can_join else ["file_name"]
 
     with files.temporary_folder(f"{raw_dir.rpartition('/')[0]}/_landing-") as workshop:
         (
             lines.repartitionByRange(_writer_tasks(lines, lines_per_task), *ranges)
-            .sortWithinPartitions("file_id", "line_no")
-            .select("file_id", "line_text")
-            .write.partitionBy("file_id")
+            .sortWithinPartitions("file_name", "line_no")
+            .select("file_name", "line_text")
+            .write.partitionBy("file_name")
             .options(compression="none", lineSep="\n", maxRecordsPerFile=0)
             .text(f"{workshop}/parts")
         )
-        parts = _parts_by_file(files.find(workshop, "parts/file_id=*/part-*"))
-        for file_id, path in _join_parts(spark, files, parts).items():
-            files.replace(path, f"{raw_dir}/{file_id}.csv")
+        parts = _parts_by_file(files.find(workshop, "parts/file_name=*/part-*"))
+        for name, path in _join_parts(spark, files, parts).items():
+            files.replace(path, f"{raw_dir}/{name}")
 
 
 def landing_report(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -54,8 +64,13 @@ def landing_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def with_file_names(frame: DataFrame) -> DataFrame:
+    """Replace ``file_id`` by the ``file_name`` under which that export lands."""
+    return frame.withColumn("file_name", F.expr("concat(file_id, '.csv')")).drop("file_id")
+
+
 def with_file_ids(frame: DataFrame) -> DataFrame:
-    """Replace ``file_name`` by a leading ``file_id``, null for a file that was not landed here."""
+    """Replace ``file_name`` by a leading ``file_id``, null for a file not named after one."""
     file_id = F.expr("try_cast(substring_index(file_name, '.', 1) AS bigint)")
     return frame.select(file_id.alias("file_id"), "*").drop("file_name")
 
@@ -65,9 +80,10 @@ def _writer_tasks(lines: DataFrame, lines_per_task: int) -> int:
     return max(ceil(total / lines_per_task), min(cores, total // _MIN_LINES_PER_TASK), 1)
 
 
-def _parts_by_file(written: list[FileInfo]) -> dict[int, list[FileInfo]]:
-    def file_and_task(part: FileInfo) -> tuple[int, ...]:
-        return tuple(map(int, re.search(r"/file_id=(-?\d+)/part-(\d+)[^/]*$", part.path).groups()))
+def _parts_by_file(written: list[FileInfo]) -> dict[str, list[FileInfo]]:
+    def file_and_task(part: FileInfo) -> tuple[str, int]:
+        name, task = re.search(r"/file_name=([^/]+)/part-(\d+)[^/]*$", part.path).groups()
+        return unquote(name), int(task)
 
     parts = defaultdict(list)
     for part in sorted(written, key=file_and_task):
@@ -76,19 +92,19 @@ def _parts_by_file(written: list[FileInfo]) -> dict[int, list[FileInfo]]:
 
 
 def _join_parts(
-    spark: SparkSession, files: FileSystem, parts_by_file: dict[int, list[FileInfo]]
-) -> dict[int, str]:
+    spark: SparkSession, files: FileSystem, parts_by_file: dict[str, list[FileInfo]]
+) -> dict[str, str]:
     """Make one file of each list of parts and return where the files lie.
 
     HDFS does that by relinking blocks. On a shared mount, one task per part copies it to its own
     byte range; a retried task writes the same bytes to the same place.
     """
     joined, copies = {}, []
-    for file_id, parts in parts_by_file.items():
+    for name, parts in parts_by_file.items():
         if len(parts) == 1:
-            joined[file_id] = parts[0].path
+            joined[name] = parts[0].path
             continue
-        whole = joined[file_id] = f"{parts[0].path}.whole"
+        whole = joined[name] = f"{parts[0].path}.whole"
         if files.can_concatenate:
             files.concatenate(whole, [part.path for part in parts])
             continue

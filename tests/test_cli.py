@@ -28,6 +28,7 @@ def test_from_landing_to_sql(spark, awkward_tables, tmp_path, capsys):
     lake, raw = str(tmp_path), f"{tmp_path}/raw"
     landing = output_of("query", "land_raw_files", "--tables", awkward_tables, "--output", lake)
     assert "size_bytes" in landing
+    assert "-3.csv" in output_of("land", f"{raw}/-3.csv", "--raw", f"{tmp_path}/copy")
     assert "CAD_EVNT_ID" in output_of("inspect", f"{raw}/-3.csv", "--rows", "2", "--vertical")
     assert "avg_response_mins" in output_of("clean", "--raw", raw, "--output", lake)
 

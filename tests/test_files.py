@@ -12,7 +12,7 @@ from sirenlake.sources import csv_exports
 from sirenlake.sources.csv_exports import read_csv_by_header, read_csv_exports
 from sirenlake.sources.delimited import read_delimited
 from sirenlake.sources.filesystem import FileSystem
-from sirenlake.sources.landing import land_files, landing_report
+from sirenlake.sources.landing import land_files, landing_report, upload_files, with_file_names
 from sirenlake.sources.splits import DEFAULT_MAX_SPLIT_BYTES, SPLIT_BYTES_SETTING
 from tests.awkward_city import csv_text
 from tests.records import file_lines, frame_of
@@ -30,7 +30,7 @@ def shuffled_lines(spark, files):
     numbering = {"first_no": -50, "step": 10**15}
     lines = [row for n, text in files.items() for row in file_lines(n, text, **numbering)]
     Random(1).shuffle(lines)
-    return frame_of(spark, "export_lines", lines)
+    return with_file_names(frame_of(spark, "export_lines", lines))
 
 
 def contents(folder):
@@ -56,6 +56,19 @@ def test_files_land_byte_for_byte(spark, tmp_path, lines_per_task):
     assert read_delimited(spark, str(raw)).count() == 119
 
 
+def test_uploaded_files_keep_their_names_and_bytes(spark, configure, tmp_path):
+    configure(SPLIT_BYTES_SETTING, 500)
+    files = {"calls [May] é+100%=.csv": FILES[7].encode(), "latin.csv": b"a,b\r\n\xe9,\x00\r\n"}
+    source, raw = tmp_path / "source", tmp_path / "raw"
+    source.mkdir()
+    for name, content in files.items():
+        (source / name).write_bytes(content)
+
+    upload_files(spark, str(source), str(raw))
+    for folder in (source, raw):
+        assert {path.name: path.read_bytes() for path in folder.iterdir()} == files
+
+
 def test_parts_are_joined_by_a_file_system_that_can(spark, tmp_path):
     settings = spark.sparkContext._jsc.hadoopConfiguration()
     concatenating = {

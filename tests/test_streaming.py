@@ -3,7 +3,6 @@
 import json
 import shutil
 from pathlib import Path
-from random import Random
 
 import pyarrow.parquet as pq
 import pytest
