@@ -23,10 +23,8 @@ def is_one_record(text: str) -> Column:
 
 def raw_fields(record: str) -> Column:
     """The record's fields as an array, quotes still on. A final carriage return is dropped."""
-    text = F.rtrim(F.col(record), F.lit("\r"))
-    field = F.lit(rf"({_QUOTED_FIELD}|[^,]*+),")
-    with_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), field)
-    return F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ","))
+    terminated = F.concat(F.rtrim(F.col(record), F.lit("\r")), F.lit(","))
+    return F.regexp_extract_all(terminated, F.lit(rf"({_QUOTED_FIELD}|[^,]*+),"))
 
 
 def unquote(field: str) -> Column:

@@ -57,7 +57,7 @@ def _next_centres(areas: Sequence[Row], wanted: int) -> list[Point]:
 
 def _serve(locations: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Give each location to its nearest centre, ties to the first, and sum up each area."""
-    centre_x, centre_y = np.array(centres, dtype=float).T
+    centre_x, centre_y = np.array(centres, dtype=float).reshape(-1, 2).T
 
     @F.pandas_udf("int")
     def nearest(x: pd.Series, y: pd.Series) -> pd.Series:

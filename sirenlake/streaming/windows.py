@@ -27,15 +27,15 @@ def first_sightings(stream: DataFrame, *keys: Column | str) -> DataFrame:
     """The distinct ``keys``, each in the batch that first sees it. Needs update output mode.
 
     ``dropDuplicates`` would send every copy of a key to one task. This aggregation combines the
-    copies before the shuffle. In a stream, ``current_timestamp`` identifies the micro-batch and
-    keeps its value when the batch is repeated.
+    copies before the shuffle, and a batch emits the keys that it touched. In a stream,
+    ``current_timestamp`` identifies the micro-batch, so a key with only one such time is new.
     """
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(F.min("batch_time").alias("first_seen"))
-        .where(F.col("first_seen") == F.current_timestamp())
-        .drop("first_seen")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
 
 

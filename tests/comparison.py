@@ -32,8 +32,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _without_zones(actual), _without_zones(expected)
     assert actual.schema == expected.schema
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert found == wanted or all(map(_agree, found, wanted)), f"{found} != {wanted}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    if not actual.equals(expected):
+        for found, wanted in zip(actual.to_pylist(), expected.to_pylist()):
+            assert all(map(_agree, found.values(), wanted.values())), f"{found} != {wanted}"
 
 
 def _without_zones(table: pa.Table) -> pa.Table:
@@ -41,10 +43,9 @@ def _without_zones(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema(zip(table.column_names, types)))
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def _agree(found: object, wanted: object) -> bool:

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sirenlake.session import build_session
-from sirenlake.sources.scratch import BROADCAST_LIMIT_SETTING
 from tests import awkward_city
 from tests.records import write_tables
 
@@ -50,13 +49,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
-@pytest.fixture
-def no_broadcasts(configure: Callable[[str, object], None]) -> None:
-    """Makes every size check fail, as it would on very large tables."""
-    configure(BROADCAST_LIMIT_SETTING, -1)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-
-
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -2,15 +2,18 @@
 
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 from math import exp
 from random import Random
 from statistics import fmean
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from sirenlake.concurrency import concurrently
 from sirenlake.models.dataset import is_test, slow_examples
 from sirenlake.models.evaluation import quality
 from sirenlake.models.forecast import forecast_hourly_volume
@@ -45,26 +48,42 @@ def assert_scored_by(model, scored):
         assert row.flag == int(row.given > 0.5)
 
 
-@pytest.fixture(scope="module")
-def model_folder(tmp_path_factory):
-    return str(tmp_path_factory.mktemp("model"))
+@pytest.fixture(scope="module", params=["sample_tables", "awkward_tables"])
+def tables(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
-def held_out(spark, sample_tables, model_folder):
-    return queries.slow_response_model(spark, sample_tables, model_folder).collect()
+def results(spark, tables, tmp_path_factory):
+    """What the queries that train the classifier return, each from a training run of its own."""
+    folder = str(tmp_path_factory.mktemp("model"))
+    runs = {
+        "held_out": partial(queries.slow_response_model, output_dir=folder),
+        "evaluation": queries.slow_response_evaluation,
+        "calibration": queries.slow_response_calibration,
+        "importance": queries.slow_response_feature_importance,
+        "unarrived": queries.score_unarrived_incidents,
+        "live": stream_slow_prediction,
+    }
+    frames = concurrently(spark, lambda query: query(spark, tables), runs.values())
+    saved_model = SlowResponseModel.load(spark, f"{folder}/model")
+    return SimpleNamespace(**dict(zip(runs, frames)), saved_model=saved_model)
 
 
 @pytest.fixture(scope="module")
-def saved_model(spark, model_folder, held_out):
-    return SlowResponseModel.load(spark, f"{model_folder}/model")
+def held_out(results):
+    return results.held_out.collect()
 
 
-def test_the_classifier_beats_the_baseline_on_held_out_incidents(sample_tables, held_out):
+def test_every_held_out_incident_is_scored(tables, results, held_out):
     names = ("cad_evnt_id", *FEATURE_COLUMNS, "slow_response")
-    expected = [row for row in spec_rows("split_rows", sample_tables) if row["is_test"]]
+    expected = [row for row in spec_rows("split_rows", tables) if row["is_test"]]
     assert columns_of(held_out, *names) == columns_of(expected, *names)
+    assert_scored_by(results.saved_model, results.held_out)
+
 
+def test_the_classifier_beats_the_baseline_on_held_out_incidents(spark, sample_tables):
+    held_out = queries.slow_response_model(spark, sample_tables).collect()
     (baseline,) = spec_rows("baseline_model_metrics", sample_tables)
     scores, labels = zip(*((row.probability, row.slow_response) for row in held_out))
     assert auc_by_pairs(scores, labels) > baseline["auc"]
@@ -72,7 +91,7 @@ def test_the_classifier_beats_the_baseline_on_held_out_incidents(sample_tables,
     assert all(row.prediction == int(row.probability > 0.5) for row in held_out)
 
 
-def test_the_evaluation_equals_a_count_over_the_scored_incidents(spark, sample_tables, held_out):
+def test_the_evaluation_equals_a_count_over_the_scored_incidents(results, held_out):
     slow = [row.probability for row in held_out if row.slow_response]
     fast = [row.probability for row in held_out if not row.slow_response]
     auc = pytest.approx(auc_by_pairs(slow + fast, [1] * len(slow) + [0] * len(fast)))
@@ -80,18 +99,18 @@ def test_the_evaluation_equals_a_count_over_the_scored_incidents(spark, sample_t
     def flagged(scores, percent):
         return sum(score > percent / 100 for score in scores)
 
-    assert queries.slow_response_evaluation(spark, sample_tables).collect() == [
+    assert results.evaluation.collect() == [
         (percent, len(slow), len(fast), flagged(slow, percent), flagged(fast, percent), auc)
         for percent in range(5, 100, 5)
     ]
 
 
-def test_the_calibration_equals_a_count_over_the_scored_incidents(spark, sample_tables, held_out):
+def test_the_calibration_equals_a_count_over_the_scored_incidents(results, held_out):
     bands = defaultdict(list)
     for row in held_out:
         bands[row.boro_nm, min(int(row.probability * 10), 9) * 10].append(row)
 
-    calibration = queries.slow_response_calibration(spark, sample_tables).collect()
+    calibration = results.calibration.collect()
     assert sorted(row[:2] for row in calibration) == sorted(bands)
     for row in calibration:
         members = bands[row[:2]]
@@ -112,28 +131,26 @@ def test_tied_and_extreme_scores_in_the_auc(spark):
     assert quality(outcomes.where("slow = 1")).first().auc is None
 
 
-def test_unarrived_incidents_are_scored_by_the_same_model(spark, sample_tables, saved_model):
-    scored = queries.score_unarrived_incidents(spark, sample_tables)
+def test_unarrived_incidents_are_scored_by_the_same_model(tables, results):
     expected = [
         row
-        for row in spec_rows("parsed_incidents", sample_tables)
+        for row in spec_rows("parsed_incidents", tables)
         if row["has_keys"] and row["dispatched_at"] and not row["arrivd_ts"]
     ]
     names = ("cad_evnt_id", *FEATURE_COLUMNS)
-    assert columns_of(scored.collect(), *names) == columns_of(expected, *names)
-    assert_scored_by(saved_model, scored)
+    assert columns_of(results.unarrived.collect(), *names) == columns_of(expected, *names)
+    assert_scored_by(results.saved_model, results.unarrived)
 
 
-def test_dispatch_messages_are_scored_by_the_same_model(spark, sample_tables, saved_model):
-    scored = stream_slow_prediction(spark, sample_tables)
+def test_dispatch_messages_are_scored_by_the_same_model(tables, results):
     expected = [
         row
-        for row in spec_rows("usable_messages", sample_tables)
+        for row in spec_rows("usable_messages", tables)
         if row["has_keys"] and row["dispatched_at"] and not (row["arrivd_ts"] or row["closng_ts"])
     ]
     names = ("msg_id", "cad_evnt_id", *FEATURE_COLUMNS)
-    assert columns_of(scored.collect(), *names) == columns_of(expected, *names)
-    assert_scored_by(saved_model, scored)
+    assert columns_of(results.live.collect(), *names) == columns_of(expected, *names)
+    assert_scored_by(results.saved_model, results.live)
 
 
 def test_held_out_labels_never_reach_the_model(spark, awkward_tables):
@@ -152,19 +169,23 @@ def test_unseen_and_null_features_get_a_probability(spark, responses):
     assert 0 < row.probability < 1
 
 
-def test_the_listed_effects_add_up_to_the_predictions(spark, sample_tables, saved_model, held_out):
-    rows = queries.slow_response_feature_importance(spark, sample_tables).collect()
+def test_the_listed_effects_add_up_to_the_predictions(results, held_out):
+    rows = results.importance.collect()
     effects = {(row.feature, row.value): row.log_odds_effect for row in rows}
     for scored in held_out:
         values = {name: scored[name] for name in FEATURE_COLUMNS}
         values["type_family"] = scored.typ_desc.partition(":")[0].strip(" ").upper()
-        log_odds = saved_model.classifier.intercept + sum(
+        log_odds = results.saved_model.classifier.intercept + sum(
             effects.get((name, None if value is None else str(value)), 0)
             for name, value in values.items()
         )
         assert 1 / (1 + exp(-log_odds)) == pytest.approx(scored.probability, abs=1e-6)
     assert sum(row.value_importance for row in rows) == pytest.approx(1)
-    assert rows[0].feature in ("typ_desc", "type_family")
+
+
+def test_the_incident_type_matters_most(spark, sample_tables):
+    foremost = queries.slow_response_feature_importance(spark, sample_tables).first()
+    assert foremost.feature in ("typ_desc", "type_family")
 
 
 def test_the_selected_model_holds_up_on_incidents_it_never_saw(spark, sample_tables, tmp_path):
@@ -200,10 +221,8 @@ def test_selection_prefers_trees_where_features_interact(spark, tmp_path):
         assert model.score(incidents).where("prediction <> slow_response").isEmpty()
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
-def test_predicted_minutes_rival_the_mean_of_each_type(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    split = spec_rows("split_rows", folder)
+def test_predicted_minutes_rival_the_mean_of_each_type(spark, tables):
+    split = spec_rows("split_rows", tables)
     minutes = defaultdict(list)
     for row in split:
         if not row["is_test"]:
@@ -211,7 +230,7 @@ def test_predicted_minutes_rival_the_mean_of_each_type(spark, request, tables):
     means = {kind: fmean(values) for kind, values in minutes.items()}
     overall = fmean(value for values in minutes.values() for value in values)
 
-    scored = queries.response_minutes_model(spark, folder).collect()
+    scored = queries.response_minutes_model(spark, tables).collect()
     assert len(scored) == sum(row["is_test"] for row in split)
     assert all(0 <= row.predicted_mins <= 120 for row in scored)
     error = sum((row.predicted_mins - row.response_time_mins) ** 2 for row in scored)

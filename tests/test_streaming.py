@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -39,6 +40,7 @@ IN_ANY_ORDER = {
     "stream_feed_health": FeedHealthJob,
     "stream_incident_upsert": CurrentIncidentsJob,
 }
+JOBS = IN_BROKER_ORDER | IN_ANY_ORDER
 
 
 class Rig:
@@ -75,34 +77,44 @@ def expire(table):
         shutil.rmtree(folder.removeprefix("file:"))
 
 
-def crash_after_the_first_write(patch):
-    for table_type, method in [(sinks.DayTable, "append"), (sinks._BatchFolders, "_write")]:
+def crashing_after_its_first_write(job):
+    for table in vars(job).values():
+        if isinstance(table, sinks._Table):
+            method = "append" if isinstance(table, sinks.DayTable) else "_write"
 
-        def write_and_crash(*arguments, write=getattr(table_type, method)):
-            write(*arguments)
-            raise OSError("crashed")
+            def write_and_crash(*arguments, write=getattr(table, method)):
+                write(*arguments)
+                raise OSError("crashed")
 
-        patch.setattr(table_type, method, write_and_crash)
+            setattr(table, method, write_and_crash)
+    return job
 
 
-@pytest.mark.parametrize("name", [*IN_BROKER_ORDER, *IN_ANY_ORDER])
-def test_batches_restarts_and_crashes_do_not_change_the_result(
-    spark, awkward_tables, tmp_path, monkeypatch, name
-):
+@pytest.fixture(scope="module")
+def troubled_runs(spark, awkward_tables, tmp_path_factory):
+    """Each job's result after five batches, a restart for each and two crashes, as a future."""
     feed = pq.read_table(table_path(awkward_tables, "incident_feed"))
-    rig = Rig(spark, tmp_path, (IN_BROKER_ORDER | IN_ANY_ORDER)[name])
-    ordered = feed.sort_by("received_at") if name in IN_BROKER_ORDER else feed
-    for number, rows in enumerate(slices(ordered, 5)):
-        rig.put(rows)
-        if number in (0, 2):
-            with monkeypatch.context() as patch:
-                crash_after_the_first_write(patch)
+
+    def run(name, folder):
+        rig = Rig(spark, folder, JOBS[name])
+        ordered = feed.sort_by("received_at") if name in IN_BROKER_ORDER else feed
+        for number, rows in enumerate(slices(ordered, 5)):
+            rig.put(rows)
+            if number in (0, 2):
                 with pytest.raises(StreamingQueryException, match="crashed"):
-                    rig.run()
-        rig.run()
-    if name == "stream_overdue_alerts":
-        rig.job().finish()
-    assert_matches_spec(rig.job().read(), name, awkward_tables)
+                    crashing_after_its_first_write(rig.job()).drain(rig.source())
+            rig.run()
+        if name == "stream_overdue_alerts":
+            rig.job().finish()
+        return rig.job().read()
+
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in JOBS}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_batches_restarts_and_crashes_do_not_change_the_result(troubled_runs, awkward_tables, name):
+    assert_matches_spec(troubled_runs[name].result(), name, awkward_tables)
 
 
 def test_an_unordered_archive_is_replayed_in_slices_of_time(spark, awkward_tables, tmp_path):
