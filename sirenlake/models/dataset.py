@@ -9,7 +9,10 @@ from sirenlake.operators.cleaning import has_keys, with_calendar_features
 from sirenlake.operators.ranking import number_rows
 from sirenlake.operators.response import response_totals
 from sirenlake.schema import EVENT_ID, FEATURE_COLUMNS
-from sirenlake.sources.scratch import stage
+from sirenlake.sources.scratch import Staged, stage
+
+# The values that are looked up apart from the rest, where a category has too many to broadcast.
+FREQUENT_VALUES = 10_000
 
 _INDEXED_COLUMNS = {"boro_nm": "boro_index", "typ_desc": "type_index"}
 
@@ -54,20 +57,27 @@ def index_categories(clean: DataFrame) -> DataFrame:
     incidents = stage(
         clean.select(EVENT_ID, is_test().alias("is_test"), *FEATURE_COLUMNS, "slow_response")
     ).frame
-    counts = stage(
+    counts = (
         incidents.where("NOT is_test")
         .unpivot([], list(_INDEXED_COLUMNS), "feature", "value")
         .groupBy("feature", "value")
-        .count(),
-        **{feature: F.count_if(F.col("feature") == feature) for feature in _INDEXED_COLUMNS},
+        .count()
     )
-    indexes = number_rows(counts.frame, "feature", [F.desc("count"), "value"], "index")
+    indexes = number_rows(counts, "feature", [F.desc("count"), "value"], "index")
 
     indexed = incidents
     for feature, name in _INDEXED_COLUMNS.items():
         values = indexes.where(F.col("feature") == feature)
-        lookup = values.select(F.col("value").alias(feature), "index")
-        index = F.coalesce("index", F.lit(counts.totals[feature])).cast("int")
-        indexed = indexed.join(lookup.hint(counts.join_hint()), feature, "left")
-        indexed = indexed.withColumn(name, index).drop("index")
+        lookup = stage(values.select(F.col("value").alias(feature), "index"))
+        index = F.coalesce("index", F.lit(lookup.rows)).cast("int")
+        indexed = _look_up(indexed, lookup, feature).withColumn(name, index).drop("index")
     return indexed.select(*incidents.columns, *_INDEXED_COLUMNS.values())
+
+
+def _look_up(rows: DataFrame, lookup: Staged, key: str) -> DataFrame:
+    """Add each row's ``index``. If the lookup is large, only rows with rare values are shuffled."""
+    if lookup.join_hint() == "broadcast":
+        return rows.join(lookup.for_join(), key, "left")
+    frequent = stage(lookup.frame.where(F.col("index") < FREQUENT_VALUES))
+    rare = rows.join(frequent.for_join(key), key, "left_anti").join(lookup.for_join(), key, "left")
+    return rows.join(frequent.for_join(), key).unionByName(rare)

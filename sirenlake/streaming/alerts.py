@@ -28,6 +28,8 @@ class OverdueAlertsJob(StreamJob):
     The tables are written in numbered steps: even ones for batches, odd ones for :meth:`finish`.
     """
 
+    needs_broker_order = True
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.alerts = BatchTable(

@@ -35,6 +35,8 @@ class CallBurstsJob(StreamJob):
     a busy location to one task.
     """
 
+    needs_broker_order = True
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.finished = BatchTable(

@@ -75,12 +75,11 @@ class FolderLoadJob(StreamJob):
         with cached(with_response_seconds(batch)) as rows:
             listed = rows.where("path IS NOT NULL").select("path").collect()
             records = rows.where("path IS NULL").drop("path")
-            if not listed:
-                self._load(records, batch_id)
-                return
-            large = read_csv_records(self.spark, [file.path for file in listed])
-            with cached(with_response_seconds(without_headers(large))) as more_records:
-                self._load(records.unionByName(more_records), batch_id)
+            if listed:
+                # A single file can exceed any batch size, so these are read twice, not cached.
+                large = read_csv_records(self.spark, [file.path for file in listed])
+                records = records.unionByName(with_response_seconds(without_headers(large)))
+            self._load(records, batch_id)
 
     def _load(self, records: DataFrame, batch_id: int) -> None:
         self.clean_table.append(with_features(records.where(is_clean())), batch_id)

@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 class StreamJob(ABC):
     """A streaming query together with the tables that it maintains under ``output_dir``."""
 
+    # Whether the job closes stretches of time, and so needs batches in the order of `received_at`.
+    needs_broker_order = False
+
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir

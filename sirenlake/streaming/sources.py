@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sirenlake.functions.literals import array_literal
 from sirenlake.schema import FEED_SCHEMA
 from sirenlake.sources.filesystem import FileSystem, literal_path, total_size
 from sirenlake.sources.parquet import read_parquet
@@ -57,22 +58,23 @@ def feed_from_kafka(records: DataFrame) -> DataFrame:
 
 
 def replay_feed(job: StreamJob, archive: str, batch_bytes: int | None = None) -> None:
-    """Play a stored feed through a job in the order in which the broker received it.
+    """Play a stored feed through a job, in micro-batches. Calling again resumes the replay.
 
-    An archive's rows lie in any order, so one that exceeds a micro-batch is first cut into slices
-    of ``received_at``, which are then released one by one. Calling again resumes the replay.
+    An archive's rows lie in any order. So for a job that needs the broker's order, an archive of
+    more than one batch is first cut into slices of ``received_at``, which are released one by one.
     """
     spark = job.spark
-    size = total_size(spark, archive)
-    slices = ceil(size / (batch_bytes or default_batch_bytes(spark)))
+    size, batch_bytes = total_size(spark, archive), batch_bytes or default_batch_bytes(spark)
     files = FileSystem(spark, job.output_dir)
     waiting, released = f"{job.output_dir}/replay/waiting", f"{job.output_dir}/replay/released"
 
-    if slices > 1 and not files.exists(released) and not files.exists(job.checkpoint_dir):
-        _slice_by_time(read_parquet(spark, FEED_SCHEMA, archive), slices, waiting)
+    has_begun = files.exists(released) or files.exists(job.checkpoint_dir)
+    if job.needs_broker_order and size > batch_bytes and not has_begun:
+        _slice_by_time(read_parquet(spark, FEED_SCHEMA, archive), ceil(size / batch_bytes), waiting)
         files.make_folder(released)
     if not files.exists(released):
-        job.drain(_on_all_cores(stream_parquet(spark, FEED_SCHEMA, archive), size))
+        limit = None if job.needs_broker_order else batch_bytes
+        job.drain(_on_all_cores(stream_parquet(spark, FEED_SCHEMA, archive, limit), size))
         return
 
     source = spark.readStream.schema(FEED_SCHEMA).parquet(f"{literal_path(released)}/*")
@@ -92,7 +94,6 @@ def _slice_by_time(feed: DataFrame, slices: int, folder: str) -> None:
     moment = F.unix_micros("received_at")
     fractions = [number / slices for number in range(1, slices)]
     bounds = feed.agg(F.percentile_approx(moment, fractions)).first()[0] or [0]
-    number = F.size(F.filter(F.lit(bounds), lambda bound: bound < moment))
-    feed.withColumn("slice", F.format_string("%08d", number)).write.parquet(
-        folder, mode="overwrite", partitionBy="slice"
-    )
+    number = F.size(F.filter(array_literal(bounds, "bigint"), lambda bound: bound < moment))
+    sliced = feed.withColumn("slice", F.lpad(number.cast("string"), 8, "0"))
+    sliced.hint("rebalance", "slice").write.parquet(folder, mode="overwrite", partitionBy="slice")

@@ -42,6 +42,8 @@ def first_sightings(stream: DataFrame, *keys: Column | str) -> DataFrame:
 class HourlyCountsJob(StreamJob):
     """Counts the incidents entered per borough and clock hour, from timely messages."""
 
+    needs_broker_order = True
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.counts = UpsertTable(
@@ -71,6 +73,8 @@ class HourlyCountsJob(StreamJob):
 class SlidingSlowRateJob(StreamJob):
     """Each borough's responses over 60 minutes of arrivals, every 15 minutes."""
 
+    needs_broker_order = True
+
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         self.totals = UpsertTable(

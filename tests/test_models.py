@@ -24,8 +24,9 @@ from sirenlake.plans.live.queries import stream_slow_prediction
 from sirenlake.plans.prediction import queries
 from sirenlake.plans.prediction.jobs import train_classifier
 from sirenlake.schema import FEATURE_COLUMNS
+from sirenlake.sources.scratch import BROADCAST_LIMIT_SETTING
 from sirenlake.sources.tables import read_raw_incidents
-from tests.comparison import spec_rows
+from tests.comparison import assert_matches_spec, spec_rows
 from tests.records import frame_of, incident
 
 HOUR = 3600
@@ -153,6 +154,13 @@ def test_dispatch_messages_are_scored_by_the_same_model(tables, results):
     assert_scored_by(results.saved_model, results.live)
 
 
+def test_frequent_and_rare_values_are_indexed_alike(spark, configure, monkeypatch, awkward_tables):
+    configure(BROADCAST_LIMIT_SETTING, 200)
+    monkeypatch.setattr("sirenlake.models.dataset.FREQUENT_VALUES", 3)
+    indexed = queries.encode_model_features(spark, awkward_tables)
+    assert_matches_spec(indexed, "encode_model_features", awkward_tables)
+
+
 def test_held_out_labels_never_reach_the_model(spark, awkward_tables):
     incidents = clean(read_raw_incidents(spark, awkward_tables))
     flipped = F.when(is_test(), 1 - F.col("slow_response")).otherwise(F.col("slow_response"))

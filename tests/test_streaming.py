@@ -29,18 +29,15 @@ from tests.records import arrow_table, at, frame_of, incident, message, stamp
 
 HOUR = 3600
 
-IN_BROKER_ORDER = {
+JOBS = {
     "stream_hourly_borough_counts": HourlyCountsJob,
     "stream_sliding_slow_rate": SlidingSlowRateJob,
     "stream_repeat_call_bursts": CallBurstsJob,
     "stream_overdue_alerts": OverdueAlertsJob,
-}
-IN_ANY_ORDER = {
     "stream_feed_ingest": IngestJob,
     "stream_feed_health": FeedHealthJob,
     "stream_incident_upsert": CurrentIncidentsJob,
 }
-JOBS = IN_BROKER_ORDER | IN_ANY_ORDER
 
 
 class Rig:
@@ -97,7 +94,7 @@ def troubled_runs(spark, awkward_tables, tmp_path_factory):
 
     def run(name, folder):
         rig = Rig(spark, folder, JOBS[name])
-        ordered = feed.sort_by("received_at") if name in IN_BROKER_ORDER else feed
+        ordered = feed.sort_by("received_at") if JOBS[name].needs_broker_order else feed
         for number, rows in enumerate(slices(ordered, 5)):
             rig.put(rows)
             if number in (0, 2):
@@ -126,6 +123,17 @@ def test_an_unordered_archive_is_replayed_in_slices_of_time(spark, awkward_table
     assert job.counts.latest_batch() >= 4
 
 
+def test_a_job_that_takes_any_order_reads_the_archive_as_it_lies(spark, awkward_tables, tmp_path):
+    rig = Rig(spark, tmp_path, CurrentIncidentsJob)
+    for rows in slices(pq.read_table(table_path(awkward_tables, "incident_feed")), 3):
+        rig.put(rows)
+    job = rig.job()
+    replay_feed(job, str(rig.inbox), batch_bytes=1)
+    assert_matches_spec(job.read(), "stream_incident_upsert", awkward_tables)
+    assert job.incidents.latest_batch() == 2
+    assert not Path(job.output_dir, "replay").exists()
+
+
 def test_each_dispatch_is_predicted_once(spark, awkward_tables, tmp_path):
     model = SlowResponseModel.fit(slow_examples(clean(read_raw_incidents(spark, awkward_tables))))
     archive = table_path(awkward_tables, "incident_feed")
