@@ -23,4 +23,6 @@ def is_empty(name: str) -> Column:
 
 def is_blank(name: str) -> Column:
     """Null, ``''`` or spaces only. A tab is not blank."""
-    return F.expr(f"{quoted(name)} IS NULL OR trim(string({quoted(name)})) = ''")
+    text = f"string({quoted(name)})"
+    # Trimming copies the text, so it is left to the few values that sort before any visible one.
+    return F.expr(f"{quoted(name)} IS NULL OR ({text} < '!' AND trim({text}) = '')")

@@ -28,7 +28,7 @@ def quality(outcomes: DataFrame, *keys: str) -> DataFrame:
     """``auc``, ``brier`` and ``accuracy`` per ``keys``; null where the rows they need are absent.
 
     The area under the ROC curve is the share of slow-fast pairs in which the slow incident scores
-    higher, ties counting half. Pairs are counted with running sums, first within narrow bands of
+    higher, ties counting half. Pairs are counted with running sums, first within 1,024 bands of
     probability and then across the bands, so that no task sorts all scores.
     """
     lower_in_band = Window.partitionBy(*keys, "band").orderBy("probability")
@@ -46,15 +46,16 @@ def quality(outcomes: DataFrame, *keys: str) -> DataFrame:
             F.expr("sum(if(probability > 0.5, slow, fast)) AS correct"),
         )
     )
-    fast_so_far = F.sum("fast").over(Window.partitionBy(*keys).orderBy("band"))
-    return (
-        bands.withColumn("wins", F.col("wins") + F.col("slow") * (fast_so_far - F.col("fast")))
-        .groupBy(*keys)
-        .agg(
-            F.expr("try_divide(sum(wins), sum(slow) * sum(fast)) AS auc"),
-            F.expr("try_divide(sum(error), sum(slow + fast)) AS brier"),
-            F.expr("try_divide(sum(correct), sum(slow + fast)) AS accuracy"),
-        )
+    wins_across_bands = """aggregate(
+        sort_array(collect_list(struct(band, slow, fast))),
+        struct(0D AS wins, 0D AS fast),
+        (below, this) ->
+            struct(below.wins + this.slow * below.fast AS wins, below.fast + this.fast AS fast)
+    ).wins"""
+    return bands.groupBy(*keys).agg(
+        F.expr(f"try_divide(sum(wins) + {wins_across_bands}, sum(slow) * sum(fast)) AS auc"),
+        F.expr("try_divide(sum(error), sum(slow + fast)) AS brier"),
+        F.expr("try_divide(sum(correct), sum(slow + fast)) AS accuracy"),
     )
 
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.concurrency import concurrently
@@ -86,7 +86,7 @@ def cross_validate(
 
 def _leaderboard(scored: DataFrame) -> DataFrame:
     trial = ("model", "settings", "fold")
-    best_first = Window.orderBy(F.desc("mean_auc"), "mean_brier", "model", "settings")
+    ranked = "struct(mean_auc IS NULL, -mean_auc, mean_brier, struct(*) AS candidate)"
     return (
         quality(outcomes_of(scored, *trial), *trial)
         .groupBy("model", "settings")
@@ -96,6 +96,7 @@ def _leaderboard(scored: DataFrame) -> DataFrame:
             F.stddev_pop("auc").alias("auc_sd"),
             F.avg("brier").alias("mean_brier"),
         )
-        .withColumn("model_rank", F.row_number().over(best_first))
-        .withColumn("is_best", F.col("model_rank") == 1)
+        .selectExpr(f"sort_array(collect_list({ranked})).candidate AS best_first")
+        .select(F.posexplode("best_first").alias("place", "candidate"))
+        .selectExpr("candidate.*", "place + 1 AS model_rank", "place = 0 AS is_best")
     )

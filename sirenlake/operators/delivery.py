@@ -1,11 +1,16 @@
-"""How well the broker delivers: the delays and the silences in a stored feed."""
+"""How well the broker delivers: the delays and the outages in a stored feed.
 
-from pyspark.sql import DataFrame, Window
+A message's delay runs from the latest event that it reports to its receipt. Redeliveries count
+once.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.functions.evaluation import evaluate_once
 from sirenlake.functions.formats import DAY, HOUR, MINUTE, floor_to, parse_seconds
 from sirenlake.operators.messages import STAGE_TIMESTAMPS, reported_stage, usable_messages
+from sirenlake.operators.workload import LONGEST_SPAN_SECONDS
 
 # Each measure counts the delays up to its limit in seconds that the one before does not.
 DELAY_LIMITS = {
@@ -17,22 +22,18 @@ DELAY_LIMITS = {
 
 
 def delay_profile(feed: DataFrame) -> DataFrame:
-    """Per stage, how long after the event that they report its messages were received.
+    """Per stage, how many messages came with what delay.
 
     This is the evidence for choosing how long the live jobs wait. ``early`` messages came before
-    their own timestamp and ``undated`` ones have no valid timestamp. Redeliveries count once.
+    their own timestamp and ``undated`` ones have no valid timestamp.
     """
-    reported = F.coalesce(*map(parse_seconds, reversed(STAGE_TIMESTAMPS)))
-    delay = (F.unix_micros("received_at") - reported * 1_000_000) / 1_000_000
     bands = [F.expr("count_if(delay < 0) AS early")]
     beyond = "delay >= 0"
     for name, limit in DELAY_LIMITS.items():
         bands.append(F.expr(f"count_if({beyond} AND delay <= {limit}) AS {name}"))
         beyond = f"delay > {limit}"
     return (
-        evaluate_once(usable_messages(feed, STAGE_TIMESTAMPS), stage=reported_stage(), delay=delay)
-        .select("msg_id", "stage", "delay")
-        .distinct()
+        _delays(feed)
         .groupBy("stage")
         .agg(
             F.count("*").alias("messages"),
@@ -43,21 +44,32 @@ def delay_profile(feed: DataFrame) -> DataFrame:
     )
 
 
-def outages(feed: DataFrame, quiet_seconds: int = HOUR) -> DataFrame:
-    """The stretches of more than ``quiet_seconds`` in which the broker received nothing.
+def outages(feed: DataFrame, held_seconds: int = 10 * MINUTE, min_messages: int = 10) -> DataFrame:
+    """The clock hours for whose events most messages were ``held_back`` beyond ``held_seconds``.
 
-    No such stretch fits within a slot of that length, so the feed is first reduced to one row per
-    slot. The window then holds a row for each slot of the calendar, whatever the traffic.
+    Silence would be a poor sign: stragglers trickle in during an outage, and nights are quiet.
+    Messages whose delay can only be a clock fault take no part.
     """
+    hour_start = F.timestamp_seconds(floor_to("reported", HOUR)).alias("hour_start")
     return (
-        feed.selectExpr("unix_seconds(received_at) AS second")
-        .groupBy(floor_to("second", quiet_seconds))
-        .agg(F.min("second").alias("earliest"), F.max("second").alias("latest"))
-        .withColumn("previous", F.lag("latest").over(Window.orderBy("earliest")))
-        .selectExpr(
-            "timestamp_seconds(previous) AS silent_from",
-            "timestamp_seconds(earliest) AS resumed_at",
-            "earliest - previous AS silent_seconds",
+        _delays(feed)
+        .where(F.abs("delay") <= LONGEST_SPAN_SECONDS)
+        .groupBy(hour_start)
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.col("delay") > held_seconds).alias("held_back"),
         )
-        .where(F.col("silent_seconds") > quiet_seconds)
+        .where(f"messages >= {min_messages} AND 2 * held_back > messages")
+        .orderBy("hour_start")
+    )
+
+
+def _delays(feed: DataFrame) -> DataFrame:
+    """Each usable message's ``stage``, the second that it ``reported`` and its ``delay``."""
+    messages = evaluate_once(
+        usable_messages(feed, STAGE_TIMESTAMPS),
+        stage=reported_stage(),
+        reported=F.coalesce(*map(parse_seconds, reversed(STAGE_TIMESTAMPS))),
     )
+    delay = "(unix_micros(received_at) - reported * 1000000) / 1000000 AS delay"
+    return messages.selectExpr("msg_id", "stage", "reported", delay).distinct()

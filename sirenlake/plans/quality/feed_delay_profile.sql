@@ -1,15 +1,3 @@
-WITH delays AS (
-    SELECT
-        CASE
-            WHEN closed_at IS NOT NULL THEN 3
-            WHEN arrived_at IS NOT NULL THEN 2
-            WHEN dispatched_at IS NOT NULL THEN 1
-            ELSE 0
-        END AS stage,
-        [entered_at, dispatched_at, arrived_at, closed_at][stage + 1] AS reported_at,
-        date_diff('microsecond', reported_at, received_at) / 60e6 AS minutes
-    FROM $usable_messages
-)
 SELECT
     stage,
     count(*) AS messages,
@@ -20,5 +8,5 @@ SELECT
     count(*) FILTER (minutes > 120 AND minutes <= 1440) AS within_day,
     count(*) FILTER (minutes > 1440) AS later,
     count(*) - count(minutes) AS undated
-FROM delays
+FROM $message_delays
 GROUP BY stage

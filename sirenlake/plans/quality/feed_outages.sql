@@ -1,8 +1,8 @@
 SELECT
-    lag(moment) OVER (ORDER BY moment) AS silent_from,
-    moment AS resumed_at,
-    date_diff('second', silent_from, resumed_at) AS silent_seconds
-FROM (
-    SELECT date_trunc('second', make_timestamp(epoch_us(received_at))) AS moment FROM incident_feed
-)
-QUALIFY silent_seconds > 3600
+    date_trunc('hour', reported_at) AS hour_start,
+    count(*) AS messages,
+    count(*) FILTER (minutes > 10) AS held_back
+FROM $message_delays
+WHERE abs(minutes) <= 30 * 1440
+GROUP BY hour_start
+HAVING messages >= 10 AND held_back > messages / 2

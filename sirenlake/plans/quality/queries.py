@@ -70,5 +70,5 @@ def feed_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the stretches of over an hour in which the broker received nothing."""
+    """Find the hours in which most messages were held back, so that live figures lagged."""
     return delivery.outages(read_table(spark, tables_dir, "incident_feed"))

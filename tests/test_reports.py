@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from sirenlake.operators import profiling, trends, volume, workload
+from sirenlake.operators import delivery, profiling, survival, trends, volume, workload
 from sirenlake.operators.adjustment import mix_adjusted_response
 from sirenlake.operators.cleaning import clean
 from sirenlake.operators.ranking import number_rows
@@ -12,7 +12,7 @@ from sirenlake.plans.quality import queries as quality
 from sirenlake.plans.reports import queries as reports
 from sirenlake.sources.tables import read_raw_incidents
 from tests.comparison import assert_matches_spec
-from tests.records import at, frame_of, incident, stamp
+from tests.records import at, frame_of, incident, message, stamp
 
 HOUR = 3600
 DAY = 24 * HOUR
@@ -82,6 +82,31 @@ def test_load_spans_include_their_start_and_exclude_the_dispatch(spark):
     assert (row.calls_last_hour, row.recent_avg_seconds) == (1, 100.0)
 
 
+def test_a_dispatch_without_arrival_waits_until_it_is_closed(spark):
+    unreached = incident(arrivd_ts="", closng_ts=stamp(150))
+    records = [incident(response=60), unreached, incident(response=300), incident(response=301)]
+    curve = survival.arrival_curve(frame_of(spark, "raw_incidents", records))
+    assert sorted(curve.select("within_mins", "waiting", "reached_share").collect()) == [
+        (1, 4, 0.25),
+        (3, 3, 0.25),
+        (5, 2, 0.625),
+        (6, 1, 1.0),
+    ]
+
+
+def test_an_outage_is_found_despite_stragglers_and_a_quiet_hour_is_none(spark):
+    prompt = [(second, second + 5) for second in range(0, HOUR + 301, 300)]
+    held = [(second, 3 * HOUR) for second in range(HOUR, 2 * HOUR, 300)]
+    lone = [(9 * HOUR, 11 * HOUR)]
+    clock_faults = [(-365 * DAY, HOUR)] * 10
+    feed = [
+        message(number, received, incident(number, entered, arrivd_ts=None, closng_ts=None))
+        for number, (entered, received) in enumerate(prompt + held + lone + clock_faults)
+    ]
+    hours = delivery.outages(frame_of(spark, "incident_feed", feed * 2)).toArrow().to_pylist()
+    assert hours == [{"hour_start": at(HOUR), "messages": 14, "held_back": 12}]
+
+
 def test_adjustment_for_many_groups_gives_the_same_result(spark, awkward_tables):
     incidents = clean(read_raw_incidents(spark, awkward_tables))
     adjusted = mix_adjusted_response(incidents, max_inline_groups=0)
