@@ -21,9 +21,14 @@ def is_one_record(text: str) -> Column:
     return F.col(text).rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\r?\z")
 
 
+def without_line_end(record: str) -> Column:
+    """The record without the carriage return that some exports end it with."""
+    return F.expr(rf"trim(TRAILING '\r' FROM {quoted(record)})")
+
+
 def raw_fields(record: str) -> Column:
-    """The record's fields as an array, quotes still on. A final carriage return is dropped."""
-    terminated = F.concat(F.rtrim(F.col(record), F.lit("\r")), F.lit(","))
+    """The record's fields as an array, quotes still on."""
+    terminated = F.concat(without_line_end(record), F.lit(","))
     return F.regexp_extract_all(terminated, F.lit(rf"({_QUOTED_FIELD}|[^,]*+),"))
 
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenlake.functions.csv_text import is_one_record, toggles_quoting
+from sirenlake.functions.csv_text import is_one_record, toggles_quoting, without_line_end
 from sirenlake.functions.evaluation import evaluate_once
 from sirenlake.functions.names import quoted
 from sirenlake.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA, text_schema
@@ -81,8 +81,7 @@ def _read_split_files(
     spark: SparkSession, paths: Sequence[str], limit: int, columns: Sequence[str]
 ) -> DataFrame:
     records = _records_of(read_lines(spark, paths, limit))
-    text = F.rtrim("record", F.lit("\r"))
-    fields = F.from_csv(text, text_schema(columns).toDDL(), RFC_4180)
+    fields = F.from_csv(without_line_end("record"), text_schema(columns).toDDL(), RFC_4180)
     return evaluate_once(records, fields=fields).select("file_name", "is_header", "fields.*")
 
 

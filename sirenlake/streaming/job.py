@@ -3,10 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A streaming query together with the tables that it maintains under ``output_dir``."""
@@ -19,14 +24,21 @@ class StreamJob(ABC):
         self.output_dir = output_dir
         self.checkpoint_dir = f"{output_dir}/checkpoint"
 
-    def start(self, source: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` takes the arguments of Spark's ``trigger``."""
+    def start(
+        self, source: DataFrame, partitions: int | None = None, **trigger: str | bool
+    ) -> StreamingQuery:
+        """Start or resume the job. ``trigger`` takes the arguments of Spark's ``trigger``.
+
+        Spark does not fit a stream's shuffles to its data, and splits its state for good at the
+        first start. ``partitions`` chooses their number, in place of the session's.
+        """
         writer = self._writer(source).option("checkpointLocation", self.checkpoint_dir)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _shuffle_partitions(source.sparkSession, partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def drain(self, source: DataFrame) -> StreamingQuery:
+    def drain(self, source: DataFrame, partitions: int | None = None) -> StreamingQuery:
         """Process what the source holds now and stop."""
-        query = self.start(source, availableNow=True)
+        query = self.start(source, partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -50,3 +62,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the setting just long enough for a starting query to take its own copy of it."""
+    with _STARTING:
+        before = spark.conf.get(PARTITIONS_SETTING)
+        spark.conf.set(PARTITIONS_SETTING, partitions or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, before)

@@ -11,10 +11,11 @@ from sirenlake.functions.literals import array_literal
 from sirenlake.schema import FEED_SCHEMA
 from sirenlake.sources.filesystem import FileSystem, literal_path, total_size
 from sirenlake.sources.parquet import read_parquet
-from sirenlake.streaming.job import StreamJob
+from sirenlake.streaming.job import PARTITIONS_SETTING, StreamJob
 
 _BATCH_BYTES_PER_CORE = 128 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_SMALLEST_PARTITION_BYTES = 1 << 20
 
 # Kafka offsets count within a partition; the partition's number goes into the bits above these.
 _OFFSET_BITS = 48
@@ -65,6 +66,7 @@ def replay_feed(job: StreamJob, archive: str, batch_bytes: int | None = None) ->
     """
     spark = job.spark
     size, batch_bytes = total_size(spark, archive), batch_bytes or default_batch_bytes(spark)
+    partitions = _partitions_for(spark, size)
     files = FileSystem(spark, job.output_dir)
     waiting, released = f"{job.output_dir}/replay/waiting", f"{job.output_dir}/replay/released"
 
@@ -74,14 +76,21 @@ def replay_feed(job: StreamJob, archive: str, batch_bytes: int | None = None) ->
         files.make_folder(released)
     if not files.exists(released):
         limit = None if job.needs_broker_order else batch_bytes
-        job.drain(_on_all_cores(stream_parquet(spark, FEED_SCHEMA, archive, limit), size))
+        source = stream_parquet(spark, FEED_SCHEMA, archive, limit)
+        job.drain(_on_all_cores(source, size), partitions)
         return
 
     source = spark.readStream.schema(FEED_SCHEMA).parquet(f"{literal_path(released)}/*")
-    job.drain(source)
+    job.drain(source, partitions)
     for folder in files.find(waiting, "slice=*"):
         files.rename(folder.path, f"{released}/{folder.name.removeprefix('slice=')}")
-        job.drain(source)
+        job.drain(source, partitions)
+
+
+def _partitions_for(spark: SparkSession, size: int) -> int:
+    """The session's number of shuffle partitions, or fewer if the feed is too small for them."""
+    useful = max(spark.sparkContext.defaultParallelism, size // _SMALLEST_PARTITION_BYTES)
+    return min(int(spark.conf.get(PARTITIONS_SETTING)), useful)
 
 
 def _on_all_cores(feed: DataFrame, size: int) -> DataFrame:

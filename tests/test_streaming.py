@@ -22,6 +22,7 @@ from sirenlake.streaming.bursts import CallBurstsJob
 from sirenlake.streaming.cleaning import CleaningJob, FolderLoadJob
 from sirenlake.streaming.incidents import CurrentIncidentsJob
 from sirenlake.streaming.ingest import FeedHealthJob, IngestJob, PredictionJob
+from sirenlake.streaming.job import PARTITIONS_SETTING
 from sirenlake.streaming.sources import feed_from_kafka, replay_feed, stream_parquet
 from sirenlake.streaming.windows import HourlyCountsJob, SlidingSlowRateJob
 from tests.comparison import assert_matches_spec, assert_same_table
@@ -123,6 +124,15 @@ def test_an_unordered_archive_is_replayed_in_slices_of_time(spark, awkward_table
     assert job.counts.latest_batch() >= 4
 
 
+def test_a_small_archive_gets_few_state_partitions(spark, configure, awkward_tables, tmp_path):
+    configure(PARTITIONS_SETTING, 5000)
+    job = HourlyCountsJob(spark, str(tmp_path))
+    replay_feed(job, table_path(awkward_tables, "incident_feed"))
+    stores = list(Path(job.checkpoint_dir).glob("state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(PARTITIONS_SETTING) == "5000"
+
+
 def test_a_job_that_takes_any_order_reads_the_archive_as_it_lies(spark, awkward_tables, tmp_path):
     rig = Rig(spark, tmp_path, CurrentIncidentsJob)
     for rows in slices(pq.read_table(table_path(awkward_tables, "incident_feed")), 3):
