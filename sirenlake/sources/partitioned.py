@@ -61,6 +61,7 @@ class PartitionedTable:
         """Remove the stored rows that match ``keys`` in all its columns, and add ``rows``.
 
         A scan of the key columns finds the partitions that change; only those are rewritten.
+        Just their names are collected, which the calendar bounds.
         """
         version = self.version
         if not version:

@@ -55,7 +55,8 @@ class DayTable(_Table):
     def stored_around(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """What earlier batches stored on the days and within the time span of ``rows``.
 
-        This is how a job remembers all it has seen without holding it in streaming state.
+        This is how a job remembers all it has seen without holding it in streaming state. One row
+        per calendar day is collected to find the folders.
         """
         if not self.exists():
             return self._scan([])

@@ -1,13 +1,16 @@
 """The properties of the physical plans on which running at scale depends."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
 from sirenlake.plans.registry import all_queries
 from sirenlake.sources import scratch
+from sirenlake.sources.csv_exports import read_csv_exports
 from sirenlake.sources.scratch import BROADCAST_LIMIT_SETTING, stage
+from sirenlake.sources.splits import SPLIT_BYTES_SETTING
 
 QUERIES = all_queries()
 
@@ -53,6 +56,16 @@ def test_one_scan_and_no_needless_shuffle(spark, awkward_tables, name, shuffles)
     assert "Python" not in plan
 
 
+def test_a_large_csv_file_is_parsed_by_many_tasks_without_a_shuffle(spark, configure, tmp_path):
+    configure(SPLIT_BYTES_SETTING, 1000)
+    (tmp_path / "1.csv").write_text("a,b\n" + '1,"x,y"\n' * 1000)
+    records = read_csv_exports(spark, str(tmp_path), ["a", "b"]).selectExpr("spark_partition_id()")
+    assert not re.search(r"\bExchange ", final_plan(records))
+    rows_per_task = Counter(records.collect())
+    assert rows_per_task.total() == 1000
+    assert max(rows_per_task.values()) < 130
+
+
 def test_a_lookup_is_broadcast_only_if_it_fits_and_hot_keys_are_split_otherwise(spark, configure):
     facts = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id)")
     counts = stage(facts.groupBy("key").count())
