@@ -12,7 +12,8 @@ from sirenlake.sources.tables import TABLE_SCHEMAS, table_path
 
 
 def run_sql(sql: str, tables_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    # Comparisons run side by side, so each keeps to one thread.
+    with duckdb.connect(config={"threads": 1}) as connection:
         for name in TABLE_SCHEMAS:
             if Path(path := table_path(tables_dir, name)).exists():
                 connection.read_parquet(path).create_view(name)
