@@ -4,6 +4,7 @@ What is kept there outlives any executor.
 """
 
 import tempfile
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,6 +14,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from sirenlake.functions.names import quoted
 from sirenlake.sources.filesystem import FileSystem
+from sirenlake.sources.parquet import read_parquet
 
 BROADCAST_LIMIT_SETTING = "spark.sirenlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -21,13 +23,17 @@ _BYTES_PER_FIELD = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session falls back to a temporary one."""
+    """The cluster's checkpoint folder.
+
+    Only a local session falls back to a temporary one, which is removed when Spark exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="sirenlake-")
+        local = f"file:{tempfile.gettempdir()}"
+        folder = FileSystem(spark, local).application_folder(f"{local}/sirenlake-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -41,7 +47,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Staged:
-    """A checkpointed DataFrame, and what was measured while it was written."""
+    """A DataFrame stored in the shared folder, and what was measured while it was written."""
 
     frame: DataFrame
     rows: int
@@ -67,6 +73,24 @@ class Staged:
 def stage(frame: DataFrame, **totals: Column) -> Staged:
     """Compute ``frame`` once into a checkpoint, measuring its size and ``totals`` on the way."""
     shared_folder(frame.sparkSession)
+    return _measure(frame, totals, lambda observed: observed.checkpoint())
+
+
+def stage_table(frame: DataFrame, **totals: Column) -> Staged:
+    """Like :func:`stage`, but into Parquet, from which later passes read only what they need."""
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+
+    def store(observed: DataFrame) -> DataFrame:
+        observed.write.parquet(path, compression="zstd")
+        return read_parquet(spark, frame.schema, path)
+
+    return _measure(frame, totals, store)
+
+
+def _measure(
+    frame: DataFrame, totals: dict[str, Column], store: Callable[[DataFrame], DataFrame]
+) -> Staged:
     sizes = {}
     for field in frame.schema:
         if isinstance(field.dataType, AtomicType):
@@ -75,15 +99,16 @@ def stage(frame: DataFrame, **totals: Column) -> Staged:
             sizes[field.name] += f" + coalesce(sum(octet_length({quoted(field.name)})), 0)"
 
     observation = Observation()
-    checkpointed = frame.observe(
+    observed = frame.observe(
         observation,
         F.expr("count(*) AS rows"),
         *(F.expr(size).alias(f"bytes of {name}") for name, size in sizes.items()),
         *(total.alias(f"total {name}") for name, total in totals.items()),
-    ).checkpoint()
+    )
+    stored = store(observed)
     measured = observation.get
     return Staged(
-        frame=checkpointed,
+        frame=stored,
         rows=measured["rows"],
         column_bytes={name: measured[f"bytes of {name}"] for name in sizes},
         totals={name: measured[f"total {name}"] for name in totals},
