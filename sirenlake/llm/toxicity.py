@@ -6,7 +6,9 @@ therefore span the terms that the labels tie to toxicity. Terms are words and th
 document frequencies are counted over the whole corpus.
 
 Every neighbour votes for its label with one minus its cosine distance. A logistic curve, fitted
-to leave-one-out votes, turns the two sums into a probability.
+to leave-one-out votes, turns the two sums into a probability. A cosine cannot tell one stray term
+in a long text from a tirade, so the curve also learns how much more a toxic vote counts when the
+vector rests on many terms and on a large share of the text.
 """
 
 from collections.abc import Iterator
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.llm.additive_model import sigmoid
-from sirenlake.llm.arrays import HashLookup, as_lists, offsets_of, owners, pack, unpack
+from sirenlake.llm.arrays import HashLookup, as_lists, offsets_of, owners, pack, reduce_rows, unpack
 from sirenlake.llm.block_max import BlockMaxIndex, SparseRows
 from sirenlake.llm.counting import COUNTS_SCHEMA, merge_tallies, sparse_counts, sum_counts
 from sirenlake.llm.labelled import MAX_EXAMPLES, labelled_texts
@@ -29,7 +31,8 @@ from sirenlake.workers import ship_package
 STEM_BYTES = 6
 
 _RESULT_TYPE = "score double, evidence array<struct<doc_id: long, label: int, cosine: double>>"
-_RIDGE = 0.1
+_PLAIN_VOTE = np.array([-3.0, -1.0, 0.0, 1.0, 1.0])
+_RIDGE = 0.3
 
 
 @dataclass(frozen=True)
@@ -39,20 +42,21 @@ class Vocabulary:
     lookup: HashLookup
     idf: np.ndarray
 
-    def count(self, texts: Texts) -> SparseRows:
-        """How often each text uses each term."""
-        hashes, offsets = _terms(texts)
-        numbers = self.lookup.find(hashes)
-        found = np.flatnonzero(numbers >= 0)
-        return SparseRows(*tally(numbers[found], np.searchsorted(found, offsets)))
+    def count(self, column: pa.Array) -> tuple[SparseRows, np.ndarray]:
+        """How often each text uses each chosen term, and how many terms it has in all."""
+        parts = []
+        for _, texts in text_slices(column):
+            hashes, offsets = _terms(texts)
+            numbers = self.lookup.find(hashes)
+            found = np.flatnonzero(numbers >= 0)
+            terms, uses, own = tally(numbers[found], np.searchsorted(found, offsets))
+            parts.append((terms, uses, np.diff(own), np.diff(offsets)))
+        terms, uses, distinct, lengths = map(np.concatenate, zip(*parts))
+        return SparseRows(terms, uses, offsets_of(distinct)), lengths
 
-    def vectorise(self, column: pa.Array) -> SparseRows:
-        """The unit TF-IDF vectors of a text column, with logarithmic term frequencies."""
-        parts = [self.count(texts) for _, texts in text_slices(column)]
-        terms = np.concatenate([part.terms for part in parts])
-        uses = np.concatenate([part.weights for part in parts])
-        offsets = offsets_of(np.concatenate([np.diff(part.offsets) for part in parts]))
-        return SparseRows(terms, (1 + np.log(uses)) * self.idf[terms], offsets).normalised()
+    def weigh(self, uses: SparseRows) -> SparseRows:
+        """Unit TF-IDF vectors, with logarithmic term frequencies."""
+        return replace(uses, weights=(1 + np.log(uses.weights)) * self.idf[uses.terms]).normalised()
 
 
 @dataclass(frozen=True)
@@ -64,20 +68,26 @@ class ToxicityModel:
     neighbours: int
     curve: np.ndarray
 
-    def votes(self, nearest: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """The inputs of the curve: a constant and the damped toxic and clean votes."""
-        toxic = np.append(self.labels, 0)[nearest]
-        sums = (cosines * toxic).sum(axis=1), (cosines * (1 - toxic)).sum(axis=1)
-        return np.column_stack([np.ones(len(nearest)), *np.log1p(sums)])
+    def votes(
+        self, uses: SparseRows, lengths: np.ndarray, nearest: np.ndarray, cosines: np.ndarray
+    ) -> np.ndarray:
+        """The inputs of the curve: 1, the damped votes, and the toxic one times what backs it."""
+        is_toxic = np.append(self.labels, 0)[nearest]
+        toxic = np.log1p((cosines * is_toxic).sum(axis=1))
+        clean = np.log1p((cosines * (1 - is_toxic)).sum(axis=1))
+        percent = 100 * reduce_rows(np.add, uses.weights, uses.offsets) / (lengths + 1)
+        backing = np.log1p([percent, np.diff(uses.offsets)])
+        return np.column_stack([np.ones(len(uses)), clean, toxic, *(toxic * backing)])
 
     def judge(self, column: pa.Array) -> pa.Array:
-        nearest, cosines = self.index.search(self.vocabulary.vectorise(column), self.neighbours)
+        uses, lengths = self.vocabulary.count(column)
+        nearest, cosines = self.index.search(self.vocabulary.weigh(uses), self.neighbours)
         found = nearest >= 0
         examples = pa.StructArray.from_arrays(
             [self.doc_ids[nearest[found]], self.labels[nearest[found]], cosines[found]],
             ["doc_id", "label", "cosine"],
         )
-        scores = sigmoid((self.votes(nearest, cosines) * self.curve).sum(axis=1))
+        scores = sigmoid((self.votes(uses, lengths, nearest, cosines) * self.curve).sum(axis=1))
         evidence = as_lists(examples, offsets_of(found.sum(axis=1)))
         return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
 
@@ -88,7 +98,7 @@ def fit_toxicity_model(
     neighbours: int = 15,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = 20_000,
-    min_lift: float = 4.0,
+    min_lift: float = 8.0,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` labelled texts, where label 1 is toxic.
 
@@ -107,11 +117,10 @@ def fit_toxicity_model(
     )
     hashes, is_firm = _choose_terms(examples, max_terms, min_lift)
     vocabulary = _weigh_terms(documents, hashes)
-    doc_ids, marks, vectors = _collect_vectors(examples.frame, vocabulary, max_examples)
-    model = ToxicityModel(
-        vocabulary, BlockMaxIndex(vectors), doc_ids, marks, neighbours, curve=np.zeros(3)
-    )
-    return replace(model, curve=_fit_curve(_left_out_votes(model, vectors, is_firm), marks))
+    doc_ids, marks, uses, lengths = _collect_examples(examples.frame, vocabulary, max_examples)
+    index = BlockMaxIndex(vocabulary.weigh(uses))
+    model = ToxicityModel(vocabulary, index, doc_ids, marks, neighbours, _PLAIN_VOTE)
+    return replace(model, curve=_fit_curve(_left_out_votes(model, uses, lengths, is_firm), marks))
 
 
 def score_toxicity(
@@ -198,60 +207,65 @@ def _weigh_terms(documents: DataFrame, hashes: np.ndarray) -> Vocabulary:
         users = np.zeros(len(hashes) + 1, np.int64)
         for batch in batches:
             users[-1] += len(batch)
-            for _, texts in text_slices(batch["text"]):
-                users += np.bincount(unweighted.count(texts).terms, minlength=len(users))
+            users += np.bincount(unweighted.count(batch["text"])[0].terms, minlength=len(users))
         yield sparse_counts(users)
 
     users = sum_counts(documents.select("text").mapInArrow(count, COUNTS_SCHEMA), len(hashes) + 1)
     return replace(unweighted, idf=1 + np.log((1 + users[-1]) / (1 + users[:-1])))
 
 
-def _collect_vectors(
+def _collect_examples(
     examples: DataFrame, vocabulary: Vocabulary, max_examples: int
-) -> tuple[np.ndarray, np.ndarray, SparseRows]:
-    """The examples' ids, labels and vectors, ordered by their heaviest term."""
+) -> tuple[np.ndarray, np.ndarray, SparseRows, np.ndarray]:
+    """The examples' ids, labels, term counts and lengths, ordered by their heaviest term."""
 
-    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = vocabulary.vectorise(batch["text"])
-            packed = pack(rows.terms, rows.offsets), pack(rows.weights, rows.offsets)
-            names = ["doc_id", "label", "terms", "weights"]
-            yield pa.record_batch([batch["doc_id"], batch["label"], *packed], names)
+            uses, lengths = vocabulary.count(batch["text"])
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "label": batch["label"],
+                    "terms": pack(uses.terms, uses.offsets),
+                    "uses": pack(uses.weights, uses.offsets),
+                    "length": lengths,
+                }
+            )
 
     table = (
-        examples.mapInArrow(vectorise, "doc_id long, label int, terms binary, weights binary")
-        .orderBy(F.xxhash64("doc_id", "terms", "weights"))
+        examples.mapInArrow(count, "doc_id long, label int, terms binary, uses binary, length long")
+        .orderBy(F.xxhash64("doc_id", "terms", "uses"))
         .limit(max_examples)
         .toArrow()
     )
+    doc_ids, marks, lengths = (table[name].to_numpy() for name in ("doc_id", "label", "length"))
     terms, offsets = unpack(table["terms"], np.int32)
-    vectors = SparseRows(terms, unpack(table["weights"], np.float64)[0], offsets)
-    heaviest = np.full(len(vectors), -1)
-    by_weight = vectors.weights.argsort(kind="stable")
+    uses = SparseRows(terms, unpack(table["uses"], np.int64)[0], offsets)
+    heaviest = np.full(len(uses), -1)
+    by_weight = vocabulary.weigh(uses).weights.argsort(kind="stable")
     heaviest[owners(offsets)[by_weight]] = terms[by_weight]
-    doc_ids = table["doc_id"].to_numpy()
     order = np.lexsort((doc_ids, heaviest))
-    return doc_ids[order], table["label"].to_numpy()[order], vectors.take(order)
+    return doc_ids[order], marks[order], uses.take(order), lengths[order]
 
 
-def _left_out_votes(model: ToxicityModel, vectors: SparseRows, is_firm: np.ndarray) -> np.ndarray:
+def _left_out_votes(
+    model: ToxicityModel, uses: SparseRows, lengths: np.ndarray, is_firm: np.ndarray
+) -> np.ndarray:
     """Each example's votes as if it had neither been indexed nor helped to choose the terms."""
-    is_clean = model.labels[owners(vectors.offsets)] == 0
-    queries = vectors.where(is_firm[vectors.terms] | is_clean).normalised()
-    nearest, cosines = model.index.search(queries, model.neighbours + 1)
-    surplus = nearest == np.arange(len(vectors))[:, None]
+    uses = uses.where(is_firm[uses.terms] | (model.labels[owners(uses.offsets)] == 0))
+    nearest, cosines = model.index.search(model.vocabulary.weigh(uses), model.neighbours + 1)
+    surplus = nearest == np.arange(len(uses))[:, None]
     surplus[:, -1] |= ~surplus.any(axis=1)
-    return model.votes(nearest, cosines * ~surplus)
+    return model.votes(uses, lengths, nearest, cosines * ~surplus)
 
 
 def _fit_curve(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Logistic regression by damped Newton steps. With few examples it stays near a plain vote."""
-    prior = np.array([-3.0, 3.0, -3.0])
-    curve = prior.copy()
+    curve = _PLAIN_VOTE.copy()
     for _ in range(100):
         predicted = sigmoid(votes @ curve)
-        slope = votes.T @ (labels - predicted) - _RIDGE * (curve - prior)
-        curvature = (votes.T * predicted * (1 - predicted)) @ votes + _RIDGE * np.eye(3)
+        slope = votes.T @ (labels - predicted) - _RIDGE * (curve - _PLAIN_VOTE)
+        curvature = (votes.T * predicted * (1 - predicted)) @ votes + _RIDGE * np.eye(len(curve))
         step = np.linalg.solve(curvature, slope)
         curve += step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-9:
