@@ -9,8 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.llm import byte_bpe, mixing, quality, settings, token_files, toxicity
+from sirenlake.llm.language_model import score_texts
+from sirenlake.llm.near_duplicates import duplicate_classes
+from sirenlake.llm.nearest import nearest_neighbours
+from sirenlake.llm.nn_descent import Descent
 from sirenlake.llm.subwords import tokenizer_file
 from sirenlake.llm.udfs import ids_crc32, ids_sha256
+from sirenlake.llm.vector_duplicates import find_vector_duplicates
 from sirenlake.sources.scratch import scratch_folder
 from sirenlake.sources.tables import table_path
 
@@ -45,6 +50,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(*_verdict(F.col("toxicity.score"), settings.TOXICITY), "toxicity.evidence")
 
 
+def jaccard_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near copies, by the Jaccard similarity of five-word shingles."""
+    return duplicate_classes(read_corpus_table(spark, tables_dir, "documents"))
+
+
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as token shards and read them back: each document's place and checksum."""
     folder = f"{scratch_folder(spark)}/tokens"
@@ -59,6 +69,20 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten nearest among all others."""
+    embeddings = read_corpus_table(spark, tables_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % settings.QUERY_EVERY == 0)
+    return nearest_neighbours(queries, embeddings, settings.NEAREST)
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's near copies within its label, and the recall that the audit measured."""
+    embeddings = read_corpus_table(spark, tables_dir, "embeddings")
+    found = find_vector_duplicates(embeddings, Descent(settings.DUPLICATE_COSINE), within="label")
+    return found.rows.withColumn("audited_recall", F.lit(found.audited_recall))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every text for quality, naming what counts most against it."""
     documents = read_corpus_table(spark, tables_dir, "documents")
@@ -68,6 +92,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(*verdict, "quality.weakest_term")
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text's log10 probability under a self-attention model and under word counts."""
+    return score_texts(
+        read_corpus_table(spark, tables_dir, "documents"),
+        settings.LANGUAGE_MODEL_HELD_OUT.contains(),
+        tokenizer_file(settings.LANGUAGE_MODEL_RANKS),
+    )
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix the sources to their target weights: the words taken from every document."""
     documents = read_corpus_table(spark, tables_dir, "documents")

@@ -34,3 +34,10 @@ MIX = {"weights": (3, 1, 2), "budget_share": 1.5, "max_epochs": 2}
 BPE_RANKS = "byte_bpe_50k.tiktoken"
 SHARD_TOKENIZER = "byte_bpe_50k.json"
 SHARD_END_ID = 2
+
+LANGUAGE_MODEL_RANKS = "byte_bpe_multi_50k.tiktoken"
+LANGUAGE_MODEL_HELD_OUT = Fold(10, 0)
+
+QUERY_EVERY = 100
+NEAREST = 10
+DUPLICATE_COSINE = 0.98
