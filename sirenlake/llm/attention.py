@@ -12,6 +12,7 @@ before it, so windows overlap by half and every token is scored in exactly one o
 from collections.abc import Iterator
 from copy import copy
 from dataclasses import dataclass
+from math import gcd, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from sirenlake.llm.arrays import offsets_of, ranges, reduce_rows, run_offsets
 
-_TOKENS_PER_STEP = 2048
-# Scores are clipped to this size, which keeps their exponentials finite and above zero.
+_TOKENS_PER_STEP = 4096
+# BLAS multiplies narrow matrices fastest in bands of about this many rows.
+_BAND_ROWS = 256
+# Scores up to this size have exponentials that a float32 can hold and add up.
 _LARGEST_SCORE = np.float32(40)
 
 
@@ -29,7 +32,6 @@ class Weights(NamedTuple):
     query_key: np.ndarray
     value: np.ndarray
     output: np.ndarray
-    class_bias: np.ndarray
     distance_bias: np.ndarray
 
 
@@ -44,7 +46,7 @@ class Architecture:
     def shapes(self, id_count: int) -> Weights:
         square = self.width, self.width
         output = self.width, self.classes
-        return Weights((id_count, self.width), square, square, output, output[1:], (self.window,))
+        return Weights((id_count, self.width), square, square, output, (self.window,))
 
 
 class Stream(NamedTuple):
@@ -59,6 +61,7 @@ class Stream(NamedTuple):
 class _Pass(NamedTuple):
     tokens: np.ndarray
     windows: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     context: np.ndarray
@@ -66,6 +69,7 @@ class _Pass(NamedTuple):
     odds: np.ndarray
     total_odds: np.ndarray
     chosen: np.ndarray
+    chosen_scores: np.ndarray
 
 
 class AttentionModel:
@@ -89,12 +93,12 @@ class AttentionModel:
         self.class_of = np.empty(len(counts), np.int16)
         self.class_of[spelling_order] = middles * architecture.classes
         class_mass = np.bincount(self.class_of, mass, architecture.classes)
-        self.log_share_in_class = np.log(mass / class_mass[self.class_of]).astype(np.float32)
+        self.log_share_in_class = np.log2(mass / class_mass[self.class_of]).astype(np.float32)
 
-        size = sum(map(np.prod, architecture.shapes(len(counts))))
+        size = sum(map(prod, architecture.shapes(len(counts))))
         shape = -(-size // architecture.width), architecture.width
         self.parameters = 0.1 * np.random.default_rng(seed).standard_normal(shape, np.float32)
-        self.weights.class_bias[:] = np.log(class_mass + 1e-12)
+        self.weights.output[-1] = np.log2(class_mass + 1e-9)
         self.weights.distance_bias[:] = -np.log1p(np.arange(architecture.window))
 
         block = architecture.window // 2
@@ -110,9 +114,8 @@ class AttentionModel:
     def weights(self) -> Weights:
         views, start = [], 0
         for shape in self.architecture.shapes(self.end_id + 1):
-            size = shape[0] * (shape[1] if len(shape) > 1 else 1)
-            views.append(self.parameters.ravel()[start : start + size].reshape(shape))
-            start += size
+            views.append(self.parameters.ravel()[start : start + prod(shape)].reshape(shape))
+            start += prod(shape)
         return Weights(*views)
 
     def lay_out(self, ids: np.ndarray, offsets: np.ndarray) -> Stream:
@@ -127,12 +130,12 @@ class AttentionModel:
         return Stream(tokens[:-1], tokens[1:], is_scored, places)
 
     def log_probabilities(self, stream: Stream) -> np.ndarray:
-        """The natural log probability of each text."""
+        """The base-2 log probability of each text."""
         weights = self.weights
         logs = self.log_share_in_class.take(stream.targets)
         for seen, scored in self._steps(stream):
             state = self._forward(weights, stream.inputs[seen], stream.targets[scored])
-            logs[scored] += np.log(state.odds.take(state.chosen) / state.total_odds)
+            logs[scored] += state.chosen_scores - np.log2(state.total_odds)
         return reduce_rows(np.add, logs * stream.is_scored, stream.offsets)
 
     def learn(self, streams: Iterator[Stream], learning_rate: float) -> int:
@@ -145,8 +148,8 @@ class AttentionModel:
                 ids, (by_id, *slopes) = self.gradients(
                     weights, stream.inputs[seen], stream.targets[scored], stream.is_scored[scored]
                 )
-                history[0][ids] = squares = history[0].take(ids) + _row_sums(by_id**2) / by_id.shape[1]
-                by_id *= (learning_rate / np.sqrt(squares))[:, None]
+                history[0][ids] += _row_sums(by_id**2) / by_id.shape[1]
+                by_id *= (learning_rate / np.sqrt(history[0].take(ids)))[:, None]
                 weights.embeddings[ids] = weights.embeddings.take(ids, axis=0) - by_id
                 for weight, slope, squares in zip(weights[1:], slopes, history[1:]):
                     squares += slope**2
@@ -156,16 +159,17 @@ class AttentionModel:
     def gradients(
         self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, is_scored: np.ndarray
     ) -> tuple[np.ndarray, Weights]:
-        """The slopes of the summed loss. That of the embeddings has a row per returned id."""
+        """The slopes of the summed loss in bits. That of the embeddings has a row per given id."""
         state = self._forward(weights, inputs, targets)
         width, block = self.architecture.width, self.architecture.window // 2
 
         # The slope of the logits is odds times scale; the scale goes into the narrower factors.
         odds, scale = state.odds, is_scored / state.total_odds
         odds.ravel()[state.chosen] -= state.total_odds
-        d_hidden = (odds @ weights.output.T) * scale[:, None]
+        d_hidden = _banded(odds, weights.output.T.copy()) * scale[:, None]
+        d_hidden[:, -1] = 0
         d_context = (d_hidden @ weights.value.T).reshape(state.queries.shape)
-        d_scores = d_context @ state.windows.transpose(0, 2, 1)
+        d_scores = d_context @ state.keys
         d_scores -= _row_sums(d_scores * state.attention)[..., None]
         d_scores *= state.attention
         d_queries = (d_scores @ state.windows).reshape(-1, width)
@@ -178,15 +182,13 @@ class AttentionModel:
         d_embedded[:-1] += d_windows[:, :block]
         order = inputs.argsort(kind="stable")
         firsts = run_offsets(inputs[order])[:-1]
-        by_distance = np.bincount(
-            self._distances.clip(0).ravel(), d_scores.sum(axis=0).ravel(), len(weights.distance_bias)
-        )
+        distances = self._distances.clip(0).ravel()
+        by_distance = np.bincount(distances, d_scores.sum(axis=0).ravel(), self.architecture.window)
         return inputs[order[firsts]].astype(np.intp), Weights(
             embeddings=np.add.reduceat(d_embedded.reshape(-1, width).take(order, axis=0), firsts),
-            query_key=state.tokens.T @ d_queries,
-            value=state.context.T @ d_hidden,
-            output=(state.hidden * scale[:, None]).T @ odds,
-            class_bias=scale @ odds,
+            query_key=_sum_of_outer_products(state.tokens, d_queries),
+            value=_sum_of_outer_products(state.context, d_hidden),
+            output=_sum_of_outer_products(state.hidden * scale[:, None], odds),
             distance_bias=by_distance.astype(odds.dtype),
         )
 
@@ -202,23 +204,39 @@ class AttentionModel:
         embedded = weights.embeddings.take(inputs, axis=0)
         tokens = embedded[block:]
         windows = sliding_window_view(embedded, (2 * block, width))[::block, 0]
+        keys = sliding_window_view(embedded.T.copy(), (width, 2 * block))[0, ::block]
         queries = (tokens @ weights.query_key).reshape(-1, block, width)
 
-        attention = queries @ windows.transpose(0, 2, 1)
+        attention = queries @ keys
         np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
         # The causal mask: a token that comes later has a negative distance and no weight.
         attention *= np.exp(weights.distance_bias)[self._distances] * (self._distances >= 0)
         attention /= _row_sums(attention)[..., None]
         context = (attention @ windows).reshape(-1, width)
         hidden = tokens + context @ weights.value
+        # The last unit is constant, which makes the last row of the output weights their bias.
+        hidden[:, -1] = 1
 
-        odds = hidden @ weights.output
-        odds += weights.class_bias
-        np.exp(odds.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=odds), out=odds)
-        chosen = np.arange(0, odds.size, odds.shape[1]) + self.class_of.take(targets)
-        return _Pass(
-            tokens, windows, queries, attention, context, hidden, odds, _row_sums(odds), chosen
-        )
+        scores = _banded(hidden, weights.output)
+        chosen = np.arange(0, scores.size, scores.shape[1]) + self.class_of.take(targets)
+        if scores.max() > _LARGEST_SCORE or scores.take(chosen).min() < -_LARGEST_SCORE:
+            scores -= scores.max(axis=1, keepdims=True)
+        chosen_scores = scores.take(chosen)
+        odds = np.exp2(scores, out=scores)
+        prediction = odds, _row_sums(odds), chosen, chosen_scores
+        return _Pass(tokens, windows, keys, queries, attention, context, hidden, *prediction)
+
+
+def _bands(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, gcd(len(rows), _BAND_ROWS), rows.shape[1])
+
+
+def _banded(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_bands(rows) @ matrix).reshape(len(rows), -1)
+
+
+def _sum_of_outer_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_bands(left).transpose(0, 2, 1) @ _bands(right)).sum(axis=0)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

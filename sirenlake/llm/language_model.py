@@ -207,7 +207,7 @@ def _score(model: AttentionModel, texts: DataFrame, dtype: np.dtype) -> DataFram
             logs = [model.log_probabilities(own) for own in _streams(model, batch["ids"], dtype)]
             yield (
                 batch.drop_columns("ids")
-                .append_column("score", pa.array(np.concatenate(logs) / np.log(10)))
+                .append_column("score", pa.array(np.concatenate(logs) * np.log10(2)))
                 .append_column("n_subwords", pa.array(np.diff(unpack(batch["ids"], dtype)[1]) + 1))
             )
 
