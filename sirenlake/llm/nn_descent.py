@@ -33,7 +33,7 @@ class Descent:
 
     A list starts with ``neighbours`` places. It is saturated when all its entries reach
     ``threshold``; it then doubles, up to ``max_neighbours``. A seeding step uses ``orders`` random
-    orders, and no circle holds more than ``circle_rows`` nodes.
+    orders, cut into circles of ``circle_rows`` nodes. The circle of a hub is cut likewise.
     """
 
     threshold: float
@@ -54,7 +54,7 @@ class Descent:
         members = placed.selectExpr(
             f"scope * {self.orders} + order AS circle", "place", "id", "vector", "-2D AS floor"
         )
-        return self._merge(graph, self._compare(members), step)
+        return self._merge(graph, self._compare(members, self.circle_rows), step)
 
     def descent_step(self, nodes: DataFrame, graph: DataFrame, step: int) -> Staged:
         """The graph after comparing the circles that the step before has changed.
@@ -73,8 +73,9 @@ class Descent:
         ends = graph.selectExpr("stack(2, id, other, other, id) AS (circle, id)", "step")
         changed = ends.where(F.col("step") == step - 1).select("circle").distinct()
         members = ends.select("circle", "id").distinct().join(changed, "circle", "semi")
-        proposals = self._compare(members.join(searching, "id").withColumn("place", F.hash("id")))
-        return self._merge(graph, proposals, step)
+        members = members.join(searching, "id").withColumn("place", F.hash("id", F.lit(step)))
+        circle_rows = max(self.circle_rows, 2 * self.max_neighbours)
+        return self._merge(graph, self._compare(members, circle_rows), step)
 
     def _merge(self, graph: DataFrame | None, proposals: DataFrame, step: int) -> Staged:
         edges = proposals.withColumn("step", F.lit(step))
@@ -97,13 +98,13 @@ class Descent:
             new_links=F.count_if(is_link & (F.col("step") == step)),
         )
 
-    def _compare(self, members: DataFrame) -> DataFrame:
+    def _compare(self, members: DataFrame, circle_rows: int) -> DataFrame:
         """Each member's best partners in its circle, where they beat its ``floor`` or link."""
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _whole_circles(batches, self.circle_rows):
+            for batch in _whole_circles(batches, circle_rows):
                 circles = batch["circle"].to_numpy()
-                offsets = run_offsets(circles, ranks_in_runs(circles) // self.circle_rows)
+                offsets = run_offsets(circles, ranks_in_runs(circles) // circle_rows)
                 starts, sizes = offsets[:-1], np.diff(offsets)
                 lengths = batch["vector"].value_lengths().to_numpy()[starts]
                 for size, length in set(zip(sizes[sizes > 1], lengths[sizes > 1])):
@@ -132,7 +133,8 @@ class Descent:
         best = order[ranks_in_runs(member[order]) < self.max_neighbours]
         member, partner, ids = member[best], partner[best], circles["id"].to_numpy()
         others = ids[member - member % size + partner]
-        return pa.record_batch({"id": ids[member], "other": others, "cosine": cosines[member, partner]})
+        edges = ids[member], others, cosines[member, partner]
+        return pa.record_batch(list(edges), ["id", "other", "cosine"])
 
     def _hyperplane_codes(self, vectors: pa.Array, step: int) -> pa.Array:
         """For each order, a vector's sides of its hyperplanes as the bits of one number."""
