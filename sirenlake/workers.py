@@ -1,34 +1,33 @@
 """What Python code needs inside tasks: this package, and a way to open shared files."""
 
-import io
 import zipfile
 from pathlib import Path
+from threading import Lock
+from urllib.parse import quote
 
 from pyarrow import fs
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from sirenlake.sources.filesystem import FileSystem
-from sirenlake.sources.scratch import scratch_folder
-
 _PACKAGE = Path(__file__).parent
-_ARCHIVE = "sirenlake-code.zip"
+_SHIPPING = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks, once per application.
 
-    A package that was itself imported from an archive has come by ``--py-files`` already.
+    Spark keeps the archive with the application's other files and serves it to every executor, also
+    to later ones. A package that was itself imported from an archive came by ``--py-files``.
     """
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark)}/{_ARCHIVE}"
-    FileSystem(spark, path).write_bytes(path, content.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        path = Path(SparkFiles.getRootDirectory(), "packed", "sirenlake-code.zip")
+        if path.exists() or not _PACKAGE.is_dir():
+            return
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        spark.sparkContext.addPyFile(str(path))
 
 
 def locate(qualified_path: str) -> tuple[fs.FileSystem, str]:
@@ -36,4 +35,4 @@ def locate(qualified_path: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = qualified_path.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else qualified_path)
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
