@@ -41,8 +41,9 @@ def encode_texts(
 ) -> DataFrame:
     """``frame`` with the ids of each whole text, without special tokens.
 
-    A null or empty text gives no ids. Every row is encoded on its own, repeated ones too, and
-    the other columns pass through unread. A column named like ``output`` is replaced.
+    A null or empty text gives no ids, and bytes that are not UTF-8 count as U+FFFD. Every row is
+    encoded on its own, repeated ones too, and the other columns pass through unread. A column
+    named like ``output`` is replaced, and no rows give no rows.
     """
     codec = _shared_codec(frame, ranks_path)
 
@@ -54,7 +55,7 @@ def encode_texts(
                 yield as_lists(ids.view(np.int32), offsets)
 
     # The mark keeps Spark from encoding a text once for each expression that uses its ids.
-    return frame.withColumn(output, encode.asNondeterministic()(F.col(quoted(text))))
+    return frame.withColumn(output, encode.asNondeterministic()(F.make_valid_utf8(quoted(text))))
 
 
 def decode_ids(
@@ -108,7 +109,6 @@ class ByteBpe:
 
     def __init__(self, model: bytes):
         self._model = model
-        self._memo = subwords.WordMemo()
         self._pattern = regex.compile(subwords.SPLIT_PATTERN)
 
     @cached_property
@@ -125,6 +125,10 @@ class ByteBpe:
         pieces = ("" if piece == "<empty>" else piece for piece in self._ids)
         return pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
 
+    @cached_property
+    def _memo(self) -> subwords.WordMemo:
+        return subwords.WordMemo(np.diff(unpack(self._tokens)[1]))
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and their offsets by text."""
         return self._memo.encode(*subwords.cut_at_word_ends(texts), self._tokenise)
@@ -138,15 +142,13 @@ class ByteBpe:
         spoilt = np.diff(np.searchsorted(unknown, offsets)) > 0
         return decoded.take(pa.array(np.arange(len(decoded)), mask=spoilt))
 
-    def _tokenise(self, stretches: list[str]) -> Iterator[list[int]]:
-        pre_tokens = list(map(self._pattern.findall, stretches))
-        spelt = [_spell(pre_token.encode()) for pre_token in chain.from_iterable(pre_tokens)]
+    def _tokenise(self, strings: list[str]) -> Iterator[list[int]]:
+        pre_tokens = chain.from_iterable(map(self._pattern.findall, strings))
+        spelt = [_spell(pre_token.encode()) for pre_token in pre_tokens]
         merged = self._processor.encode(spelt, num_threads=1)
         # A pre-token that is itself a token stays whole, even if no merges lead to it.
         whole = map(self._ids.get, spelt)
-        encoded = (parts if token is None else [token] for token, parts in zip(whole, merged))
-        for own in pre_tokens:
-            yield next(encoded) if len(own) == 1 else list(chain(*islice(encoded, len(own))))
+        return (parts if token is None else [token] for token, parts in zip(whole, merged))
 
 
 def _spell(token: bytes) -> str:

@@ -29,7 +29,7 @@ SMOOTHING = 0.1
 
 _IDS_PER_STREAM = 1 << 18
 # BPE takes quadratic time in a piece's length, so very long words are encoded in several pieces.
-_WORD_PIECES = r" ?\p{L}{1,64}| ?\p{N}{1,64}|[^\p{L}\p{N}]{1,64}"
+_WORD_PIECES = r" ?\p{L}{1,64}| ?\p{N}{1,64}| ?[^ \p{L}\p{N}]{1,64}"
 
 
 def score_texts(
@@ -55,7 +55,8 @@ def score_texts(
     model, unlike the baseline, depends on how the rows are partitioned.
     """
     ship_package(documents.sparkSession)
-    texts = documents.select("doc_id", is_held_out.eqNullSafe(True).alias("held_out"), "text")
+    held_out = is_held_out.eqNullSafe(True).alias("held_out")
+    texts = documents.select("doc_id", held_out, F.make_valid_utf8("text").alias("text"))
     vocabulary = _count_words(texts.where("NOT held_out"))
     reader = _Reader(subwords.read_ranks(ranks_path), _most_frequent(vocabulary, broadcast_words))
     read = stage_table(_read(texts, reader), ends=F.expr("count_if(NOT held_out)"))
@@ -132,7 +133,7 @@ class _Reader:
         self._frequent = HashLookup(hashes[order])
         self._gains = np.append(_gain(np, frequent["n"].to_numpy()[order]), 0)
         self._ranks = ranks
-        self._memo = subwords.WordMemo()
+        self._memo = subwords.WordMemo(list(map(len, sorted(ranks, key=ranks.get))), prefix=b" ")
         self.spelling_order = np.array([*map(ranks.get, sorted(ranks)), len(ranks)])
         self.dtype = np.min_scalar_type(len(ranks))
 
@@ -148,16 +149,17 @@ class _Reader:
         places = self._frequent.find(hashes)
         rare = np.flatnonzero(places < 0)
         rare_offsets = np.searchsorted(rare, words.offsets)
+        ids, offsets = self._memo.encode(words.as_column(), words.offsets, self._tokenise)
         return {
             "n_tokens": words.counts + 1,
             "known": words.counts - np.diff(rare_offsets),
             "gain": reduce_rows(np.add, self._gains.take(places), words.offsets),
             "rare_words": as_lists(hashes[rare].view(np.int64), rare_offsets),
-            "ids": pack(*self._memo.encode(words.as_column(), words.offsets, self._tokenise)),
+            "ids": pack(ids.astype(self.dtype), offsets),
         }
 
-    def _tokenise(self, words: list[str]) -> Iterator[list[int]]:
-        return map(self._encoding.encode_ordinary, [f" {word}" for word in words])
+    def _tokenise(self, strings: list[str]) -> Iterator[list[int]]:
+        return map(self._encoding.encode_ordinary, strings)
 
 
 def _read(texts: DataFrame, reader: _Reader) -> DataFrame:

@@ -7,15 +7,15 @@ tokenizer sees only the stretches that are new, and the texts' ids are gathered
 import base64
 import os
 import string
-from array import array
-from collections.abc import Callable, Iterable, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from sirenlake.llm.arrays import pack, unpack
+from sirenlake.llm.arrays import offsets_of, pack, unpack
 from sirenlake.llm.texts import PUNCTUATION, WHITE_SPACE, Texts, is_among
 
 SLICE_BYTES = 3 << 20
@@ -27,9 +27,12 @@ _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _WIDE_SPACE_ENDINGS = [
     int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
 ]
-_MEMO_ENTRIES = 500_000
-_MEMO_WORD_BYTES = 64
-_WORDS_PER_CALL = 2048
+_MEMO_BYTES = 12 << 20
+_WORDS_PER_STRING = 64
+_STRINGS_PER_CALL = 64
+
+# Gives the ids of all the strings in order, in lists of any length.
+Tokenise = Callable[[list[str]], Iterable[Sequence[int]]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -64,31 +67,49 @@ def cut_at_word_ends(texts: Texts) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordMemo:
-    """Remembers, in bounded memory, the ids that a tokenizer gave to short words."""
+    """Remembers, in bounded memory, the ids that a byte-level tokenizer gave to words.
+
+    ``token_bytes`` holds the length of each id's token. The tokenizer sees every word with
+    ``prefix`` before it.
+    """
 
-    def __init__(self) -> None:
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, token_bytes: Sequence[int], prefix: bytes = b""):
+        self._token_bytes = np.array(token_bytes, np.int32)
+        self._prefix = prefix
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(
-        self,
-        words: pa.Array,
-        offsets: np.ndarray,
-        tokenise: Callable[[list[str]], Iterable[Sequence[int]]],
+        self, words: pa.Array, offsets: np.ndarray, tokenise: Tokenise
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ragged rows of words, as uint32 values and offsets by row."""
+        """The ids of ragged rows of valid UTF-8 words, as uint32 values and offsets by row."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        answers = list(map(self._known.get, distinct))
-        unknown = [place for place, answer in enumerate(answers) if answer is None]
-        if len(self._known) + len(unknown) > _MEMO_ENTRIES:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _MEMO_ENTRIES // 2))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            asked = [distinct[place].decode(errors="replace") for place in places]
-            for place, ids in zip(places, tokenise(asked)):
-                answers[place] = array("I", ids).tobytes()
-                if len(distinct[place]) <= _MEMO_WORD_BYTES:
-                    self._known[distinct[place]] = answers[place]
-        ids, word_offsets = unpack(pa.array(answers, pa.binary()).take(coded.indices), np.uint32)
+        matches = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        known = pa.concat_arrays([self._words, new])
+        answers = pa.concat_arrays([self._ids, self._ask(new, tokenise)])
+
+        # Frequent words are met early, so the oldest are the ones worth keeping.
+        kept = int(np.searchsorted(unpack(known)[1], _MEMO_BYTES, "right")) - 1
+        self._words, self._ids = known[:kept], answers[:kept]
+        ids, word_offsets = unpack(answers.take(places).take(coded.indices), np.uint32)
         return ids, word_offsets[offsets]
+
+    def _ask(self, words: pa.Array, tokenise: Tokenise) -> pa.Array:
+        """Tokenise words many to a string, where they stay apart, and part the ids by length."""
+        content, offsets = unpack(pc.binary_join_element_wise(self._prefix, words, b""))
+        joined = Texts(content.tobytes(), offsets[[0, -1]])
+        stays_apart = np.isin(offsets, unpack(cut_at_word_ends(joined)[0])[1], kind="table")
+        stays_apart[::_WORDS_PER_STRING] = stays_apart[-1] = False
+        bounds = pairwise(offsets[~stays_apart].tolist())
+        strings = (joined.content[start:end].decode() for start, end in bounds)
+        answers = chain.from_iterable(map(tokenise, _in_lists(strings, _STRINGS_PER_CALL)))
+        ids = np.fromiter(chain.from_iterable(answers), np.uint32)
+        return pack(ids, np.searchsorted(offsets_of(self._token_bytes.take(ids)), offsets))
+
+
+def _in_lists(strings: Iterator[str], size: int) -> Iterator[list[str]]:
+    while some := list(islice(strings, size)):
+        yield some

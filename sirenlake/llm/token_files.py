@@ -15,6 +15,7 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from sirenlake.llm import stream_vbyte, subwords
-from sirenlake.llm.arrays import as_lists, offsets_of, pack, spans, unpack
+from sirenlake.llm.arrays import as_lists, from_lists, offsets_of, pack, spans, unpack
 from sirenlake.llm.counting import count_ids
 from sirenlake.llm.files import publish
 from sirenlake.llm.ordering import total_of_earlier_ranges
@@ -106,23 +107,29 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class _Encoder:
-    """A tokenizer of the tokenizers library that ends every text with ``end_id``."""
+    """A tokenizer of the tokenizers library that ends every text with ``end_id``.
+
+    A plain byte-level one sees each distinct word once. Any other sees the whole texts.
+    """
 
     def __init__(self, definition: str, end_id: int):
         tokenizer = Tokenizer.from_str(definition)
-        splitter = tokenizer.pre_tokenizer
-        self._by_words = (
+        vocabulary, splitter = tokenizer.get_vocab(), tokenizer.pre_tokenizer
+        self._definition = definition
+        self._end_id = end_id
+        self.id_count = max(end_id, *vocabulary.values()) + 1
+        self.dtype = np.min_scalar_type(self.id_count - 1)
+        self._memo = None
+        if (
             isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
+            and set(ByteLevel.alphabet()) <= set(vocabulary)
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-        )
-        self._definition = definition
-        self._end_id = end_id
-        self._memo = subwords.WordMemo()
-        self.id_count = max(end_id, *tokenizer.get_vocab().values()) + 1
-        self.dtype = np.min_scalar_type(self.id_count - 1)
+        ):
+            tokens = map(tokenizer.id_to_token, range(self.id_count))
+            self._memo = subwords.WordMemo([len(token or "") for token in tokens])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -135,13 +142,12 @@ class _Encoder:
         return tokenizer
 
     def encode(self, texts: Texts) -> pa.Array:
-        if self._by_words:
-            stretches, offsets = subwords.cut_at_word_ends(texts)
+        if self._memo:
+            ids, offsets = self._memo.encode(*subwords.cut_at_word_ends(texts), self._tokenise)
         else:
-            stretches = pack(np.frombuffer(texts.content, np.uint8), texts.offsets)
-            offsets = np.arange(len(texts) + 1)
-        ids, offsets = self._memo.encode(stretches, offsets, self._tokenise)
-        ended = np.insert(ids.astype(self.dtype), offsets[1:], self._end_id)
+            whole = [texts.content[start:end].decode() for start, end in pairwise(texts.offsets)]
+            ids, offsets = from_lists(pa.array(self._tokenise(whole), pa.list_(pa.uint32())))
+        ended = np.insert(np.asarray(ids).astype(self.dtype), offsets[1:], self._end_id)
         return pack(ended, offsets + np.arange(len(offsets)))
 
     def _tokenise(self, stretches: list[str]) -> list[list[int]]:
@@ -158,7 +164,7 @@ def _tokenise(documents: DataFrame, encoder: _Encoder) -> DataFrame:
                 ids = shared.value.encode(texts)
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     tokenised = texts.mapInArrow(tokenise, "doc_id long, ids binary")
     return tokenised.withColumn("row", F.monotonically_increasing_id())
 

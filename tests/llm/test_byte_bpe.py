@@ -22,7 +22,7 @@ def tiktoken_of(ranks):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_random_texts_encode_as_in_tiktoken_while_the_memo_overflows(name, monkeypatch):
-    monkeypatch.setattr(subwords, "_MEMO_ENTRIES", 300)
+    monkeypatch.setattr(subwords, "_MEMO_BYTES", 3000)
     ranks, random = read_ranks(tokenizer_file(name)), Random(1)
     codec, expected = ByteBpe(serialise_model(ranks)), tiktoken_of(ranks)
     pieces = [token.decode(errors="ignore") for token in ranks]

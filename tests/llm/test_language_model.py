@@ -12,8 +12,9 @@ from sirenlake.llm import attention
 from sirenlake.llm.arrays import offsets_of
 from sirenlake.llm.attention import Architecture, AttentionModel
 from sirenlake.llm.language_model import score_texts
-from sirenlake.llm.subwords import tokenizer_file
+from sirenlake.llm.subwords import read_ranks, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns, words_of
+from tests.llm.test_byte_bpe import tiktoken_of
 
 RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
 IDS = 12
@@ -108,6 +109,9 @@ def test_scores_of_a_corpus_with_odd_rows(spark, broadcast_words):
 
     rows = sorted(scored.collect())
     assert [row[1:6] for row in rows] == list(baseline(texts, held_out))
+    encoding = tiktoken_of(read_ranks(RANKS))
+    for row, text in zip(rows, scrambled):
+        assert row.n_subwords == len(encoding.encode_ordinary(f" {text}")) + 1
     scores = np.array([row.score for row in rows])
     assert (np.isfinite(scores) & (scores < 0)).all()
     assert (scores[20:40] > scores[:20]).all()
