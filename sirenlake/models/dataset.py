@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.formats import is_timestamp
 from sirenlake.functions.missing import is_empty
+from sirenlake.functions.response import hundredths_of
 from sirenlake.operators.cleaning import has_keys, with_calendar_features
 from sirenlake.operators.ranking import number_rows
-from sirenlake.operators.response import response_totals
 from sirenlake.schema import EVENT_ID, FEATURE_COLUMNS
-from sirenlake.sources.scratch import Staged, stage
+from sirenlake.sources.scratch import Staged, stage, stage_table
 
 # The values that are looked up apart from the rest, where a category has too many to broadcast.
 FREQUENT_VALUES = 10_000
 
+# Examples fall into this many folds, so that each can be encoded from the others.
+CODING_FOLDS = 5
+
 _INDEXED_COLUMNS = {"boro_nm": "boro_index", "typ_desc": "type_index"}
 
 
@@ -29,18 +32,24 @@ def slow_examples(clean: DataFrame, *extra_keys: Column) -> DataFrame:
     number hardly grows with the data. They are checkpointed, since training reads them often.
     """
     label = F.col("slow_response").cast("double").alias("label")
-    rows = clean.groupBy(*extra_keys, *FEATURE_COLUMNS, label).agg(F.count("*").alias("weight"))
-    return stage(rows).frame
+    rows = clean.groupBy(*extra_keys, _coding_fold(), *FEATURE_COLUMNS, label)
+    return stage(rows.agg(F.count("*").alias("weight"), F.lit(0.0).alias("variance"))).frame
 
 
 def minutes_examples(clean: DataFrame) -> DataFrame:
-    """The distinct rows of features, with mean minutes as ``label`` and number as ``weight``."""
-    rows = response_totals(clean, *FEATURE_COLUMNS).selectExpr(
-        *FEATURE_COLUMNS, "hundredths / (100 * incidents) AS label", "incidents AS weight"
+    """The distinct rows of features, with their minutes' mean as ``label`` and its ``variance``."""
+    rows = clean.groupBy(_coding_fold(), *FEATURE_COLUMNS).agg(
+        (F.sum(hundredths_of()) / (100 * F.count("*"))).alias("label"),
+        F.count("*").alias("weight"),
+        F.var_pop("response_time_mins").alias("variance"),
     )
     return stage(rows).frame
 
 
+def _coding_fold() -> Column:
+    return F.expr(f"int(pmod(xxhash64(disp_ts, {EVENT_ID}), {CODING_FOLDS})) AS coding_fold")
+
+
 def awaiting_arrival(raw: DataFrame) -> DataFrame:
     """The records with a valid dispatch and no arrival, with the model's features."""
     dispatched = has_keys() & is_timestamp("disp_ts")
@@ -54,7 +63,7 @@ def index_categories(clean: DataFrame) -> DataFrame:
     training never saw gets the next free number. Free-text types make the values too many to
     collect, so the numbering stays in a DataFrame.
     """
-    incidents = stage(
+    incidents = stage_table(
         clean.select(EVENT_ID, is_test().alias("is_test"), *FEATURE_COLUMNS, "slow_response")
     ).frame
     counts = (

@@ -1,20 +1,23 @@
 """Target encoding: each category becomes the mean label of its training incidents.
 
-Incident types include free text, so an index of all values would have no bound. A target code is
-needed only for values that are frequent enough to have a meaningful mean, and it serves linear
-and tree models alike.
+Every value seen in training has a code. Incident types include free text, so the codes have no
+bound and stay in a table. A rare value's mean is pulled towards the overall mean, as strongly as
+the noise within the category's values calls for (Micci-Barreca, 2001). A learner sees each example
+coded from the other folds only, so it trusts a code no more than new incidents will justify.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from sirenlake.models.dataset import CODING_FOLDS, FREQUENT_VALUES
 from sirenlake.schema import FEATURE_COLUMNS
 from sirenlake.sources.parquet import read_parquet
-from sirenlake.sources.scratch import stage
+from sirenlake.sources.scratch import fits_broadcast, stage
 
 Link = Literal["logit", "log"]
 
@@ -24,12 +27,12 @@ CATEGORIES = {
     "type_family": "upper(trim(substring_index(typ_desc, ':', 1)))",
 }
 
-# A value's mean is pulled towards the overall mean as if it had this many average rows more.
-SMOOTHING_ROWS = 10
+# These have at most 25 values each, whole numbers or null, so their codes go into the plan.
+_CALENDAR = ("hour_of_day", "day_of_week", "is_night", "is_weekend")
 
-# A value gets a code of its own if it occurs twice, and in one of this many rows. So a category
-# has at most this many codes, and the codes can always be broadcast.
-RAREST_CODED = 100_000
+# The least number of average rows added to a value's own, which keeps every code finite.
+_LEAST_SMOOTHING = {"logit": 1.0, "log": 1e-9}
+_BYTES_PER_CODE = 32
 
 _CODES_SCHEMA = StructType(
     [
@@ -50,45 +53,124 @@ class TargetEncoding:
 
     @classmethod
     def fit(cls, examples: DataFrame, link: Link) -> "TargetEncoding":
-        """Learn the codes from rows of features, ``label`` and ``weight``."""
+        """Learn from rows of features, ``label``, ``variance``, ``weight`` and ``coding_fold``."""
         pairs = ", ".join(f"'{name}', {value}" for name, value in CATEGORIES.items())
+        in_folds = ", ".join(
+            f"struct(sum(if(coding_fold = {fold}, weight, 0)) AS weight,"
+            f" sum(if(coding_fold = {fold}, weight * label, 0)) AS total)"
+            for fold in range(CODING_FOLDS)
+        )
         values = stage(
             examples.selectExpr("*", f"stack({len(CATEGORIES)}, {pairs}) AS (category, value)")
             .groupBy("category", "value")
-            .agg(F.expr("double(sum(weight)) AS weight"), F.expr("sum(weight * label) AS total")),
+            .agg(
+                F.expr("double(sum(weight)) AS weight"),
+                F.expr("sum(weight * label) AS total"),
+                F.expr("sum(weight * (label * label + variance)) AS squares"),
+                F.expr(f"array({in_folds}) AS folds"),
+            ),
             rows=F.expr(f"sum(weight) / {len(CATEGORIES)}"),
             mean=F.expr("sum(total) / sum(weight)"),
+            squares=F.expr(f"sum(squares) / {len(CATEGORIES)}"),
+            **{name: _variance_sums(name) for name in CATEGORIES},
+        )
+        smoothing = ", ".join(
+            f"'{name}', {max(_smoothing_rows(values.totals, name), _LEAST_SMOOTHING[link])!r}D"
+            for name in CATEGORIES
         )
         mean = f"{values.totals['mean']!r}D"
-        smoothed = f"(total + {SMOOTHING_ROWS} * {mean}) / (weight + {SMOOTHING_ROWS})"
-        frequent = values.frame.where(f"weight >= {max(2, values.totals['rows'] / RAREST_CODED)}")
+
+        def code(total: str, weight: str) -> str:
+            smoothed = f"(if({weight} > 0, {total}, 0) + added * {mean}) / ({weight} + added)"
+            return f"{_linked(smoothed, link)} - {_linked(mean, link)}"
+
+        without_fold = code("total - fold.total", "weight - fold.weight")
         return cls(
-            frequent.selectExpr(
+            values.frame.withColumn("added", F.expr(f"map({smoothing})[category]")).selectExpr(
                 "category",
                 "value",
                 "weight",
                 "total / weight AS mean_label",
-                f"{_linked(smoothed, link)} - {_linked(mean, link)} AS code",
+                f"{code('total', 'weight')} AS code",
+                f"transform(folds, fold -> {without_fold}) AS fold_codes",
             )
         )
 
-    def transform(self, frame: DataFrame) -> DataFrame:
-        """Add the array ``codes``, with one code per category. Works on streams too."""
-        lookup = F.broadcast(self.codes.selectExpr("xxhash64(category, value)", "code"))
-        coded = frame
-        for name, value in CATEGORIES.items():
-            matches = F.expr(f"xxhash64('{name}', {value}) = {name}_key")
-            coded = coded.join(lookup.toDF(f"{name}_key", f"{name}_code"), matches, "left")
-        codes = ", ".join(f"coalesce({name}_code, 0D)" for name in CATEGORIES)
-        return coded.select(*frame.columns, F.expr(f"array({codes}) AS codes"))
+    def transform(self, frame: DataFrame, is_training: bool = False) -> DataFrame:
+        """Add the array ``codes``, with one code per category.
+
+        With ``is_training``, the rows are those of :meth:`fit` and are coded without their fold.
+        """
+        coded, codes = frame, []
+        for name in CATEGORIES:
+            if name in _CALENDAR:
+                entries = (f"{key}, {code!r}D" for key, code in self._summary[name].entries)
+                codes.append(f"map({', '.join(entries)})[coalesce({name}, -1)]")
+            else:
+                coded = self._look_up(coded, name, "fold_codes" if is_training else "code")
+                codes.append(f"get({name}_code, coding_fold)" if is_training else f"{name}_code")
+        listed = ", ".join(f"coalesce({code}, 0D)" for code in codes)
+        return coded.select(*frame.columns, F.expr(f"array({listed}) AS codes"))
 
     def save(self, path: str) -> None:
-        self.codes.write.mode("overwrite").parquet(path)
+        self.codes.select(*_CODES_SCHEMA.names).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TargetEncoding":
         return cls(read_parquet(spark, _CODES_SCHEMA, path))
 
+    @cached_property
+    def _summary(self) -> dict[str, Row]:
+        """Per category its number of ``values``, its ``rows`` and any calendar ``entries``."""
+        entry = f"if(category IN {_CALENDAR}, struct(coalesce(int(value), -1), code), NULL)"
+        summary = self.codes.groupBy("category").agg(
+            F.expr("count(*) AS values"),
+            F.expr("sum(weight) AS rows"),
+            F.expr(f"collect_list({entry}) AS entries"),
+        )
+        return {row.category: row for row in summary.collect()}
+
+    def _look_up(self, rows: DataFrame, category: str, column: str) -> DataFrame:
+        """Add the ``column`` of each row's value as ``<category>_code``."""
+        summary, output = self._summary[category], f"{category}_code"
+        own = self.codes.where(F.col("category") == category)
+        key = F.expr(f"xxhash64({CATEGORIES[category]})")
+
+        def table(codes: DataFrame, name: str) -> DataFrame:
+            return codes.selectExpr("xxhash64(value) AS coded_value", f"{column} AS {name}")
+
+        def join(left: DataFrame, right: DataFrame, key: Column) -> DataFrame:
+            return left.join(right, key == F.col("coded_value"), "left").drop("coded_value")
+
+        codes_per_value = 1 if column == "code" else CODING_FOLDS
+        if fits_broadcast(rows.sparkSession, summary.values * codes_per_value * _BYTES_PER_CODE):
+            return join(rows, F.broadcast(table(own, output)), key)
+
+        # No more than FREQUENT_VALUES values can be this frequent. Once they have their codes,
+        # their rows cross the shuffle under keys that scatter them.
+        is_frequent = F.col("weight") >= summary.rows / FREQUENT_VALUES
+        partly = join(rows, F.broadcast(table(own.where(is_frequent), output)), key)
+        scattered = F.when(F.col(output).isNull(), key).otherwise(F.xxhash64(*rows.columns))
+        fully = join(partly, table(own.where(~is_frequent), "rare_code").hint("merge"), scattered)
+        return fully.withColumn(output, F.coalesce(output, "rare_code")).drop("rare_code")
+
+
+def _variance_sums(category: str) -> Column:
+    terms = "1", "total * total / weight", "weight * weight"
+    sums = (f"sum(if(category = '{category}', {term}, 0D))" for term in terms)
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def _smoothing_rows(totals: dict, category: str) -> float:
+    """The variance of labels within a value over that between values, by analysis of variance."""
+    rows, (values, explained, squared_weights) = totals["rows"], totals[category]
+    if not 1 < values < rows:
+        return rows
+    within = max(totals["squares"] - explained, 0) / (rows - values)
+    excess = explained - rows * totals["mean"] ** 2 - (values - 1) * within
+    between = excess / (rows - squared_weights / rows)
+    return min(within / between, rows) if between > 0 else rows
+
 
 def _linked(mean: str, link: Link) -> str:
     return f"ln({mean} / (1 - {mean}))" if link == "logit" else f"ln({mean})"

@@ -1,7 +1,9 @@
 """What drives the linear classifier's predictions."""
 
+from collections.abc import Iterable
+
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.models.encoding import CATEGORIES
@@ -9,7 +11,7 @@ from sirenlake.models.response import SlowResponseModel
 
 
 def feature_effects(model: SlowResponseModel) -> DataFrame:
-    """One row per feature and value that the model tells apart, the most influential first.
+    """One row per feature and value seen in training, the most influential first.
 
     The model's log-odds are its intercept plus one ``log_odds_effect`` per feature, so these
     effects explain every prediction exactly. ``value_importance`` is the value's share of all
@@ -18,8 +20,7 @@ def feature_effects(model: SlowResponseModel) -> DataFrame:
     if not isinstance(model.classifier, LogisticRegressionModel):
         raise TypeError("only a logistic regression decomposes into one effect per value")
 
-    weights = zip(CATEGORIES, model.classifier.coefficients.toArray().tolist())
-    coefficient = F.create_map(*(F.lit(part) for pair in weights for part in pair))
+    coefficient = _constant_map(zip(CATEGORIES, model.classifier.coefficients.toArray().tolist()))
     effects = model.encoding.codes.select(
         F.col("category").alias("feature"),
         "value",
@@ -28,11 +29,14 @@ def feature_effects(model: SlowResponseModel) -> DataFrame:
         (coefficient[F.col("category")] * F.col("code")).alias("log_odds_effect"),
     )
     influence = F.expr("incidents * abs(log_odds_effect)")
-    same_feature = Window.partitionBy("feature")
+    by_feature = dict(effects.groupBy("feature").agg(F.sum(influence)).collect())
+    whole = sum(by_feature.values()) or 1.0
     return (
-        effects.withColumn("all_influence", effects.agg(F.sum(influence)).scalar())
-        .withColumn("value_importance", F.zeroifnull(F.try_divide(influence, "all_influence")))
-        .withColumn("feature_importance", F.sum("value_importance").over(same_feature))
-        .drop("all_influence")
+        effects.withColumn("value_importance", influence / whole)
+        .withColumn("feature_importance", _constant_map(by_feature.items())[F.col("feature")] / whole)
         .orderBy(F.desc("feature_importance"), "feature", F.desc("value_importance"), "value")
     )
+
+
+def _constant_map(pairs: Iterable[tuple[str, float]]) -> Column:
+    return F.create_map(*(F.lit(part) for pair in pairs for part in pair))

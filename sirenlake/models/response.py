@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from sirenlake.functions.formats import MINUTE
 from sirenlake.functions.response import IMPLAUSIBLE_SECONDS
 from sirenlake.models.encoding import CATEGORIES, Link, TargetEncoding
+from sirenlake.sources.filesystem import FileSystem
 from sirenlake.sources.scratch import stage
 
 ALERT_THRESHOLD = 0.5
 
+_SAVED = "_SUCCESS"
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -29,12 +32,12 @@ class TrainingSet:
         # Half a row labelled 0 and half a row labelled 1 act as a weak prior. With them a model
         # exists even if all incidents have the same label or there are none.
         prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
-            "double(id) AS label", "0.5D AS weight"
+            "double(id) AS label", "0.5D AS weight", "0D AS variance"
         )
         examples = examples.unionByName(prior, allowMissingColumns=True)
         encoding = TargetEncoding.fit(examples, link)
-        vectors = encoding.transform(examples).select(_features(), "label", "weight")
-        return cls(encoding, stage(vectors).frame)
+        coded = encoding.transform(examples, is_training=True)
+        return cls(encoding, stage(coded.select(_features(), "label", "weight")).frame)
 
 
 def logistic_regression(penalty: float = 1e-4) -> Estimator:
@@ -74,6 +77,12 @@ class SlowResponseModel:
     def save(self, path: str) -> None:
         self.encoding.save(f"{path}/encoding")
         PipelineModel([self.classifier]).write().overwrite().save(f"{path}/classifier")
+        FileSystem(self.encoding.codes.sparkSession, path).publish_text(f"{path}/{_SAVED}", "")
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a save to ``path`` has run to its end."""
+        return FileSystem(spark, path).exists(f"{path}/{_SAVED}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SlowResponseModel":

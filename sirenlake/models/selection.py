@@ -80,7 +80,8 @@ def cross_validate(
 
     best = leaderboard.where("is_best").select("model", "settings").first()
     learners = {(entry.model, entry.settings): entry.learner for entry in candidates}
-    model = SlowResponseModel.fit(examples, learners.get(best))
+    # Without training rows there is nothing to rank, and the first candidate stands in.
+    model = SlowResponseModel.fit(examples, learners[best] if best else candidates[0].learner)
     return Selection(leaderboard.orderBy("model_rank"), model)
 
 

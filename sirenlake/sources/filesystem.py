@@ -113,6 +113,12 @@ class FileSystem:
     def write_text(self, path: str, text: str) -> None:
         self.write_bytes(path, text.encode())
 
+    def publish_text(self, path: str, text: str) -> None:
+        """Create or replace a file in one step."""
+        draft = f"{path.rpartition('/')[0]}/_{uuid4().hex}"
+        self.write_text(draft, text)
+        self.replace(draft, path)
+
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a new file."""
         stream = self._fs.create(self._path(path), False)

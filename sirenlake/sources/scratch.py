@@ -45,6 +45,10 @@ def scratch_folder(spark: SparkSession) -> str:
     return FileSystem(spark, root).application_folder(f"{root}/sirenlake-")
 
 
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 @dataclass(frozen=True)
 class Staged:
     """A DataFrame stored in the shared folder, and what was measured while it was written."""
@@ -60,10 +64,8 @@ class Staged:
         They are broadcast if their measured size allows it. Otherwise the join is a sort-merge
         join whose inputs are both plain shuffles, the shape in which Spark splits hot keys.
         """
-        settings = self.frame.sparkSession.conf
-        limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         size = sum(self.column_bytes[name] for name in columns or self.frame.columns)
-        return "broadcast" if size <= limit else "merge"
+        return "broadcast" if fits_broadcast(self.frame.sparkSession, size) else "merge"
 
     def for_join(self, *columns: str) -> DataFrame:
         """The rows, or some of their columns, with their :meth:`join_hint` applied."""
