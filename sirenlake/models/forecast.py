@@ -1,32 +1,52 @@
 """A one-week forecast of calls per borough and hour.
 
 The forecast for an hour is the expected total of its day times the hour's usual share of that
-weekday. Totals follow the recent weeks and the city's trend; shares come from all of history, less
-each hour's busiest week, so that a single incident reported many times does not become a habit.
+weekday. Both come from all of history. Totals follow the city's trend and weigh a day less the
+older it is. Shares leave out each hour's busiest day, so that a single incident reported many times
+does not become a habit. Where a weekday has little history, the other days stand in for it.
 """
 
-from collections import Counter
 from datetime import date
-from statistics import median
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenlake.functions.formats import HOUR, parse_hour
+from sirenlake.functions.literals import array_literal
 from sirenlake.functions.missing import is_empty
 from sirenlake.operators.trends import dated
 from sirenlake.sources.scratch import stage
 
 HORIZON_HOURS = 7 * 24
 
-LEVEL_WEEKS = 8
-TREND_WEEKS = 26
-STEEPEST_WEEKLY_TREND = 0.05
+# A day this old counts a quarter, and one three times as old a sixteenth. None counts nothing.
+QUARTER_WEIGHT_DAYS = 56
+
+# Beyond the end of history the trend fades, adding up to no more than this many days of growth.
+TREND_REACH_DAYS = 56
+
+# Each weekday's total leans on the borough's mean day as on this many fresh days of its own.
+MEAN_DAY_WEIGHT = 0.1
 
 # A borough's own hourly pattern outweighs the city's once it has this many calls on a weekday.
 CITY_PATTERN_CALLS = 2000
 
-_TREND_LAG_WEEKS = 4
+# The city's pattern of a weekday outweighs that of all days once it has this many calls.
+DAILY_PATTERN_CALLS = 240
+
+_TREND_LAG_DAYS = 28
+
+
+class _City(NamedTuple):
+    """What the calls of all boroughs tell. Days and weekdays count from the cutoff."""
+
+    usual_calls: float
+    last_day: int
+    daily_growth: float
+    weekday_weights: list[float]
+    hour_shares: list[float]
 
 
 def forecast_hourly_volume(raw: DataFrame, cutoff: date, key: str = "boro_nm") -> DataFrame:
@@ -42,7 +62,6 @@ def forecast_hourly_volume(raw: DataFrame, cutoff: date, key: str = "boro_nm") -
         .groupBy(key, "incident_date", "hour")
         .agg(F.count("hour").alias("calls"))
     )
-    # Days count from the cutoff, and so do weekdays.
     hours = stage(
         dated(counts)
         .selectExpr(key, f"unix_date(incident_day) - {cutoff_day} AS day", "hour", "calls")
@@ -50,6 +69,7 @@ def forecast_hourly_volume(raw: DataFrame, cutoff: date, key: str = "boro_nm") -
         .withColumn("weekday", F.expr("pmod(day, 7)"))
     ).frame
     history = hours.where("day < 0")
+    city = _study_city(history)
 
     week = (
         history.select(key)
@@ -65,59 +85,99 @@ def forecast_hourly_volume(raw: DataFrame, cutoff: date, key: str = "boro_nm") -
     city_slots = slots.groupBy("weekday", "hour").agg(F.sum("past_calls").alias("city_calls"))
 
     same_day = Window.partitionBy(key, "weekday")
-    city_share = (F.col("city_calls") + 1) / F.sum(F.col("city_calls") + 1).over(same_day)
+    daily_share = array_literal(city.hour_shares, "double")[F.col("hour")]
+    city_calls = F.col("city_calls") + DAILY_PATTERN_CALLS * daily_share
+    city_share = city_calls / F.sum(city_calls).over(same_day)
     pattern = F.col("past_calls") + CITY_PATTERN_CALLS * city_share
     share = pattern / (F.sum("past_calls").over(same_day) + CITY_PATTERN_CALLS)
+
+    weight = array_literal(city.weekday_weights, "double")[F.col("weekday")]
+    whole_week = F.sum("weighted_calls").over(Window.partitionBy(key, "hour"))
+    mean_day = whole_week / sum(city.weekday_weights)
+    day_total = (F.col("weighted_calls") + MEAN_DAY_WEIGHT * mean_day) / (weight + MEAN_DAY_WEIGHT)
     return (
         week.join(slots, week.columns, "left")
         .join(F.broadcast(city_slots), ["weekday", "hour"], "left")
-        .join(_day_totals(history, key), [key, "weekday"], "left")
-        .fillna(0, ["past_calls", "actual_calls", "city_calls", "day_total"])
+        .join(_weighted_calls(history, key, city), [key, "weekday"], "left")
+        .fillna(0, ["past_calls", "actual_calls", "city_calls", "weighted_calls"])
         .select(
             key,
             F.expr(
                 f"timestamp_seconds((({cutoff_day}L + weekday) * 24 + hour) * {HOUR}) AS hour_start"
             ),
             "actual_calls",
-            (F.col("day_total") * share).alias("forecast_calls"),
+            (day_total * share).alias("forecast_calls"),
         )
     )
 
 
-def _day_totals(history: DataFrame, key: str) -> DataFrame:
-    """The expected ``day_total`` per ``key`` and weekday.
+def _day_weight(age, fullness):
+    """The weight of a day, in Spark or in numpy.
 
-    It is the mean of that weekday's recent totals, grown to the forecast week. Each is first
-    clipped to three Poisson deviations around their median, so that a storm or an outage is not
-    forecast to come again. A day on which the whole city was silent counts as unrecorded.
+    ``fullness``, at most 1, compares the city's calls with a usual day's. A day with few of them
+    was hardly recorded, and one without any does not count.
     """
-    trend_days = history.where(f"day >= {-7 * TREND_WEEKS}")
-    city_days = dict(trend_days.groupBy("day").sum("calls").collect())
-    recorded = Counter(day % 7 for day in city_days if day >= -7 * LEVEL_WEEKS)
-    weeks = F.lit([recorded[weekday] for weekday in range(7)])[F.col("weekday")]
-    growth = F.pow(_weekly_growth(city_days), F.expr("(weekday - day) / 7"))
+    return (fullness / (1 + age / QUARTER_WEIGHT_DAYS)) ** 2
+
+
+def _study_city(history: DataFrame) -> _City:
+    """Collects one row for each day with calls, which the calendar bounds."""
+    table = history.groupBy("day").pivot("hour", list(range(24))).sum("calls").fillna(0).toArrow()
+    if not len(table):
+        return _City(1.0, 0, 0.0, [1.0] * 7, [1 / 24] * 24)
+    days, *by_hour = (column.to_numpy() for column in table.sort_by("day").columns)
+    calls = np.sum(by_hour, axis=0)
+    # Days count by the root of their calls, so neither stray dates nor one storm set the usual.
+    usual = _weighted_median(calls, np.sqrt(calls))
+    fullness = np.minimum(calls / usual, 1)
+    last_day = int(days[fullness >= 0.5].max())
+    weights = _day_weight((last_day - days).clip(0), fullness)
+
+    _, later, earlier = np.intersect1d(days, days + _TREND_LAG_DAYS, return_indices=True)
+    trust = np.minimum(fullness[later], fullness[earlier]) ** 2
+    growth = 0.0
+    if trust.sum() >= _TREND_LAG_DAYS / 2:
+        steps = np.log(calls[later] / calls[earlier]) / _TREND_LAG_DAYS
+        growth = _weighted_median(steps, weights[later] * trust)
+
+    habitual = np.sum(by_hour, axis=1) - np.max(by_hour, axis=1) + 1
+    by_weekday = np.bincount(days % 7, weights, minlength=7).tolist()
+    return _City(usual, last_day, growth, by_weekday, (habitual / habitual.sum()).tolist())
 
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = values.argsort()
+    return float(values[order][np.searchsorted(weights[order].cumsum(), weights.sum() / 2)])
+
+
+def _weighted_calls(history: DataFrame, key: str, city: _City) -> DataFrame:
+    """Per ``key`` and weekday, the weighted sum of its days' totals, grown to the forecast week.
+
+    Each total is first clipped to three Poisson deviations around their weighted median, so that
+    a storm or an outage is not forecast to come again.
+    """
+    age = city.last_day - F.col("day")
+    fullness = F.least(F.sum("calls") / city.usual_calls, F.lit(1))
+    weight = _day_weight(F.greatest(age, F.lit(0)), fullness)
+    days = history.groupBy("day").agg(weight.alias("weight"))
+    ahead = TREND_REACH_DAYS * F.tanh((F.col("weekday") - city.last_day) / TREND_REACH_DAYS)
+    # The limit keeps a mistyped century from overflowing.
+    growth = F.exp(F.least(city.daily_growth * (age + ahead), F.lit(5)))
+
+    alike = Window.partitionBy(key, "weekday")
+    whole = array_literal(city.weekday_weights, "double")[F.col("weekday")]
+    reached = F.col("silent") + F.sum("weight").over(alike.orderBy("total"))
+    median = F.when(F.col("silent") > whole / 2, 0).when(reached >= whole / 2, F.col("total"))
     clipped = "least(greatest(total, usual - leeway), usual + leeway)"
+    on_silent_days = "max(silent * greatest(usual - leeway, 0))"
     return (
-        history.where(f"day >= {-7 * LEVEL_WEEKS}")
-        .groupBy(key, "weekday", "day")
+        history.groupBy(key, "weekday", "day")
         .agg((F.sum("calls") * growth).alias("total"))
-        .groupBy(key, "weekday")
-        .agg(F.sort_array(F.collect_list("total")).alias("totals"), weeks.alias("weeks"))
-        .withColumn("totals", F.expr("concat(array_repeat(0D, weeks - size(totals)), totals)"))
-        .withColumn("usual", F.expr("(totals[(weeks - 1) DIV 2] + totals[weeks DIV 2]) / 2"))
+        .join(F.broadcast(days), "day")
+        .withColumn("silent", F.greatest(whole - F.sum("weight").over(alike), F.lit(0)))
+        .withColumn("usual", median)
+        .withColumn("usual", F.min("usual").over(alike))
         .withColumn("leeway", F.expr("3 * sqrt(usual + 1)"))
-        .selectExpr(
-            key,
-            "weekday",
-            f"aggregate(totals, 0D, (so_far, total) -> so_far + {clipped}) / weeks AS day_total",
-        )
+        .groupBy(key, "weekday")
+        .agg(F.expr(f"sum(weight * {clipped}) + {on_silent_days} AS weighted_calls"))
     )
-
-
-def _weekly_growth(city_days: dict[int, int]) -> float:
-    """The factor by which the city's calls grow in a week: the median over days weeks apart."""
-    lag = 7 * _TREND_LAG_WEEKS
-    ratios = [city_days[day] / city_days[day - lag] for day in city_days if day - lag in city_days]
-    growth = median(ratios) ** (1 / _TREND_LAG_WEEKS) if len(ratios) >= lag else 1.0
-    return min(max(growth, 1 - STEEPEST_WEEKLY_TREND), 1 + STEEPEST_WEEKLY_TREND)

@@ -14,17 +14,17 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from sirenlake.concurrency import concurrently
-from sirenlake.models.dataset import is_test, slow_examples
+from sirenlake.models.dataset import is_test, minutes_examples, slow_examples
 from sirenlake.models.evaluation import quality
 from sirenlake.models.forecast import forecast_hourly_volume
-from sirenlake.models.response import SlowResponseModel, logistic_regression
+from sirenlake.models.response import ResponseMinutesModel, SlowResponseModel, logistic_regression
 from sirenlake.models.selection import Candidate, cross_validate
 from sirenlake.operators.cleaning import clean
 from sirenlake.plans.live.queries import stream_slow_prediction
 from sirenlake.plans.prediction import queries
 from sirenlake.plans.prediction.jobs import train_classifier
 from sirenlake.schema import FEATURE_COLUMNS
-from sirenlake.sources.scratch import BROADCAST_LIMIT_SETTING
+from sirenlake.sources.scratch import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT
 from sirenlake.sources.tables import read_raw_incidents
 from tests.comparison import assert_matches_spec, spec_rows
 from tests.records import frame_of, incident
@@ -246,6 +246,32 @@ def test_predicted_minutes_rival_the_mean_of_each_type(spark, tables):
     assert error <= 1.05 * naive
 
 
+@pytest.mark.parametrize("broadcast_limit", [DEFAULT_BROADCAST_LIMIT, 1000])
+def test_rare_types_are_learnt_however_many_there_are(spark, configure, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    # Each of 125,000 types has four training rows and one held out. Odd types are slow.
+    rows = spark.range(625_000).selectExpr(
+        "string(id) AS cad_evnt_id",
+        "string(id DIV 5) AS typ_desc",
+        "int(id DIV 5 % 2) AS slow_response",
+        "2 + 15 * slow_response + pmod(xxhash64(id), 300) / 100 AS response_time_mins",
+        *(f"'NORTH' AS {name}" for name in ("boro_nm", "disp_ts")),
+        *(f"1 AS {name}" for name in FEATURE_COLUMNS[2:]),
+    )
+    run = train_classifier(rows)
+    assert run.model.encoding.codes.where("category = 'typ_desc' AND value >= ''").count() == 125_000
+    measures = run.report()
+    assert measures["auc"] > 0.99
+    assert measures["brier"] < 0.01
+
+    training = rows.where(~is_test())
+    means = training.groupBy("typ_desc").agg(F.avg("response_time_mins").alias("mean"))
+    scored = ResponseMinutesModel.fit(minutes_examples(training)).score(rows.where(is_test()))
+    errors = (f"avg(pow({guess} - response_time_mins, 2))" for guess in ("predicted_mins", "mean"))
+    error, naive = scored.join(means, "typ_desc").selectExpr(*errors).first()
+    assert error <= 1.05 * naive
+
+
 def test_the_forecast_beats_repeating_last_week(spark, sample_tables):
     calls = Counter(
         (row["boro_nm"], datetime.combine(row["incident_day"], time(row["hour_of_day"]), UTC))
@@ -281,3 +307,13 @@ def test_the_forecast_ignores_the_future_and_a_past_storm(spark):
 
     copies = [incident(entered=20 * DAY)] * 500
     assert forecast(steady + copies) == pytest.approx([1] * 168, rel=0.15)
+
+
+@pytest.mark.parametrize("days", [range(-3, 0), range(-120, -56), range(-400, -300)])
+def test_the_forecast_learns_from_short_and_from_old_history(spark, days):
+    calls = [incident(entered=day * DAY + hour * HOUR) for day in days for hour in range(24)] * 4
+    strays = [incident(entered=(days[0] - before) * DAY) for before in range(1, 9)]
+    raw = frame_of(spark, "raw_incidents", calls + strays)
+    hours = forecast_hourly_volume(raw, date(2024, 1, 1)).orderBy("hour_start").collect()
+    day_totals = np.reshape([row.forecast_calls for row in hours], (7, 24)).sum(axis=1)
+    assert day_totals == pytest.approx([96] * 7, rel=0.05)
