@@ -1,39 +1,55 @@
-"""RFC 4180 text held in a column. None of these expressions can fail on broken quoting."""
+"""RFC 4180 text held in a column. None of these expressions can fail on broken quoting.
+
+A quote opens a field only at the field's start. Anywhere else, as in ``5" nail``, it is plain text.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sirenlake.functions.names import quoted
 
+# Lines that a quote ties together beyond this size are not a record: the quote is broken.
+MAX_RECORD_BYTES = 64 << 20
+
 # Possessive quantifiers keep the matcher from recursing, however long a field is.
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
-_STRICT_FIELD = rf'(?:{_QUOTED_FIELD}|[^",\n]*+)'
+_WITHIN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_QUOTED_FIELD = rf'"{_WITHIN_QUOTES}"'
+_WHOLE_FIELD = rf'(?:{_QUOTED_FIELD}|(?!")[^,\n]*+)'
+_FIELDS_THEN_OPEN_QUOTE = rf'(?:(?:{_QUOTED_FIELD}|(?!"))[^,]*+,)*+"{_WITHIN_QUOTES}\z'
 
 
-def toggles_quoting(line: str) -> Column:
-    """The line has an odd number of quotes, so it opens or closes a record of several lines."""
-    text = quoted(line)
-    return F.expr(f"""(octet_length({text}) - octet_length(replace({text}, '"', ''))) % 2 = 1""")
+def opens_record(line: str) -> Column:
+    """Read from the start of a record, the line ends inside quotes."""
+    return F.col(line).contains('"') & F.col(line).rlike(rf"\A{_FIELDS_THEN_OPEN_QUOTE}")
 
 
-def is_one_record(text: str) -> Column:
-    """The text is a single well-quoted record."""
-    return F.col(text).rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\r?\z")
+def closes_record(line: str) -> Column:
+    """Read from inside quotes, the line ends outside them."""
+    stays_inside = rf'\A{_WITHIN_QUOTES}(?:\z|"[^,]*+,{_FIELDS_THEN_OPEN_QUOTE})'
+    return F.col(line).contains('"') & ~F.col(line).rlike(stays_inside)
 
 
-def without_line_end(record: str) -> Column:
-    """The record without the carriage return that some exports end it with."""
-    return F.expr(rf"trim(TRAILING '\r' FROM {quoted(record)})")
+def is_one_record(text: str) -> Column:
+    """Every quoted field of the text is closed at its end, and no other holds a line break."""
+    return F.col(text).rlike(rf"\A{_WHOLE_FIELD}(?:,{_WHOLE_FIELD})*+\r?\z")
 
 
-def raw_fields(record: str) -> Column:
-    """The record's fields as an array, quotes still on."""
-    terminated = F.concat(without_line_end(record), F.lit(","))
-    return F.regexp_extract_all(terminated, F.lit(rf"({_QUOTED_FIELD}|[^,]*+),"))
+def raw_fields(record: str, most: int | None = None) -> Column:
+    """The record's fields as an array, quotes still on. Those after the first ``most`` may be joined.
+
+    A carriage return at the record's end is dropped.
+    """
+    text = F.expr(rf"trim(TRAILING '\r' FROM {quoted(record)})")
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"({_QUOTED_FIELD}|[^,]*+),"))
+    return F.when(text.contains('"'), fields).otherwise(F.split(text, ",", most + 1 if most else -1))
 
 
 def unquote(field: str) -> Column:
-    """A field's value: outer quotes off and doubled quotes single."""
-    text = quoted(field)
-    inner = f"""replace(substr({text}, 2, length({text}) - 2), '""', '"')"""
-    return F.expr(f"""if({text} LIKE '"%"', {inner}, {text})""")
+    """The value of a field, given as a SQL expression: outer quotes off, doubled quotes single."""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""if({field} LIKE '"%"', {inner}, {field})""")
+
+
+def field_value(field: str) -> Column:
+    """Like :func:`unquote`, but an empty field is null."""
+    return F.when(F.expr(f"""{field} NOT IN ('', '""')"""), unquote(field))

@@ -6,14 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirenlake.functions.csv_text import raw_fields, toggles_quoting, unquote
+from sirenlake.functions.csv_text import (
+    MAX_RECORD_BYTES,
+    closes_record,
+    opens_record,
+    raw_fields,
+    unquote,
+)
 from sirenlake.functions.names import tidy_name, tidy_name_column
 from sirenlake.schema import INCIDENT_COLUMNS
 from sirenlake.sources.scratch import stage
 
-# A quote that the header leaves open for this long is broken; the first line then stands alone.
-_UNCLOSED_AFTER_LINES = 100_000
-
 
 def tidy_column_names(frame: DataFrame) -> DataFrame:
     """Strip white space and quotes from the column names; an error if two of them then collide."""
@@ -66,7 +69,7 @@ def _header_records(lines: DataFrame) -> DataFrame:
 
     The line numbers alone tell where the files start, which lets the scan of the text skip nearly
     all of it. It is read further only if a first line ends inside quotes, to follow it to the line
-    that closes them.
+    that closes them. If there is none, or no record could be so long, the first line stands alone.
     """
     starts = stage(
         lines.groupBy("file_id").agg(F.min("line_no").alias("line_no")),
@@ -76,22 +79,23 @@ def _header_records(lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_no") <= starts.totals["latest"])
         .join(starts.for_join(), ["file_id", "line_no"])
         .selectExpr("file_id", "line_no AS first_no", "line_text AS header")
-        .withColumn("runs_on", toggles_quoting("header")),
+        .withColumn("runs_on", opens_record("header")),
         running_on=F.count_if("runs_on"),
     )
     if not first_lines.totals["running_on"]:
         return first_lines.frame
 
     last_lines = stage(
-        lines.where(toggles_quoting("line_text"))
+        lines.where(closes_record("line_text"))
         .join(first_lines.for_join("file_id", "first_no", "runs_on"), "file_id")
-        .where(f"runs_on AND line_no > first_no AND line_no - first_no < {_UNCLOSED_AFTER_LINES}")
+        .where("runs_on AND line_no > first_no")
         .groupBy("file_id")
         .agg(F.min("line_no").alias("last_no"))
     )
+    opened = stage(lines.join(last_lines.for_join(), "file_id").where("line_no <= last_no")).frame
+    sizes = opened.groupBy("file_id").agg(F.expr("sum(octet_length(line_text) + 1) - 1 AS size"))
     long_headers = (
-        lines.join(last_lines.for_join(), "file_id")
-        .where("line_no <= last_no")
+        opened.join(stage(sizes.where(F.col("size") <= MAX_RECORD_BYTES)).for_join(), "file_id")
         .groupBy("file_id")
         .agg(F.expr(r"listagg(line_text, '\n') WITHIN GROUP (ORDER BY line_no) AS long_header"))
     )

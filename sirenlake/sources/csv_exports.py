@@ -1,39 +1,37 @@
 """Quote-aware readers for CSV exports.
 
-Exports follow RFC 4180: a quoted field may hold commas, line breaks and doubled quotes. Fields
-are bound by position. Empty and missing fields are null, surplus fields are dropped, empty lines
-are skipped and nothing is trimmed.
-
-Spark's multi-line reader takes one task per file, so it gets only the files that fit in a split.
-Larger files are read as lines, in parallel, and their records are put together again. Only the few
-records that cross from one split into another are shuffled for that.
+Exports follow RFC 4180: a quoted field may hold commas, line breaks and doubled quotes. Empty and
+missing fields are null, surplus fields are dropped, empty lines are skipped and nothing is trimmed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.functions.csv_text import is_one_record, toggles_quoting, without_line_end
+from sirenlake.functions.csv_text import field_value, raw_fields, unquote
 from sirenlake.functions.evaluation import evaluate_once
-from sirenlake.functions.names import quoted
-from sirenlake.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA, text_schema
+from sirenlake.functions.literals import array_literal
+from sirenlake.functions.names import tidy_name_column
+from sirenlake.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA
+from sirenlake.sources.csv_records import read_record_texts
 from sirenlake.sources.filesystem import literal_path, total_size
-from sirenlake.sources.scratch import Staged, stage
-from sirenlake.sources.splits import (
-    DEFAULT_MAX_SPLIT_BYTES,
-    max_split_bytes,
-    positioned_scan,
-    read_lines,
-    without_headers,
-)
+from sirenlake.sources.scratch import fits_broadcast, stage
+from sirenlake.sources.splits import without_headers
 
 # Spark's options for the RFC 4180 dialect.
 RFC_4180 = {"sep": ",", "quote": '"', "escape": '"', "multiLine": "true"}
 
+_BYTES_PER_PLACE = 8
+
+
+class NamedRecords(NamedTuple):
+    """Records, and per file the ``absent``, ``unknown`` and ``doubled`` names of its header."""
+
+    records: DataFrame
+    layouts: DataFrame
+
 
 def read_csv_exports(
     spark: SparkSession, folder: str, columns: Sequence[str] = INCIDENT_COLUMNS
@@ -45,12 +43,48 @@ def read_csv_exports(
 def read_csv_records(
     spark: SparkSession, paths: Sequence[str], columns: Sequence[str] = INCIDENT_COLUMNS
 ) -> DataFrame:
-    """``file_name``, ``is_header`` and ``columns`` for every record in the files or folders."""
-    limit = max_split_bytes(spark)
-    records = _read_whole_files(spark, paths, limit, columns)
-    if total_size(spark, *paths) <= limit:
-        return records
-    return _read_split_files(spark, paths, limit, columns).unionByName(records)
+    """``file_name``, ``is_header`` and ``columns``, bound by position, for every record."""
+    records = read_record_texts(spark, paths)
+    values = (field_value(f"get(fields, {place})").alias(name) for place, name in enumerate(columns))
+    split = evaluate_once(records, fields=raw_fields("record", len(columns)))
+    return split.select("file_name", "is_header", *values)
+
+
+def read_csv_by_name(
+    spark: SparkSession, folder: str, columns: Sequence[str] = INCIDENT_COLUMNS
+) -> NamedRecords:
+    """``file_name`` and ``columns`` for every record, bound by the header of its own file.
+
+    Names are tidied and matched ignoring case. Of fields with one name the first counts, unknown
+    fields are dropped, and a column that a header lacks is null throughout its file.
+    """
+    records = evaluate_once(read_record_texts(spark, [folder]), fields=raw_fields("record"))
+    wanted = array_literal([name.lower() for name in columns], "string")
+    layouts = stage(
+        records.where("is_header")
+        .select("file_name", F.posexplode("fields").alias("place", "field"))
+        .groupBy("file_name", F.lower(tidy_name_column(unquote("field"))).alias("name"))
+        .agg(F.min("place").alias("place"), F.count("*").alias("uses"))
+        .groupBy("file_name")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(name, place))) AS found"),
+            F.expr("sort_array(collect_list(if(uses > 1, name, NULL))) AS doubled"),
+        )
+        .select(
+            "file_name",
+            F.transform(wanted, lambda name: F.col("found")[name]).alias("places"),
+            F.array_except(wanted, F.map_keys("found")).alias("absent"),
+            F.sort_array(F.array_except(F.map_keys("found"), wanted)).alias("unknown"),
+            "doubled",
+        )
+    )
+    size = layouts.column_bytes["file_name"] + layouts.rows * len(columns) * _BYTES_PER_PLACE
+    places = layouts.frame.select("file_name", "places")
+    placed = without_headers(records).join(
+        places.hint("broadcast" if fits_broadcast(spark, size) else "merge"), "file_name"
+    )
+    values = (field_value(f"get(fields, places[{n}])").alias(name) for n, name in enumerate(columns))
+    return NamedRecords(placed.select("file_name", *values), layouts.frame.drop("places"))
 
 
 def read_csv_by_header(spark: SparkSession, path: str, quoted_lines: bool = False) -> DataFrame:
@@ -64,116 +98,3 @@ def read_csv_by_header(spark: SparkSession, path: str, quoted_lines: bool = Fals
     if not total_size(spark, path):
         reader = reader.schema(INCIDENT_SCHEMA)
     return reader.csv(literal_path(path))
-
-
-def _read_whole_files(
-    spark: SparkSession, paths: Sequence[str], limit: int, columns: Sequence[str]
-) -> DataFrame:
-    def load(reader: DataFrameReader) -> DataFrame:
-        rows = reader.csv([literal_path(path) for path in paths], text_schema(columns), **RFC_4180)
-        return rows.where(f"_metadata.file_size <= {limit}")
-
-    records = positioned_scan(spark, paths, load)
-    return records.selectExpr("file_name", "line_no = 0 AS is_header", *map(quoted, columns))
-
-
-def _read_split_files(
-    spark: SparkSession, paths: Sequence[str], limit: int, columns: Sequence[str]
-) -> DataFrame:
-    records = _records_of(read_lines(spark, paths, limit))
-    fields = F.from_csv(without_line_end("record"), text_schema(columns).toDDL(), RFC_4180)
-    return evaluate_once(records, fields=fields).select("file_name", "is_header", "fields.*")
-
-
-def _records_of(lines: DataFrame) -> DataFrame:
-    """``file_name``, ``is_header`` and the text of each ``record``.
-
-    Lines that a stray quote ties together do not form a record. They are parted again, so that
-    one bad line does not swallow the good ones after it.
-    """
-    lines = lines.withColumn("toggles", toggles_quoting("line_text"))
-    edges = _split_edges(lines)
-    marked = lines.join(edges.for_join(), ["file_name", "split_start"], "left").selectExpr(
-        "file_name",
-        "line_no",
-        "line_text",
-        "toggles",
-        "line_no <=> header_line AS has_header",
-        "CASE WHEN line_no <= head_end THEN coalesce(head_record, line_no)"
-        " WHEN line_no >= tail_start THEN tail_start END AS crossing_record",
-    )
-
-    local = marked.where("crossing_record IS NULL")
-    if edges.join_hint() != "broadcast":
-        local = local.sortWithinPartitions("file_name", "line_no")
-    texts = _join_lines_in_order(local)
-    if edges.totals["crossings"]:
-        crossing = (
-            marked.where("crossing_record IS NOT NULL")
-            .groupBy("file_name", "crossing_record")
-            .agg(
-                F.expr("bool_or(has_header) AS has_header"),
-                F.expr(r"listagg(line_text, '\n') WITHIN GROUP (ORDER BY line_no) AS text"),
-            )
-        )
-        texts = texts.unionByName(crossing.drop("crossing_record"))
-
-    is_whole = ~F.col("text").contains("\n") | is_one_record("text")
-    records = F.when(is_whole, F.array("text")).otherwise(F.split("text", "\n"))
-    return (
-        texts.select("file_name", "has_header", F.posexplode(records).alias("place", "record"))
-        .where(r"record NOT IN ('', '\r')")
-        .selectExpr("file_name", "has_header AND place = 0 AS is_header", "record")
-    )
-
-
-def _split_edges(lines: DataFrame) -> Staged:
-    """One row for each split that holds its file's ``header_line`` or shares a record.
-
-    A split starts inside a record if an odd number of the file's earlier lines toggle quoting.
-    Its lines up to ``head_end`` then belong to the record that line ``head_record`` opened. Those
-    from ``tail_start`` on open a record that a later split closes. A quote still open after
-    128 MiB is broken and is followed no further, which bounds what one task has to put together.
-    """
-    splits = lines.groupBy("file_name", "split_start").agg(
-        F.count_if("toggles").alias("toggle_count"),
-        F.expr("min(line_no) FILTER (WHERE toggles) AS first_toggle"),
-        F.expr("max(line_no) FILTER (WHERE toggles) AS last_toggle"),
-        F.expr(r"min(line_no) FILTER (WHERE line_text NOT IN ('', '\r')) AS first_text"),
-        F.expr("max(line_no) AS last_line"),
-    )
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
-    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    starts_inside = F.sum("toggle_count").over(earlier) % 2 == 1
-    ends_inside = F.sum("toggle_count").over(so_far) % 2 == 1
-    opening_split = F.expr("max(if(toggle_count > 0, split_start, NULL))").over(earlier)
-    reach = max_split_bytes(lines.sparkSession) + DEFAULT_MAX_SPLIT_BYTES
-    in_reach = F.col("split_start") - opening_split < reach
-    edges = splits.select(
-        "file_name",
-        "split_start",
-        F.when(F.count("first_text").over(earlier) == 0, F.col("first_text")).alias("header_line"),
-        F.when(starts_inside, F.coalesce("first_toggle", "last_line")).alias("head_end"),
-        F.when(in_reach, F.max("last_toggle").over(earlier)).alias("head_record"),
-        F.when(ends_inside, F.col("last_toggle")).alias("tail_start"),
-    ).where("coalesce(header_line, head_end, tail_start) IS NOT NULL")
-    return stage(edges, crossings=F.count("tail_start"))
-
-
-def _join_lines_in_order(lines: DataFrame) -> DataFrame:
-    """Join each record's lines into its ``text``, in tasks that see whole records in order."""
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in batches:
-            rows = pa.concat_batches([*unfinished, batch])
-            is_open = rows["toggles"].to_numpy(zero_copy_only=False).cumsum() % 2
-            bounds = np.append(0, np.flatnonzero(is_open == 0) + 1)
-            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, rows["line_text"]), "\n")
-            first_lines = rows.select(["file_name", "has_header"]).take(bounds[:-1])
-            yield first_lines.append_column("text", texts)
-            unfinished = [rows.slice(bounds[-1])]
-
-    return lines.select("file_name", "has_header", "line_text", "toggles").mapInArrow(
-        join, "file_name string, has_header boolean, text string"
-    )

@@ -61,12 +61,11 @@ def positioned_scan(
     return rows.selectExpr("*", f"2 * split_start + {row_in_split} AS line_no")
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], larger_than: int = 0) -> DataFrame:
-    """Every line, empty ones too, of the files above a size as ``line_text``, with its position."""
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line of the files, empty ones too, as ``line_text`` with its position."""
 
     def load(reader: DataFrameReader) -> DataFrame:
-        lines = reader.text([literal_path(path) for path in paths], lineSep="\n")
-        return lines.where(f"_metadata.file_size > {larger_than}")
+        return reader.text([literal_path(path) for path in paths], lineSep="\n")
 
     return positioned_scan(spark, paths, load).withColumnRenamed("value", "line_text")
 

@@ -6,14 +6,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sirenlake.functions.response import slow_flag
 from sirenlake.operators.cleaning import clean, is_clean, with_features, with_response_seconds
-from sirenlake.schema import CLEAN_SCHEMA, INCIDENT_SCHEMA
-from sirenlake.sources.csv_exports import RFC_4180, read_csv_records
+from sirenlake.schema import CLEAN_SCHEMA
+from sirenlake.sources.csv_exports import read_csv_records
 from sirenlake.sources.filesystem import literal_path
 from sirenlake.sources.parquet import read_parquet
-from sirenlake.sources.splits import file_name, max_split_bytes, without_headers
-from sirenlake.streaming.job import StreamJob, cached
+from sirenlake.sources.scratch import stage
+from sirenlake.sources.splits import without_headers
+from sirenlake.streaming.job import StreamJob
 from sirenlake.streaming.sinks import BatchTable
-from sirenlake.streaming.sources import default_batch_bytes, file_source_options
+from sirenlake.streaming.sources import file_source_options
+
+FILES_PER_BATCH = 1000
 
 _FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -30,26 +33,15 @@ class CleaningJob(StreamJob):
 
 
 def watch_csv_folder(
-    spark: SparkSession, raw_dir: str, batch_bytes: int | None = None
+    spark: SparkSession, raw_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The CSV files that land in ``raw_dir``, as the source of a :class:`FolderLoadJob`.
+    """The ``path`` of each CSV file that lands in ``raw_dir``: a :class:`FolderLoadJob`'s source.
 
-    A file that fits in a split yields its records. A larger one would tie up one task, so it
-    yields a single row with its ``path``, and the job then reads it in parallel.
+    The job parses the files as the batch jobs do, so that a large one is spread over many tasks.
     """
-    folder, limit = literal_path(raw_dir), max_split_bytes(spark)
-    pace = file_source_options(batch_bytes or default_batch_bytes(spark))
-    records = (
-        spark.readStream.load(folder, "csv", INCIDENT_SCHEMA, header=True, **RFC_4180, **pace)
-        .where(f"_metadata.file_size <= {limit}")
-        .select(file_name(), "*")
-    )
-    large_files = (
-        spark.readStream.load(folder, "binaryFile", _FILE_LISTING_SCHEMA, **pace)
-        .where(f"length > {limit}")
-        .select("path")
-    )
-    return records.unionByName(large_files, allowMissingColumns=True)
+    options = file_source_options(None) | {"maxFilesPerTrigger": files_per_batch}
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING_SCHEMA)
+    return reader.load(literal_path(raw_dir), **options).select("path")
 
 
 class FolderLoadJob(StreamJob):
@@ -72,14 +64,10 @@ class FolderLoadJob(StreamJob):
         return source.writeStream.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(with_response_seconds(batch)) as rows:
-            listed = rows.where("path IS NOT NULL").select("path").collect()
-            records = rows.where("path IS NULL").drop("path")
-            if listed:
-                # A single file can exceed any batch size, so these are read twice, not cached.
-                large = read_csv_records(self.spark, [file.path for file in listed])
-                records = records.unionByName(with_response_seconds(without_headers(large)))
-            self._load(records, batch_id)
+        if paths := [file.path for file in batch.collect()]:
+            # A single file can exceed any memory, so the records are kept in the shared folder.
+            records = with_response_seconds(without_headers(read_csv_records(self.spark, paths)))
+            self._load(stage(records).frame, batch_id)
 
     def _load(self, records: DataFrame, batch_id: int) -> None:
         self.clean_table.append(with_features(records.where(is_clean())), batch_id)
