@@ -8,25 +8,18 @@ from itertools import accumulate
 from math import ceil
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.sources.filesystem import FileInfo, FileSystem, literal_path
-from sirenlake.sources.splits import file_name, read_lines
+from sirenlake.sources.parquet import verify_count
+from sirenlake.sources.splits import file_name
 
 MAX_LINES_PER_TASK = 1_000_000
 
 _MIN_LINES_PER_TASK = 100_000
 
 
-def upload_files(spark: SparkSession, source: str, raw_dir: str) -> None:
-    """Land a file, or the files of a folder, that all tasks can read. They keep their names.
-
-    Lines stay byte for byte. A byte order mark is dropped and a missing last line feed is added.
-    """
-    land_files(read_lines(spark, [source]), raw_dir)
-
-
 def land_files(lines: DataFrame, raw_dir: str, lines_per_task: int = MAX_LINES_PER_TASK) -> None:
     """Write rows of ``file_name``, ``line_no`` and ``line_text`` as files of the raw folder.
 
@@ -41,18 +34,22 @@ def land_files(lines: DataFrame, raw_dir: str, lines_per_task: int = MAX_LINES_P
     files.make_folder(raw_dir)
     can_join = files.can_concatenate or files.is_mounted
     ranges = ["file_name", "line_no"] if can_join else ["file_name"]
+    sent = Observation()
 
     with files.temporary_folder(f"{raw_dir.rpartition('/')[0]}/_landing-") as workshop:
         (
             lines.repartitionByRange(_writer_tasks(lines, lines_per_task), *ranges)
+            .observe(sent, F.expr("coalesce(sum(octet_length(line_text) + 1), 0) AS bytes"))
             .sortWithinPartitions("file_name", "line_no")
             .select("file_name", "line_text")
             .write.partitionBy("file_name")
             .options(compression="none", lineSep="\n", maxRecordsPerFile=0)
             .text(f"{workshop}/parts")
         )
-        parts = _parts_by_file(files.find(workshop, "parts/file_name=*/part-*"))
-        for name, path in _join_parts(spark, files, parts).items():
+        parts = files.find(workshop, "parts/file_name=*/part-*")
+        # Parts are missing if a local path names another folder on each machine.
+        verify_count(f"bytes in {workshop}", sent.get["bytes"], sum(part.size for part in parts))
+        for name, path in _join_parts(spark, files, _parts_by_file(parts)).items():
             files.replace(path, f"{raw_dir}/{name}")
 
 

@@ -1,19 +1,21 @@
 """Landing and reading export files. The broken CSV text is made up for the test."""
 
 import csv
+import gzip
 import io
+import zlib
 from collections import Counter
 from random import Random
 
 import pytest
 
 from sirenlake.operators.headers import describe_columns, header_schema, tidy_column_names
-from sirenlake.sources import csv_exports
-from sirenlake.sources.csv_exports import read_csv_by_header, read_csv_exports
+from sirenlake.sources.csv_exports import read_csv_by_header, read_csv_by_name, read_csv_exports
 from sirenlake.sources.delimited import read_delimited
 from sirenlake.sources.filesystem import FileSystem
-from sirenlake.sources.landing import land_files, landing_report, upload_files, with_file_names
+from sirenlake.sources.landing import land_files, landing_report, with_file_names
 from sirenlake.sources.splits import DEFAULT_MAX_SPLIT_BYTES, SPLIT_BYTES_SETTING
+from sirenlake.sources.upload import list_folder, upload_files, with_content_checksums
 from tests.awkward_city import csv_text
 from tests.records import file_lines, frame_of
 
@@ -59,14 +61,27 @@ def test_files_land_byte_for_byte(spark, tmp_path, lines_per_task):
 def test_uploaded_files_keep_their_names_and_bytes(spark, configure, tmp_path):
     configure(SPLIT_BYTES_SETTING, 500)
     files = {"calls [May] é+100%=.csv": FILES[7].encode(), "latin.csv": b"a,b\r\n\xe9,\x00\r\n"}
-    source, raw = tmp_path / "source", tmp_path / "raw"
+    files |= {"empty.csv": b"", "unterminated.csv": b"\xef\xbb\xbfa,b\n1,2"}
+    unpacked = files | {"packed.csv.gz": b"a,b\n3,4\n"}
+    files["packed.csv.gz"] = gzip.compress(unpacked["packed.csv.gz"])
+    source, raw = tmp_path / "source", tmp_path / "lake" / "raw"
     source.mkdir()
     for name, content in files.items():
         (source / name).write_bytes(content)
 
-    upload_files(spark, str(source), str(raw))
+    for _ in range(2):
+        upload_files(spark, str(source), str(raw))
     for folder in (source, raw):
         assert {path.name: path.read_bytes() for path in folder.iterdir()} == files
+    assert list(raw.parent.iterdir()) == [raw]
+
+    total = sum(map(len, files.values()))
+    assert set(with_content_checksums(list_folder(spark, str(raw)), str(raw)).collect()) == {
+        (name, len(files[name]), total, len(content), zlib.crc32(content))
+        for name, content in unpacked.items()
+    }
+    records = read_csv_exports(spark, str(raw), COLUMNS).where("a IN ('1', '3')").collect()
+    assert set(records) == {("unterminated.csv", "1", "2", None), ("packed.csv.gz", "3", "4", None)}
 
 
 def test_parts_are_joined_by_a_file_system_that_can(spark, tmp_path):
@@ -171,12 +186,45 @@ def test_a_stray_quote_in_a_large_file_loses_no_other_line(spark, configure, tmp
     assert rows == {("1", '5" nail', "3"): 1, ("x", "y", "z"): 100}
 
 
-def test_a_quote_that_stays_open_too_long_is_given_up(spark, configure, tmp_path, monkeypatch):
-    configure(SPLIT_BYTES_SETTING, 100)
-    monkeypatch.setattr(csv_exports, "DEFAULT_MAX_SPLIT_BYTES", 100)
-    text = 'a,b,c\n1,5" nail,3\n' + "x,y,z\n" * 100 + '2,6" nail,3\n4,"two\nlines",6\n'
+@pytest.mark.parametrize("split_bytes", [23, 100, DEFAULT_MAX_SPLIT_BYTES])
+def test_broken_quotes_read_the_same_at_every_split_size(
+    spark, configure, tmp_path, monkeypatch, split_bytes
+):
+    configure(SPLIT_BYTES_SETTING, split_bytes)
+    monkeypatch.setattr("sirenlake.functions.csv_text.MAX_RECORD_BYTES", 60)
+    files = {
+        "stray": 'a,b,c\n1,5" nail,3\n' + '4,"two\nlines",6" nail\n' * 20,
+        "too long": 'a,b,c\n1,"open\n' + "x,y,z\n" * 20 + '2,shut",3\n4,"two\nlines",6\n',
+        "unclosed": 'a,b,c\n4,"two\nlines","and\nmore"\n1,"open\n' + "x,y,z\n" * 5,
+    }
+    rows = read_csv_exports(spark, write_files(tmp_path, files), COLUMNS).collect()
+    assert {name: Counter(row.b for row in rows if row.file_name == name) for name in files} == {
+        "stray": {'5" nail': 1, "two\nlines": 20},
+        "too long": {'"open': 1, "y": 20, 'shut"': 1, "two\nlines": 1},
+        "unclosed": {"two\nlines": 1, '"open': 1, "y": 5},
+    }
+
+
+@pytest.mark.parametrize("field", ["x", '"x,\n"'])
+def test_a_very_wide_record_loses_only_its_surplus(spark, tmp_path, field):
+    text = f"a,b,c\n1,2,3{f',{field}' * 20_998}\n4,5,6\n"
     rows = read_csv_exports(spark, write_files(tmp_path, {"1.csv": text}), COLUMNS).collect()
-    assert Counter(row.b for row in rows) == {'5" nail': 1, "y": 100, '6" nail': 1, "two\nlines": 1}
+    assert [row[1:] for row in rows] == [("1", "2", "3"), ("4", "5", "6")]
+
+
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    files = {"1": 'c,"""A""", b ,a,note\n3,1,2,9,x\n3\n', "2": '"x\ny",b\n0,2,9\n', "3": "a,b,c\n"}
+    records, layouts = read_csv_by_name(spark, write_files(tmp_path, files), COLUMNS)
+    assert set(records.collect()) == {
+        ("1", "1", "2", "3"),
+        ("1", None, None, "3"),
+        ("2", None, "2", None),
+    }
+    assert sorted(layouts.collect()) == [
+        ("1", [], ["note"], ["a"]),
+        ("2", ["a", "c"], ["x\ny"], []),
+        ("3", [], [], []),
+    ]
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
@@ -208,3 +256,10 @@ def test_a_header_with_an_unclosed_quote_is_just_its_first_line(spark):
     lines = frame_of(spark, "export_lines", file_lines(1, 'cad_evnt_id,"open\n1,2\n'))
     names = header_schema(lines).orderBy("ordinal").select("column_name", "as_expected")
     assert names.collect() == [("cad_evnt_id", True), ("open", False)]
+
+
+def test_a_header_of_several_lines_survives_any_line_numbers(spark):
+    text = 'cad_evnt_id,"create\ndate",5" nail,"one\nmore"\n1,"2\n3"\n'
+    lines = frame_of(spark, "export_lines", file_lines(1, text, first_no=-50, step=10**15))
+    names = [row.raw_name for row in header_schema(lines).orderBy("ordinal").collect()]
+    assert names == ["cad_evnt_id", "create\ndate", '5" nail', "one\nmore"]
