@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sirenlake.functions.formats import parse_date, utc_date
 from sirenlake.functions.missing import is_blank
@@ -10,7 +11,7 @@ from sirenlake.operators.cleaning import clean
 from sirenlake.operators.duplicates import highest_per_key
 from sirenlake.schema import CLEAN_SCHEMA, EVENT_ID, INCIDENT_COLUMNS, REVISION_SCHEMA
 from sirenlake.sources.partitioned import PartitionedTable
-from sirenlake.sources.scratch import stage
+from sirenlake.sources.scratch import Staged, stage
 
 _PRECEDENCE = ("exported_at", "revision_id")
 
@@ -44,6 +45,17 @@ def revised_columns(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
+def _newer_than_applied(revisions: DataFrame, applied: DataFrame) -> Staged:
+    """The winning revisions that come after the one, if any, that was applied to their id."""
+    version = F.struct(*_PRECEDENCE)
+    return stage(
+        winning_revisions(revisions)
+        .join(applied.select(EVENT_ID, version.alias("applied")), EVENT_ID, "left")
+        .where(F.col("applied").isNull() | (version > F.col("applied")))
+        .drop("applied")
+    )
+
+
 class RawStore:
     """The raw incident table under revisions.
 
@@ -73,17 +85,11 @@ class RawStore:
         nameless = stage(revisions.where(is_blank(EVENT_ID)))
         if nameless.rows:
             dated = nameless.frame.withColumn("export_day", utc_date("exported_at"))
-            self.quarantine.replace_rows(nameless.for_join("revision_id"), dated)
-
-        version = F.struct(*_PRECEDENCE)
-        applied = self.table.read().where("revision_id IS NOT NULL")
-        newer = stage(
-            winning_revisions(revisions)
-            .join(applied.select(EVENT_ID, version.alias("applied")), EVENT_ID, "left")
-            .where(F.col("applied").isNull() | (version > F.col("applied")))
-            .drop("applied")
-        )
-        self.table.replace_rows(newer.for_join(EVENT_ID), self._by_week(newer.frame))
+            self.quarantine.replace_rows("revision_id", nameless, dated)
+
+        newer = _newer_than_applied(revisions, self.table.read().where("revision_id IS NOT NULL"))
+        if newer.rows:
+            self.table.replace_rows(EVENT_ID, newer, self._by_week(newer.frame))
 
     def read(self) -> DataFrame:
         """The 18 strings, and ``revision_id`` and ``exported_at``, null in unrevised rows."""
@@ -98,6 +104,8 @@ class CleanStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, CLEAN_SCHEMA, "incident_day")
+        receipts = StructType([REVISION_SCHEMA[name] for name in (EVENT_ID, *_PRECEDENCE)])
+        self.applied = PartitionedTable(spark, f"{path}/applied", receipts, "export_day")
 
     def create_if_absent(self, raw: DataFrame) -> None:
         self.table.create_if_absent(self._clean_by_day(raw))
@@ -105,11 +113,17 @@ class CleanStore:
     def refresh(self, revisions: DataFrame) -> None:
         """Replace the clean rows of each revised id by what its winning revision cleans to.
 
-        That can add, change, remove or move a row; only the days concerned are rewritten. Pass
-        all revisions so far, or the nightly exports in their order. Repeating a call is harmless.
+        That can add, change, remove or move a row; only the days concerned are rewritten. The
+        store remembers each id's applied revision, also where that left no clean row, and yields
+        only to a later one. So revisions can come in any batches, in any order and more than once.
+        A revision counts as applied once its rows are stored, so a stopped call is simply repeated.
         """
-        winners = stage(winning_revisions(revisions).drop(*_PRECEDENCE))
-        self.table.replace_rows(winners.for_join(EVENT_ID), self._clean_by_day(winners.frame))
+        newer = _newer_than_applied(revisions, self.applied.read())
+        if newer.rows:
+            rows = self._clean_by_day(newer.frame.drop(*_PRECEDENCE))
+            self.table.replace_rows(EVENT_ID, newer, rows)
+            day = utc_date("exported_at").alias("export_day")
+            self.applied.replace_rows(EVENT_ID, newer, newer.frame.select(EVENT_ID, *_PRECEDENCE, day))
 
     def changes_since(self, version: int) -> DataFrame:
         """Per day, its rows in an earlier version, and its rows, slow rows and seconds now."""

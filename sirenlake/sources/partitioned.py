@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from sirenlake.sources.filesystem import FileSystem
+from sirenlake.sources.key_filters import matching_keys, without_keys
 from sirenlake.sources.parquet import read_parquet
+from sirenlake.sources.scratch import Staged
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,10 +59,10 @@ class PartitionedTable:
         if not self.version:
             self._commit(rows, base_version=0, replaced=())
 
-    def replace_rows(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that match ``keys`` in all its columns, and add ``rows``.
+    def replace_rows(self, key: str, replaced: Staged, rows: DataFrame) -> None:
+        """Remove the stored rows whose ``key`` occurs in ``replaced``, and add ``rows``.
 
-        A scan of the key columns finds the partitions that change; only those are rewritten.
+        A scan of the key column finds the partitions that change; only those are rewritten.
         Just their names are collected, which the calendar bounds.
         """
         version = self.version
@@ -70,10 +72,10 @@ class PartitionedTable:
 
         stored = self.read(version)
         name = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
-        losing = stored.join(keys, keys.columns, "left_semi").select(name)
+        losing = matching_keys(stored.select(key, self.partition), key, replaced).select(name)
         touched = [row[0] for row in losing.union(rows.select(name)).distinct().collect()]
         if touched:
-            kept = stored.where(name.isin(touched)).join(keys, keys.columns, "left_anti")
+            kept = without_keys(stored.where(name.isin(touched)), key, replaced)
             self._commit(kept.unionByName(rows), version, replaced=set(touched))
 
     def superseded_folders(self) -> list[str]:

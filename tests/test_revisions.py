@@ -1,15 +1,19 @@
 """The stores end up the same under any batching, repetition and interruption."""
 
 from datetime import date
+from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from sirenlake.operators.revisions import CleanStore, RawStore
 from sirenlake.plans.revisions.queries import merge_revisions, refresh_clean_days
 from sirenlake.sources.filesystem import FileSystem
+from sirenlake.sources.key_filters import without_keys
+from sirenlake.sources.scratch import BROADCAST_LIMIT_SETTING, stage
 from sirenlake.sources.tables import read_raw_incidents, read_table
 from tests.comparison import assert_matches_spec
-from tests.records import frame_of, incident, revision
+from tests.records import at, frame_of, incident, revision
 
 DAY = 86_400
 
@@ -31,6 +35,34 @@ def test_revisions_merge_in_any_batches_and_twice(spark, awkward_tables, tmp_pat
     assert store.table.version == version
 
 
+def test_exports_in_any_order_give_the_same_clean_store(spark, awkward_tables, tmp_path):
+    revisions = read_table(spark, awkward_tables, "incident_revisions")
+    store = CleanStore(spark, str(tmp_path))
+    store.create_if_absent(read_raw_incidents(spark, awkward_tables))
+    for night in (1, 2, 0):
+        store.refresh(revisions.where(F.col("exported_at") == at(night * DAY)))
+    assert_matches_spec(store.changes_since(1), "refresh_clean_days", awkward_tables)
+
+    version = store.table.version
+    store.refresh(revisions)
+    assert store.table.version == version
+
+
+@pytest.mark.parametrize("hot_key", ["NULL", "''", "'4'", "'5'"])
+def test_a_key_with_a_third_of_the_rows_swamps_no_task(spark, configure, hot_key):
+    configure(BROADCAST_LIMIT_SETTING, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 30)
+    rows = spark.range(0, 60_000, 1, 20).selectExpr(f"if(id % 3 = 0, {hot_key}, string(id)) AS key")
+    even = stage(spark.range(0, 60_000, 2).selectExpr("string(id) AS key"))
+
+    kept = without_keys(rows, "key", even)
+    per_task = [row[1] for row in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == (20_000 if hot_key == "'4'" else 40_000)
+    assert max(per_task) < 3 * median(per_task)
+
+
 def test_a_refresh_rewrites_only_the_days_that_change(spark, tmp_path):
     raw = [incident(day, entered=day * DAY) for day in range(4)]
     raw.append(incident("undated", incident_date="unknown"))
