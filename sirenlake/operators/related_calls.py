@@ -17,7 +17,7 @@ from sirenlake.functions.formats import floor_to, is_located, parse_seconds
 from sirenlake.functions.missing import is_blank
 from sirenlake.operators.components import connected_components
 from sirenlake.schema import EVENT_ID
-from sirenlake.sources.scratch import stage
+from sirenlake.sources.scratch import stage, stage_table
 
 # Spark sorts fastest when the first key tells most rows apart, so time leads.
 _BOX = ["box_t", "box_x", "box_y", "typ_desc"]
@@ -33,7 +33,7 @@ def related_call_groups(raw: DataFrame, feet: int = 300, seconds: int = 900) ->
     Calls are linked at up to ``feet`` in a straight line and ``seconds`` between their entries.
     Groups run through chains of links of any length.
     """
-    calls = stage(_boxed_calls(raw, feet, seconds)).frame
+    calls = stage_table(_boxed_calls(raw, feet, seconds)).frame
     boxes = stage(_boxes(calls)).frame
 
     shared = stage(boxes.where("is_shared").select(*_BOX, "leader"))

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from math import dist, isqrt
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from sirenlake.functions.evaluation import evaluate_once
 from sirenlake.functions.literals import array_literal
 from sirenlake.operators.locations import location_counts
 from sirenlake.sources.scratch import Staged, stage
@@ -57,18 +57,18 @@ def _next_centres(areas: Sequence[Row], wanted: int) -> list[Point]:
 
 def _serve(locations: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Give each location to its nearest centre, ties to the first, and sum up each area."""
-    centre_x, centre_y = np.array(centres, dtype=float).reshape(-1, 2).T
-
-    @F.pandas_udf("int")
-    def nearest(x: pd.Series, y: pd.Series) -> pd.Series:
-        squares = (x.to_numpy()[:, None] - centre_x) ** 2 + (y.to_numpy()[:, None] - centre_y) ** 2
-        return pd.Series(squares.argmin(axis=1) + 1)
-
+    # The centres stay out of the generated code, so every pass reuses the compiled plan.
     points = array_literal([{"x": x, "y": y} for x, y in centres], "struct<x double, y double>")
+    squares = ", ".join(
+        f"pow(x - points[{place}].x, 2) + pow(y - points[{place}].y, 2)"
+        for place in range(len(centres))
+    )
+    distances = F.expr(f"array({squares})").cast("array<double>")
+    measured = evaluate_once(evaluate_once(locations, points=points), squares=distances)
     return (
-        locations.withColumn("point_id", nearest("x", "y"))
-        .withColumn("point", F.element_at(points, F.col("point_id")))
-        .withColumn("square", F.expr("pow(x - point.x, 2) + pow(y - point.y, 2)"))
+        measured.withColumn("square", F.array_min("squares"))
+        .withColumn("point_id", F.expr("int(array_position(squares, square))"))
+        .withColumn("point", F.expr("element_at(points, point_id)"))
         .groupBy("point_id", "point")
         .agg(
             F.expr("count(*) AS locations"),

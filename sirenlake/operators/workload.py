@@ -9,7 +9,7 @@ from sirenlake.functions.missing import is_blank, is_empty
 from sirenlake.functions.response import hundredths_of
 from sirenlake.operators.cleaning import is_clean, with_features, with_response_seconds
 from sirenlake.schema import EVENT_ID
-from sirenlake.sources.scratch import stage
+from sirenlake.sources.scratch import stage, stage_table
 
 # A stage or an incident that seems to last longer than this is a clock fault.
 LONGEST_SPAN_SECONDS = 30 * DAY
@@ -128,7 +128,7 @@ def load_at_dispatch(raw: DataFrame, key: str = "nypd_pct_cd") -> DataFrame:
         arrived=parse_seconds("arrivd_ts"),
     ).withColumn("response_seconds", F.expr("arrived - dispatched"))
     response = F.when(is_clean(), F.col("response_seconds")).alias("response_seconds")
-    calls = stage(moments.select(EVENT_ID, key, "entered", "dispatched", response)).frame
+    calls = stage_table(moments.select(EVENT_ID, key, "entered", "dispatched", response)).frame
 
     load = stage(_load_timeline(calls, key))
     return (
