@@ -1,4 +1,4 @@
-"""Reading the broker's messages: ``msg_id``, ``received_at`` and a JSON ``payload``.
+"""Reading and writing the broker's messages: ``msg_id``, ``received_at`` and a JSON ``payload``.
 
 Every step looks at one row at a time, so all of them work on a stored feed and on a stream.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sirenlake.functions.evaluation import evaluate_once
-from sirenlake.functions.formats import is_timestamp
+from sirenlake.functions.formats import is_timestamp, parse_seconds
 from sirenlake.functions.missing import is_blank
 from sirenlake.schema import EVENT_ID, INCIDENT_COLUMNS, text_schema
 
@@ -59,3 +59,36 @@ def reported_stage() -> Column:
         .when(is_timestamp("disp_ts"), 1)
         .otherwise(0)
     )
+
+
+def with_sent_stages(raw: DataFrame) -> DataFrame:
+    """Add ``sent``: for each stage the second at which the record reported it, or null.
+
+    A record with an event id reports each stage that has a valid timestamp, but never before any
+    earlier stage.
+    """
+    moments = F.when(~is_blank(EVENT_ID), F.array(*map(parse_seconds, STAGE_TIMESTAMPS)))
+    sent = ", ".join(
+        f"if(moments[{stage}] IS NULL, NULL, array_max(slice(moments, 1, {stage + 1})))"
+        for stage in range(len(STAGE_TIMESTAMPS))
+    )
+    timed = evaluate_once(raw.select(*INCIDENT_COLUMNS), moments=moments)
+    return timed.selectExpr(*INCIDENT_COLUMNS, f"array({sent}) AS sent")
+
+
+def encode(records: DataFrame) -> DataFrame:
+    """The feed that rows of :func:`with_sent_stages` send, each message as far as then known."""
+    unknown_until = {name: stage for stage, name in enumerate(STAGE_TIMESTAMPS)}
+    members = (
+        F.when(F.col("stage") >= unknown_until.get(name, 0), F.col(name)).alias(name)
+        for name in INCIDENT_COLUMNS
+    )
+    return (
+        records.select(*INCIDENT_COLUMNS, F.posexplode("sent").alias("stage", "second"))
+        .where("second IS NOT NULL")
+        .select(
+            F.monotonically_increasing_id().alias("msg_id"),
+            F.timestamp_seconds("second").alias("received_at"),
+            F.to_json(F.struct(*members)).alias("payload"),
+        )
+    )

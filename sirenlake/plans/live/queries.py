@@ -5,7 +5,10 @@ Each keeps its checkpoint below ``output_dir``, so a second call with that folde
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sirenlake.models.response import SlowResponseModel
 from sirenlake.operators.cleaning import clean
+from sirenlake.operators.messages import decode, reported_stage
+from sirenlake.plans.live.jobs import publish_feed
 from sirenlake.plans.prediction.jobs import deploy_classifier
 from sirenlake.schema import INCIDENT_SCHEMA
 from sirenlake.sources.filesystem import FileSystem
@@ -18,10 +21,25 @@ from sirenlake.streaming.cleaning import CleaningJob, FolderLoadJob, watch_csv_f
 from sirenlake.streaming.incidents import CurrentIncidentsJob
 from sirenlake.streaming.ingest import FeedHealthJob, IngestJob, PredictionJob
 from sirenlake.streaming.job import StreamJob
+from sirenlake.streaming.outcomes import PredictionOutcomesJob
 from sirenlake.streaming.sources import default_batch_bytes, replay_feed, stream_parquet
+from sirenlake.streaming.summary import ResponseSummaryJob
 from sirenlake.streaming.windows import HourlyCountsJob, SlidingSlowRateJob
 
 
+def publish_history_feed(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn stored incidents into the messages they would have sent, to run live jobs on history.
+
+    The feed is written as ``incident_feed``, so ``output_dir`` can then serve as a table folder.
+    """
+    feed_dir = table_path(output_dir or scratch_folder(spark), "incident_feed")
+    feed = publish_feed(read_raw_incidents(spark, tables_dir), feed_dir).feed
+    stage = reported_stage().alias("stage")
+    return decode(feed).select("msg_id", "received_at", stage, *INCIDENT_SCHEMA.names)
+
+
 def stream_clean_incidents(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -109,8 +127,36 @@ def stream_slow_prediction(
 ) -> DataFrame:
     """Predict slow responses from dispatch messages, with a model trained on history."""
     folder = _job_dir(spark, output_dir, "predictions")
-    model = deploy_classifier(clean(read_raw_incidents(spark, tables_dir)), f"{folder}/model")
-    return _replay(PredictionJob(spark, folder, model), tables_dir)
+    return _replay(PredictionJob(spark, folder, _classifier(spark, tables_dir, folder)), tables_dir)
+
+
+def stream_prediction_outcomes(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Match each live prediction with the arrival that follows, and report the accuracy by day."""
+    folder = _job_dir(spark, output_dir, "outcomes")
+    job = PredictionOutcomesJob(spark, folder, _classifier(spark, tables_dir, folder))
+    matches = _replay(job, tables_dir)
+    job.publish_daily_accuracy()
+    return matches
+
+
+def stream_response_summary(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the response figures per borough and hour current, over history and feed together."""
+    job = ResponseSummaryJob(spark, _job_dir(spark, output_dir, "summary"))
+    if not job.has_history():
+        job.load_history(read_raw_incidents(spark, tables_dir))
+    return _replay(job, tables_dir)
+
+
+def _classifier(spark: SparkSession, tables_dir: str, job_dir: str) -> SlowResponseModel:
+    """The job's saved classifier. Only its first run reads history and trains one."""
+    model_dir = f"{job_dir}/model"
+    if SlowResponseModel.is_saved(spark, model_dir):
+        return SlowResponseModel.load(spark, model_dir)
+    return deploy_classifier(clean(read_raw_incidents(spark, tables_dir)), model_dir)
 
 
 def _job_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:

@@ -9,73 +9,103 @@ from sirenlake.functions.formats import is_timestamp, parse_seconds
 from sirenlake.functions.response import SLOW_SECONDS
 from sirenlake.operators.messages import usable_messages
 from sirenlake.schema import EVENT_ID
-from sirenlake.streaming.clock import complete_until
+from sirenlake.streaming.clock import DISORDER_SECONDS
 from sirenlake.streaming.job import StreamJob, cached
-from sirenlake.streaming.sinks import BatchTable, CarryOver, DayTable
+from sirenlake.streaming.sinks import BatchTable, Ledger, UpsertTable, add_up
 
 _DISPATCH = [EVENT_ID, "dispatched_at"]
 _DISPATCH_SCHEMA = f"{EVENT_ID} string, dispatched_at timestamp"
+_ALERT = [*_DISPATCH, "boro_nm", "alert_at"]
+_ALERT_SCHEMA = f"{_DISPATCH_SCHEMA}, boro_nm string, alert_at timestamp"
 _DEADLINE = f"timestamp_seconds(unix_seconds(dispatched_at) + {SLOW_SECONDS})"
 
+# Microseconds that lie beyond every valid timestamp, either way.
+_EVER = 10**18
+
 
 class OverdueAlertsJob(StreamJob):
     """Writes one alert per unanswered dispatch, as soon as the broker's clock passes its deadline.
 
-    A dispatch is an event id with a dispatch time. It waits in a small table that is carried from
-    batch to batch until it is answered or overdue. It is then entered in a ledger on storage, so
-    that a message that comes days later is not mistaken for a new dispatch.
-
-    The tables are written in numbered steps: even ones for batches, odd ones for :meth:`finish`.
+    A dispatch is an event id with a dispatch time. A ledger keeps the two facts that decide its
+    alert: whether it was answered, and its first message. Both merge in any order. A batch looks
+    up the dispatches that it mentions or whose deadline it passes, and writes what that changes.
+    In the broker's order this is each alert once. A message that is handed over out of order can
+    also withdraw or correct one, by a row with ``change`` -1.
     """
 
-    needs_broker_order = True
-
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.alerts = BatchTable(
-            spark, f"{output_dir}/alerts", f"{_DISPATCH_SCHEMA}, boro_nm string, alert_at timestamp"
+        self.alerts = UpsertTable(
+            spark, f"{output_dir}/alerts", f"{_ALERT_SCHEMA}, change long", add_up(*_ALERT)
         )
-        self._settled = DayTable(spark, f"{output_dir}/settled", _DISPATCH_SCHEMA, "dispatched_at")
-        self._waiting = CarryOver(
+        self.final_alerts = BatchTable(spark, f"{output_dir}/final_alerts", _ALERT_SCHEMA)
+        self._dispatches = Ledger(
             spark,
-            f"{output_dir}/waiting",
+            f"{output_dir}/dispatches",
             f"{_DISPATCH_SCHEMA}, answered boolean,"
             " first_message struct<received_at timestamp, msg_id long, boro_nm string>",
+            "dispatched_at",
+            _merge_facts,
         )
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        final = self.final_alerts.read_batch(self.alerts.latest_batch())
+        return self.alerts.read().drop("change").union(final)
 
     def finish(self) -> None:
-        """Declare a drained feed over: every dispatch that still waits is overdue."""
-        step = self._waiting.latest_batch() + 1
-        waiting = self._waiting.read(before=step)
-        if not waiting.isEmpty():
-            self._settle(waiting, float("inf"), step)
+        """Write the alerts that follow if a drained feed ends here, when all deadlines pass.
+
+        They stand only until the next batch, so a feed that goes on after all is judged anew.
+        """
+        latest = self.alerts.latest_batch()
+        if latest >= 0 and not self.final_alerts.has_batch(latest):
+            waiting = self._made_within(self._overdue_before(latest), _EVER, latest + 1)
+            self.final_alerts.append(_alerts(waiting, _EVER), latest)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         return source.writeStream.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        step = 2 * batch_id
-        reports = _dispatch_reports(batch).unionByName(self._waiting.read(before=step))
-        dispatches = reports.groupBy(*_DISPATCH).agg(
-            F.bool_or("answered").alias("answered"), F.min("first_message").alias("first_message")
-        )
-        with cached(dispatches):
-            settled = self._settled.stored_around(dispatches, step)
-            with cached(dispatches.join(settled, _DISPATCH, "left_anti")) as unsettled:
-                self._settle(unsettled, complete_until(batch), step)
-
-    def _settle(self, dispatches: DataFrame, clock: float, step: int) -> None:
-        due = dispatches.selectExpr(
-            "*",
-            "first_message.boro_nm",
-            f"greatest({_DEADLINE}, first_message.received_at) AS alert_at",
-        ).withColumn("is_due", F.unix_seconds("alert_at") < clock)
-        self.alerts.append(due.where("is_due AND NOT answered"), step)
-        self._settled.append(due.where("is_due OR answered"), step)
-        self._waiting.save(due.where("NOT (is_due OR answered)"), step)
+        earlier = self._overdue_before(batch_id - 1)
+        waited = (SLOW_SECONDS + DISORDER_SECONDS) * 1_000_000
+        reached = f"greatest(max(unix_micros(received_at)) - {waited}, {earlier})"
+        now = batch.selectExpr(reached).first()[0]
+        with cached(_merge_facts(_dispatch_reports(batch))) as news:
+            nearby = self._dispatches.stored_around(news, batch_id)
+            known = nearby.join(news, _DISPATCH, "left_semi")
+            known = known.unionByName(self._made_within(earlier, now, batch_id))
+            before = _alerts(known, earlier).withColumn("change", F.lit(-1))
+            after = _alerts(known.unionByName(news), now).withColumn("change", F.lit(1))
+            self._dispatches.upsert(news, batch_id)
+            self._files.publish_text(self._clock_file(batch_id), str(now))
+            self.alerts.upsert(before.union(after), batch_id)
+
+    def _made_within(self, start: int, end: int, batch_id: int) -> DataFrame:
+        return self._dispatches.stored_within([(start, end - 1)], batch_id)
+
+    def _overdue_before(self, batch_id: int) -> int:
+        """The microsecond before which, after this batch, a dispatch has had its time."""
+        return int(self._files.read_text(self._clock_file(batch_id))) if batch_id >= 0 else -_EVER
+
+    def _clock_file(self, batch_id: int) -> str:
+        # A repeated batch needs only the clock of the one before it, so two files take turns.
+        return f"{self.output_dir}/clock/{batch_id % 2}"
+
+
+def _merge_facts(reports: DataFrame) -> DataFrame:
+    return reports.groupBy(*_DISPATCH).agg(
+        F.bool_or("answered").alias("answered"), F.min("first_message").alias("first_message")
+    )
+
+
+def _alerts(reports: DataFrame, made_before: int) -> DataFrame:
+    """The alerts for the unanswered dispatches that were made before a microsecond."""
+    overdue = _merge_facts(reports).where(F.unix_micros("dispatched_at") < made_before)
+    return overdue.where("NOT answered").selectExpr(
+        *_DISPATCH,
+        "first_message.boro_nm",
+        f"greatest({_DEADLINE}, first_message.received_at) AS alert_at",
+    )
 
 
 def _dispatch_reports(feed: DataFrame) -> DataFrame:

@@ -9,96 +9,56 @@ from sirenlake.functions.formats import MINUTE, floor_to, is_located, parse_seco
 from sirenlake.operators.messages import usable_messages
 from sirenlake.schema import EVENT_ID
 from sirenlake.sources.scratch import stage
-from sirenlake.streaming.clock import SETTLED_SECONDS, TIMELY_SECONDS, complete_until, is_timely
+from sirenlake.streaming.clock import is_timely
 from sirenlake.streaming.job import StreamJob, cached
-from sirenlake.streaming.sinks import BatchTable, CarryOver, DayTable
+from sirenlake.streaming.sinks import UpsertTable
 
 # A burst lasts as long as each call follows the one before within this time.
 BURST_GAP_SECONDS = 30 * MINUTE
 
 _LOCATION = ["geo_cd_x", "geo_cd_y"]
-_LOCATION_SCHEMA = "geo_cd_x string, geo_cd_y string"
-
-# No timely message can move the start of a burst this long.
-_IS_LONG = f"last_call - first_call >= {SETTLED_SECONDS}"
+_ENDS = ["first_call", "last_call"]
 
 
 class CallBurstsJob(StreamJob):
     """Finds the bursts with calls about two or more incidents, from timely messages.
 
-    A burst is carried from batch to batch for as long as a delayed message could extend it or
-    join it to another, and is then written for good. At a busy corner that moment may never come,
-    so only short bursts carry their event ids along. A long one stores each batch's ids once,
-    travels on as a single row without an id, and has them counted when it ends.
+    The table has a row per burst and incident. A batch writes the bursts of its own calls, and
+    merging joins the bursts of a location that come within the gap of each other. That gives the
+    same bursts in any order of messages, and a batch never reads what is stored, however long a
+    burst at a busy corner has been going on.
 
     Spark's session windows would show a burst only once it is over, and would send all calls of
     a busy location to one task.
     """
 
-    needs_broker_order = True
-
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.finished = BatchTable(
+        self.bursts = UpsertTable(
             spark,
             f"{output_dir}/bursts",
-            f"{_LOCATION_SCHEMA}, first_call_at timestamp, last_call_at timestamp, incidents long",
-        )
-        self.ongoing = CarryOver(
-            spark,
-            f"{output_dir}/ongoing",
-            f"{_LOCATION_SCHEMA}, {EVENT_ID} string, first_call long, last_call long",
-        )
-        self._stored_ids = DayTable(
-            spark,
-            f"{output_dir}/long_bursts",
-            f"{_LOCATION_SCHEMA}, {EVENT_ID} string, first_call_at timestamp",
-            "first_call_at",
+            f"geo_cd_x string, geo_cd_y string, {EVENT_ID} string, first_call long, last_call long",
+            _join_bursts,
         )
 
     def read(self) -> DataFrame:
         """The finished bursts and those still going on."""
-        latest = self.ongoing.latest_batch()
-        ongoing = self._summarise(self.ongoing.read(before=latest + 1), latest + 1)
-        return self.finished.read(through=latest).union(ongoing)
+        first, last = (F.timestamp_seconds(end).alias(f"{end}_at") for end in _ENDS)
+        bursts = self.bursts.read().groupBy(*_LOCATION, first, last)
+        return bursts.agg(F.count("*").alias("incidents")).where("incidents >= 2")
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return source.writeStream.foreachBatch(self._process)
+        return _timely_calls(source).writeStream.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        spans = _timely_calls(batch).unionByName(self.ongoing.read(before=batch_id))
-        slotted = spans.distinct().withColumn("slot", floor_to("first_call", BURST_GAP_SECONDS))
-        is_over = F.col("last_call") < complete_until(batch) - TIMELY_SECONDS - BURST_GAP_SECONDS
-        is_long = F.expr(_IS_LONG)
-        with cached(slotted):
-            slots = stage(_bursts_of_slots(slotted), goes_on=F.bool_or(is_long & ~is_over))
-            calls = (
-                slotted.drop("first_call", "last_call")
-                .join(slots.for_join(), [*_LOCATION, "slot"])
-                .drop("slot")
-            )
-            self.finished.append(self._summarise(calls.where(is_over), batch_id), batch_id)
-
-            ongoing = calls.where(~is_over)
-            if slots.totals["goes_on"]:
-                ids = ongoing.where(is_long & F.col(EVENT_ID).isNotNull())
-                self._stored_ids.append(_with_moments(ids), batch_id)
-                ongoing = ongoing.withColumn(EVENT_ID, F.when(~is_long, F.col(EVENT_ID))).distinct()
-            self.ongoing.save(ongoing, batch_id)
-
-    def _summarise(self, calls: DataFrame, batch_id: int) -> DataFrame:
-        calls = _with_moments(calls)
-        if self._stored_ids.exists():
-            long_bursts = stage(calls.where(F.col(EVENT_ID).isNull()).drop(EVENT_ID))
-            ids = self._stored_ids.stored_around(long_bursts.frame, batch_id)
-            calls = calls.unionByName(
-                ids.join(long_bursts.for_join(), [*_LOCATION, "first_call_at"])
-            )
-        return (
-            calls.groupBy(*_LOCATION, "first_call_at", "last_call_at")
-            .agg(F.count_distinct(EVENT_ID).alias("incidents"))
-            .where("incidents >= 2")
-        )
+        with cached(batch.distinct()) as calls:
+            self.bursts.upsert(calls, batch_id)
+
+
+def _join_bursts(spans: DataFrame) -> DataFrame:
+    slotted = spans.withColumn("slot", floor_to("first_call", BURST_GAP_SECONDS))
+    slots = stage(_bursts_of_slots(slotted)).for_join()
+    return slotted.drop(*_ENDS).join(slots, [*_LOCATION, "slot"]).drop("slot").distinct()
 
 
 def _timely_calls(feed: DataFrame) -> DataFrame:
@@ -128,12 +88,3 @@ def _bursts_of_slots(slotted: DataFrame) -> DataFrame:
         .withColumn("last_call", F.max("latest").over(Window.partitionBy(*_LOCATION, "first_call")))
         .select(*_LOCATION, "slot", "first_call", "last_call")
     )
-
-
-def _with_moments(calls: DataFrame) -> DataFrame:
-    return calls.select(
-        *_LOCATION,
-        EVENT_ID,
-        F.timestamp_seconds("first_call").alias("first_call_at"),
-        F.timestamp_seconds("last_call").alias("last_call_at"),
-    )

@@ -27,7 +27,7 @@ class CurrentIncidentsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.incidents = UpsertTable(spark, f"{output_dir}/incidents", _SCHEMA, _furthest)
+        self.incidents = UpsertTable(spark, f"{output_dir}/incidents", _SCHEMA, furthest_reports)
 
     def read(self) -> DataFrame:
         return self.incidents.read()
@@ -37,5 +37,6 @@ class CurrentIncidentsJob(StreamJob):
         return records.writeStream.foreachBatch(self.incidents.upsert)
 
 
-def _furthest(records: DataFrame) -> DataFrame:
+def furthest_reports(records: DataFrame) -> DataFrame:
+    """The winning message of each event id."""
     return highest_per_key(records, [EVENT_ID], ["stage", "received_at", "msg_id"])

@@ -1,7 +1,7 @@
 """Jobs that handle every message exactly once, however late or often it is delivered.
 
 No watermark can bound that memory, so it is not kept in streaming state. A redelivery repeats its
-``received_at``, and a batch looks up only that stretch of what the job has already stored.
+``received_at``, and a batch looks up only that stretch of the job's ledger of receipts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,10 @@ from sirenlake.operators.messages import decode, usable_messages
 from sirenlake.operators.profiling import SCORECARD_COLUMNS
 from sirenlake.schema import CLEAN_SCHEMA, EVENT_ID, FEATURE_COLUMNS, FEED_SCHEMA, INCIDENT_SCHEMA
 from sirenlake.streaming.job import StreamJob, cached
-from sirenlake.streaming.sinks import DayTable, UpsertTable, add_up
+from sirenlake.streaming.sinks import DayTable, Ledger, UpsertTable, add_up
+
+# What a prediction needs of a message.
+DISPATCH_FIELDS = (*KEY_COLUMNS, "incident_time", "disp_ts", "arrivd_ts", "closng_ts")
 
 _RECEIPT = FEED_SCHEMA[:2]
 
@@ -32,6 +35,7 @@ class IngestJob(StreamJob):
         rejected = StructType([*FEED_SCHEMA]).add("status", "string")
         self.messages = DayTable(spark, f"{output_dir}/messages", accepted, "received_at")
         self.quarantine = DayTable(spark, f"{output_dir}/quarantine", rejected, "received_at")
+        self._seen = Ledger(spark, f"{output_dir}/seen", _RECEIPT, "received_at")
 
     def read(self) -> DataFrame:
         """Every message with its ``status`` and as much of the record as it has."""
@@ -44,13 +48,12 @@ class IngestJob(StreamJob):
         return source.writeStream.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        accepted = self.messages.stored_around(batch, batch_id).select("msg_id")
-        rejected = self.quarantine.stored_around(batch, batch_id).select("msg_id")
-        seen = accepted.union(rejected)
+        seen = self._seen.stored_around(batch, batch_id)
         unseen = batch.dropDuplicates(["msg_id"]).join(seen, "msg_id", "left_anti")
         with cached(decode(unseen)) as decoded:
             self.messages.append(decoded.where("status = 'ok'"), batch_id)
             self.quarantine.append(decoded.where("status <> 'ok'"), batch_id)
+            self._seen.upsert(decoded.select(*_RECEIPT.names), batch_id)
 
 
 class FeedHealthJob(StreamJob):
@@ -60,7 +63,7 @@ class FeedHealthJob(StreamJob):
         super().__init__(spark, output_dir)
         self._faults = ["unusable", *SCORECARD_COLUMNS]
         measures = ", ".join(f"{name} long" for name in ["deliveries", "messages", *self._faults])
-        self._seen = DayTable(spark, f"{output_dir}/seen", _RECEIPT, "received_at")
+        self._seen = Ledger(spark, f"{output_dir}/seen", _RECEIPT, "received_at")
         self.counts = UpsertTable(
             spark,
             f"{output_dir}/hours",
@@ -85,7 +88,7 @@ class FeedHealthJob(StreamJob):
         with cached(messages):
             seen = self._seen.stored_around(messages, batch_id).selectExpr("msg_id", "true AS seen")
             marked = messages.join(seen, "msg_id", "left")
-            self._seen.append(marked.where("seen IS NULL"), batch_id)
+            self._seen.upsert(marked.where("seen IS NULL").select(*_RECEIPT.names), batch_id)
             counts = marked.withColumn("second", F.unix_seconds("received_at")).select(
                 F.timestamp_seconds(floor_to("second", HOUR)).alias("window_start"),
                 "deliveries",
@@ -105,17 +108,23 @@ class PredictionJob(StreamJob):
         self._inputs = [field.name for field in inputs]
         schema = StructType(inputs).add("probability", "double").add("prediction", "integer")
         self.predictions = DayTable(spark, f"{output_dir}/predictions", schema, "received_at")
+        self._seen = Ledger(spark, f"{output_dir}/seen", _RECEIPT, "received_at")
 
     def read(self) -> DataFrame:
         return self.predictions.read().drop("received_at")
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        fields = [*KEY_COLUMNS, "incident_time", "disp_ts", "arrivd_ts", "closng_ts"]
-        dispatches = awaiting_arrival(usable_messages(source, fields).where(is_empty("closng_ts")))
+        dispatches = open_dispatches(usable_messages(source, DISPATCH_FIELDS))
         return dispatches.select(*self._inputs).writeStream.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as dispatches:
-            scored = self.predictions.stored_around(dispatches, batch_id)
+            scored = self._seen.stored_around(dispatches, batch_id)
             unscored = dispatches.join(scored, "msg_id", "left_anti")
             self.predictions.append(self._model.score(unscored), batch_id)
+            self._seen.upsert(unscored.select(*_RECEIPT.names), batch_id)
+
+
+def open_dispatches(messages: DataFrame) -> DataFrame:
+    """The messages that report a dispatch and nothing after it, with the model's features."""
+    return awaiting_arrival(messages.where(is_empty("closng_ts")))

@@ -8,9 +8,16 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sirenlake.sources.filesystem import FileSystem
+
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _STARTING = Lock()
+_WATCH_SECONDS = 5
+
+
+class DisorderError(RuntimeError):
+    """Messages that count came after the job had closed their stretch of time."""
 
 
 class StreamJob(ABC):
@@ -23,6 +30,8 @@ class StreamJob(ABC):
         self.spark = spark
         self.output_dir = output_dir
         self.checkpoint_dir = f"{output_dir}/checkpoint"
+        self._files = FileSystem(spark, output_dir)
+        self._loss_note = f"{output_dir}/incomplete.txt"
 
     def start(
         self, source: DataFrame, partitions: int | None = None, **trigger: str | bool
@@ -32,19 +41,40 @@ class StreamJob(ABC):
         Spark does not fit a stream's shuffles to its data, and splits its state for good at the
         first start. ``partitions`` chooses their number, in place of the session's.
         """
+        if self._files.exists(self._loss_note):
+            raise DisorderError(self._files.read_text(self._loss_note))
         writer = self._writer(source).option("checkpointLocation", self.checkpoint_dir)
         with _shuffle_partitions(source.sparkSession, partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, source: DataFrame, partitions: int | None = None) -> StreamingQuery:
         """Process what the source holds now and stop."""
-        query = self.start(source, partitions, availableNow=True)
+        return self.supervise(self.start(source, partitions, availableNow=True))
+
+    def supervise(self, query: StreamingQuery) -> StreamingQuery:
+        """Wait for the job's query to end, stopping it if it loses messages."""
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(_WATCH_SECONDS):
+                self.verify_order(query)
+            self.verify_order(query)
         finally:
             query.stop()
         return query
 
+    def verify_order(self, query: StreamingQuery) -> None:
+        """Fail, now and at every later start, if a watermark has dropped rows.
+
+        Jobs drop late messages by their own rule first, so whatever is left ought to count.
+        """
+        batches = query.recentProgress if self.needs_broker_order else []
+        if any(state.numRowsDroppedByWatermark for one in batches for state in one.stateOperators):
+            note = (
+                f"the tables in {self.output_dir} lack messages that came out of the order of"
+                " received_at; replay the whole feed into a new folder"
+            )
+            self._files.publish_text(self._loss_note, note)
+            raise DisorderError(note)
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""

@@ -2,20 +2,22 @@
 
 Spark repeats a batch that was cut short. Each table here writes a batch to folders named after
 its number and builds only on earlier batches, so a repeat replaces its own output and nothing is
-lost or doubled. The work for a batch follows the size of the batch, not that of the table.
+lost or doubled.
 """
 
+import json
 from collections.abc import Callable
-from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sirenlake.functions.formats import utc_date
+from sirenlake.functions.formats import DAY, utc_date
 from sirenlake.sources.filesystem import FileSystem
 from sirenlake.sources.parquet import read_parquet
 
+_DAY_MICROS = DAY * 1_000_000
+
 
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -52,42 +54,13 @@ class DayTable(_Table):
     def read(self) -> DataFrame:
         return self._scan([self.path] if self.exists() else [])
 
-    def stored_around(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches stored on the days and within the time span of ``rows``.
-
-        This is how a job remembers all it has seen without holding it in streaming state. One row
-        per calendar day is collected to find the folders.
-        """
-        if not self.exists():
-            return self._scan([])
-        moment = F.unix_micros(self._time_column)
-        days = rows.groupBy(utc_date(self._time_column).cast("string")).agg(
-            F.min(moment), F.max(moment)
-        )
-        spans = days.collect()
-        folders = [
-            folder.path
-            for day, _, _ in spans
-            for folder in self._files.find(self.path, f"day={day}/batch=*")
-            if _batch_number(folder.path) < batch_id
-        ]
-        if not folders:
-            return self._scan([])
-        first = F.timestamp_micros(F.lit(min(first for _, first, _ in spans)))
-        last = F.timestamp_micros(F.lit(max(last for _, _, last in spans)))
-        return self._scan(folders).where(F.col(self._time_column).between(first, last))
-
 
 class _BatchFolders(_Table):
-    """One folder ``batch=<number>`` per batch, which counts once its write has completed."""
-
-    def latest_batch(self) -> int:
-        """The number of the last completed batch, -1 before the first."""
-        return max(self._completed(), default=-1)
+    """One folder ``batch=<number>`` per batch."""
 
-    def _completed(self) -> list[int]:
-        markers = self._files.find(self.path, "batch=*/_SUCCESS")
-        return sorted(_batch_number(marker.path.removesuffix("/_SUCCESS")) for marker in markers)
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch's write has completed."""
+        return self._files.exists(f"{self._folder(batch_id)}/_SUCCESS")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
@@ -95,11 +68,11 @@ class _BatchFolders(_Table):
     def _scan_batches(self, batch_ids: list[int]) -> DataFrame:
         return self._scan([self._folder(batch_id) for batch_id in batch_ids])
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, batch_id: int, *partitions: str) -> None:
         (
-            rows.select(*self.schema.names)
+            rows.select(*self.schema.names, *partitions)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(self._folder(batch_id), mode="overwrite")
+            .parquet(self._folder(batch_id), mode="overwrite", partitionBy=list(partitions))
         )
 
 
@@ -109,27 +82,11 @@ class BatchTable(_BatchFolders):
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self._write(rows, batch_id)
 
-    def read(self, through: float = inf) -> DataFrame:
-        """The rows of all batches, or of those up to the batch ``through``."""
-        return self._scan_batches([batch for batch in self._completed() if batch <= through])
-
-
-class CarryOver(_BatchFolders):
-    """The unfinished business that each batch hands to the next."""
-
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        self._write(rows, batch_id)
-
-    def read(self, before: int) -> DataFrame:
-        """What the latest batch before the batch ``before`` handed on."""
-        for batch_id in reversed(range(before)):
-            if self._files.exists(f"{self._folder(batch_id)}/_SUCCESS"):
-                return self._scan_batches([batch_id])
-        return self._scan([])
+    def read(self) -> DataFrame:
+        return self._scan([self.path] if self.exists() else [])
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that not even a repeat of the latest batch needs, for housekeeping to expire."""
-        return [self._folder(batch_id) for batch_id in self._completed()[:-2]]
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self._scan_batches([batch_id] if self.has_batch(batch_id) else [])
 
 
 class UpsertTable(_BatchFolders):
@@ -141,6 +98,7 @@ class UpsertTable(_BatchFolders):
     """
 
     FOLD_FACTOR = 8
+    _FOLD_LEVELS = 12
 
     def __init__(
         self,
@@ -164,11 +122,24 @@ class UpsertTable(_BatchFolders):
         rows = self._scan_batches(live)
         return self._merge(rows).select(*self.schema.names) if len(live) > 1 else rows
 
+    def unmerged(self, before: int) -> DataFrame:
+        """The rows that earlier batches stored, for a caller who filters before merging."""
+        return self._scan_batches(self._live(before - 1))
+
+    def latest_batch(self) -> int:
+        """The number of the last completed batch, -1 before the first. Nothing is listed."""
+        covered = 0
+        for level in reversed(range(self._FOLD_LEVELS)):
+            while self.has_batch(covered + self.FOLD_FACTOR**level - 1):
+                covered += self.FOLD_FACTOR**level
+        return covered - 1
+
     def superseded_folders(self) -> list[str]:
         """Folders that not even a repeat of the latest batch needs, for housekeeping to expire."""
         latest = self.latest_batch()
-        needed = {latest, *self._live(latest - 1)}
-        return [self._folder(batch_id) for batch_id in self._completed() if batch_id not in needed]
+        needed = {self._folder(batch_id) for batch_id in self._live(latest - 1)}
+        stored = (folder.path for folder in self._files.find(self.path, "batch=*"))
+        return [path for path in stored if path not in needed and _number_of(path) < latest]
 
     def _span(self, batch_id: int) -> int:
         """How many batches, ending with this one, its folder covers."""
@@ -186,15 +157,86 @@ class UpsertTable(_BatchFolders):
         return live
 
 
+class Ledger(UpsertTable):
+    """What a job has seen, looked up by time. This is the memory that no watermark may bound.
+
+    Folding compacts the batches, and each folder is stored by day, sorted by time, with a note of
+    the time that it spans. A lookup opens only the live folders and days that overlap its own span.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        time_column: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        super().__init__(spark, path, schema, merge)
+        self._time = time_column
+
+    def has_batch(self, batch_id: int) -> bool:
+        return self._files.exists(self._span_file(batch_id))
+
+    def stored_around(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches stored on the days and within the time spans of ``rows``.
+
+        One row per calendar day is collected to find the folders.
+        """
+        if not batch_id:
+            return self._scan([])
+        moment = F.unix_micros(self._time)
+        spans = rows.groupBy(utc_date(self._time)).agg(F.min(moment), F.max(moment)).collect()
+        return self.stored_within([span[1:] for span in spans], batch_id)
+
+    def stored_within(self, spans: list[tuple[int, int]], batch_id: int) -> DataFrame:
+        """At least what earlier batches stored within these spans of microseconds, ends included."""
+        folders = []
+        for earlier in self._live(batch_id - 1):
+            first, last = json.loads(self._files.read_text(self._span_file(earlier)))
+            overlaps = [(start, end) for start, end in spans if start <= last and first <= end]
+            for day in self._files.find(self._folder(earlier), "day=*") if overlaps else []:
+                number = _number_of(day.path)
+                if any(start // _DAY_MICROS <= number <= end // _DAY_MICROS for start, end in overlaps):
+                    folders.append(day.path)
+        if not folders:
+            return self._scan([])
+        starts, ends = zip(*spans)
+        bounds = (F.timestamp_micros(F.lit(bound)) for bound in (min(starts), max(ends)))
+        return self._scan(folders).where(F.col(self._time).between(*bounds))
+
+    def _span_file(self, batch_id: int) -> str:
+        return f"{self._folder(batch_id)}/_span.json"
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        moment, span = f"unix_micros({self._time})", Observation()
+        by_day = (
+            rows.withColumn("day", F.expr(f"({moment} - pmod({moment}, {_DAY_MICROS})) DIV {_DAY_MICROS}"))
+            .hint("rebalance", "day")
+            .observe(
+                span,
+                F.expr(f"coalesce(min({moment}), 1) AS first"),
+                F.expr(f"coalesce(max({moment}), 0) AS last"),
+            )
+        )
+        super()._write(by_day.sortWithinPartitions("day", self._time), batch_id, "day")
+        bounds = [span.get["first"], span.get["last"]]
+        self._files.publish_text(self._span_file(batch_id), json.dumps(bounds))
+
+
 def add_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """The merge of an :class:`UpsertTable` of counters: all columns but ``keys`` are summed."""
+    """The merge of an :class:`UpsertTable` of counters: all columns but ``keys`` are summed.
+
+    A key whose counters have all been taken back to zero leaves the table.
+    """
 
     def merge(rows: DataFrame) -> DataFrame:
-        counters = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
-        return rows.groupBy(*keys).agg(*counters)
+        counters = [name for name in rows.columns if name not in keys]
+        sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counters))
+        return sums.where(" OR ".join(f"{name} <> 0" for name in counters))
 
     return merge
 
 
-def _batch_number(folder: str) -> int:
+def _number_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])

@@ -5,12 +5,11 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from sirenlake.functions.literals import array_literal
 from sirenlake.schema import FEED_SCHEMA
-from sirenlake.sources.filesystem import FileSystem, literal_path, total_size
-from sirenlake.sources.parquet import read_parquet
+from sirenlake.sources.filesystem import FileInfo, FileSystem, literal_path, total_size
 from sirenlake.streaming.job import PARTITIONS_SETTING, StreamJob
 
 _BATCH_BYTES_PER_CORE = 128 << 20
@@ -59,32 +58,71 @@ def feed_from_kafka(records: DataFrame) -> DataFrame:
 
 
 def replay_feed(job: StreamJob, archive: str, batch_bytes: int | None = None) -> None:
-    """Play a stored feed through a job, in micro-batches. Calling again resumes the replay.
+    """Play a stored feed through a job, in micro-batches.
 
-    An archive's rows lie in any order. So for a job that needs the broker's order, an archive of
-    more than one batch is first cut into slices of ``received_at``, which are released one by one.
+    Calling again resumes the replay, and takes in the files that the archive has gained. Its rows
+    lie in any order, so for a job that needs the broker's order the new files are first sorted
+    into slices of ``received_at``, which are released to the job one by one.
     """
     spark = job.spark
     size, batch_bytes = total_size(spark, archive), batch_bytes or default_batch_bytes(spark)
     partitions = _partitions_for(spark, size)
-    files = FileSystem(spark, job.output_dir)
-    waiting, released = f"{job.output_dir}/replay/waiting", f"{job.output_dir}/replay/released"
-
-    has_begun = files.exists(released) or files.exists(job.checkpoint_dir)
-    if job.needs_broker_order and size > batch_bytes and not has_begun:
-        _slice_by_time(read_parquet(spark, FEED_SCHEMA, archive), ceil(size / batch_bytes), waiting)
-        files.make_folder(released)
-    if not files.exists(released):
-        limit = None if job.needs_broker_order else batch_bytes
-        source = stream_parquet(spark, FEED_SCHEMA, archive, limit)
+    if not job.needs_broker_order:
+        source = stream_parquet(spark, FEED_SCHEMA, archive, batch_bytes)
         job.drain(_on_all_cores(source, size), partitions)
         return
 
-    source = spark.readStream.schema(FEED_SCHEMA).parquet(f"{literal_path(released)}/*")
-    job.drain(source, partitions)
-    for folder in files.find(waiting, "slice=*"):
-        files.rename(folder.path, f"{released}/{folder.name.removeprefix('slice=')}")
-        job.drain(source, partitions)
+    slices = _TimeSlices(spark, f"{job.output_dir}/replay", ceil(size / batch_bytes))
+    slices.drain(stream_parquet(spark, FEED_SCHEMA, archive))
+    waiting = slices.waiting()
+    if len(waiting) > 1:
+        query = job.start(slices.released(), partitions)
+        try:
+            while len(waiting) > 1:
+                slices.release(waiting.pop(0))
+                query.processAllAvailable()
+                job.verify_order(query)
+        finally:
+            query.stop()
+    if waiting:
+        slices.release(waiting.pop())
+    job.drain(slices.released(), partitions)
+
+
+class _TimeSlices(StreamJob):
+    """Sorts the files that its checkpoint has not seen yet into ``count`` slices of equal size."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, count: int):
+        super().__init__(spark, output_dir)
+        self._count = max(count, 1)
+        self._released = f"{output_dir}/released"
+        self._files.make_folder(self._released)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(FEED_SCHEMA).parquet(f"{literal_path(self._released)}/*")
+
+    def released(self) -> DataFrame:
+        reader = self.spark.readStream.schema(FEED_SCHEMA).options(**file_source_options(None))
+        return reader.parquet(f"{literal_path(self._released)}/*")
+
+    def waiting(self) -> list[FileInfo]:
+        """The slices that are not released yet, earliest first."""
+        return self._files.find(self.output_dir, "waiting/*/slice=*")
+
+    def release(self, folder: FileInfo) -> None:
+        self._files.rename(folder.path, f"{self._released}/{folder.name.removeprefix('slice=')}")
+
+    def _writer(self, source: DataFrame) -> DataStreamWriter:
+        return source.writeStream.foreachBatch(self._process)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        # Every slice has a file for each core.
+        files = self.spark.sparkContext.defaultParallelism
+        name = F.expr(f"format_string('{batch_id:08}-%08d', spark_partition_id() DIV {files})")
+        ranged = batch.repartitionByRange(self._count * files, "received_at", "msg_id")
+        ranged.withColumn("slice", name).write.parquet(
+            f"{self.output_dir}/waiting/{batch_id:08}", mode="overwrite", partitionBy="slice"
+        )
 
 
 def _partitions_for(spark: SparkSession, size: int) -> int:
@@ -97,12 +135,3 @@ def _on_all_cores(feed: DataFrame, size: int) -> DataFrame:
     """Spread a feed too small to give each core a split; decoding costs far more than moving it."""
     cores = feed.sparkSession.sparkContext.defaultParallelism
     return feed.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else feed
-
-
-def _slice_by_time(feed: DataFrame, slices: int, folder: str) -> None:
-    moment = F.unix_micros("received_at")
-    fractions = [number / slices for number in range(1, slices)]
-    bounds = feed.agg(F.percentile_approx(moment, fractions)).first()[0] or [0]
-    number = F.size(F.filter(array_literal(bounds, "bigint"), lambda bound: bound < moment))
-    sliced = feed.withColumn("slice", F.lpad(number.cast("string"), 8, "0"))
-    sliced.hint("rebalance", "slice").write.parquet(folder, mode="overwrite", partitionBy="slice")

@@ -1,8 +1,9 @@
 """Per-borough figures in windows of event time.
 
-An incident reports the same event in several messages. Streaming state remembers the events of
-the open windows, so that each is counted once, and the watermark releases it. Every batch adds
-its new events to the stored windows, which are therefore up to date while they are still open.
+An incident reports the same event in several messages, and each event is counted once. The hourly
+counts remember the events of their open windows in streaming state, which the watermark releases.
+The slow rate remembers them in a ledger, and so takes messages in any order. Every batch adds its
+new events to the stored windows, which are therefore up to date while they are still open.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,8 @@ from sirenlake.operators.cleaning import KEY_COLUMNS, is_clean
 from sirenlake.operators.messages import usable_messages
 from sirenlake.schema import EVENT_ID
 from sirenlake.streaming.clock import SETTLED_SECONDS, is_timely
-from sirenlake.streaming.job import StreamJob
-from sirenlake.streaming.sinks import UpsertTable, add_up
+from sirenlake.streaming.job import StreamJob, cached
+from sirenlake.streaming.sinks import Ledger, UpsertTable, add_up
 
 WATERMARK_DELAY = f"{SETTLED_SECONDS} seconds"
 
@@ -73,10 +74,14 @@ class HourlyCountsJob(StreamJob):
 class SlidingSlowRateJob(StreamJob):
     """Each borough's responses over 60 minutes of arrivals, every 15 minutes."""
 
-    needs_broker_order = True
-
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
+        self._responses = Ledger(
+            spark,
+            f"{output_dir}/responses",
+            f"{EVENT_ID} string, boro_nm string, response_seconds long, arrived_at timestamp",
+            "arrived_at",
+        )
         self.totals = UpsertTable(
             spark,
             f"{output_dir}/windows",
@@ -104,13 +109,19 @@ class SlidingSlowRateJob(StreamJob):
             .selectExpr(
                 EVENT_ID, "boro_nm", "response_seconds", "timestamp_seconds(arrived) AS arrived_at"
             )
-            .withWatermark("arrived_at", WATERMARK_DELAY)
         )
-        new_responses = first_sightings(arrivals, *arrivals.columns).select(
-            F.window("arrived_at", "60 minutes", "15 minutes")["start"].alias("window_start"),
-            "boro_nm",
-            F.expr("1L AS responses"),
-            F.col("response_seconds").alias("seconds"),
-            slow_flag("response_seconds").cast("long").alias("slow"),
-        )
-        return new_responses.writeStream.outputMode("update").foreachBatch(self.totals.upsert)
+        return arrivals.writeStream.foreachBatch(self._process)
+
+    def _process(self, arrivals: DataFrame, batch_id: int) -> None:
+        with cached(arrivals.distinct()) as responses:
+            stored = self._responses.stored_around(responses, batch_id)
+            new = responses.join(stored, responses.columns, "left_anti")
+            self._responses.upsert(new, batch_id)
+            windows = new.select(
+                F.window("arrived_at", "60 minutes", "15 minutes")["start"].alias("window_start"),
+                "boro_nm",
+                F.expr("1L AS responses"),
+                F.col("response_seconds").alias("seconds"),
+                slow_flag("response_seconds").cast("long").alias("slow"),
+            )
+            self.totals.upsert(windows, batch_id)

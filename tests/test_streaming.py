@@ -3,17 +3,20 @@
 import json
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sirenlake.concurrency import concurrently
 from sirenlake.models.dataset import slow_examples
 from sirenlake.models.response import SlowResponseModel
 from sirenlake.operators.cleaning import clean
-from sirenlake.operators.messages import decode
-from sirenlake.plans.live.queries import stream_csv_folder
+from sirenlake.operators.messages import STAGE_TIMESTAMPS, decode
+from sirenlake.plans.live import queries
+from sirenlake.plans.live.jobs import publish_feed
 from sirenlake.schema import FEED_SCHEMA, INCIDENT_SCHEMA
 from sirenlake.sources.tables import read_raw_incidents, table_path
 from sirenlake.streaming import sinks
@@ -22,10 +25,11 @@ from sirenlake.streaming.bursts import CallBurstsJob
 from sirenlake.streaming.cleaning import CleaningJob, FolderLoadJob
 from sirenlake.streaming.incidents import CurrentIncidentsJob
 from sirenlake.streaming.ingest import FeedHealthJob, IngestJob, PredictionJob
-from sirenlake.streaming.job import PARTITIONS_SETTING
+from sirenlake.streaming.job import PARTITIONS_SETTING, DisorderError
 from sirenlake.streaming.sources import feed_from_kafka, replay_feed, stream_parquet
+from sirenlake.streaming.summary import ResponseSummaryJob
 from sirenlake.streaming.windows import HourlyCountsJob, SlidingSlowRateJob
-from tests.comparison import assert_matches_spec, assert_same_table
+from tests.comparison import assert_matches_spec, assert_same_table, spec_rows
 from tests.records import arrow_table, at, frame_of, incident, message, stamp
 
 HOUR = 3600
@@ -38,6 +42,7 @@ JOBS = {
     "stream_feed_ingest": IngestJob,
     "stream_feed_health": FeedHealthJob,
     "stream_incident_upsert": CurrentIncidentsJob,
+    "stream_response_summary": ResponseSummaryJob,
 }
 
 
@@ -95,6 +100,8 @@ def troubled_runs(spark, awkward_tables, tmp_path_factory):
 
     def run(name, folder):
         rig = Rig(spark, folder, JOBS[name])
+        if name == "stream_response_summary":
+            rig.job().load_history(read_raw_incidents(spark, awkward_tables))
         ordered = feed.sort_by("received_at") if JOBS[name].needs_broker_order else feed
         for number, rows in enumerate(slices(ordered, 5)):
             rig.put(rows)
@@ -102,8 +109,8 @@ def troubled_runs(spark, awkward_tables, tmp_path_factory):
                 with pytest.raises(StreamingQueryException, match="crashed"):
                     crashing_after_its_first_write(rig.job()).drain(rig.source())
             rig.run()
-        if name == "stream_overdue_alerts":
-            rig.job().finish()
+            if name == "stream_overdue_alerts":
+                rig.job().finish()
         return rig.job().read()
 
     with ThreadPoolExecutor(len(JOBS)) as pool:
@@ -124,6 +131,29 @@ def test_an_unordered_archive_is_replayed_in_slices_of_time(spark, awkward_table
     assert job.counts.latest_batch() >= 4
 
 
+@pytest.mark.parametrize("batch_bytes", [2000, None])
+def test_files_that_an_archive_gains_count_once(spark, tmp_path, batch_bytes):
+    def counted(name, column):
+        (tmp_path / name).mkdir()
+        rig = Rig(spark, tmp_path / name, JOBS[name])
+        for numbers in (range(50), range(50, 100)):
+            rig.put([message(n, n * 600 + 700, incident(n, n * 600)) for n in reversed(numbers)])
+            replay_feed(rig.job(), str(rig.inbox), batch_bytes)
+        return rig.job().read().selectExpr(f"sum({column})").first()[0]
+
+    measures = zip(JOBS, ["incidents", "responses / 4", "incidents", "1"])
+    assert concurrently(spark, lambda pair: counted(*pair), measures) == [100] * 4
+
+
+def test_messages_for_closed_windows_stop_the_counts_for_good(spark, tmp_path):
+    rig = Rig(spark, tmp_path, HourlyCountsJob)
+    rig.deliver([message(1, 50 * HOUR, incident(1, entered=50 * HOUR))])
+    rig.put([message(2, 0, incident(2))])
+    for _ in range(2):
+        with pytest.raises(DisorderError, match="out of the order"):
+            rig.run()
+
+
 def test_a_small_archive_gets_few_state_partitions(spark, configure, awkward_tables, tmp_path):
     configure(PARTITIONS_SETTING, 5000)
     job = HourlyCountsJob(spark, str(tmp_path))
@@ -158,6 +188,52 @@ def test_each_dispatch_is_predicted_once(spark, awkward_tables, tmp_path):
     assert len(predictions["msg_id"].unique()) == predictions.num_rows > 0
 
 
+def test_outcomes_meet_their_predictions_and_a_restart_trains_nothing(
+    spark, awkward_tables, tmp_path
+):
+    tables = tmp_path / "tables"
+    (feed := Path(table_path(tables, "incident_feed"))).mkdir(parents=True)
+    history = Path(shutil.copy(table_path(awkward_tables, "raw_incidents"), tables))
+    for number, rows in enumerate(slices(pq.read_table(f"{awkward_tables}/{feed.name}"), 2)):
+        pq.write_table(rows, feed / f"{number}.parquet")
+        predictions, matches = concurrently(
+            spark,
+            lambda query: query(spark, str(tables), str(tmp_path)).toArrow().to_pylist(),
+            [queries.stream_slow_prediction, queries.stream_prediction_outcomes],
+        )
+        history.unlink(missing_ok=True)
+
+    scored, forecasts, outcomes = {row["msg_id"]: row for row in predictions}, {}, {}
+    messages = spec_rows("usable_messages", awkward_tables)
+    for row in sorted(messages, key=itemgetter("received_at", "msg_id")):
+        dispatch = row["cad_evnt_id"], row["dispatched_at"]
+        if row["msg_id"] in scored:
+            forecasts.setdefault(dispatch, scored[row["msg_id"]])
+        if 0 < (row["seconds"] or 0) < 7200:
+            outcomes[dispatch] = row["seconds"]
+    assert len(matches) == len(forecasts.keys() & outcomes.keys()) > 0
+    for row in matches:
+        dispatch = row["cad_evnt_id"], row["dispatched_at"].replace(tzinfo=None)
+        forecast = itemgetter("msg_id", "boro_nm", "probability", "prediction")
+        assert forecast(row) == pytest.approx(forecast(forecasts[dispatch]), abs=1e-6)
+        assert row["response_seconds"] == outcomes[dispatch]
+        assert row["slow_response"] == (outcomes[dispatch] > 600)
+    days = pq.read_table(tmp_path / "outcomes" / "daily_accuracy").to_pylist()
+    hits = sum(row["prediction"] == row["slow_response"] for row in matches)
+    assert sum(day["matches"] * day["accuracy"] for day in days) == pytest.approx(hits)
+
+
+def test_history_becomes_a_feed_that_the_live_jobs_accept(spark, awkward_tables, tmp_path):
+    records = [incident(" "), incident(1), incident(2, **dict.fromkeys(STAGE_TIMESTAMPS, "?"))]
+    feed_dir = table_path(tmp_path, "incident_feed")
+    assert publish_feed(frame_of(spark, "raw_incidents", records), feed_dir)[1:] == (4, 2)
+
+    published = queries.publish_history_feed(spark, awkward_tables, str(tmp_path))
+    assert_matches_spec(published.drop("msg_id"), "history_messages", awkward_tables)
+    ingested = queries.stream_feed_ingest(spark, str(tmp_path))
+    assert ingested.groupBy("status").count().collect() == [("ok", published.count())]
+
+
 def test_cleaning_resumes_after_a_batch_that_was_not_committed(spark, awkward_tables, tmp_path):
     rig = Rig(spark, tmp_path, CleaningJob, schema=INCIDENT_SCHEMA)
     first, second, third = slices(pq.read_table(table_path(awkward_tables, "raw_incidents")), 3)
@@ -171,7 +247,7 @@ def test_cleaning_resumes_after_a_batch_that_was_not_committed(spark, awkward_ta
 
 def test_files_that_land_again_are_not_loaded_again(spark, awkward_tables, tmp_path):
     for _ in range(2):
-        load_log = stream_csv_folder(spark, awkward_tables, str(tmp_path))
+        load_log = queries.stream_csv_folder(spark, awkward_tables, str(tmp_path))
     assert_matches_spec(load_log, "stream_csv_folder", awkward_tables)
     table = FolderLoadJob(spark, f"{tmp_path}/folder_load").clean_table.read()
     assert_matches_spec(table, "csv_to_clean_table", awkward_tables)
@@ -208,9 +284,10 @@ def test_alerts_are_raised_when_due_and_only_once(spark, tmp_path):
     rig.job().finish()
     rig.deliver([message(8, 2 * day, dispatch("unfinished", day))])
     assert rig.result() == [overdue, ("unfinished", at(day), "NORTH", at(day + 600))]
+    assert [row.change for row in spark.read.parquet(rig.job().alerts.path).collect()] == [1, 1]
 
 
-def test_a_delayed_call_joins_two_bursts_which_are_then_let_go(spark, tmp_path):
+def test_a_delayed_call_joins_two_bursts(spark, tmp_path):
     def call(number, entered, received=None):
         return message(number, received or entered, incident(number, add_ts=stamp(entered)))
 
@@ -219,26 +296,23 @@ def test_a_delayed_call_joins_two_bursts_which_are_then_let_go(spark, tmp_path):
     assert [row[2:] for row in rig.result()] == [(at(0), at(100), 2), (at(3700), at(3800), 2)]
 
     rig.deliver([call(5, 1900, received=1900 + 2 * HOUR)])
-    assert rig.job().finished.read().isEmpty()
     rig.deliver([call(6, 9 * HOUR)])
     assert [row[2:] for row in rig.result()] == [(at(0), at(3800), 5)]
-    assert rig.job().finished.read().count() == 1
 
 
-def test_an_endless_burst_is_carried_as_one_row_and_counted_exactly(spark, tmp_path):
+def test_an_endless_burst_is_not_rewritten_and_is_counted_exactly(spark, tmp_path):
     def calls(numbers):
         return [message(n, n * 600, incident(n % 100, entered=n * 600)) for n in numbers]
 
     rig = Rig(spark, tmp_path, CallBurstsJob)
     rig.deliver(calls(range(60)))
     rig.deliver(calls(range(60, 160)))
-    assert rig.job().ongoing.read(before=2).count() == 1
     burst = ("5000", "5000", at(0), at(159 * 600), 100)
     assert rig.result() == [burst]
 
     rig.deliver(calls([300]))
+    assert spark.read.parquet(f"{rig.job().bursts.path}/batch=2").count() == 1
     assert rig.result() == [burst]
-    assert rig.job().finished.read().count() == 1
 
 
 def test_an_upsert_table_folds_its_batches(spark, tmp_path, monkeypatch):
@@ -252,13 +326,19 @@ def test_an_upsert_table_folds_its_batches(spark, tmp_path, monkeypatch):
     assert {path.name for path in tmp_path.iterdir()} == {"batch=7", "batch=8"}
 
 
-def test_a_carry_over_keeps_what_a_repeated_batch_needs(spark, tmp_path):
-    table = sinks.CarryOver(spark, str(tmp_path), "id long")
-    assert table.read(before=0).isEmpty()
-    for batch_id in (0, 2, 4):
-        table.save(spark.range(batch_id + 1), batch_id)
-    expire(table)
-    assert [table.read(before=batch_id).count() for batch_id in (2, 4, 6)] == [0, 3, 5]
+def test_a_lookup_opens_no_more_files_as_the_day_goes_on(spark, tmp_path):
+    def receipts(*minutes):
+        return spark.createDataFrame([(minute, at(minute * 60)) for minute in minutes], ledger.schema)
+
+    ledger = sinks.Ledger(spark, str(tmp_path), "id long, received_at timestamp", "received_at")
+    for batch_id in range(19):
+        ledger.upsert(receipts(batch_id), batch_id)
+        if batch_id in (2, 7, 14, 18):
+            expire(ledger)
+            recent = ledger.stored_around(receipts(batch_id, batch_id + 1), batch_id + 1)
+            assert ([row.id for row in recent.collect()], len(recent.inputFiles())) == ([batch_id], 1)
+    whole_day = ledger.stored_around(receipts(0, 600), 19)
+    assert (whole_day.count(), len(whole_day.inputFiles())) == (19, 5)
 
 
 def test_payloads_are_judged_as_a_strict_json_parser_would(spark):
