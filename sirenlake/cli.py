@@ -10,19 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 from sirenlake.models.response import SlowResponseModel
 from sirenlake.operators.headers import describe_columns, tidy_column_names
 from sirenlake.operators.profiling import blank_profile
-from sirenlake.plans.exports.jobs import clean_csv_folder, report_on_raw_folder
+from sirenlake.plans.cleaning.jobs import RESPONSE_REPORTS, SavedCleanTable
+from sirenlake.plans.exports.jobs import (
+    clean_csv_folder,
+    clean_csv_folder_by_name,
+    report_on_raw_folder,
+)
 from sirenlake.plans.registry import TOPICS, all_queries, queries_of
 from sirenlake.schema import FEED_SCHEMA, INCIDENT_SCHEMA
 from sirenlake.session import build_session
 from sirenlake.sources.catalog import bind_raw_folder, use_database
 from sirenlake.sources.csv_exports import read_csv_by_header
-from sirenlake.sources.landing import landing_report, upload_files
+from sirenlake.sources.landing import landing_report
+from sirenlake.sources.parquet import read_parquet
+from sirenlake.sources.upload import list_folder, upload_files
 from sirenlake.streaming.alerts import OverdueAlertsJob
 from sirenlake.streaming.bursts import CallBurstsJob
 from sirenlake.streaming.cleaning import CleaningJob, FolderLoadJob, watch_csv_folder
 from sirenlake.streaming.incidents import CurrentIncidentsJob
 from sirenlake.streaming.ingest import FeedHealthJob, IngestJob, PredictionJob
-from sirenlake.streaming.sources import default_batch_bytes, stream_kafka, stream_parquet
+from sirenlake.streaming.outcomes import PredictionOutcomesJob
+from sirenlake.streaming.sources import (
+    default_batch_bytes,
+    replay_feed,
+    stream_kafka,
+    stream_parquet,
+)
+from sirenlake.streaming.summary import ResponseSummaryJob
 from sirenlake.streaming.windows import HourlyCountsJob, SlidingSlowRateJob
 
 STREAM_JOBS = {
@@ -36,6 +50,8 @@ STREAM_JOBS = {
     "bursts": CallBurstsJob,
     "alerts": OverdueAlertsJob,
     "predictions": PredictionJob,
+    "outcomes": PredictionOutcomesJob,
+    "summary": ResponseSummaryJob,
 }
 
 
@@ -76,20 +92,38 @@ def _inspect(args: Namespace) -> None:
 
 
 def _land(args: Namespace) -> None:
-    """Put CSV exports into the raw folder and list what it holds."""
+    """Copy files into the raw folder, byte for byte, and list what it holds."""
     spark = _session(args)
     upload_files(spark, args.source, args.raw)
-    _show(landing_report(spark, args.raw), args)
+    _show(list_folder(spark, args.raw).orderBy("file_name"), args)
+
+
+def _files(args: Namespace) -> None:
+    """List the files of a folder with their sizes, without reading them."""
+    _show(list_folder(_session(args), args.folder).orderBy("file_name"), args)
 
 
 def _clean(args: Namespace) -> None:
     """Turn a folder of CSV exports into the clean table and its reports."""
     spark = _session(args)
-    run = clean_csv_folder(spark, args.raw, args.output)
-    for frame in map(spark.sql, args.sql) if args.sql else run.reports.values():
+    if args.by_name:
+        reports = [clean_csv_folder_by_name(spark, args.raw, args.output).layouts]
+    else:
+        reports = clean_csv_folder(spark, args.raw, args.output).reports.values()
+    for frame in map(spark.sql, args.sql) if args.sql else reports:
         _show(frame, args)
 
 
+def _report(args: Namespace) -> None:
+    """Run the response reports, or SQL, on a saved clean table without rebuilding it."""
+    table = SavedCleanTable(_session(args), args.table)
+    table.overview()
+    for name in args.name or ([] if args.sql else RESPONSE_REPORTS):
+        _show(table.report(name), args)
+    for statement in args.sql or []:
+        _show(table.sql(statement), args)
+
+
 def _warehouse(args: Namespace) -> None:
     """Bind a raw folder as the table `incidents` and run the standing reports, or SQL, on it."""
     spark = _session(args)
@@ -105,27 +139,36 @@ def _warehouse(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Run a live job. It resumes from the checkpoint in its output folder."""
     job_type = STREAM_JOBS[args.job]
-    if (job_type is PredictionJob) != bool(args.model):
-        raise SystemExit("--model goes with the predictions job, and only with it")
-    if args.kafka and job_type in (CleaningJob, FolderLoadJob):
+    if (job_type in (PredictionJob, PredictionOutcomesJob)) != bool(args.model):
+        raise SystemExit("--model goes with the predictions and outcomes jobs, and only with them")
+    if (job_type is ResponseSummaryJob) != bool(args.history):
+        raise SystemExit("--history goes with the summary job, and only with it")
+    reads_feed = job_type not in (CleaningJob, FolderLoadJob)
+    if args.kafka and not reads_feed:
         raise SystemExit(f"the {args.job} job reads a folder, not the broker")
 
     spark = _session(args)
-    if args.kafka:
-        source = stream_kafka(spark, dict(option.split("=", 1) for option in args.kafka))
-    elif job_type is FolderLoadJob:
-        source = watch_csv_folder(spark, args.source)
-    else:
-        schema = INCIDENT_SCHEMA if job_type is CleaningJob else FEED_SCHEMA
-        source = stream_parquet(spark, schema, args.source, default_batch_bytes(spark))
-
     model = [SlowResponseModel.load(spark, args.model)] if args.model else []
     job = job_type(spark, args.output, *model)
+    if args.history and not job.has_history():
+        job.load_history(read_parquet(spark, INCIDENT_SCHEMA, args.history))
+
     if args.every:
-        job.start(source, processingTime=args.every).awaitTermination()
+        job.supervise(job.start(_stream_source(spark, args), processingTime=args.every))
+    elif reads_feed and args.source:
+        replay_feed(job, args.source)
     else:
-        job.drain(source)
-        _show(job.read(), args)
+        job.drain(_stream_source(spark, args))
+    _show(job.read(), args)
+
+
+def _stream_source(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.kafka:
+        return stream_kafka(spark, dict(option.split("=", 1) for option in args.kafka))
+    if STREAM_JOBS[args.job] is FolderLoadJob:
+        return watch_csv_folder(spark, args.source)
+    schema = INCIDENT_SCHEMA if STREAM_JOBS[args.job] is CleaningJob else FEED_SCHEMA
+    return stream_parquet(spark, schema, args.source, default_batch_bytes(spark))
 
 
 def _session(args: Namespace) -> SparkSession:
@@ -161,13 +204,21 @@ def _parser() -> ArgumentParser:
     add("inspect", _inspect).add_argument("path", help="a CSV file or a folder of them")
 
     land = add("land", _land)
-    land.add_argument("source", help="a CSV file or a folder of them")
+    land.add_argument("source", help="a file or a folder of them")
     land.add_argument("--raw", required=True, help="the lake's raw folder")
 
+    add("files", _files).add_argument("folder", help="any existing folder")
+
     clean = add("clean", _clean)
     clean.add_argument("--raw", required=True, help="folder with the CSV exports")
     clean.add_argument("--output", required=True, help="folder for the table and the reports")
     clean.add_argument("--sql", action="append", help="statement on the view clean_incidents")
+    clean.add_argument("--by-name", action="store_true", help="find columns by each file's header")
+
+    report = add("report", _report)
+    report.add_argument("table", help="folder of the clean table")
+    report.add_argument("--name", action="append", choices=RESPONSE_REPORTS, help="one report")
+    report.add_argument("--sql", action="append", help="statement on the view incidents")
 
     warehouse = add("warehouse", _warehouse)
     warehouse.add_argument("--raw", required=True, help="folder with the CSV exports")
@@ -181,5 +232,6 @@ def _parser() -> ArgumentParser:
     source.add_argument("--kafka", action="append", metavar="KEY=VALUE", help="connector option")
     stream.add_argument("--output", required=True, help="folder for tables and checkpoint")
     stream.add_argument("--model", help="folder of a saved classifier")
+    stream.add_argument("--history", help="raw incidents that the summary starts from")
     stream.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
     return parser

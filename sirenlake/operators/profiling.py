@@ -119,3 +119,20 @@ def code_name_conflicts(
             F.expr("sum(rows) - max(rows) AS conflicting_rows"),
         )
     )
+
+
+def column_profile(frame: DataFrame) -> DataFrame:
+    """One row per text column: its place and type, its null and empty values, and the longest."""
+    columns = (
+        F.struct(
+            F.lit(field.name.lower()).alias("column_name"),
+            F.lit(ordinal).alias("ordinal"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.expr("count(*) AS total_rows"),
+            F.expr(f"count_if({quoted(field.name)} IS NULL) AS null_rows"),
+            F.expr(f"count_if({quoted(field.name)} = '') AS empty_rows"),
+            F.expr(f"max(length({quoted(field.name)})) AS max_length"),
+        )
+        for ordinal, field in enumerate(frame.schema, start=1)
+    )
+    return frame.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.missing import is_empty, none_null
 from sirenlake.functions.names import quoted
+from sirenlake.operators.measures import as_measures
 from sirenlake.operators.profiling import SCORECARD_COLUMNS
 from sirenlake.sources.scratch import stage
 
@@ -59,18 +60,9 @@ def standing_reports(raw: DataFrame) -> DataFrame:
         "missing_arrival": "null_arrival",
     }
     return (
-        _report("borough", boroughs, F.col("boro_nm"), {"total_incidents": "rows"})
-        .union(_report("top_types", types, F.col("typ_desc"), {"frequency": "rows"}))
-        .union(_report("hour", hours, F.col("hour_of_day"), {"incidents": "rows"}))
-        .union(_report("quality", totals, F.lit("all"), quality))
-        .union(_report("arrival", boroughs, F.col("boro_nm"), arrival))
-    )
-
-
-def _report(name: str, groups: DataFrame, key: Column, measures: dict[str, str]) -> DataFrame:
-    entries = ", ".join(f"'{measure}', {amount}" for measure, amount in measures.items())
-    return groups.select(
-        F.lit(name).alias("report"),
-        key.alias("group_key"),
-        F.expr(f"explode(map({entries})) AS (measure, amount)"),
+        as_measures("borough", boroughs, F.col("boro_nm"), {"total_incidents": "rows"})
+        .union(as_measures("top_types", types, F.col("typ_desc"), {"frequency": "rows"}))
+        .union(as_measures("hour", hours, F.col("hour_of_day"), {"incidents": "rows"}))
+        .union(as_measures("quality", totals, F.lit("all"), quality))
+        .union(as_measures("arrival", boroughs, F.col("boro_nm"), arrival))
     )

@@ -1,11 +1,25 @@
-"""Storing the two outcomes of cleaning: the clean table and the quarantine."""
+"""Storing the two outcomes of cleaning, and answering questions from the stored clean table."""
 
-from pyspark.sql import DataFrame, Observation
+import logging
+
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlake.operators import response
 from sirenlake.operators.cleaning import is_clean, rejection_reason, with_response_seconds
+from sirenlake.operators.measures import as_measures
+from sirenlake.schema import CLEAN_SCHEMA
+from sirenlake.sources.filesystem import FileSystem, literal_path
 from sirenlake.sources.parquet import WrittenTable, verify_count, write_verified
 
+log = logging.getLogger(__name__)
+
+RESPONSE_REPORTS = {
+    "borough": response.by_borough,
+    "hour": response.by_hour,
+    "label": response.label_balance,
+}
+PREVIEW_ROWS = 5
 CLEAN_VIEW = "clean_incidents"
 
 
@@ -30,3 +44,37 @@ def write_quarantine(raw: DataFrame, path: str) -> WrittenTable:
     counts = tally.get
     verify_count("kept and rejected rows", counts["rows"], found=counts["kept"] + table.rows)
     return table
+
+
+class SavedCleanTable:
+    """A clean table that an earlier job saved. It is only read, and a missing one is an error."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if not FileSystem(spark, path).exists(path):
+            raise FileNotFoundError(f"there is no clean table in {path}")
+        self.rows = spark.read.parquet(literal_path(path)).select(*CLEAN_SCHEMA.names)
+
+    def overview(self) -> tuple[int, list[Row]]:
+        """Log and return the number of rows and a few of them, untruncated."""
+        count, first = self.rows.count(), self.rows.take(PREVIEW_ROWS)
+        log.info("the clean table has %d rows, among them %s", count, first)
+        return count, first
+
+    def report(self, name: str) -> DataFrame:
+        return RESPONSE_REPORTS[name](self.rows)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement in which the table is called ``incidents``."""
+        self.rows.createOrReplaceTempView("incidents")
+        return self.rows.sparkSession.sql(statement)
+
+    def standing_figures(self) -> DataFrame:
+        """The row count and all reports as ``report``, ``group_key``, ``measure``, ``amount``."""
+        total = self.rows.groupBy().count()
+        figures = as_measures("table", total, F.lit("all"), {"count": "double(count)"})
+        for name in RESPONSE_REPORTS:
+            key, *measures = (report := self.report(name)).columns
+            group = F.expr(f"coalesce(string({key}), 'unknown')")
+            amounts = {measure: f"double({measure})" for measure in measures}
+            figures = figures.union(as_measures(name, report, group, amounts))
+        return figures

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sirenlake.functions.response import minutes_of
 from sirenlake.operators import cleaning
-from sirenlake.plans.cleaning.jobs import publish_clean_table, write_quarantine
+from sirenlake.plans.cleaning.jobs import SavedCleanTable, publish_clean_table, write_quarantine
 from sirenlake.schema import EVENT_ID, FEATURE_COLUMNS
+from sirenlake.sources.filesystem import FileSystem
 from sirenlake.sources.scratch import scratch_folder
 from sirenlake.sources.tables import read_raw_incidents
 
@@ -19,6 +20,18 @@ def clean_incidents(
     return publish_clean_table(rows, f"{lake}/clean").frame
 
 
+def query_saved_clean_table(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer the response reports from the saved clean table, which only a first call builds."""
+    path = f"{output_dir or scratch_folder(spark)}/clean"
+    if not FileSystem(spark, path).exists(f"{path}/_SUCCESS"):
+        publish_clean_table(cleaning.clean(read_raw_incidents(spark, tables_dir)), path)
+    table = SavedCleanTable(spark, path)
+    table.overview()
+    return table.standing_figures()
+
+
 def quarantine_rejected_rows(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:

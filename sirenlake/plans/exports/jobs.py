@@ -16,7 +16,7 @@ from sirenlake.plans.cleaning.jobs import publish_clean_table
 from sirenlake.schema import INCIDENT_COLUMNS
 from sirenlake.session import smoke_check
 from sirenlake.sources.catalog import bind_raw_folder, use_database
-from sirenlake.sources.csv_exports import read_csv_records
+from sirenlake.sources.csv_exports import NamedRecords, read_csv_by_name, read_csv_records
 from sirenlake.sources.delimited import split_lines
 from sirenlake.sources.parquet import read_parquet, verify_count
 from sirenlake.sources.splits import read_lines, without_headers
@@ -61,12 +61,27 @@ def clean_csv_folder(spark: SparkSession, raw_dir: str, output_dir: str) -> Clea
     )
     for names in sorted(run.headers):
         if deviating := {n: e for n, e in zip(names, INCIDENT_COLUMNS) if n.lower() != e}:
-            log.info("header names read by position instead: %s", deviating)
+            log.warning("header names read by position instead: %s", deviating)
     log.info("blank values per column: %s", run.blank_counts)
     log.info("rows before, during and after cleaning: %s", run.row_counts)
     return run
 
 
+def clean_csv_folder_by_name(spark: SparkSession, raw_dir: str, output_dir: str) -> NamedRecords:
+    """Clean CSV files whose layouts differ, finding each file's columns by its header.
+
+    The clean rows, with their ``file_name``, overwrite ``clean`` in ``output_dir``. Each file's
+    absent, unknown and doubled header names overwrite ``reports/layouts``.
+    """
+    records, layouts = read_csv_by_name(spark, raw_dir)
+    table = publish_clean_table(cleaning.clean(records), f"{output_dir}/clean")
+    path, tally = f"{output_dir}/reports/layouts", Observation()
+    deviating = F.expr("count_if(size(concat(absent, unknown, doubled)) > 0) AS files")
+    layouts.observe(tally, deviating).write.mode("overwrite").parquet(path)
+    log.info("%d clean rows; %d headers deviate, see %s", table.rows, tally.get["files"], path)
+    return NamedRecords(table.frame, read_parquet(spark, layouts.schema, path))
+
+
 def report_on_raw_folder(
     spark: SparkSession, raw_dir: str, database: str, database_dir: str | None = None
 ) -> DataFrame:

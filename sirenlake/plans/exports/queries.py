@@ -8,7 +8,9 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenlake.operators.headers import header_schema
+from sirenlake.operators.profiling import column_profile
 from sirenlake.plans.exports import jobs
+from sirenlake.sources.catalog import bind_raw_folder, use_database
 from sirenlake.sources.csv_exports import read_csv_by_header, read_csv_exports
 from sirenlake.sources.delimited import read_delimited
 from sirenlake.sources.landing import land_files, landing_report, with_file_ids, with_file_names
@@ -56,13 +58,34 @@ def csv_to_clean_table(
     return jobs.clean_csv_folder(spark, f"{lake}/raw", lake).table
 
 
+def clean_by_header_name(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Clean exports whose layouts differ, finding each file's columns by their header names."""
+    lake = _land(spark, tables_dir, output_dir)
+    return with_file_ids(jobs.clean_csv_folder_by_name(spark, f"{lake}/raw", lake).records)
+
+
 def external_table_reports(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bind the raw folder as an external table and run the five standing reports on it."""
     lake = _land(spark, tables_dir, output_dir)
-    database = f"dispatch_{sha256(lake.encode()).hexdigest()[:12]}"
-    return jobs.report_on_raw_folder(spark, f"{lake}/raw", database, f"{lake}/database")
+    return jobs.report_on_raw_folder(spark, f"{lake}/raw", _database_of(lake), f"{lake}/database")
+
+
+def shared_catalog_table(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the raw folder in the catalog, and profile its 18 columns from another session.
+
+    The name is bound before the files land, and the other session registers nothing.
+    """
+    lake = output_dir or scratch_folder(spark)
+    use_database(spark, _database_of(lake), f"{lake}/database")
+    bind_raw_folder(spark, f"{lake}/raw")
+    _land(spark, tables_dir, lake)
+    return column_profile(spark.newSession().table(f"{_database_of(lake)}.incidents"))
 
 
 def reader_disagreement(
@@ -82,3 +105,7 @@ def _land(spark: SparkSession, tables_dir: str, output_dir: str | None) -> str:
     lake = output_dir or scratch_folder(spark)
     land_files(with_file_names(read_table(spark, tables_dir, "export_lines")), f"{lake}/raw")
     return lake
+
+
+def _database_of(lake: str) -> str:
+    return f"dispatch_{sha256(lake.encode()).hexdigest()[:12]}"

@@ -3,9 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenlake.functions.names import quoted
-from sirenlake.sources.delimited import split_lines
-from sirenlake.sources.filesystem import FileSystem
-from sirenlake.sources.splits import positioned_scan, without_headers
+from sirenlake.schema import INCIDENT_COLUMNS
+from sirenlake.sources.filesystem import FileSystem, literal_path
+
+# Reading the path, unlike the table, lists the folder anew for every query. Only a file's first
+# split holds its header, so only those splits are numbered; the others are not shuffled.
+_VIEW = r"""
+SELECT {columns}
+FROM (
+    SELECT {pieces}, row_number() OVER (PARTITION BY file_path ORDER BY position) AS line_no
+    FROM (
+        SELECT _metadata.file_path, monotonically_increasing_id() AS position, {split}
+        FROM text.{folder} WITH (lineSep = '\n')
+        WHERE _metadata.file_block_start = 0
+    )
+)
+WHERE line_no > 1
+UNION ALL
+SELECT {pieces}
+FROM (SELECT {split} FROM text.{folder} WITH (lineSep = '\n') WHERE _metadata.file_block_start > 0)
+"""
 
 
 def use_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -22,21 +39,30 @@ def bind_raw_folder(spark: SparkSession, raw_dir: str, name: str = "incidents")
     """Make the raw folder readable under ``name`` as the 18 string columns, blind to quotes.
 
     The files are registered in place, if they are not yet, as the external text table
-    ``<name>_lines`` of the current database. ``name`` is a session view of that table, which
-    skips each file's first line and splits the others. Bind again to see newly landed files.
+    ``<name>_lines`` of the current database. ``name`` is a permanent view beside it, which skips
+    each file's first line and splits the others. Every session that shares the catalog can query
+    it, and sees the files that have landed by then. Dropping either leaves the files alone.
     """
     files = FileSystem(spark, raw_dir)
     location = files.qualified(raw_dir)
-    table = f"{quoted(spark.catalog.currentDatabase())}.{quoted(f'{name}_lines')}"
+    files.make_folder(location)
+    database = quoted(spark.catalog.currentDatabase())
+    table = f"{database}.{quoted(f'{name}_lines')}"
     spark.sql(
         f"CREATE EXTERNAL TABLE IF NOT EXISTS {table} (line_text STRING)"
-        r" USING text OPTIONS (lineSep '\n') LOCATION :location",
+        r" USING text OPTIONS (lineSep '\n', __globPaths__ false) LOCATION :location",
         {"location": location},
     )
     details = {row.col_name: row.data_type for row in spark.sql(f"DESC EXTENDED {table}").collect()}
     if files.qualified(details["Location"]) != location:
         raise ValueError(f"{table} is bound to {details['Location']}, not to {location}")
 
-    lines = positioned_scan(spark, [raw_dir], lambda reader: reader.table(table))
-    without_headers(split_lines(lines)).drop("file_name").createOrReplaceTempView(quoted(name))
-    return spark.table(quoted(name))
+    query = _VIEW.format(
+        columns=", ".join(INCIDENT_COLUMNS),
+        pieces=", ".join(f"get(pieces, {n}) AS {column}" for n, column in enumerate(INCIDENT_COLUMNS)),
+        split=f"split(value, ',', {len(INCIDENT_COLUMNS) + 1}) AS pieces",
+        folder=quoted(literal_path(location)),
+    )
+    view = f"{database}.{quoted(name)}"
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {query}")
+    return spark.table(view)

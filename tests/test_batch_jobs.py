@@ -1,14 +1,17 @@
 """What the batch jobs store, register and verify besides the rows that they return."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from sirenlake.plans.cleaning import jobs as cleaning_jobs
-from sirenlake.plans.cleaning.queries import clean_incidents
+from sirenlake.plans.cleaning.queries import clean_incidents, query_saved_clean_table
 from sirenlake.plans.exports.jobs import clean_csv_folder, report_on_raw_folder
 from sirenlake.plans.exports.queries import csv_simple_scan
 from sirenlake.schema import INCIDENT_COLUMNS
 from sirenlake.sources import parquet
+from sirenlake.sources.catalog import bind_raw_folder, use_database
 from sirenlake.sources.parquet import VerificationError
 from tests.awkward_city import csv_text
 from tests.records import file_lines, frame_of, incident, write_tables
@@ -76,6 +79,46 @@ def test_the_warehouse_job_binds_the_folder_in_place(spark, raw_dir, tmp_path):
     assert {path: path.read_bytes() for path in raw_dir.iterdir()} == before
 
 
+def test_another_session_reads_the_bound_folder_as_it_grows(spark, tmp_path):
+    raw = tmp_path / "raw [1] `50%`"
+    other = spark.newSession()
+    other.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    other.conf.set("spark.sql.files.openCostInBytes", 0)
+
+    def boroughs():
+        return Counter(row[0] for row in other.sql("SELECT boro_nm FROM town.incidents").collect())
+
+    try:
+        use_database(spark, "town")
+        bind_raw_folder(spark, str(raw))
+        assert boroughs() == {}
+        (raw / "1.csv").write_text(",,,,,header\n" + ",,,,,NORTH\n" * 200 + "\n")
+        assert boroughs() == {"NORTH": 200, None: 1}
+        (raw / "2.csv").write_text("\n,,,,,header\n,,,,,\n")
+        (raw / "3.csv").write_text(",,,,,header\n")
+        assert boroughs() == {"NORTH": 200, None: 1, "header": 1, "": 1}
+        described = other.catalog.listColumns("town.incidents")
+        assert tuple(column.name for column in described) == INCIDENT_COLUMNS
+    finally:
+        spark.sql("USE default")
+        spark.sql("DROP DATABASE town CASCADE")
+    assert len(list(raw.iterdir())) == 3
+
+
+def test_a_saved_clean_table_answers_without_its_input(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        cleaning_jobs.SavedCleanTable(spark, f"{tmp_path}/clean")
+    tables = write_tables(tmp_path / "tables", raw_incidents=RECORDS)
+    figures = sorted(query_saved_clean_table(spark, tables, str(tmp_path)).collect())
+    saved = sorted((tmp_path / "clean").iterdir())
+    assert ("borough", "NORTH", "avg_response_mins", 10.01) in figures
+    assert sorted(query_saved_clean_table(spark, "absent", str(tmp_path)).collect()) == figures
+    assert sorted((tmp_path / "clean").iterdir()) == saved
+
+    table = cleaning_jobs.SavedCleanTable(spark.newSession(), f"{tmp_path}/clean")
+    assert table.sql("SELECT count(*), sum(slow_response) FROM incidents").first() == (3, 1)
+
+
 def test_the_quick_scan_restores_plain_exports(spark, tmp_path):
     rows = [tuple(incident(number, typ_desc="A, B").values()) for number in range(6)]
     lines = [

@@ -2,7 +2,9 @@ import pytest
 
 from sirenlake.cli import main
 from sirenlake.plans.registry import all_queries
+from sirenlake.sources.filesystem import total_size
 from sirenlake.sources.tables import table_path
+from sirenlake.streaming.windows import HourlyCountsJob
 from tests.comparison import assert_matches_spec
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -31,6 +33,11 @@ def test_from_landing_to_sql(spark, awkward_tables, tmp_path, capsys):
     assert "-3.csv" in output_of("land", f"{raw}/-3.csv", "--raw", f"{tmp_path}/copy")
     assert "CAD_EVNT_ID" in output_of("inspect", f"{raw}/-3.csv", "--rows", "2", "--vertical")
     assert "avg_response_mins" in output_of("clean", "--raw", raw, "--output", lake)
+    assert "5000000000.csv" in output_of("files", raw)
+    assert "doubled" in output_of("clean", "--by-name", "--raw", raw, "--output", lake)
+    assert "slow_pct" in output_of("report", f"{lake}/clean", "--name", "hour")
+    assert "seven" in output_of("report", f"{lake}/clean", "--sql", "SELECT 7 seven FROM incidents")
+    spark.catalog.dropTempView("incidents")
 
     statement = "SELECT count(*) AS landed_rows FROM incidents"
     answer = output_of("warehouse", "--raw", raw, "--database", "from_cli", "--sql", statement)
@@ -44,11 +51,24 @@ def test_a_live_job_catches_up_and_shows_its_table(awkward_tables, tmp_path, cap
     assert "deliveries" in capsys.readouterr().out
 
 
+def test_a_job_that_needs_order_gets_an_unsorted_folder_sorted(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
+    feed = spark.read.parquet(table_path(awkward_tables, "incident_feed"))
+    feed.repartition(3).write.parquet(f"{tmp_path}/feed")
+    third = total_size(spark, f"{tmp_path}/feed") // 3
+    monkeypatch.setattr("sirenlake.streaming.sources.default_batch_bytes", lambda _: third)
+    main(["stream", "counts", "--source", f"{tmp_path}/feed", "--output", f"{tmp_path}/job"])
+    counts = HourlyCountsJob(spark, f"{tmp_path}/job").read()
+    assert_matches_spec(counts, "stream_hourly_borough_counts", awkward_tables)
+
+
 @pytest.mark.parametrize(
     "command",
     [
         "query label_balance --tables t --output o",
         "stream predictions --source s --output o",
+        "stream summary --source s --output o",
         "stream cleaning --kafka subscribe=calls --output o",
     ],
 )
