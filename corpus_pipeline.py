@@ -23,17 +23,17 @@ from sirenlake.sources.scratch import stage_table
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
     model = quality.fit_quality_model(docs, training_labels(spark, sf_dir, settings.QUALITY))
-    verdict = _unused_name(docs)
-    scored = quality.score_quality(docs, model, verdict)
-    return scored.where(F.col(verdict)["score"] >= settings.QUALITY.threshold).drop(verdict)
+    result = _unused_name(docs)
+    scored = quality.score_quality(docs, model, result)
+    return scored.where(F.col(result)["score"] >= settings.QUALITY.threshold).drop(result)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that their nearest labelled examples do not mark as toxic."""
     model = toxicity.fit_toxicity_model(docs, training_labels(spark, sf_dir, settings.TOXICITY))
-    verdict = _unused_name(docs)
-    scored = toxicity.score_toxicity(docs, model, verdict)
-    return scored.where(F.col(verdict)["score"] < settings.TOXICITY.threshold).drop(verdict)
+    result = _unused_name(docs)
+    scored = toxicity.score_toxicity(docs, model, result)
+    return scored.where(F.col(result)["score"] < settings.TOXICITY.threshold).drop(result)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +53,9 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     ranks, decoded = tokenizer_file(settings.BPE_RANKS), _unused_name(docs)
     both = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks, output=decoded)
-    is_restored = F.col(decoded) == F.coalesce("text", F.lit("")).cast("binary")
-    lost = F.raise_error(F.format_string("the ids of document %s do not restore its text", "doc_id"))
-    n_tokens = F.when(is_restored, F.size("token_ids").cast("long")).otherwise(lost)
+    is_restored = F.col(decoded) == F.expr("binary(make_valid_utf8(coalesce(text, '')))")
+    loss = F.format_string("the ids of document %s do not restore its text", "doc_id")
+    n_tokens = F.when(is_restored, F.size("token_ids").cast("long")).otherwise(F.raise_error(loss))
     return both.withColumn("n_tokens", n_tokens).drop("text", decoded)
 
 

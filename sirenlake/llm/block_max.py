@@ -54,7 +54,7 @@ class _Block:
 
 
 class BlockMaxIndex:
-    """An index of unit vectors. Similar examples should be neighbours, which tightens the bounds."""
+    """An index of unit vectors. Its bounds are tightest if similar examples lie together."""
 
     def __init__(self, examples: SparseRows, block_rows: int = BLOCK_ROWS):
         rows = np.arange(len(examples))

@@ -9,7 +9,7 @@ which is BPE by rank. Normalisation is the identity, so decoding is the inverse
 import struct
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa

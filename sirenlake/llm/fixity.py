@@ -46,7 +46,9 @@ class Differences(NamedTuple):
     nodes_compared: int
 
 
-def audit_replicas(index: DataFrame, primary: str, mirror: str, fan_out: int = FAN_OUT) -> DataFrame:
+def audit_replicas(
+    index: DataFrame, primary: str, mirror: str, fan_out: int = FAN_OUT
+) -> DataFrame:
     """``index`` with each record's ``primary_state`` and ``mirror_state`` in the two folders.
 
     Where the replicas agree both states are ``same``. Otherwise each copy is judged by itself:
@@ -59,7 +61,7 @@ def audit_replicas(index: DataFrame, primary: str, mirror: str, fan_out: int = F
     """
     folder = scratch_folder(index.sparkSession)
     replicas = {"primary": primary, "mirror": mirror}
-    trees = [hash_replica(index, own, f"{folder}/{name}", fan_out) for name, own in replicas.items()]
+    trees = [hash_replica(index, replicas[name], f"{folder}/{name}", fan_out) for name in replicas]
     findings = _diagnose(compare_trees(*trees).ranges, _records(index), primary, mirror)
     located = index.drop("primary_state", "mirror_state").join(
         findings, ["file_name", "offset"], "full"
@@ -87,7 +89,8 @@ def hash_replica(index: DataFrame, replica: str, output: str, fan_out: int = FAN
         with _open(f"{location}/{name}") as stream:
             buffered = pa.BufferedInputStream(stream, _READ_BYTES)
             leaves = [_leaf(buffered, start, end) for start, end in pairwise(edges)]
-        return pa.Table.from_pylist([{"file_name": name, **node} for node in _tree(leaves, fan_out)])
+        nodes = [{"file_name": name, **node} for node in _tree(leaves, fan_out)]
+        return pa.Table.from_pylist(nodes)
 
     # The index is small for the work it stands for, so its shuffle must not be coalesced.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -146,7 +149,7 @@ def _hasher(tag: int, start: int, end: int):
 
 
 def _leaf(stream: pa.NativeFile, start: int, end: int) -> tuple[int, int, bytes]:
-    """Hash the stream's next bytes, which stand at ``start``, up to ``end`` or as far as they go."""
+    """Hash the stream from ``start``, where it stands, up to ``end`` or as far as it goes."""
     hasher, left = _hasher(_LEAF, start, end), end - start
     while left and (part := stream.read(min(left, _READ_BYTES))):
         hasher.update(part)

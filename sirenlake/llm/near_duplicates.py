@@ -126,7 +126,8 @@ class _PrefixJoin:
         return members.join(group_pairs, "group").select("text_id", "centre")
 
     def _pairs_across_classes(self, members: DataFrame) -> DataFrame:
-        postings = _postings(members.select("group", "class", "size", "private", "prefix").distinct())
+        groups = members.select("group", "class", "size", "private", "prefix").distinct()
+        postings = _postings(groups)
         lists = postings.groupBy("shingle").agg(
             _most_central("class"),
             F.min("size").alias("smallest"),
@@ -181,7 +182,8 @@ class _PrefixJoin:
 
     def _signatures_allow(self) -> Column:
         """Each private shingle, and each bin of unequal parity, is in just one of two sets."""
-        unequal = (f"bit_count(a.signature[{i}] ^ b.signature[{i}])" for i in range(SIGNATURE_WORDS))
+        words = range(SIGNATURE_WORDS)
+        unequal = (f"bit_count(a.signature[{word}] ^ b.signature[{word}])" for word in words)
         overlap = f"(a.size - a.private + b.size - b.private - {' - '.join(unequal)}) DIV 2"
         return self._reaches(F.expr(overlap), F.expr("a.size + b.size"))
 

@@ -78,7 +78,7 @@ def nearest_neighbours(
 
 
 class Quantised(NamedTuple):
-    """Vectors with their int8 codes, and the squared length and the error of what those stand for."""
+    """Vectors with their int8 codes, and the squared length and error of each coded vector."""
 
     ids: np.ndarray
     exact: np.ndarray

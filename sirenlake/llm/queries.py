@@ -2,9 +2,13 @@
 
 A table folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
 quality, toxic) and ``embeddings`` (vec_id, embedding, label). Vocabularies are read from the folder
-that the environment variable ``TOKENIZER_DIR`` names.
+that the environment variable ``TOKENIZER_DIR`` names. Where SQL can state a query's result, a
+specification in DuckDB's dialect lies beside this module under the query's name.
 """
 
+from collections.abc import Callable
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,10 @@ from sirenlake.sources.scratch import scratch_folder
 from sirenlake.sources.tables import table_path
 
 
+def specification(query: Callable[[SparkSession, str], DataFrame]) -> str:
+    return Path(__file__).with_name(f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -47,7 +55,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, tables_dir, "documents")
     labels = training_labels(spark, tables_dir, settings.TOXICITY)
     scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
-    return scored.select(*_verdict(F.col("toxicity.score"), settings.TOXICITY), "toxicity.evidence")
+    return scored.select(*_prediction(F.col("toxicity.score"), settings.TOXICITY), "toxicity.evidence")
 
 
 def jaccard_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,8 +96,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, tables_dir, "documents")
     labels = training_labels(spark, tables_dir, settings.QUALITY)
     scored = quality.score_quality(documents, quality.fit_quality_model(documents, labels))
-    verdict = _verdict(F.col("quality.score"), settings.QUALITY)
-    return scored.select(*verdict, "quality.weakest_term")
+    prediction = _prediction(F.col("quality.score"), settings.QUALITY)
+    return scored.select(*prediction, "quality.weakest_term")
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +115,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(documents, **settings.MIX, keep=["doc_id"]).report()
 
 
-def _verdict(score: Column, task: settings.Task) -> list[Column]:
+def _prediction(score: Column, task: settings.Task) -> list[Column]:
     return [
         F.col("doc_id"),
         task.held_out.contains().alias("held_out"),

@@ -88,9 +88,9 @@ def shingle_sets(
         keys = unpack(answers["keys"], np.uint64)[0]
         by_key = keys.argsort()
         totals = np.append(unpack(answers["totals"], np.float32)[0][by_key], 1)
-        frequencies = totals[HashLookup(keys[by_key]).find(shingles >> dropped_bits << dropped_bits)]
+        places = HashLookup(keys[by_key]).find(shingles >> dropped_bits << dropped_bits)
         ids = chunk["chunk"][0].as_py() + chunks * np.arange(len(text_keys))
-        columns = _prefixes(shingles, frequencies, offsets, threshold)
+        columns = _prefixes(shingles, totals[places], offsets, threshold)
         return pa.table({"text_key": text_keys, "text_id": ids, **columns})
 
     dealt = texts.select(F.pmod(F.xxhash64("text_key"), F.lit(chunks)).alias("chunk"), "*")

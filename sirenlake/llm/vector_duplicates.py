@@ -169,7 +169,9 @@ def _scan(queries: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     return tile_join(*sides, ["scope", "dims"], scan, schema, _SCAN_BLOCK_VALUES)
 
 
-def _count_links(linked: np.ndarray, asking: pa.RecordBatch, offered: pa.Table) -> Iterator[pa.Table]:
+def _count_links(
+    linked: np.ndarray, asking: pa.RecordBatch, offered: pa.Table
+) -> Iterator[pa.Table]:
     query_ids = asking["id"].to_numpy()
     query_roots, candidate_roots = _roots(linked)
     ends = (

@@ -35,7 +35,8 @@ def test_only_pair_terms_can_learn_an_interaction():
     labels = ((rows[:, 1] > 0) ^ (rows[:, 3] > 0)).astype(int)
 
     def accuracy(model):
-        return ((model.probabilities(model.contributions(rows[3000:])) > 0.5) == labels[3000:]).mean()
+        scores = model.probabilities(model.contributions(rows[3000:]))
+        return ((scores > 0.5) == labels[3000:]).mean()
 
     assert accuracy(fit_additive_model(rows[:3000], labels[:3000], pairs=0)) < 0.6
     model = fit_additive_model(rows[:3000], labels[:3000], pairs=1)
@@ -109,7 +110,7 @@ def test_toxicity_on_held_out_and_odd_texts(spark):
     assert scores[900] > 0.9
     assert all(result.evidence == [] and result.score < 0.05 for result in results[901:])
 
-    uses = np.array([[text.lower().count(word) for word in INSULTS] for text in [*texts, late_rant]])
+    uses = np.array([list(map(text.lower().count, INSULTS)) for text in [*texts, late_rant]])
     idf = 1 + np.log((1 + len(results)) / (1 + (uses > 0).sum(axis=0)))
     weights = (uses > 0) * (1 + np.log(uses.clip(1))) * idf
     units = weights / np.linalg.norm(weights, axis=1, keepdims=True).clip(1)

@@ -71,7 +71,9 @@ def test_a_tie_links_and_a_large_family_costs_few_comparisons(spark, monkeypatch
     monkeypatch.setattr(near_duplicates._PrefixJoin, "_verify", counting)
     random = Random(1)
     original = prose(random, 200)
-    ties = [" ".join(f"{tag}{n}" for n in range(4 + size)) for tag, size in zip("aabb", (4, 5, 3, 4))]
+    # Four shingles within five are similar by exactly 0.8, and three within four fall short.
+    lengths = [("a", 8), ("a", 9), ("b", 7), ("b", 8)]
+    ties = [" ".join(f"{tag}{place}" for place in range(words)) for tag, words in lengths]
     texts = [*ties, original, *(edited(random, original, 2) for _ in range(1500))]
     found = duplicate_classes(documents_of(spark, texts)).orderBy("doc_id").collect()
     assert [row.component_id for row in found] == [0, 0, 2, 3, *[4] * 1501]

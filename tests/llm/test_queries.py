@@ -7,6 +7,7 @@ from collections import Counter
 from pathlib import Path
 from random import Random
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,7 +18,7 @@ from sirenlake.concurrency import concurrently
 from sirenlake.llm import queries
 from sirenlake.llm.subwords import read_ranks
 from sirenlake.sources.scratch import stage_table
-from tests.llm import test_byte_bpe, test_language_model, test_near_duplicates, test_token_files
+from tests.llm import test_byte_bpe, test_language_model, test_token_files
 from tests.llm.corpus import ODD_TEXTS, documents_of, edited, prose, with_clashing_columns
 from tests.llm.test_classifiers import junk, rant
 
@@ -65,8 +66,14 @@ def test_token_file_index(results, texts):
         start += len(ids)
 
 
-def test_jaccard_classes(results, texts):
-    assert results[queries.jaccard_classes] == test_near_duplicates.by_all_pairs(texts, 0.8, 5)
+@pytest.mark.parametrize("query", [queries.jaccard_classes, queries.nearest_vectors])
+def test_query_matches_its_specification(results, query):
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings"):
+            connection.read_parquet(str(TABLES / f"{name}.parquet")).create_view(name)
+        expected = connection.sql(queries.specification(query))
+        assert list(results[query][0].asDict()) == expected.columns
+        np.testing.assert_allclose(results[query], sorted(expected.fetchall()), rtol=1e-12)
 
 
 def test_language_model_scores(results, texts):
@@ -92,10 +99,8 @@ def test_classifiers_on_their_held_out_rows(results, texts, query, label, fold,
     assert np.mean([row.predicted == truth[row.doc_id] for row in judged]) >= 0.93
 
 
-def test_vector_queries_and_the_mix_cover_their_tables(results, texts):
+def test_embedding_duplicates_and_the_mix_cover_their_tables(results, texts):
     ids = sorted(pq.read_table(TABLES / "embeddings.parquet")["vec_id"].to_pylist())
-    asked = [(vec_id, rank) for vec_id in ids if vec_id % 100 == 0 for rank in range(1, 11)]
-    assert [row[:2] for row in results[queries.nearest_vectors]] == asked
     assert [row.vec_id for row in results[queries.embedding_duplicates]] == ids
     mix = results[queries.source_mix]
     assert len(mix) == len(texts)
@@ -112,8 +117,12 @@ def write_labels(folder, quality, toxic):
 def test_every_stage_takes_effect(spark, tmp_path):
     random = Random(1)
     kinds = random.choices(["clean", "junk", "toxic"], [6, 2, 2], k=600)
-    makers = {"clean": lambda: prose(random, 105), "junk": lambda: junk(random)}
-    texts = [makers.get(kind, lambda: rant(random, 5))() for kind in kinds]
+    makers = {
+        "clean": lambda: prose(random, random.randint(60, 150)),
+        "junk": lambda: junk(random),
+        "toxic": lambda: rant(random, 5),
+    }
+    texts = [makers[kind]() for kind in kinds]
     ids = {kind: {place for place, own in enumerate(kinds) if own == kind} for kind in set(kinds)}
     copies = [edited(random, texts[place], place % 2) for place in sorted(ids["clean"])[:40]]
     labelled = np.array(kinds[:400])

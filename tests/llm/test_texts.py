@@ -16,7 +16,8 @@ from sirenlake.llm.texts import Texts, tally, text_slices
 from tests.llm.corpus import ODD_TEXTS, words_of
 
 PIECES = [*"aA1 \n\t'.s\0\x1c\x85\xa0 　éà🚨", "'ll", "abcdefgh", "z" * 41]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=25).map("".join), max_size=6)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
+TEXTS = st.lists(st.none() | TEXT, max_size=6)
 EXAMPLES = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 
 
@@ -90,7 +91,8 @@ def test_tallies_that_overflow_memory_still_add_up(monkeypatch):
 def test_variable_length_coding_is_reversible(rows):
     values, counts = np.array(sum(rows, []), np.uint32), np.array(list(map(len, rows)), np.int64)
     coded = stream_vbyte.encode(values, offsets_of(counts))
-    assert stream_vbyte.decode(coded.control, coded.data.tobytes(), counts).tolist() == sum(rows, [])
+    decoded = stream_vbyte.decode(coded.control, coded.data.tobytes(), counts)
+    assert decoded.tolist() == values.tolist()
 
 
 def test_control_bytes_stand_apart_from_the_data():

@@ -36,7 +36,8 @@ def test_documents_come_back_in_order_across_shards(spark, configure, tmp_path,
 
     rows = read_token_files(spark, str(folder)).orderBy("start").collect()
     expected = ids_of(path, texts, end_id)
-    assert Counter((row.doc_id, tuple(row.token_ids)) for row in rows) == Counter(zip(ids, expected))
+    found = Counter((row.doc_id, tuple(row.token_ids)) for row in rows)
+    assert found == Counter(zip(ids, expected))
     assert [row.doc_id for row in rows] == [None, *sorted(ids[:-1])]
     lengths = (len(row.token_ids) for row in rows[:-1])
     assert [row.start for row in rows] == list(accumulate(lengths, initial=0))

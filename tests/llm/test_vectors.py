@@ -74,7 +74,7 @@ def test_duplicates_are_those_of_brute_force_also_beyond_the_largest_list(spark)
     arc[:, 0], arc[:, 1] = np.cos(0.15 * np.arange(25)), np.sin(0.15 * np.arange(25))
     vectors = np.vstack([*(cloud(random, *shape) for shape in shapes), arc, cloud(random, 300, 9)])
     ids = random.permutation(len(vectors)).tolist()
-    rows = [(vec_id, as_stored(vector), int(vec_id % 7 == 0)) for vec_id, vector in zip(ids, vectors)]
+    rows = list(zip(ids, as_stored(vectors), [int(vec_id % 7 == 0) for vec_id in ids]))
     rows += rows[::40]
     alone = [(1000 + place, vector, 0) for place, vector in enumerate([*UNUSABLE, [1.0]])]
     alone += [(2000, rows[0][1], None), (2001, rows[0][1], None), (2002, UNUSABLE[2], 0)]
