@@ -35,13 +35,14 @@ def is_one_record(text: str) -> Column:
 
 
 def raw_fields(record: str, most: int | None = None) -> Column:
-    """The record's fields as an array, quotes still on. Those after the first ``most`` may be joined.
+    """The record's fields as an array, quotes still on, without a closing carriage return.
 
-    A carriage return at the record's end is dropped.
+    Fields after the first ``most`` may be left joined.
     """
     text = F.expr(rf"trim(TRAILING '\r' FROM {quoted(record)})")
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"({_QUOTED_FIELD}|[^,]*+),"))
-    return F.when(text.contains('"'), fields).otherwise(F.split(text, ",", most + 1 if most else -1))
+    pieces = F.split(text, ",", most + 1 if most else -1)
+    return F.when(text.contains('"'), fields).otherwise(pieces)
 
 
 def unquote(field: str) -> Column:

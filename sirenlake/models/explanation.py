@@ -31,9 +31,10 @@ def feature_effects(model: SlowResponseModel) -> DataFrame:
     influence = F.expr("incidents * abs(log_odds_effect)")
     by_feature = dict(effects.groupBy("feature").agg(F.sum(influence)).collect())
     whole = sum(by_feature.values()) or 1.0
+    shares = _constant_map((feature, total / whole) for feature, total in by_feature.items())
     return (
         effects.withColumn("value_importance", influence / whole)
-        .withColumn("feature_importance", _constant_map(by_feature.items())[F.col("feature")] / whole)
+        .withColumn("feature_importance", shares[F.col("feature")])
         .orderBy(F.desc("feature_importance"), "feature", F.desc("value_importance"), "value")
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def as_measures(name: str, groups: DataFrame, key: Column, measures: dict[str, str]) -> DataFrame:
-    """Rows of ``report``, ``group_key``, ``measure`` and ``amount``. Amounts are SQL expressions."""
+    """Rows of ``report``, ``group_key``, ``measure`` and ``amount``, each amount given in SQL."""
     entries = ", ".join(f"'{measure}', {amount}" for measure, amount in measures.items())
     return groups.select(
         F.lit(name).alias("report"),

@@ -122,8 +122,9 @@ class CleanStore:
         if newer.rows:
             rows = self._clean_by_day(newer.frame.drop(*_PRECEDENCE))
             self.table.replace_rows(EVENT_ID, newer, rows)
-            day = utc_date("exported_at").alias("export_day")
-            self.applied.replace_rows(EVENT_ID, newer, newer.frame.select(EVENT_ID, *_PRECEDENCE, day))
+            receipts = newer.frame.select(EVENT_ID, *_PRECEDENCE)
+            dated = receipts.withColumn("export_day", utc_date("exported_at"))
+            self.applied.replace_rows(EVENT_ID, newer, dated)
 
     def changes_since(self, version: int) -> DataFrame:
         """Per day, its rows in an earlier version, and its rows, slow rows and seconds now."""

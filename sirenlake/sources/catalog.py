@@ -57,9 +57,10 @@ def bind_raw_folder(spark: SparkSession, raw_dir: str, name: str = "incidents")
     if files.qualified(details["Location"]) != location:
         raise ValueError(f"{table} is bound to {details['Location']}, not to {location}")
 
+    pieces = (f"get(pieces, {place}) AS {column}" for place, column in enumerate(INCIDENT_COLUMNS))
     query = _VIEW.format(
         columns=", ".join(INCIDENT_COLUMNS),
-        pieces=", ".join(f"get(pieces, {n}) AS {column}" for n, column in enumerate(INCIDENT_COLUMNS)),
+        pieces=", ".join(pieces),
         split=f"split(value, ',', {len(INCIDENT_COLUMNS) + 1}) AS pieces",
         folder=quoted(literal_path(location)),
     )

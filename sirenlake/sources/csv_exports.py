@@ -7,7 +7,7 @@ missing fields are null, surplus fields are dropped, empty lines are skipped and
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.csv_text import field_value, raw_fields, unquote
@@ -45,9 +45,8 @@ def read_csv_records(
 ) -> DataFrame:
     """``file_name``, ``is_header`` and ``columns``, bound by position, for every record."""
     records = read_record_texts(spark, paths)
-    values = (field_value(f"get(fields, {place})").alias(name) for place, name in enumerate(columns))
     split = evaluate_once(records, fields=raw_fields("record", len(columns)))
-    return split.select("file_name", "is_header", *values)
+    return split.select("file_name", "is_header", *_values(columns, "{}"))
 
 
 def read_csv_by_name(
@@ -83,8 +82,8 @@ def read_csv_by_name(
     placed = without_headers(records).join(
         places.hint("broadcast" if fits_broadcast(spark, size) else "merge"), "file_name"
     )
-    values = (field_value(f"get(fields, places[{n}])").alias(name) for n, name in enumerate(columns))
-    return NamedRecords(placed.select("file_name", *values), layouts.frame.drop("places"))
+    named = placed.select("file_name", *_values(columns, "places[{}]"))
+    return NamedRecords(named, layouts.frame.drop("places"))
 
 
 def read_csv_by_header(spark: SparkSession, path: str, quoted_lines: bool = False) -> DataFrame:
@@ -98,3 +97,9 @@ def read_csv_by_header(spark: SparkSession, path: str, quoted_lines: bool = Fals
     if not total_size(spark, path):
         reader = reader.schema(INCIDENT_SCHEMA)
     return reader.csv(literal_path(path))
+
+
+def _values(columns: Sequence[str], place: str) -> list[Column]:
+    """Each column's value among ``fields``. ``place`` formats its number into an index."""
+    fields = (f"get(fields, {place.format(number)})" for number in range(len(columns)))
+    return [field_value(field).alias(name) for field, name in zip(fields, columns)]

@@ -153,8 +153,8 @@ def _follow_splits(lines: DataFrame) -> DataFrame:
             row |= {name: asdict(reading) for name, reading in readings.items()}
             yield pa.RecordBatch.from_pylist([row], schema)
 
-    has_text = F.expr(r"line_text NOT IN ('', '\r')")
-    return lines.withColumn("has_text", has_text).drop("line_text").mapInArrow(follow, _SPLIT_SCHEMA)
+    marked = lines.withColumn("has_text", F.expr(r"line_text NOT IN ('', '\r')"))
+    return marked.drop("line_text").mapInArrow(follow, _SPLIT_SCHEMA)
 
 
 def _join_lines_in_order(lines: DataFrame) -> DataFrame:
@@ -179,7 +179,8 @@ def _join_crossing_lines(lines: DataFrame) -> DataFrame:
     """Join the lines of records that cross splits. They are measured first, to bound a task."""
     record = ["file_name", "crossing_record"]
     lines = stage(lines).frame
-    sizes = stage(lines.groupBy(*record).agg(F.expr("sum(octet_length(line_text) + 1) - 1 AS size")))
+    size = F.expr("sum(octet_length(line_text) + 1) - 1 AS size")
+    sizes = stage(lines.groupBy(*record).agg(size))
     apart = F.when(F.col("size") > csv_text.MAX_RECORD_BYTES, F.col("line_no"))
     return (
         lines.join(sizes.for_join(), record)

@@ -13,7 +13,7 @@ _LEAST_HOT_ROWS = 100
 
 
 def matching_keys(rows: DataFrame, key: str, listed: Staged) -> DataFrame:
-    """The rows of a narrow table whose key is listed. Repeats are dropped if it must be shuffled."""
+    """The rows of a narrow table whose key is listed. Before any shuffle, repeats are dropped."""
     if listed.join_hint(key) != "broadcast":
         rows = rows.distinct()
     return rows.join(listed.for_join(key), key, "left_semi")
@@ -33,7 +33,8 @@ def without_keys(rows: DataFrame, key: str, listed: Staged) -> DataFrame:
     hot_and_kept = hot.join(listed.for_join(key), key, "left_anti")
 
     def filtered(keys: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(keys.toDF("hot_key")), rows[key].eqNullSafe(F.col("hot_key")), how)
+        matches = F.col(key).eqNullSafe(F.col("hot_key"))
+        return rows.join(F.broadcast(keys.toDF("hot_key")), matches, how)
 
     others = filtered(hot, "left_anti").join(listed.for_join(key), key, "left_anti")
     return others.unionByName(filtered(hot_and_kept, "left_semi"))

@@ -27,7 +27,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     store, path = locate(FileSystem(spark, folder).qualified(folder))
     own = store.get_file_info(path)
     entries = [own] if own.is_file else store.get_file_info(fs.FileSelector(path))
-    files = [entry for entry in entries if entry.is_file and not _SIDECAR.fullmatch(entry.base_name)]
+    files = [one for one in entries if one.is_file and not _SIDECAR.fullmatch(one.base_name)]
     listing = {
         "file_name": pa.array([file.base_name for file in files], pa.string()),
         "size_bytes": pa.array([file.size for file in files], pa.int64()),

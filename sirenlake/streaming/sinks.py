@@ -190,15 +190,18 @@ class Ledger(UpsertTable):
         return self.stored_within([span[1:] for span in spans], batch_id)
 
     def stored_within(self, spans: list[tuple[int, int]], batch_id: int) -> DataFrame:
-        """At least what earlier batches stored within these spans of microseconds, ends included."""
+        """At least what earlier batches stored within these closed spans of microseconds."""
         folders = []
         for earlier in self._live(batch_id - 1):
             first, last = json.loads(self._files.read_text(self._span_file(earlier)))
-            overlaps = [(start, end) for start, end in spans if start <= last and first <= end]
-            for day in self._files.find(self._folder(earlier), "day=*") if overlaps else []:
-                number = _number_of(day.path)
-                if any(start // _DAY_MICROS <= number <= end // _DAY_MICROS for start, end in overlaps):
-                    folders.append(day.path)
+            days = [
+                range(start // _DAY_MICROS, end // _DAY_MICROS + 1)
+                for start, end in spans
+                if start <= last and first <= end
+            ]
+            for folder in self._files.find(self._folder(earlier), "day=*") if days else []:
+                if any(_number_of(folder.path) in wanted for wanted in days):
+                    folders.append(folder.path)
         if not folders:
             return self._scan([])
         starts, ends = zip(*spans)
@@ -210,8 +213,9 @@ class Ledger(UpsertTable):
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         moment, span = f"unix_micros({self._time})", Observation()
+        day = F.expr(f"({moment} - pmod({moment}, {_DAY_MICROS})) DIV {_DAY_MICROS}")
         by_day = (
-            rows.withColumn("day", F.expr(f"({moment} - pmod({moment}, {_DAY_MICROS})) DIV {_DAY_MICROS}"))
+            rows.withColumn("day", day)
             .hint("rebalance", "day")
             .observe(
                 span,

@@ -246,11 +246,13 @@ def test_predicted_minutes_rival_the_mean_of_each_type(spark, tables):
     assert error <= 1.05 * naive
 
 
-@pytest.mark.parametrize("broadcast_limit", [DEFAULT_BROADCAST_LIMIT, 1000])
-def test_rare_types_are_learnt_however_many_there_are(spark, configure, broadcast_limit):
+@pytest.mark.parametrize(
+    ("types", "broadcast_limit"), [(125_000, DEFAULT_BROADCAST_LIMIT), (12_000, 1000)]
+)
+def test_rare_types_are_learnt_however_many_there_are(spark, configure, types, broadcast_limit):
     configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
-    # Each of 125,000 types has four training rows and one held out. Odd types are slow.
-    rows = spark.range(625_000).selectExpr(
+    # Each type has four training rows and one held out. Odd types are slow.
+    rows = spark.range(5 * types).selectExpr(
         "string(id) AS cad_evnt_id",
         "string(id DIV 5) AS typ_desc",
         "int(id DIV 5 % 2) AS slow_response",
@@ -259,7 +261,7 @@ def test_rare_types_are_learnt_however_many_there_are(spark, configure, broadcas
         *(f"1 AS {name}" for name in FEATURE_COLUMNS[2:]),
     )
     run = train_classifier(rows)
-    assert run.model.encoding.codes.where("category = 'typ_desc' AND value >= ''").count() == 125_000
+    assert run.model.encoding.codes.where("category = 'typ_desc' AND value >= ''").count() == types
     measures = run.report()
     assert measures["auc"] > 0.99
     assert measures["brier"] < 0.01

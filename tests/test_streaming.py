@@ -328,7 +328,7 @@ def test_an_upsert_table_folds_its_batches(spark, tmp_path, monkeypatch):
 
 def test_a_lookup_opens_no_more_files_as_the_day_goes_on(spark, tmp_path):
     def receipts(*minutes):
-        return spark.createDataFrame([(minute, at(minute * 60)) for minute in minutes], ledger.schema)
+        return spark.createDataFrame([(n, at(n * 60)) for n in minutes], ledger.schema).coalesce(1)
 
     ledger = sinks.Ledger(spark, str(tmp_path), "id long, received_at timestamp", "received_at")
     for batch_id in range(19):
@@ -336,7 +336,8 @@ def test_a_lookup_opens_no_more_files_as_the_day_goes_on(spark, tmp_path):
         if batch_id in (2, 7, 14, 18):
             expire(ledger)
             recent = ledger.stored_around(receipts(batch_id, batch_id + 1), batch_id + 1)
-            assert ([row.id for row in recent.collect()], len(recent.inputFiles())) == ([batch_id], 1)
+            assert [row.id for row in recent.collect()] == [batch_id]
+            assert len(recent.inputFiles()) == 1
     whole_day = ledger.stored_around(receipts(0, 600), 19)
     assert (whole_day.count(), len(whole_day.inputFiles())) == (19, 5)
 
