@@ -11,10 +11,12 @@ verified. No other pair could change a class, so the classes are exact.
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirenlake.functions.evaluation import evaluate_once
 from sirenlake.functions.names import quoted
 from sirenlake.llm.shingle_sets import CHUNK_BYTES, SIGNATURE_WORDS, shingle_sets
 from sirenlake.operators.components import connected_components
@@ -24,6 +26,11 @@ from sirenlake.workers import ship_package
 _POSTINGS_PER_SLICE = 500
 
 
+class SimilarPairs(NamedTuple):
+    links: DataFrame
+    members: DataFrame
+
+
 def duplicate_classes(
     documents: DataFrame, threshold: float = 0.8, width: int = 5, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -56,6 +63,26 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, width: in
     return distinct.join(keepers, "row_key", "semi").select("row.*")
 
 
+def similar_pairs(documents: DataFrame, threshold: float = 0.8, width: int = 5) -> SimilarPairs:
+    """Every link of :func:`duplicate_classes` between two different texts.
+
+    ``members`` maps each ``doc_id`` to its ``representative``, the smallest id with the same text.
+    ``links`` holds each linked pair of representatives once, as ``one``, ``other`` and their
+    ``jaccard``. Their number grows with the square of a family of near copies, so ask for classes
+    where those suffice.
+    """
+    rows, sets, join = _prepare(documents, threshold, width, CHUNK_BYTES)
+    firsts = rows.groupBy("text_key").agg(F.min("doc_id").alias("representative"))
+    texts = stage_table(firsts.join(sets.select("text_key", "text_id"), "text_key")).frame
+    links = (
+        join.links()
+        .join(texts.selectExpr("text_id AS a", "representative AS one"), "a")
+        .join(texts.selectExpr("text_id AS b", "representative AS other"), "b")
+    )
+    members = rows.join(texts, "text_key").select("doc_id", "representative")
+    return SimilarPairs(links.select("one", "other", "jaccard"), members)
+
+
 def _text_key() -> Column:
     return F.expr("unhex(left(sha2(coalesce(text, ''), 256), 32))")
 
@@ -64,8 +91,10 @@ def _row_key(text_key: Column) -> Column:
     return F.concat_ws(":", F.hex(text_key), "doc_id").alias("row_key")
 
 
-def _classify(documents: DataFrame, threshold: float, width: int, chunk_bytes: int) -> DataFrame:
-    """Each row's ``doc_id``, ``text_key`` and ``size``, and the ``first`` row of its class."""
+def _prepare(
+    documents: DataFrame, threshold: float, width: int, chunk_bytes: int
+) -> tuple[DataFrame, DataFrame, "_PrefixJoin"]:
+    """The rows' ids and text keys, the distinct texts' sets, and the join of those."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     ship_package(documents.sparkSession)
@@ -77,10 +106,16 @@ def _classify(documents: DataFrame, threshold: float, width: int, chunk_bytes: i
     )
     sets = shingle_sets(keyed.drop("doc_id"), rows.totals["bytes"], width, ratio, chunk_bytes)
     sets = stage_table(sets).frame
-    classes = _PrefixJoin(sets.where("size(prefix) > 0"), ratio).classes()
+    # Groups whose hashes collide are merely expanded together.
+    grouped = sets.where("size(prefix) > 0").withColumn("group", F.xxhash64("size", "prefix"))
+    return rows.frame.drop("bytes"), sets, _PrefixJoin(grouped, ratio)
+
 
-    texts = _with_class(sets.select("text_key", "text_id", "size"), classes)
-    classified = stage_table(rows.frame.join(texts, "text_key").drop("bytes", "text_id")).frame
+def _classify(documents: DataFrame, threshold: float, width: int, chunk_bytes: int) -> DataFrame:
+    """Each row's ``doc_id``, ``text_key`` and ``size``, and the ``first`` row of its class."""
+    rows, sets, join = _prepare(documents, threshold, width, chunk_bytes)
+    texts = _with_class(sets.select("text_key", "text_id", "size"), join.classes())
+    classified = stage_table(rows.join(texts, "text_key").drop("text_id")).frame
     first = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, text_key)) AS first")
     # With both sides stored, the join takes the shape in which Spark splits a hot class.
     return classified.join(stage_table(classified.groupBy("class").agg(first)).frame, "class")
@@ -101,17 +136,21 @@ class _PrefixJoin:
 
     def classes(self) -> DataFrame:
         """``text_id`` and ``class`` of the texts that have links."""
-        # Groups whose hashes collide are merely expanded together.
-        members = self.sets.withColumn("group", F.xxhash64("size", "prefix")).drop("shared")
+        members = self.sets.drop("shared")
         links = stage_table(self._verify(self._pairs_with_centres(members))).frame
         classes = stage_table(connected_components(links).toDF("text_id", "class")).frame
 
         members = stage_table(_with_class(members, classes)).frame
-        further = stage_table(self._verify(self._pairs_across_classes(members)))
+        further = stage_table(self._verify(self._candidates(members, across_classes=True)))
         if not further.rows:
             return classes
         return connected_components(links.union(further.frame)).toDF("text_id", "class")
 
+    def links(self) -> DataFrame:
+        """All links ``a``, ``b`` between text ids, with their ``jaccard``."""
+        members = self.sets.drop("shared").withColumn("class", F.col("group"))
+        return self._verify(self._candidates(members, across_classes=False))
+
     def _pairs_with_centres(self, members: DataFrame) -> DataFrame:
         groups = members.groupBy("group", "size", "private", "prefix")
         postings = _postings(groups.agg(F.min("text_id").alias("leader")))
@@ -125,7 +164,8 @@ class _PrefixJoin:
         )
         return members.join(group_pairs, "group").select("text_id", "centre")
 
-    def _pairs_across_classes(self, members: DataFrame) -> DataFrame:
+    def _candidates(self, members: DataFrame, across_classes: bool) -> DataFrame:
+        """The pairs of text ids that pass every filter, all or only those of two classes."""
         groups = members.select("group", "class", "size", "private", "prefix").distinct()
         postings = _postings(groups)
         lists = postings.groupBy("shingle").agg(
@@ -134,19 +174,19 @@ class _PrefixJoin:
             F.ceil(F.count("*") / _POSTINGS_PER_SLICE).alias("slices"),
             F.expr("min(class) < max(class) AS is_mixed"),
         )
-        mixed = postings.join(stage_table(lists.where("is_mixed")).frame, "shingle").where(
-            self._reaches(F.col("rest"), F.col("size") + F.col("smallest"))
-        )
-        mixed = stage_table(mixed).frame
-        # Of two classes at least one is not the centre's. Its group probes each slice of the list.
-        probes = mixed.where("class <> centre.class").withColumn(
-            "slice", F.expr("explode(sequence(0, slices - 1))")
-        )
-        sliced = mixed.withColumn("slice", F.pmod(F.xxhash64("group", "class"), "slices"))
+        lists = stage_table(lists.where("is_mixed") if across_classes else lists).frame
+        can_link = self._reaches(F.col("rest"), F.col("size") + F.col("smallest"))
+        listed = stage_table(postings.join(lists, "shingle").where(can_link)).frame
+        sliced = listed.withColumn("slice", F.pmod(F.xxhash64("group", "class"), "slices"))
+        probes = listed.withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+        is_wanted = "a.group <= b.group"
+        if across_classes:
+            # Of two classes at least one is not the centre's, so the centre's need not probe.
+            probes, is_wanted = probes.where("class <> centre.class"), "a.class <> b.class"
         group_pairs = (
             probes.alias("a")
             .join(sliced.alias("b"), ["shingle", "slice"])
-            .where(F.expr("a.class <> b.class") & self._positions_allow())
+            .where(F.expr(is_wanted) & self._positions_allow())
             .selectExpr("a.group", "a.class", "b.group AS other_group", "b.class AS other_class")
             .distinct()
         )
@@ -160,16 +200,17 @@ class _PrefixJoin:
         )
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        """The links ``a``, ``b`` among pairs of text ids."""
+        """The links among pairs of text ids, by comparing their whole sets."""
         ordered = pairs.toDF("x", "y").where("x <> y")
         distinct = ordered.selectExpr("least(x, y) AS x", "greatest(x, y) AS y").distinct()
-        overlap = F.expr("size(array_intersect(a.shared, b.shared))")
-        return (
-            distinct.join(self.sets.alias("a"), F.expr("x = a.text_id"))
-            .join(self.sets.alias("b"), F.expr("y = b.text_id"))
-            .where(self._reaches(overlap, F.expr("a.size + b.size")))
-            .selectExpr("x AS a", "y AS b")
+        with_first = distinct.join(self.sets.alias("a"), F.expr("x = a.text_id"))
+        measured = evaluate_once(
+            with_first.join(self.sets.alias("b"), F.expr("y = b.text_id")),
+            overlap=F.expr("size(array_intersect(a.shared, b.shared))"),
+            both_sizes=F.expr("a.size + b.size"),
         )
+        links = measured.where(self._reaches(F.col("overlap"), F.col("both_sizes")))
+        return links.selectExpr("x AS a", "y AS b", "overlap / (both_sizes - overlap) AS jaccard")
 
     def _reaches(self, overlap: Column, both_sizes: Column) -> Column:
         """Whether sets of these sizes that share ``overlap`` shingles link, in whole numbers."""

@@ -1,13 +1,14 @@
 """The grouped prefix join finds the classes that comparing all pairs would."""
 
 from fractions import Fraction
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
 from sirenlake.llm import near_duplicates
-from sirenlake.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from sirenlake.llm.near_duplicates import drop_near_duplicates, duplicate_classes, similar_pairs
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents_of,
@@ -19,20 +20,22 @@ from tests.llm.corpus import (
 )
 
 
-def by_all_pairs(texts, threshold, width):
-    sets = [
+def sets_of(texts, width):
+    return [
         {tuple(words[start : start + width]) for start in range(max(len(words) - width, 0) + 1)}
         - {()}
         for words in map(words_of, texts)
     ]
-    least = Fraction(str(threshold))
 
-    def links(one, other):
-        common = len(one & other)
-        return common > 0 and common >= least * (len(one) + len(other) - common)
 
-    linked = np.array([[links(one, other) for other in sets] for one in sets])
-    ids = list(range(len(texts)))
+def jaccard(one, other):
+    common = len(one & other)
+    return common and Fraction(common, len(one) + len(other) - common)
+
+
+def by_all_pairs(texts, threshold, width):
+    sets, least, ids = sets_of(texts, width), Fraction(str(threshold)), list(range(len(texts)))
+    linked = np.array([[jaccard(one, other) >= least for other in sets] for one in sets])
     return list(zip(ids, map(len, sets), smallest_reachable(ids, linked)))
 
 
@@ -61,6 +64,18 @@ def test_classes_equal_those_of_all_pairs(spark, threshold, width, chunk_bytes):
     assert sorted(map(tuple, found)) == by_all_pairs(texts, threshold, width)
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    texts = [*families(Random(7)), *ODD_TEXTS[1:]]
+    links, members = similar_pairs(documents_of(spark, texts))
+    assert sorted(members.collect()) == list(enumerate(map(texts.index, texts)))
+
+    sets, pairs = sets_of(texts, 5), combinations(sorted(set(map(texts.index, texts))), 2)
+    measured = ((one, other, jaccard(sets[one], sets[other])) for one, other in pairs)
+    assert sorted((*sorted(row[:2]), row.jaccard) for row in links.collect()) == [
+        (one, other, float(share)) for one, other, share in measured if share >= Fraction(4, 5)
+    ]
+
+
 def test_a_tie_links_and_a_large_family_costs_few_comparisons(spark, monkeypatch):
     compared, verify = [], near_duplicates._PrefixJoin._verify
 
