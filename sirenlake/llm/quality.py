@@ -109,6 +109,7 @@ def score_quality(documents: DataFrame, model: AdditiveModel, output: str = "qua
     The latter names the feature or pair of features that counts most against the text. The score
     depends on the whole ``text`` alone, so equal texts tie. Null is scored as the empty text.
     Rows and other columns pass through without a shuffle; one named like ``output`` is replaced.
+    No rows give no rows.
     """
     ship_package(documents.sparkSession)
     names = [" x ".join(FEATURES[feature] for feature in term.features) for term in model.terms]

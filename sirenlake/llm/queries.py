@@ -55,7 +55,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, tables_dir, "documents")
     labels = training_labels(spark, tables_dir, settings.TOXICITY)
     scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
-    return scored.select(*_prediction(F.col("toxicity.score"), settings.TOXICITY), "toxicity.evidence")
+    prediction = _prediction(F.col("toxicity.score"), settings.TOXICITY)
+    return scored.select(*prediction, "toxicity.evidence")
 
 
 def jaccard_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,16 +97,15 @@ def fit_toxicity_model(
     labels: DataFrame,
     neighbours: int = 15,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = 20_000,
     min_lift: float = 8.0,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` labelled texts, where label 1 is toxic.
 
     A term is chosen if toxic examples use it at least ``min_lift`` times as often as clean ones,
-    and by more than chance explains; of these, the ``max_terms`` most significant. Copies of a
-    text are one example, toxic if any is. See :func:`~sirenlake.llm.labelled.labelled_texts` for
-    odd labels. Unless there are labels of both kinds, no term is chosen and all texts get one
-    score, which is low unless the examples are toxic.
+    and by more than chance explains. The sample thus bounds all that is collected and broadcast.
+    Copies of a text are one example, toxic if any is. See
+    :func:`~sirenlake.llm.labelled.labelled_texts` for odd labels. Unless there are labels of both
+    kinds, no term is chosen and all texts get one score, which is low unless the labels are toxic.
     """
     ship_package(documents.sparkSession)
     examples = stage_table(
@@ -115,7 +114,7 @@ def fit_toxicity_model(
         .agg(F.min("doc_id").cast("long").alias("doc_id"), F.max("label").alias("label")),
         toxic=F.count_if(F.col("label") == 1),
     )
-    hashes, is_firm = _choose_terms(examples, max_terms, min_lift)
+    hashes, is_firm = _choose_terms(examples, min_lift)
     vocabulary = _weigh_terms(documents, hashes)
     doc_ids, marks, uses, lengths = _collect_examples(examples.frame, vocabulary, max_examples)
     index = BlockMaxIndex(vocabulary.weigh(uses))
@@ -132,7 +131,7 @@ def score_toxicity(
     near ones in the fixed order of the index. A null or empty text, like any other without a
     chosen term, has no evidence and gets the score of such examples. The result depends on the
     whole ``text`` alone. Rows and other columns pass through without a shuffle; one named like
-    ``output`` is replaced.
+    ``output`` is replaced. Repeated rows tie, and no rows give no rows.
     """
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -153,7 +152,7 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes, words.offsets + np.searchsorted(longer, words.offsets)
 
 
-def _choose_terms(examples: Staged, max_terms: int, min_lift: float) -> tuple[np.ndarray, ...]:
+def _choose_terms(examples: Staged, min_lift: float) -> tuple[np.ndarray, np.ndarray]:
     """The chosen hashes in order, and whether each would be chosen with one toxic example less."""
     all_toxic, all_clean = examples.totals["toxic"], examples.rows - examples.totals["toxic"]
     if not all_toxic or not all_clean:
@@ -188,8 +187,6 @@ def _choose_terms(examples: Staged, max_terms: int, min_lift: float) -> tuple[np
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(is_chosen(toxic))
-        .orderBy(significance(toxic).desc(), "term")
-        .limit(max_terms)
         .select("term", is_chosen(toxic - 1).alias("is_firm"))
         .toArrow()
     )
