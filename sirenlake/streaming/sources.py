@@ -72,8 +72,8 @@ def replay_feed(job: StreamJob, archive: str, batch_bytes: int | None = None) ->
         job.drain(_on_all_cores(source, size), partitions)
         return
 
-    slices = _TimeSlices(spark, f"{job.output_dir}/replay", ceil(size / batch_bytes))
-    slices.drain(stream_parquet(spark, FEED_SCHEMA, archive))
+    slices = _TimeSlices(spark, f"{job.output_dir}/replay")
+    slices.take_in(archive, size, batch_bytes)
     waiting = slices.waiting()
     if len(waiting) > 1:
         query = job.start(slices.released(), partitions)
@@ -90,14 +90,22 @@ def replay_feed(job: StreamJob, archive: str, batch_bytes: int | None = None) ->
 
 
 class _TimeSlices(StreamJob):
-    """Sorts the files that its checkpoint has not seen yet into ``count`` slices of equal size."""
+    """An archive's messages, sorted into slices of time that wait to be released."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, count: int):
+    def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self._count = max(count, 1)
+        self._count = 1
         self._released = f"{output_dir}/released"
         self._files.make_folder(self._released)
 
+    def take_in(self, archive: str, size: int, slice_bytes: int) -> None:
+        """Slice the files that the checkpoint has not seen, whose size is the archive's growth."""
+        note = f"{self.output_dir}/archive_bytes"
+        before = int(self._files.read_text(note)) if self._files.exists(note) else 0
+        self._count = max(ceil((size - before) / slice_bytes), 1)
+        self.drain(stream_parquet(self.spark, FEED_SCHEMA, archive))
+        self._files.publish_text(note, str(size))
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(FEED_SCHEMA).parquet(f"{literal_path(self._released)}/*")
 

@@ -8,15 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sirenlake.plans.specs import spec_sql
-from sirenlake.sources.tables import TABLE_SCHEMAS, table_path
 
 
 def run_sql(sql: str, tables_dir: str) -> pa.Table:
     # Comparisons run side by side, so each keeps to one thread.
     with duckdb.connect(config={"threads": 1}) as connection:
-        for name in TABLE_SCHEMAS:
-            if Path(path := table_path(tables_dir, name)).exists():
-                connection.read_parquet(path).create_view(name)
+        for path in Path(tables_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
