@@ -61,7 +61,7 @@ class ResponseSummaryJob(StreamJob):
             raise FileExistsError(f"{self.summary.path} has already been started")
         records = clean(raw).withColumn("hundredths", hundredths_of())
         records = records.select(*StructType.fromDDL(_RECORD_SCHEMA).names)
-        records.write.mode("overwrite").parquet(self._history)
+        records.sortWithinPartitions(EVENT_ID).write.mode("overwrite").parquet(self._history)
         self.summary.upsert(_contribution(self._read_history(), sign=1, is_live=False), 0)
 
     def read(self) -> DataFrame:
