@@ -21,8 +21,8 @@ from sentencepiece import SentencePieceProcessor
 from sirenlake.functions.names import quoted
 from sirenlake.llm import subwords
 from sirenlake.llm.arrays import as_lists, from_lists, pack, spans, unpack
+from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.llm.texts import Texts, text_slices
-from sirenlake.workers import ship_package
 
 # Byte b is spelt U+0100 + b. None of these letters is white space or special to sentencepiece.
 _FIRST_LETTER = 0x100
@@ -77,7 +77,7 @@ def decode_ids(
 
 
 def _shared_codec(frame: DataFrame, ranks_path: str):
-    ship_package(frame.sparkSession)
+    prepare_tasks(frame.sparkSession)
     codec = ByteBpe(serialise_model(subwords.read_ranks(ranks_path)))
     return frame.sparkSession.sparkContext.broadcast(codec)
 

@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.llm.warc import BadRecord, parse_record
 from sirenlake.sources.filesystem import FileSystem, literal_path
 from sirenlake.sources.scratch import scratch_folder, stage
-from sirenlake.workers import locate, ship_package
+from sirenlake.workers import locate
 
 FAN_OUT = 16
 END_OF_FILE = 2**63 - 1
@@ -79,7 +80,7 @@ def hash_replica(index: DataFrame, replica: str, output: str, fan_out: int = FAN
     if fan_out < 2:
         raise ValueError("fan_out must be at least 2")
     spark = index.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     location = FileSystem(spark, replica).qualified(replica)
 
     def hash_file(records: pa.Table) -> pa.Table:

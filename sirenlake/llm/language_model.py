@@ -21,9 +21,9 @@ from sirenlake.llm import subwords
 from sirenlake.llm.arrays import HashLookup, as_lists, pack, reduce_rows, spans, unpack
 from sirenlake.llm.attention import Architecture, AttentionModel, Stream
 from sirenlake.llm.counting import count_ids, merge_tallies
+from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.llm.texts import Texts, text_slices
 from sirenlake.sources.scratch import Staged, stage_table
-from sirenlake.workers import ship_package
 
 SMOOTHING = 0.1
 
@@ -54,7 +54,7 @@ def score_texts(
     columns are ignored, and no rows give no rows. There is one phase per learning rate. The
     model, unlike the baseline, depends on how the rows are partitioned.
     """
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     held_out = is_held_out.eqNullSafe(True).alias("held_out")
     texts = documents.select("doc_id", held_out, F.make_valid_utf8("text").alias("text"))
     vocabulary = _count_words(texts.where("NOT held_out"))

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from sirenlake.functions.literals import array_literal
 from sirenlake.functions.names import quoted
 from sirenlake.llm.ordering import with_running_total
+from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.llm.udfs import word_count
 from sirenlake.sources.scratch import Staged, stage, stage_table
-from sirenlake.workers import ship_package
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -76,7 +76,7 @@ def mix_sources(
     go to the earlier source, and the same rows and seed give the same mix, however they are
     partitioned. No rows give an empty mix.
     """
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     kept = documents.columns if keep is None else keep
     sized = stage_table(
         documents.select(

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from sirenlake.functions.evaluation import evaluate_once
 from sirenlake.functions.names import quoted
 from sirenlake.llm.shingle_sets import CHUNK_BYTES, SIGNATURE_WORDS, shingle_sets
+from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.operators.components import connected_components
 from sirenlake.sources.scratch import stage_table
-from sirenlake.workers import ship_package
 
 _POSTINGS_PER_SLICE = 500
 
@@ -97,7 +97,7 @@ def _prepare(
     """The rows' ids and text keys, the distinct texts' sets, and the join of those."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     ratio = Fraction(threshold).limit_denominator(10_000)
     keyed = documents.select("doc_id", _text_key().alias("text_key"), "text")
     rows = stage_table(

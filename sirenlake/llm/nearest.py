@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.llm.arrays import ranks_in_runs
+from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.llm.vectors import BLOCK_VALUES, as_matrix, is_usable, tile_join
 from sirenlake.sources.scratch import stage_table
-from sirenlake.workers import ship_package
 
 _TILE_QUERIES = 256
 _TILE_CANDIDATES = 2048
@@ -47,7 +47,7 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_package(queries.sparkSession)
+    prepare_tasks(queries.sparkSession)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         heaps = _search_block(Quantised.of(asking), Quantised.of(offered), k)

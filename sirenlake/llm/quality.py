@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from sirenlake.llm.additive_model import AdditiveModel, fit_additive_model
 from sirenlake.llm.arrays import pack, reduce_rows, unpack
 from sirenlake.llm.labelled import MAX_EXAMPLES, labelled_texts
+from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.llm.texts import Texts, tally, text_slices
-from sirenlake.workers import ship_package
 
 # Kinds of bytes whose shares are measured. Any other byte is a symbol.
 _BYTE_KINDS = {
@@ -83,7 +83,7 @@ def fit_quality_model(
     :func:`~sirenlake.llm.labelled.labelled_texts` for odd labels. With labels of one kind every
     score leans that way, and without any it is 0.5.
     """
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,7 +111,7 @@ def score_quality(documents: DataFrame, model: AdditiveModel, output: str = "qua
     Rows and other columns pass through without a shuffle; one named like ``output`` is replaced.
     No rows give no rows.
     """
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     names = [" x ".join(FEATURES[feature] for feature in term.features) for term in model.terms]
 
     @F.arrow_udf("score double, weakest_term string")

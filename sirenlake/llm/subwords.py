@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from sirenlake.llm.arrays import offsets_of, pack, unpack
 from sirenlake.llm.texts import PUNCTUATION, WHITE_SPACE, Texts, is_among
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 5 << 20
 
 # What a byte-level BPE encodes separately: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

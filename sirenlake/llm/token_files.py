@@ -30,10 +30,11 @@ from sirenlake.llm.arrays import as_lists, from_lists, offsets_of, pack, spans,
 from sirenlake.llm.counting import count_ids
 from sirenlake.llm.files import publish
 from sirenlake.llm.ordering import total_of_earlier_ranges
+from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.llm.texts import Texts, text_slices
 from sirenlake.sources.filesystem import FileSystem, literal_path
 from sirenlake.sources.scratch import stage_table
-from sirenlake.workers import locate, ship_package
+from sirenlake.workers import locate
 
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("tokens", "<u4"), ("data_bytes", "<u4")])
 # The numbers of control bytes, data bytes and documents, then the magic.
@@ -64,7 +65,7 @@ def write_token_files(
     files = FileSystem(spark, folder)
     if files.exists(f"{folder}/manifest"):
         raise FileExistsError(folder)
-    ship_package(spark)
+    prepare_tasks(spark)
     encoder = _Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
     tokenised = stage_table(_tokenise(documents, encoder)).frame
     counts = count_ids(tokenised.select("ids"), encoder.dtype, encoder.id_count)
@@ -85,7 +86,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id``, ``start`` (the number of ids before it) and ``token_ids`` of each document."""
-    ship_package(spark)
+    prepare_tasks(spark)
     location = FileSystem(spark, folder).qualified(folder)
     reader = spark.read.schema(f"{_SHARD_SCHEMA}, range int")
     manifest = reader.parquet(literal_path(f"{folder}/manifest"))

@@ -24,9 +24,9 @@ from sirenlake.llm.arrays import HashLookup, as_lists, offsets_of, owners, pack,
 from sirenlake.llm.block_max import BlockMaxIndex, SparseRows
 from sirenlake.llm.counting import COUNTS_SCHEMA, merge_tallies, sparse_counts, sum_counts
 from sirenlake.llm.labelled import MAX_EXAMPLES, labelled_texts
+from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.llm.texts import PUNCTUATION, WHITE_SPACE, Texts, tally, text_slices
 from sirenlake.sources.scratch import Staged, stage_table
-from sirenlake.workers import ship_package
 
 STEM_BYTES = 6
 
@@ -107,7 +107,7 @@ def fit_toxicity_model(
     :func:`~sirenlake.llm.labelled.labelled_texts` for odd labels. Unless there are labels of both
     kinds, no term is chosen and all texts get one score, which is low unless the labels are toxic.
     """
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     examples = stage_table(
         labelled_texts(documents, labels, max_examples)
         .groupBy("text")
@@ -133,7 +133,7 @@ def score_toxicity(
     whole ``text`` alone. Rows and other columns pass through without a shuffle; one named like
     ``output`` is replaced. Repeated rows tie, and no rows give no rows.
     """
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(_RESULT_TYPE)

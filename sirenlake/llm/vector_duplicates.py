@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.names import quoted
 from sirenlake.llm.nn_descent import Descent
+from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.llm.vectors import is_usable, tile_join, unit_rows
 from sirenlake.operators.components import connected_components
 from sirenlake.sources.scratch import stage_table
-from sirenlake.workers import ship_package
 
 _log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def find_vector_duplicates(
     copies that link with each other. A row without an id links like the others, but names no
     component and is not kept. Other columns are ignored, and no rows give no rows.
     """
-    ship_package(embeddings.sparkSession)
+    prepare_tasks(embeddings.sparkSession)
     label = F.lit(0) if within is None else F.col(quoted(within))
     rows = embeddings.select("vec_id", label.alias("label"), F.col("embedding").alias("vector"))
     takes_part = F.col("label").isNotNull() & is_usable(F.col("vector"))

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from sirenlake.llm.arrays import offsets_of
 from sirenlake.llm.files import publish
+from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.llm.texts import PUNCTUATION
 from sirenlake.sources.filesystem import FileSystem, literal_path
-from sirenlake.workers import locate, ship_package
+from sirenlake.workers import locate
 
 FILE_BYTES = 64 << 20
 INDEX_SCHEMA = "file_name string, offset long, length long, page_id long, url string"
@@ -50,7 +51,7 @@ def write_warc(
     folder that already has an index is an error.
     """
     spark = pages.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     files = FileSystem(spark, folder)
     if files.exists(f"{folder}/index"):
         raise FileExistsError(folder)
@@ -96,7 +97,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_warc(index: DataFrame, folder: str) -> DataFrame:
     """``page_id``, ``url`` and ``html`` of the records in ``index``. A damaged one is an error."""
-    ship_package(index.sparkSession)
+    prepare_tasks(index.sparkSession)
     location = FileSystem(index.sparkSession, folder).qualified(folder)
 
     def read(entries: pa.Table) -> pa.Table:
