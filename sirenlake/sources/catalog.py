@@ -48,6 +48,7 @@ def bind_raw_folder(spark: SparkSession, raw_dir: str, name: str = "incidents")
     files.make_folder(location)
     database = quoted(spark.catalog.currentDatabase())
     table = f"{database}.{quoted(f'{name}_lines')}"
+    # The second option keeps Spark from taking the location for a pattern.
     spark.sql(
         f"CREATE EXTERNAL TABLE IF NOT EXISTS {table} (line_text STRING)"
         r" USING text OPTIONS (lineSep '\n', __globPaths__ false) LOCATION :location",
