@@ -5,8 +5,9 @@ sum the model predicts the class of the next token, and within a class tokens fo
 counts (Goodman, 2001). That is a proper distribution over the whole vocabulary, at a cost per
 token that does not depend on its size.
 
-A text is cut into blocks. Each block is the second half of a window that begins with the block
-before it, so windows overlap by half and every token is scored in exactly one of them.
+A text is cut into blocks. For scoring, each block is the second half of a window that begins with
+the block before it, so windows overlap by half and every token is scored in exactly one of them.
+Training lays the windows end to end and learns from all their places.
 """
 
 from collections.abc import Iterator
@@ -100,9 +101,7 @@ class AttentionModel:
         self.parameters = 0.1 * np.random.default_rng(seed).standard_normal(shape, np.float32)
         self.weights.output[-1] = np.log2(class_mass + 1e-9)
         self.weights.distance_bias[:] = -np.log1p(np.arange(architecture.window))
-
-        block = architecture.window // 2
-        self._distances = block + np.arange(block)[:, None] - np.arange(2 * block)
+        self._distances = np.subtract.outer(*[np.arange(architecture.window)] * 2)
 
     def copy(self) -> "AttentionModel":
         """A model that can learn without changing this one."""
@@ -122,6 +121,7 @@ class AttentionModel:
         """Ragged texts as a stream in which each one's ids and then its end are scored."""
         block, lengths = self.architecture.window // 2, np.diff(offsets)
         places = offsets_of((lengths // block + 2) * block)
+        places[-1] += -places[-1] % self.architecture.window
         is_scored = np.zeros(places[-1], bool)
         is_scored[ranges(places[:-1] + block, lengths)] = True
         tokens = np.full(places[-1] + 1, self.end_id, ids.dtype)
@@ -131,10 +131,10 @@ class AttentionModel:
 
     def log_probabilities(self, stream: Stream) -> np.ndarray:
         """The base-2 log probability of each text."""
-        weights = self.weights
+        weights, lead = self.weights, self.architecture.window // 2
         logs = self.log_share_in_class.take(stream.targets)
-        for seen, scored in self._steps(stream):
-            state = self._forward(weights, stream.inputs[seen], stream.targets[scored])
+        for seen, scored in self._steps(stream, lead):
+            state = self._forward(weights, stream.inputs[seen], stream.targets[scored], lead)
             logs[scored] += state.chosen_scores - np.log2(state.total_odds)
         return reduce_rows(np.add, logs * stream.is_scored, stream.offsets)
 
@@ -144,9 +144,9 @@ class AttentionModel:
         history = [np.full(len(weights.embeddings), 1, np.float32), *map(np.ones_like, weights[1:])]
         for stream in streams:
             tokens += int(stream.is_scored.sum())
-            for seen, scored in self._steps(stream):
+            for _, step in self._steps(stream, lead=0):
                 ids, (by_id, *slopes) = self.gradients(
-                    weights, stream.inputs[seen], stream.targets[scored], stream.is_scored[scored]
+                    weights, stream.inputs[step], stream.targets[step], stream.is_scored[step]
                 )
                 history[0][ids] += _row_sums(by_id**2) / by_id.shape[1]
                 by_id *= (learning_rate / np.sqrt(history[0].take(ids)))[:, None]
@@ -160,60 +160,62 @@ class AttentionModel:
         self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, is_scored: np.ndarray
     ) -> tuple[np.ndarray, Weights]:
         """The slopes of the summed loss in bits. That of the embeddings has a row per given id."""
-        state = self._forward(weights, inputs, targets)
-        width, block = self.architecture.width, self.architecture.window // 2
+        state, width = self._forward(weights, inputs, targets, lead=0), self.architecture.width
 
         # The slope of the logits is odds times scale; the scale goes into the narrower factors.
-        odds, scale = state.odds, is_scored / state.total_odds
+        odds, scale = state.odds, (is_scored / state.total_odds).repeat(width).reshape(-1, width)
         odds.ravel()[state.chosen] -= state.total_odds
-        d_hidden = _banded(odds, weights.output.T.copy()) * scale[:, None]
+        d_hidden = _banded(odds, weights.output.T.copy())
+        d_hidden *= scale
         d_hidden[:, -1] = 0
         d_context = (d_hidden @ weights.value.T).reshape(state.queries.shape)
         d_scores = d_context @ state.keys
         d_scores -= _row_sums(d_scores * state.attention)[..., None]
         d_scores *= state.attention
         d_queries = (d_scores @ state.windows).reshape(-1, width)
-        d_windows = d_scores.transpose(0, 2, 1) @ state.queries
-        d_windows += state.attention.transpose(0, 2, 1) @ d_context
+        d_embedded = d_queries @ weights.query_key.T
+        d_embedded += d_hidden
+        d_embedded += (d_scores.transpose(0, 2, 1) @ state.queries).reshape(-1, width)
+        d_embedded += (state.attention.transpose(0, 2, 1) @ d_context).reshape(-1, width)
 
-        d_embedded = np.zeros((len(d_windows) + 1, block, width), d_windows.dtype)
-        d_embedded[1:] = (d_hidden + d_queries @ weights.query_key.T).reshape(-1, block, width)
-        d_embedded[1:] += d_windows[:, block:]
-        d_embedded[:-1] += d_windows[:, :block]
         order = inputs.argsort(kind="stable")
         firsts = run_offsets(inputs[order])[:-1]
         distances = self._distances.clip(0).ravel()
         by_distance = np.bincount(distances, d_scores.sum(axis=0).ravel(), self.architecture.window)
         return inputs[order[firsts]].astype(np.intp), Weights(
-            embeddings=np.add.reduceat(d_embedded.reshape(-1, width).take(order, axis=0), firsts),
+            embeddings=np.add.reduceat(d_embedded.take(order, axis=0), firsts),
             query_key=_sum_of_outer_products(state.tokens, d_queries),
             value=_sum_of_outer_products(state.context, d_hidden),
-            output=_sum_of_outer_products(state.hidden * scale[:, None], odds),
+            output=_sum_of_outer_products(state.hidden * scale, odds),
             distance_bias=by_distance.astype(odds.dtype),
         )
 
-    def _steps(self, stream: Stream) -> Iterator[tuple[slice, slice]]:
-        """For each batch of windows, the places that it sees and those that it scores."""
-        block = self.architecture.window // 2
-        size = max(1, _TOKENS_PER_STEP // block) * block
-        for start in range(block, len(stream.inputs), size):
-            yield slice(start - block, start + size), slice(start, start + size)
-
-    def _forward(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> _Pass:
-        width, block = self.architecture.width, self.architecture.window // 2
+    def _steps(self, stream: Stream, lead: int) -> Iterator[tuple[slice, slice]]:
+        """For each batch of windows, the places that it sees and those that it predicts."""
+        size = max(1, _TOKENS_PER_STEP // self.architecture.window) * self.architecture.window
+        for start in range(lead, len(stream.inputs), size):
+            yield slice(start - lead, start + size), slice(start, start + size)
+
+    def _forward(
+        self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, lead: int
+    ) -> _Pass:
+        """A pass over windows whose first ``lead`` places are context from the window before."""
+        width, window = self.architecture.width, self.architecture.window
+        stride, distances = window - lead, self._distances[lead:]
         embedded = weights.embeddings.take(inputs, axis=0)
-        tokens = embedded[block:]
-        windows = sliding_window_view(embedded, (2 * block, width))[::block, 0]
-        keys = sliding_window_view(embedded.T.copy(), (width, 2 * block))[0, ::block]
-        queries = (tokens @ weights.query_key).reshape(-1, block, width)
+        tokens = embedded[lead:]
+        windows = sliding_window_view(embedded, (window, width))[::stride, 0]
+        keys = sliding_window_view(embedded.T.copy(), (width, window))[0, ::stride]
+        queries = (tokens @ weights.query_key).reshape(-1, stride, width)
 
         attention = queries @ keys
         np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
         # The causal mask: a token that comes later has a negative distance and no weight.
-        attention *= np.exp(weights.distance_bias)[self._distances] * (self._distances >= 0)
+        attention *= np.exp(weights.distance_bias)[distances] * (distances >= 0)
         attention /= _row_sums(attention)[..., None]
         context = (attention @ windows).reshape(-1, width)
-        hidden = tokens + context @ weights.value
+        hidden = context @ weights.value
+        hidden += tokens
         # The last unit is constant, which makes the last row of the output weights their bias.
         hidden[:, -1] = 1
 

@@ -36,9 +36,14 @@ def stream_of(model, texts):
 
 
 def next_token_probabilities(model, earlier):
-    """The model written out for one token, which sees its own block so far and the one before."""
-    weights, block = model.weights, model.architecture.window // 2
-    seen = [*[END] * (block + 1), *earlier][-(block + 1 + len(earlier) % block) :]
+    """In scoring, a token sees its own block so far and the one before."""
+    block = model.architecture.window // 2
+    return predict(model, [*[END] * (block + 1), *earlier][-(block + 1 + len(earlier) % block) :])
+
+
+def predict(model, seen):
+    """The model written out for one token."""
+    weights = model.weights
     embedded = weights.embeddings[seen[::-1]]
     odds = np.exp(embedded @ (embedded[0] @ weights.query_key) + weights.distance_bias[: len(seen)])
     hidden = embedded[0] + odds / odds.sum() @ embedded @ weights.value
@@ -62,19 +67,22 @@ def test_batched_windows_score_each_token_once_from_earlier_tokens_only(model, m
 
 
 def test_gradients_equal_finite_differences(model):
-    model.log_share_in_class = model.log_share_in_class.astype(np.float64)
+    def loss():
+        return -sum(
+            np.log2(predict(model, stream.inputs[place - place % 8 : place + 1])[target])
+            for place, target in enumerate(stream.targets)
+            if stream.is_scored[place]
+        )
+
     stream = stream_of(model, [np.random.default_rng(2).integers(0, END, 21), [3, 3]])
-    ids, slopes = model.gradients(
-        model.weights, stream.inputs, stream.targets[4:], stream.is_scored[4:]
-    )
+    ids, slopes = model.gradients(model.weights, stream.inputs, stream.targets, stream.is_scored)
     by_id = np.zeros_like(model.weights.embeddings)
     by_id[ids] = slopes.embeddings
     for weight, slope in zip(model.weights, slopes._replace(embeddings=by_id)):
         for place in np.ndindex(weight.shape):
-            before = model.log_probabilities(stream).sum()
+            before = loss()
             weight[place] += 1e-7
-            change = (before - model.log_probabilities(stream).sum()) / 1e-7
-            assert slope[place] == pytest.approx(change, abs=2e-3)
+            assert slope[place] == pytest.approx((loss() - before) / 1e-7, abs=2e-3)
 
 
 def test_attention_learns_what_the_last_token_cannot_tell():
