@@ -13,7 +13,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -109,7 +108,7 @@ class ByteBpe:
 
     def __init__(self, model: bytes):
         self._model = model
-        self._pattern = regex.compile(subwords.SPLIT_PATTERN)
+        self._pattern = subwords.split_pattern()
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:

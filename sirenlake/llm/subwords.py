@@ -7,15 +7,19 @@ tokenizer sees only the stretches that are new, and the texts' ids are gathered
 import base64
 import os
 import string
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
+import tiktoken
 
-from sirenlake.llm.arrays import offsets_of, pack, unpack
+from sirenlake.llm.arrays import offsets_of, pack, run_offsets, unpack
 from sirenlake.llm.texts import PUNCTUATION, WHITE_SPACE, Texts, is_among
 
 SLICE_BYTES = 5 << 20
@@ -46,6 +50,34 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+@cache
+def split_pattern() -> regex.Pattern:
+    """``SPLIT_PATTERN``, compiled to split as tiktoken does.
+
+    The two libraries may know different versions of Unicode. A character that only the newer one
+    takes for a letter or a digit would otherwise give a text other ids than its vocabulary expects.
+    """
+    pattern = SPLIT_PATTERN
+    for category in r"\p{L}", r"\p{N}":
+        if disputed := _disputed_ranges(category):
+            # Ruling out ASCII first spares most characters the search through the ranges.
+            pattern = pattern.replace(category, rf"[{category}~~[[^\0-\x7f]&&[{disputed}]]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
+def _disputed_ranges(category: str) -> str:
+    """The characters that just one of regex and tiktoken puts in ``category``, as ranges."""
+    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+    characters = codes.tobytes().decode("utf-32-le", errors="ignore")
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    # An encoding skips whatever its pattern does not match.
+    sieve = tiktoken.Encoding(category, pat_str=category, mergeable_ranks=ranks, special_tokens={})
+    matched = set(bytes(sieve.encode_ordinary(characters)).decode())
+    disputed = sorted(matched.symmetric_difference(regex.findall(category, characters)))
+    runs = run_offsets(np.array([ord(sign) - place for place, sign in enumerate(disputed)]))
+    return "".join(f"{disputed[start]}-{disputed[stop - 1]}" for start, stop in pairwise(runs))
+
+
 def cut_at_word_ends(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     """The texts in stretches that ``SPLIT_PATTERN`` splits alone as it does in place.
 

@@ -3,6 +3,7 @@
 from itertools import pairwise
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -35,6 +36,17 @@ def test_random_texts_encode_as_in_tiktoken_while_the_memo_overflows(name, monke
         assert codec.decode(pa.array(found)).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_is_a_letter_a_digit_or_a_sign_as_in_tiktoken():
+    # These merges happen only where a character shares a pre-token with the one before it.
+    merges = [before + bytes([byte]) for before in (b"a", b"1", b"!") for byte in range(256)]
+    tokens = [*(bytes([byte]) for byte in range(256)), *merges]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x34000)])
+    text = "".join(f" a{sign} 1{sign} !{sign}" for sign in characters)
+    ids, _ = ByteBpe(serialise_model(ranks)).encode(Texts.of(pa.array([text])))
+    assert np.array_equal(ids, tiktoken_of(ranks).encode_ordinary(text))
+
+
 def test_odd_and_repeated_rows_make_the_trip_there_and_back(spark):
     texts = [*ODD_TEXTS, *[prose(Random(1), 50)] * 3]
     documents = with_clashing_columns(documents_of(spark, texts, ids=[None] * len(texts)))
