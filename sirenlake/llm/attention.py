@@ -1,9 +1,9 @@
 """A small causal self-attention language model and its gradients, in numpy.
 
 One attention head with a learned bias per distance adds context to a token's embedding. From the
-sum the model predicts the class of the next token, and within a class tokens follow their corpus
-counts (Goodman, 2001). That is a proper distribution over the whole vocabulary, at a cost per
-token that does not depend on its size.
+sum the model predicts the class of the next token, and :mod:`~sirenlake.llm.token_classes` shares
+each class out. That is a proper distribution over the whole vocabulary, at a cost per token that
+does not depend on its size.
 
 A text is cut into blocks. For scoring, each block is the second half of a window that begins with
 the block before it, so windows overlap by half and every token is scored in exactly one of them.
@@ -20,6 +20,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from sirenlake.llm.arrays import offsets_of, ranges, reduce_rows, run_offsets
+from sirenlake.llm.token_classes import SpellingOrders, Successions, TokenClasses
 
 _TOKENS_PER_STEP = 4096
 # BLAS multiplies narrow matrices fastest in bands of about this many rows.
@@ -38,11 +39,12 @@ class Weights(NamedTuple):
 
 @dataclass(frozen=True)
 class Architecture:
-    """The ``width`` of embeddings, the tokens in a ``window`` and the number of ``classes``."""
+    """The ``width`` of embeddings, the tokens in a ``window``, and how finely ids are grouped."""
 
     width: int = 16
     window: int = 16
     classes: int = 64
+    endings: int = 256
 
     def shapes(self, id_count: int) -> Weights:
         square = self.width, self.width
@@ -76,30 +78,20 @@ class _Pass(NamedTuple):
 class AttentionModel:
     """The model over the ids that ``counts`` covers, the last of which ends a text.
 
-    Classes are stretches of ``spelling_order`` with about equal counts, so a class roughly stands
-    for how a token begins. All ``weights`` are views of the matrix ``parameters``.
+    All ``weights`` are views of the matrix ``parameters``.
     """
 
     def __init__(
-        self,
-        architecture: Architecture,
-        counts: np.ndarray,
-        spelling_order: np.ndarray,
-        seed: int = 0,
+        self, architecture: Architecture, counts: np.ndarray, orders: SpellingOrders, seed: int = 0
     ):
         self.architecture = architecture
         self.end_id = len(counts) - 1
-        mass = (counts + 0.1) / (counts + 0.1).sum()
-        middles = mass[spelling_order].cumsum() - mass[spelling_order] / 2
-        self.class_of = np.empty(len(counts), np.int16)
-        self.class_of[spelling_order] = middles * architecture.classes
-        class_mass = np.bincount(self.class_of, mass, architecture.classes)
-        self.log_share_in_class = np.log2(mass / class_mass[self.class_of]).astype(np.float32)
+        self.classes = TokenClasses(counts, orders, architecture.classes, architecture.endings)
 
         size = sum(map(prod, architecture.shapes(len(counts))))
         shape = -(-size // architecture.width), architecture.width
         self.parameters = 0.1 * np.random.default_rng(seed).standard_normal(shape, np.float32)
-        self.weights.output[-1] = np.log2(class_mass + 1e-9)
+        self.weights.output[-1] = np.log2(self.classes.class_mass + 1e-9)
         self.weights.distance_bias[:] = -np.log1p(np.arange(architecture.window))
         self._distances = np.subtract.outer(*[np.arange(architecture.window)] * 2)
 
@@ -129,10 +121,10 @@ class AttentionModel:
         is_scored[places[:-1] + block + lengths] = True
         return Stream(tokens[:-1], tokens[1:], is_scored, places)
 
-    def log_probabilities(self, stream: Stream) -> np.ndarray:
+    def log_probabilities(self, stream: Stream, successions: Successions) -> np.ndarray:
         """The base-2 log probability of each text."""
         weights, lead = self.weights, self.architecture.window // 2
-        logs = self.log_share_in_class.take(stream.targets)
+        logs = np.log2(successions.shares(stream.inputs, stream.targets))
         for seen, scored in self._steps(stream, lead):
             state = self._forward(weights, stream.inputs[seen], stream.targets[scored], lead)
             logs[scored] += state.chosen_scores - np.log2(state.total_odds)
@@ -220,7 +212,7 @@ class AttentionModel:
         hidden[:, -1] = 1
 
         scores = _banded(hidden, weights.output)
-        chosen = np.arange(0, scores.size, scores.shape[1]) + self.class_of.take(targets)
+        chosen = np.arange(0, scores.size, scores.shape[1]) + self.classes.class_of.take(targets)
         if scores.max() > _LARGEST_SCORE or scores.take(chosen).min() < -_LARGEST_SCORE:
             scores -= scores.max(axis=1, keepdims=True)
         chosen_scores = scores.take(chosen)

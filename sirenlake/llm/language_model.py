@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from sirenlake.llm import subwords
 from sirenlake.llm.arrays import HashLookup, as_lists, pack, reduce_rows, spans, unpack
 from sirenlake.llm.attention import Architecture, AttentionModel, Stream
-from sirenlake.llm.counting import count_ids, merge_tallies
+from sirenlake.llm.counting import COUNTS_SCHEMA, count_ids, merge_tallies
 from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.llm.texts import Texts, text_slices
+from sirenlake.llm.token_classes import SpellingOrders, Successions
 from sirenlake.sources.scratch import Staged, stage_table
 
 SMOOTHING = 0.1
@@ -62,9 +63,10 @@ def score_texts(
     read = stage_table(_read(texts, reader), ends=F.expr("count_if(NOT held_out)"))
 
     training = read.frame.where("NOT held_out")
-    counts = count_ids(training.select("ids"), reader.dtype, len(reader.spelling_order))
+    counts = count_ids(training.select("ids"), reader.dtype, len(reader.orders.forwards))
     counts[-1] = ends = read.totals["ends"]
-    model = AttentionModel(architecture, counts, reader.spelling_order)
+    model = AttentionModel(architecture, counts, reader.orders)
+    successions = _count_successions(model, training.select("ids"), reader.dtype)
     phase = F.pmod(F.xxhash64("doc_id"), F.lit(len(learning_rates)))
     for number, rate in enumerate(learning_rates):
         _train(model, training.where(phase == number).select("ids"), reader.dtype, rate)
@@ -75,12 +77,12 @@ def score_texts(
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(_gain(F, F.col("n"))).alias("rare_gain"))
     )
-    scored = _score(model, read.frame.drop("rare_words"), reader.dtype).join(rare, "row", "left")
+    scored = _score(model, successions, read.frame.drop("rare_words"), reader.dtype)
     train_tokens = vocabulary.totals["words"] + ends
     distinct = vocabulary.rows + (ends > 0)
     unseen = float(np.log10(SMOOTHING / (train_tokens + SMOOTHING * (distinct + 1))))
     gain = F.col("gain") + F.coalesce("rare_gain", F.lit(0)) + float(_gain(np, ends))
-    return scored.select(
+    return scored.join(rare, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -134,7 +136,8 @@ class _Reader:
         self._gains = np.append(_gain(np, frequent["n"].to_numpy()[order]), 0)
         self._ranks = ranks
         self._memo = subwords.WordMemo(list(map(len, sorted(ranks, key=ranks.get))), prefix=b" ")
-        self.spelling_order = np.array([*map(ranks.get, sorted(ranks)), len(ranks)])
+        spelt = sorted(ranks), sorted(ranks, key=lambda token: token[::-1])
+        self.orders = SpellingOrders(*np.array([[*map(ranks.get, by), len(ranks)] for by in spelt]))
         self.dtype = np.min_scalar_type(len(ranks))
 
     @cached_property
@@ -183,6 +186,20 @@ def _streams(model: AttentionModel, ids: pa.Array, dtype: np.dtype) -> Iterator[
         yield model.lay_out(*unpack(ids[rows], dtype))
 
 
+def _count_successions(model: AttentionModel, texts: DataFrame, dtype: np.dtype) -> Successions:
+    """Count what follows each kind of ending. Ids times kinds bound the rows collected."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        streams = (stream for batch in batches for stream in _streams(model, batch["ids"], dtype))
+        seen = (model.classes.pairs(own.inputs, own.targets)[own.is_scored] for own in streams)
+        for pairs, counts in merge_tallies(np.unique(own, return_counts=True) for own in seen):
+            yield pa.record_batch({"id": pairs.astype(np.int64), "n": counts})
+
+    partial = texts.mapInArrow(count, COUNTS_SCHEMA)
+    totals = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    return Successions(model.classes, totals["id"].to_numpy(), totals["n"].to_numpy())
+
+
 def _train(model: AttentionModel, texts: DataFrame, dtype: np.dtype, rate: float) -> None:
     """Move the model by the mean change of its copies, weighted by the tokens each has seen."""
 
@@ -203,10 +220,15 @@ def _train(model: AttentionModel, texts: DataFrame, dtype: np.dtype, rate: float
     model.parameters[total["row"].to_numpy()] += change / max(total["tokens"].to_numpy().sum(), 1)
 
 
-def _score(model: AttentionModel, texts: DataFrame, dtype: np.dtype) -> DataFrame:
+def _score(
+    model: AttentionModel, successions: Successions, texts: DataFrame, dtype: np.dtype
+) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(successions)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logs = [model.log_probabilities(own) for own in _streams(model, batch["ids"], dtype)]
+            streams = _streams(model, batch["ids"], dtype)
+            logs = [model.log_probabilities(stream, shared.value) for stream in streams]
             yield (
                 batch.drop_columns("ids")
                 .append_column("score", pa.array(np.concatenate(logs) * np.log10(2)))

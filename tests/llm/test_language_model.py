@@ -1,6 +1,7 @@
 """The attention model is causal, normalised and learns; the baseline equals plain counting."""
 
 from collections import Counter
+from itertools import pairwise
 from math import log10
 from random import Random
 
@@ -13,18 +14,21 @@ from sirenlake.llm.arrays import offsets_of
 from sirenlake.llm.attention import Architecture, AttentionModel
 from sirenlake.llm.language_model import score_texts
 from sirenlake.llm.subwords import read_ranks, tokenizer_file
+from sirenlake.llm.token_classes import DISCOUNT, SpellingOrders, Successions
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns, words_of
 from tests.llm.test_byte_bpe import tiktoken_of
 
 RANKS = tokenizer_file("byte_bpe_50k.tiktoken")
 IDS = 12
 END = IDS - 1
+ORDERS = SpellingOrders(np.arange(IDS), np.arange(IDS) * 5 % IDS)
+COUNTED = [np.random.default_rng(0).integers(0, END - 1, length).tolist() for length in (90, 0, 9)]
 
 
 @pytest.fixture
 def model():
     """An untrained model in double precision, with weights large enough to matter."""
-    model = AttentionModel(Architecture(6, 8, 5), np.arange(IDS), np.arange(IDS))
+    model = AttentionModel(Architecture(6, 8, 5, 4), np.arange(IDS), ORDERS)
     model.parameters = 5 * model.parameters.astype(np.float64)
     model.weights.output[-1] /= 5
     return model
@@ -35,20 +39,41 @@ def stream_of(model, texts):
     return model.lay_out(np.concatenate(texts).astype(np.uint16), offsets_of(lengths))
 
 
+def successions_of(model, texts):
+    previous, following = np.array([pair for text in texts for pair in pairs_of(text)]).T
+    pairs = model.classes.pairs(previous, following)
+    return Successions(model.classes, *np.unique(pairs, return_counts=True))
+
+
+def pairs_of(text):
+    return pairwise([END, *text, END])
+
+
+def shares_after(classes, previous):
+    """Every token's share of its class, by plain counting in ``COUNTED``."""
+    counts = np.zeros(IDS)
+    for before, token in (pair for text in COUNTED for pair in pairs_of(text)):
+        counts[token] += classes.ending_of[before] == classes.ending_of[previous]
+    is_rival = classes.class_of[:, None] == classes.class_of
+    spared = (1 + DISCOUNT * (is_rival @ counts.clip(max=1))) * classes.share_in_class
+    return ((counts - DISCOUNT).clip(0) + spared) / (is_rival @ counts + 1)
+
+
 def next_token_probabilities(model, earlier):
     """In scoring, a token sees its own block so far and the one before."""
     block = model.architecture.window // 2
-    return predict(model, [*[END] * (block + 1), *earlier][-(block + 1 + len(earlier) % block) :])
+    seen = [*[END] * (block + 1), *earlier][-(block + 1 + len(earlier) % block) :]
+    return predict(model, seen) * shares_after(model.classes, seen[-1])
 
 
 def predict(model, seen):
-    """The model written out for one token."""
+    """The network written out for one place: the probability of each id's class."""
     weights = model.weights
     embedded = weights.embeddings[seen[::-1]]
     odds = np.exp(embedded @ (embedded[0] @ weights.query_key) + weights.distance_bias[: len(seen)])
     hidden = embedded[0] + odds / odds.sum() @ embedded @ weights.value
     classes = 2 ** (np.append(hidden[:-1], 1) @ weights.output)
-    return (classes / classes.sum())[model.class_of] * 2.0**model.log_share_in_class
+    return (classes / classes.sum())[model.classes.class_of]
 
 
 def test_batched_windows_score_each_token_once_from_earlier_tokens_only(model, monkeypatch):
@@ -62,7 +87,8 @@ def test_batched_windows_score_each_token_once_from_earlier_tokens_only(model, m
         )
         for text in texts
     ]
-    assert model.log_probabilities(stream_of(model, texts)) == pytest.approx(expected, rel=1e-5)
+    scores = model.log_probabilities(stream_of(model, texts), successions_of(model, COUNTED))
+    assert scores == pytest.approx(expected, rel=1e-5)
     assert next_token_probabilities(model, texts[-2]).sum() == pytest.approx(1)
 
 
@@ -86,11 +112,12 @@ def test_gradients_equal_finite_differences(model):
 
 
 def test_attention_learns_what_the_last_token_cannot_tell():
-    model = AttentionModel(Architecture(16, 8, IDS), np.ones(IDS), np.arange(IDS))
+    model = AttentionModel(Architecture(16, 8, IDS), np.ones(IDS), ORDERS)
     random = np.random.default_rng(3)
     texts = [np.tile(random.integers(0, END, 3), 20) for _ in range(8000)]
     assert model.learn([stream_of(model, texts[100:])], 0.3) == 7900 * 61
-    assert -model.log_probabilities(stream_of(model, texts[:100])).mean() / 61 < 1
+    scores = model.log_probabilities(stream_of(model, texts[:100]), successions_of(model, [[]]))
+    assert -scores.mean() / 61 < 1
 
 
 def baseline(texts, held_out):
@@ -123,6 +150,7 @@ def test_scores_of_a_corpus_with_odd_rows(spark, broadcast_words):
     scores = np.array([row.score for row in rows])
     assert (np.isfinite(scores) & (scores < 0)).all()
     assert (scores[20:40] > scores[:20]).all()
+    assert all(row.score > row.base_score for row in rows[20:40])
     first, second = scores[-2 * len(ODD_TEXTS) :].reshape(2, -1)
     assert first == pytest.approx(second, rel=1e-5)
     assert first[:3] == pytest.approx([first[0]] * 3, rel=1e-5)
