@@ -143,3 +143,9 @@ class FileSystem:
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
         return folder
+
+    def release(self, folder: str) -> None:
+        """Remove one of this run's application folders early. Any other path is refused."""
+        if not self._fs.cancelDeleteOnExit(self._path(folder)):
+            raise ValueError(f"{folder} is not a folder that this application made for itself")
+        self._fs.delete(self._path(folder), True)

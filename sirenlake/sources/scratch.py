@@ -4,7 +4,9 @@ What is kept there outlives any executor.
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,6 +23,8 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 _BYTES_PER_FIELD = 16
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder.
@@ -40,11 +44,40 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared folder, good for as long as the application runs."""
-    root = shared_folder(spark).rstrip("/")
+    """A new folder in the shared folder, good for as long as the application runs.
+
+    One that is made within a step of :class:`Steps` lasts only until the next step has ended.
+    """
+    root = _scratch_root(spark)
     return FileSystem(spark, root).application_folder(f"{root}/sirenlake-")
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return _step_folder.get() or shared_folder(spark).rstrip("/")
+
+
+class Steps:
+    """Bounds the scratch space of a job in which each step reads only what the last one stored."""
+
+    def __init__(self, spark: SparkSession):
+        self._root = _scratch_root(spark)
+        self._files = FileSystem(spark, self._root)
+        self._last_folder: str | None = None
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """When the block ends without an error, the scratch folders of the step before it go."""
+        folder = self._files.application_folder(f"{self._root}/sirenlake-")
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
+        if self._last_folder:
+            self._files.release(self._last_folder)
+        self._last_folder = folder
+
+
 def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
     return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
