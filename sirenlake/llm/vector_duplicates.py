@@ -21,7 +21,7 @@ from sirenlake.llm.nn_descent import Descent
 from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.llm.vectors import is_usable, tile_join, unit_rows
 from sirenlake.operators.components import connected_components
-from sirenlake.sources.scratch import stage_table
+from sirenlake.sources.scratch import Steps, stage_table
 
 _log = logging.getLogger(__name__)
 
@@ -100,12 +100,14 @@ def _refine(
         )
         return 1 - (truth.frame.join(found, "id", "left").agg(F.avg(missed)).first()[0] or 0.0)
 
-    graph, steps = None, 0
+    graph, steps, scratch = None, 0, Steps(nodes.sparkSession)
     while True:
-        graph = descent.seed_step(nodes, graph, steps).frame
+        with scratch.step():
+            graph = descent.seed_step(nodes, graph, steps).frame
         steps, settled = steps + 1, False
         while not settled and steps < max_steps:
-            refined = descent.descent_step(nodes, graph, steps)
+            with scratch.step():
+                refined = descent.descent_step(nodes, graph, steps)
             graph, steps = refined.frame, steps + 1
             settled = refined.totals["new_links"] <= _SETTLED_SHARE * refined.totals["links"]
         recall = audit(graph) if truth.rows else 1.0
