@@ -17,7 +17,7 @@ from sirenlake.llm import byte_bpe, mixing, near_duplicates, quality, settings,
 from sirenlake.llm.queries import read_corpus_table, training_labels
 from sirenlake.llm.subwords import tokenizer_file
 from sirenlake.session import build_session
-from sirenlake.sources.scratch import stage_table
+from sirenlake.sources.scratch import Steps, stage_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +71,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads what the one before wrote as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
+    scratch = Steps(spark)
     for _, apply in STAGES:
-        docs = stage_table(apply(spark, docs, sf_dir)).frame
+        with scratch.step():
+            docs = stage_table(apply(spark, docs, sf_dir)).frame
     return docs
 
 
