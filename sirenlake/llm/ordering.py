@@ -1,4 +1,4 @@
-"""Running totals over a global order, without a window over all rows."""
+"""A global order and running totals over it, without a window over all rows."""
 
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
@@ -13,6 +13,30 @@ from sirenlake.functions.literals import array_literal
 from sirenlake.sources.scratch import stage_table
 
 
+def sort_in_ranges(
+    frame: DataFrame, sample: DataFrame, order: Sequence[str], ranges: int
+) -> DataFrame:
+    """All rows of ``frame``, sorted by the integer columns ``order`` across ``ranges`` partitions.
+
+    ``repartitionByRange`` computes its input twice, first to find the bounds. Here they come from
+    the collected keys of a small ``sample``, which decides only how even the partitions are.
+    Nulls come first.
+    """
+    keys, ascending = sample.select(*order), [(name, "ascending") for name in order]
+    seen = keys.toArrow().sort_by(ascending, null_placement="at_start")
+    places = np.unique(np.arange(ranges) * len(seen) // ranges)[1:]
+    bounds = array_literal(seen.take(places).to_pylist(), keys.schema.simpleString())
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.get(bounds, passed + step - 1) <= F.struct(*order)
+        return F.when(reached, passed + step).otherwise(passed)
+
+    # A binary search for the number of bounds that a row has reached.
+    steps = [1 << bit for bit in reversed(range(ranges.bit_length()))]
+    number = F.aggregate(array_literal(steps, "int"), F.lit(0), advance)
+    return frame.repartitionById(ranges, number).sortWithinPartitions(*order)
+
+
 def with_running_total(
     frame: DataFrame, order: Sequence[Column | str], amount: str, output: str
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from sirenlake.llm.near_duplicates import duplicate_classes
 from sirenlake.llm.nearest import nearest_neighbours
 from sirenlake.llm.nn_descent import Descent
 from sirenlake.llm.subwords import tokenizer_file
-from sirenlake.llm.udfs import ids_crc32, ids_sha256
+from sirenlake.llm.udfs import ids_sha256
 from sirenlake.llm.vector_duplicates import find_vector_duplicates
 from sirenlake.sources.scratch import scratch_folder
 from sirenlake.sources.tables import table_path
@@ -70,11 +70,11 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, tables_dir, "documents")
     tokenizer = tokenizer_file(settings.SHARD_TOKENIZER)
     token_files.write_token_files(documents, folder, tokenizer, settings.SHARD_END_ID)
-    return token_files.read_token_files(spark, folder).select(
+    return token_files.read_token_files(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_crc32(F.col("token_ids")).alias("ids_crc32"),
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

@@ -14,10 +14,12 @@ from sirenlake.llm.arrays import offsets_of, ranges, reduce_rows
 # By control byte: its four lengths, their sum, and which of the values' 16 bytes are stored.
 _LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3) + 1
 _GROUP_BYTES = _LENGTHS.sum(axis=1).astype(np.uint8)
-_STORED = (np.arange(4) < _LENGTHS[:, :, None]).reshape(256, 16)
+_STORED = np.arange(4) < _LENGTHS[:, :, None]
 # By control byte: where each value starts in the group's data, and the mask of its bits.
 _STARTS = _LENGTHS.cumsum(axis=1) - _LENGTHS
 _MASKS = ((1 << 8 * _LENGTHS) - 1).astype(np.uint32)
+# A product with this has the low two bits of each of four bytes side by side in its top byte.
+_GATHER_BITS = np.uint32(1 << 24 | 1 << 18 | 1 << 12 | 1 << 6)
 
 
 class Coded(NamedTuple):
@@ -33,11 +35,15 @@ def control_offsets(counts: np.ndarray) -> np.ndarray:
 
 
 def encode(values: np.ndarray, offsets: np.ndarray) -> Coded:
-    counts = np.diff(offsets)
-    padded = np.insert(values.astype("<u4", copy=False), np.repeat(offsets[1:], -counts % 4), 0)
-    extra = (padded > 0xFF).view(np.uint8) + (padded > 0xFFFF) + (padded > 0xFFFFFF)
-    control = extra[0::4] | extra[1::4] << 2 | extra[2::4] << 4 | extra[3::4] << 6
-    data = padded.view(np.uint8).compress(_STORED.take(control, axis=0).ravel())
+    """Code ragged rows. Values of a narrower type give the same bytes for less work."""
+    counts, width = np.diff(offsets), min(values.itemsize, 4)
+    values = values.astype(f"<u{width}", copy=False)
+    padded = np.insert(values, np.repeat(offsets[1:], -counts % 4), 0)
+    extra = np.zeros(len(padded), np.uint8)
+    for length in range(1, width):
+        extra += (padded >= 1 << 8 * length).view(np.uint8)
+    control = (extra.view("<u4") * _GATHER_BITS >> 24).astype(np.uint8)
+    data = padded.view(np.uint8).compress(_STORED[:, :, :width].take(control, axis=0).ravel())
     groups = control_offsets(counts)
     sizes = reduce_rows(np.add, _GROUP_BYTES.take(control), groups)
     return Coded(control, groups, data, offsets_of(sizes))
@@ -51,5 +57,5 @@ def decode(control: np.ndarray, data: bytes, counts: np.ndarray) -> np.ndarray:
         raise ValueError("control bytes, data bytes and counts do not fit together")
     starts = _STARTS.take(control, axis=0) + group_starts[:-1, None]
     words = np.ndarray(len(data) + 1, "<u4", data + bytes(4), strides=(1,))
-    padded = (words[starts] & _MASKS.take(control, axis=0)).ravel()
+    padded = (words.take(starts) & _MASKS.take(control, axis=0)).ravel()
     return np.delete(padded, ranges(4 * groups[:-1] + counts, -counts % 4))

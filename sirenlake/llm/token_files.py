@@ -13,7 +13,7 @@ byte, and are coded by :mod:`sirenlake.llm.stream_vbyte`. A folder holds:
 
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -27,13 +27,13 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from sirenlake.llm import stream_vbyte, subwords
 from sirenlake.llm.arrays import as_lists, from_lists, offsets_of, pack, spans, unpack
-from sirenlake.llm.counting import count_ids
+from sirenlake.llm.counting import COUNTS_SCHEMA, sparse_counts, sum_counts
 from sirenlake.llm.files import publish
-from sirenlake.llm.ordering import total_of_earlier_ranges
+from sirenlake.llm.ordering import sort_in_ranges, total_of_earlier_ranges
 from sirenlake.llm.tasks import prepare_tasks
 from sirenlake.llm.texts import Texts, text_slices
 from sirenlake.sources.filesystem import FileSystem, literal_path
-from sirenlake.sources.scratch import stage_table
+from sirenlake.sources.scratch import Staged, stage_table
 from sirenlake.workers import locate
 
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("no_id", "?"), ("tokens", "<u4"), ("data_bytes", "<u4")])
@@ -43,7 +43,11 @@ MAGIC = b"SVBTOK01"
 SHARD_BYTES = 64 << 20
 
 _SHARD_SCHEMA = "file_name string, n_documents long, n_tokens long, start_in_range long"
+_COUNTS = pa.list_(pa.struct({"id": pa.int64(), "n": pa.int64()}))
+_TOKENISED = pa.schema({"doc_id": pa.int64(), "ids": pa.binary(), "counts": _COUNTS})
 _IDS_PER_SLICE = 1 << 18
+_MOST_RANGES_PER_SHARD = 64
+_SAMPLED_PER_RANGE = 100
 
 
 def write_token_files(
@@ -67,15 +71,12 @@ def write_token_files(
         raise FileExistsError(folder)
     prepare_tasks(spark)
     encoder = _Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
-    tokenised = stage_table(_tokenise(documents, encoder)).frame
-    counts = count_ids(tokenised.select("ids"), encoder.dtype, encoder.id_count)
+    tokenised = stage_table(_tokenise(documents, encoder), documents=F.count("ids"))
+    counts = sum_counts(tokenised.frame.select(F.inline("counts")), encoder.id_count)
     ranking = np.argsort(-counts, kind="stable").astype("<u4")
 
     files.make_folder(f"{folder}/shards")
-    coded = _code(tokenised, np.argsort(ranking).astype(np.uint32), encoder.dtype)
-    # The stored row number splits a range that one doc_id would otherwise fill.
-    order = ["doc_id", F.xxhash64("control", "data"), "row"]
-    ordered = coded.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = _code_in_order(tokenised, ranking, encoder.dtype, shard_bytes)
     shards = _write_shards(ordered, files.qualified(f"{folder}/shards"), shard_bytes)
     with files.temporary_folder(f"{folder}/_") as pending:
         shards.withColumn("range", F.spark_partition_id()).write.parquet(f"{pending}/manifest")
@@ -84,13 +85,18 @@ def write_token_files(
         files.rename(f"{pending}/manifest", f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, ``start`` (the number of ids before it) and ``token_ids`` of each document."""
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """``doc_id``, ``start`` (the number of ids before it) and ``token_ids`` of each document.
+
+    The ids are an array or, if ``packed``, their bytes as little-endian uint32, which Spark moves
+    in one piece and not id by id.
+    """
     prepare_tasks(spark)
     location = FileSystem(spark, folder).qualified(folder)
     reader = spark.read.schema(f"{_SHARD_SCHEMA}, range int")
     manifest = reader.parquet(literal_path(f"{folder}/manifest"))
     start = F.col("start_in_range") + total_of_earlier_ranges(manifest, "range", "n_tokens")
+    as_column, ids_type = (pack, "binary") if packed else (as_lists, "array<int>")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = locate(location)
@@ -99,11 +105,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for shard in batch.to_pylist():
                 with store.open_input_file(f"{path}/shards/{shard['file_name']}") as stream:
-                    yield from _read_shard(stream, ranking, shard["start"])
+                    yield from _read_shard(stream, ranking, shard["start"], as_column)
 
     shards = manifest.select("file_name", start.alias("start"))
     return shards.repartition(max(manifest.count(), 1)).mapInArrow(
-        read, "doc_id long, start long, token_ids array<int>"
+        read, f"doc_id long, start long, token_ids {ids_type}"
     )
 
 
@@ -157,17 +163,38 @@ class _Encoder:
 
 
 def _tokenise(documents: DataFrame, encoder: _Encoder) -> DataFrame:
+    """The ``ids`` of each document, and from each task one more row with only their ``counts``."""
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shared.value.id_count, np.int64)
         for batch in batches:
             for rows, texts in text_slices(batch["text"], subwords.SLICE_BYTES):
                 ids = shared.value.encode(texts)
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
+                counts += np.bincount(unpack(ids, shared.value.dtype)[0], minlength=len(counts))
+                no_counts = pa.nulls(len(ids), _COUNTS)
+                yield pa.record_batch([batch["doc_id"][rows], ids, no_counts], schema=_TOKENISED)
+        totals = as_lists(sparse_counts(counts).to_struct_array(), [0, np.count_nonzero(counts)])
+        yield pa.record_batch([[None], [None], totals], schema=_TOKENISED)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    tokenised = texts.mapInArrow(tokenise, "doc_id long, ids binary")
-    return tokenised.withColumn("row", F.monotonically_increasing_id())
+    schema = f"doc_id long, ids binary, counts array<struct<{COUNTS_SCHEMA}>>"
+    return texts.mapInArrow(tokenise, schema).withColumn("row", F.monotonically_increasing_id())
+
+
+def _code_in_order(
+    tokenised: Staged, ranking: np.ndarray, dtype: np.dtype, shard_bytes: int
+) -> DataFrame:
+    rows = tokenised.frame.drop("counts").where(F.col("ids").isNotNull())
+    rank_of_id = np.argsort(ranking).astype(dtype)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    worthwhile = tokenised.column_bytes["ids"] * _MOST_RANGES_PER_SHARD // shard_bytes + 1
+    ranges = min(partitions, worthwhile)
+    share = min(1.0, _SAMPLED_PER_RANGE * ranges / max(tokenised.totals["documents"], 1))
+    coded = _code(rows, rank_of_id, dtype)
+    sample = _code(rows.sample(share, seed=0), rank_of_id, dtype)
+    # The stored row number splits a range that one doc_id would otherwise fill.
+    return sort_in_ranges(coded, sample, ["doc_id", "digest", "row"], ranges)
 
 
 def _code(tokenised: DataFrame, rank_of_id: np.ndarray, dtype: np.dtype) -> DataFrame:
@@ -187,7 +214,7 @@ def _code(tokenised: DataFrame, rank_of_id: np.ndarray, dtype: np.dtype) -> Data
                 )
 
     schema = "doc_id long, row long, n_tokens long, control binary, data binary"
-    return tokenised.mapInArrow(code, schema)
+    return tokenised.mapInArrow(code, schema).withColumn("digest", F.xxhash64("control", "data"))
 
 
 def _write_shards(ordered: DataFrame, location: str, shard_bytes: int) -> DataFrame:
@@ -239,7 +266,12 @@ def _sections(pieces: list[pa.RecordBatch], index: np.ndarray) -> list:
     return [*control, *data, index.tobytes(), footer]
 
 
-def _read_shard(stream: pa.NativeFile, ranking: np.ndarray, start: int) -> Iterator[pa.RecordBatch]:
+def _read_shard(
+    stream: pa.NativeFile,
+    ranking: np.ndarray,
+    start: int,
+    as_column: Callable[[np.ndarray, np.ndarray], pa.Array],
+) -> Iterator[pa.RecordBatch]:
     footer = stream.read_at(FOOTER.size, stream.size() - FOOTER.size)
     control_bytes, data_bytes, documents, magic = FOOTER.unpack(footer)
     if magic != MAGIC:
@@ -261,6 +293,6 @@ def _read_shard(stream: pa.NativeFile, ranking: np.ndarray, start: int) -> Itera
             {
                 "doc_id": pa.array(index["doc_id"][rows].copy(), mask=index["no_id"][rows].copy()),
                 "start": start + id_offsets[rows],
-                "token_ids": as_lists(ranking.take(ranks), offsets_of(counts[rows])),
+                "token_ids": as_column(ranking.take(ranks), offsets_of(counts[rows])),
             }
         )

@@ -1,7 +1,6 @@
 """Small vectorised column functions on texts and token ids."""
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -34,16 +33,6 @@ def ids_sha256(ids: Column) -> Column:
     return digest(ids)
 
 
-def ids_crc32(ids: Column) -> Column:
-    """The unsigned CRC-32 of a list of ids written as little-endian uint32."""
-
-    @F.arrow_udf("long")
-    def checksum(column: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row) for row in _id_rows(column)], pa.int64())
-
-    return checksum(ids)
-
-
 def _id_rows(column: pa.Array) -> Iterator[np.ndarray]:
     values, offsets = from_lists(column)
     ids = values.to_numpy().astype("<i4", copy=False)

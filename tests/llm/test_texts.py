@@ -95,6 +95,14 @@ def test_variable_length_coding_is_reversible(rows):
     assert decoded.tolist() == values.tolist()
 
 
+@EXAMPLES
+@given(st.lists(st.lists(st.sampled_from([0, 1, 255, 256, 257, 65535]))))
+def test_narrow_values_are_coded_like_wide_ones(rows):
+    values, offsets = np.array(sum(rows, []), np.uint32), offsets_of(list(map(len, rows)))
+    narrow = stream_vbyte.encode(values.astype(np.min_scalar_type(values.max(initial=0))), offsets)
+    assert all(map(np.array_equal, narrow, stream_vbyte.encode(values, offsets)))
+
+
 def test_control_bytes_stand_apart_from_the_data():
     coded = stream_vbyte.encode(np.array([1, 0x0302, 0x060504, 7, 8]), np.array([0, 5]))
     assert coded.control.tolist() == [0b00_10_01_00, 0]

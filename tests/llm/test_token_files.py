@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from sirenlake.llm import queries, token_files
 from sirenlake.llm.subwords import tokenizer_file
 from sirenlake.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns
@@ -48,6 +49,47 @@ def test_documents_come_back_in_order_across_shards(spark, configure, tmp_path,
     assert by_rank == sorted(by_rank, reverse=True)
 
 
+def test_sorting_does_not_code_the_corpus_a_second_time(spark, monkeypatch, tmp_path):
+    coded_rows, code = spark.sparkContext.accumulator(0), token_files._code
+
+    def count(batches):
+        for batch in batches:
+            coded_rows.add(len(batch))
+            yield batch
+
+    def counted(rows, *arguments):
+        return code(rows.mapInArrow(count, rows.schema), *arguments)
+
+    monkeypatch.setattr(token_files, "_code", counted)
+    documents = documents_of(spark, [f"text {number}" for number in range(5000)])
+    write_token_files(documents, str(tmp_path), BYTE_LEVEL, 2, shard_bytes=50_000)
+    assert 5000 <= coded_rows.value < 6000
+    rows = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.doc_id for row in rows] == list(range(5000))
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_copies_of_one_row_spread_over_the_shards(spark, tmp_path, doc_id):
+    documents = documents_of(spark, ["the same"] * 2000, [doc_id] * 2000)
+    write_token_files(documents, str(tmp_path), BYTE_LEVEL, 2, shard_bytes=50_000)
+    sizes = [row.n_documents for row in spark.read.parquet(str(tmp_path / "manifest")).collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 800
+
+
+def test_packed_ids_are_little_endian_uint32(spark, tmp_path):
+    write_token_files(documents_of(spark, ODD_TEXTS), str(tmp_path), BYTE_LEVEL, 70_000)
+    rows = sorted(read_token_files(spark, str(tmp_path), packed=True).collect())
+    found = [tuple(np.frombuffer(row.token_ids, "<u4").tolist()) for row in rows]
+    assert found == ids_of(BYTE_LEVEL, ODD_TEXTS, 70_000)
+
+
+def test_the_index_sends_no_ids_back_to_python(spark, capsys, tmp_path):
+    documents_of(spark, ["some words"]).write.parquet(str(tmp_path / "documents.parquet"))
+    queries.token_file_index(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+
+
 def test_an_empty_corpus_is_written_once(spark, tmp_path):
     write_token_files(documents_of(spark, []), str(tmp_path), BYTE_LEVEL, 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
