@@ -8,15 +8,20 @@ does not depend on its size.
 A text is cut into blocks. For scoring, each block is the second half of a window that begins with
 the block before it, so windows overlap by half and every token is scored in exactly one of them.
 Training lays the windows end to end and learns from all their places.
+
+With matrices this narrow, much of the time goes into moving them. Steps therefore work in the same
+few arrays, small enough for the processor's cache, and a result overwrites one that is done with.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from copy import copy
 from dataclasses import dataclass
-from math import gcd, prod
+from functools import cache, lru_cache, partial
+from math import gcd, log, prod
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 from numpy.lib.stride_tricks import sliding_window_view
 
 from sirenlake.llm.arrays import offsets_of, ranges, reduce_rows, run_offsets
@@ -25,6 +30,9 @@ from sirenlake.llm.token_classes import SpellingOrders, Successions, TokenClasse
 _TOKENS_PER_STEP = 4096
 # BLAS multiplies narrow matrices fastest in bands of about this many rows.
 _BAND_ROWS = 256
+# The classes' scores are the widest rows of a step, so only this many are held at a time.
+_TILE_ROWS = 8 * _BAND_ROWS
+_CACHE_LINE_BYTES = 64
 # Scores up to this size have exponentials that a float32 can hold and add up.
 _LARGEST_SCORE = np.float32(40)
 
@@ -61,14 +69,59 @@ class Stream(NamedTuple):
     offsets: np.ndarray
 
 
-class _Pass(NamedTuple):
-    tokens: np.ndarray
-    windows: np.ndarray
-    keys: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    context: np.ndarray
-    hidden: np.ndarray
+class _Workspace:
+    """The arrays for steps that predict ``places`` tokens, after ``lead`` tokens of context."""
+
+    def __init__(self, architecture: Architecture, dtype: np.dtype, lead: int, places: int):
+        width, window, classes = architecture.width, architecture.window, architecture.classes
+        self.lead, self.stride, self.band = lead, window - lead, gcd(places, _BAND_ROWS)
+        tile, widest = min(places, _TILE_ROWS), (lead + places) * max(width, window)
+        self._spares = [_aligned(dtype, max(widest, tile * classes)), _aligned(dtype, widest)]
+        self.embedded = _aligned(dtype, lead + places, width)
+        self.queries, self.context, self.hidden = (_aligned(dtype, places, width) for _ in range(3))
+        self.attention = _aligned(dtype, places, window)
+        self.transposed = self.spare(width, lead + places, number=1)
+        self.tokens = self.embedded[lead:]
+        self.windows = sliding_window_view(self.embedded, (window, width))[:: self.stride, 0]
+        self.keys = sliding_window_view(self.transposed, (width, window))[0, :: self.stride]
+        self.scale = _aligned(dtype, tile, width)
+        self.first_scores = np.arange(tile) * classes
+        unit = np.eye(gcd(places, 4), dtype=dtype)
+        self._repeaters = {columns: unit.repeat(columns, axis=1) for columns in (width, window)}
+
+    def spare(self, rows: int, columns: int, number: int = 0) -> np.ndarray:
+        """A matrix for a short-lived result. Number 1 takes the place of the keys."""
+        return self._spares[number][: rows * columns].reshape(rows, columns)
+
+    def by_window(self, rows: np.ndarray) -> np.ndarray:
+        return rows.reshape(-1, self.stride, rows.shape[1])
+
+    def by_band(self, rows: np.ndarray) -> np.ndarray:
+        return rows.reshape(-1, self.band, rows.shape[1])
+
+    def multiply(self, rows: np.ndarray, matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
+        np.matmul(self.by_band(rows), np.ascontiguousarray(matrix), out=self.by_band(out))
+        return out
+
+    def multiply_windows(self, rows: np.ndarray, each: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """The rows of every window times its own matrix in ``each``."""
+        np.matmul(self.by_window(rows), each, out=self.by_window(out))
+        return out
+
+    def outer_products(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The outer products of the rows, summed by band."""
+        return self.by_band(left).transpose(0, 2, 1) @ self.by_band(right)
+
+    def spread(self, values: np.ndarray, out: np.ndarray) -> np.ndarray:
+        """Each row filled with its value, by a product, since short rows are slow to broadcast."""
+        repeater = self._repeaters[out.shape[1]]
+        groups = len(values) // len(repeater)
+        np.matmul(values.reshape(groups, -1), repeater, out=out.reshape(groups, -1))
+        return out
+
+
+class _Prediction(NamedTuple):
+    rows: slice
     odds: np.ndarray
     total_odds: np.ndarray
     chosen: np.ndarray
@@ -125,20 +178,25 @@ class AttentionModel:
         """The base-2 log probability of each text."""
         weights, lead = self.weights, self.architecture.window // 2
         logs = np.log2(successions.shares(stream.inputs, stream.targets))
+        workspace = self._workspaces(lead)
         for seen, scored in self._steps(stream, lead):
-            state = self._forward(weights, stream.inputs[seen], stream.targets[scored], lead)
-            logs[scored] += state.chosen_scores - np.log2(state.total_odds)
+            own = logs[scored]
+            work = workspace(len(own))
+            self._attend(weights, stream.inputs[seen], work)
+            for tile in self._predict(weights, stream.targets[scored], work):
+                own[tile.rows] += tile.chosen_scores - np.log2(tile.total_odds)
         return reduce_rows(np.add, logs * stream.is_scored, stream.offsets)
 
     def learn(self, streams: Iterator[Stream], learning_rate: float) -> int:
         """Take Adagrad steps through every token of the streams; returns their number."""
-        weights, tokens = self.weights, 0
+        weights, tokens, workspace = self.weights, 0, self._workspaces(lead=0)
         history = [np.full(len(weights.embeddings), 1, np.float32), *map(np.ones_like, weights[1:])]
         for stream in streams:
             tokens += int(stream.is_scored.sum())
             for _, step in self._steps(stream, lead=0):
+                inputs, targets = stream.inputs[step], stream.targets[step]
                 ids, (by_id, *slopes) = self.gradients(
-                    weights, stream.inputs[step], stream.targets[step], stream.is_scored[step]
+                    weights, inputs, targets, stream.is_scored[step], workspace(len(inputs))
                 )
                 history[0][ids] += _row_sums(by_id**2) / by_id.shape[1]
                 by_id *= (learning_rate / np.sqrt(history[0].take(ids)))[:, None]
@@ -149,37 +207,57 @@ class AttentionModel:
         return tokens
 
     def gradients(
-        self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, is_scored: np.ndarray
+        self,
+        weights: Weights,
+        inputs: np.ndarray,
+        targets: np.ndarray,
+        is_scored: np.ndarray,
+        work: _Workspace | None = None,
     ) -> tuple[np.ndarray, Weights]:
         """The slopes of the summed loss in bits. That of the embeddings has a row per given id."""
-        state, width = self._forward(weights, inputs, targets, lead=0), self.architecture.width
+        places, width, window = len(inputs), self.architecture.width, self.architecture.window
+        work = work or self._workspaces(lead=0)(places)
+        self._attend(weights, inputs, work)
 
         # The slope of the logits is odds times scale; the scale goes into the narrower factors.
-        odds, scale = state.odds, (is_scored / state.total_odds).repeat(width).reshape(-1, width)
-        odds.ravel()[state.chosen] -= state.total_odds
-        d_hidden = _banded(odds, weights.output.T.copy())
-        d_hidden *= scale
+        d_hidden, by_output, backwards = work.hidden, [], weights.output.T.copy()
+        for rows, odds, total_odds, chosen, _ in self._predict(weights, targets, work):
+            hidden = work.hidden[rows]
+            scale = work.spread(is_scored[rows] / total_odds, out=work.scale[: len(hidden)])
+            np.subtract.at(odds.ravel(), chosen, total_odds)
+            hidden *= scale
+            by_output.append(work.outer_products(hidden, odds))
+            slopes = work.multiply(odds, backwards, out=d_hidden[rows])
+            slopes *= scale
         d_hidden[:, -1] = 0
-        d_context = (d_hidden @ weights.value.T).reshape(state.queries.shape)
-        d_scores = d_context @ state.keys
-        d_scores -= _row_sums(d_scores * state.attention)[..., None]
-        d_scores *= state.attention
-        d_queries = (d_scores @ state.windows).reshape(-1, width)
-        d_embedded = d_queries @ weights.query_key.T
+
+        by_value = work.outer_products(work.context, d_hidden)
+        d_context = work.multiply(d_hidden, weights.value.T, out=work.context)
+        d_scores = work.multiply_windows(d_context, work.keys, out=work.spare(places, window))
+        weighted = np.multiply(d_scores, work.attention, out=work.spare(places, window, number=1))
+        d_scores -= work.spread(_row_sums(weighted), out=weighted)
+        d_scores *= work.attention
+        by_pair = work.by_window(d_scores).sum(axis=0)
+        by_distance = np.bincount(self._distances.clip(0).ravel(), by_pair.ravel(), window)
+
+        d_queries = work.spare(places, width, number=1)
+        work.multiply_windows(d_scores, work.windows, out=d_queries)
+        by_query_key = work.outer_products(work.tokens, d_queries)
+        d_embedded = work.multiply(d_queries, weights.query_key.T, out=work.embedded)
         d_embedded += d_hidden
-        d_embedded += (d_scores.transpose(0, 2, 1) @ state.queries).reshape(-1, width)
-        d_embedded += (state.attention.transpose(0, 2, 1) @ d_context).reshape(-1, width)
+        for pairs, rows in (d_scores, work.queries), (work.attention, d_context):
+            reversed_pairs = work.by_window(pairs).transpose(0, 2, 1)
+            np.matmul(reversed_pairs, work.by_window(rows), out=work.by_window(work.hidden))
+            d_embedded += work.hidden
 
         order = inputs.argsort(kind="stable")
         firsts = run_offsets(inputs[order])[:-1]
-        distances = self._distances.clip(0).ravel()
-        by_distance = np.bincount(distances, d_scores.sum(axis=0).ravel(), self.architecture.window)
         return inputs[order[firsts]].astype(np.intp), Weights(
-            embeddings=np.add.reduceat(d_embedded.take(order, axis=0), firsts),
-            query_key=_sum_of_outer_products(state.tokens, d_queries),
-            value=_sum_of_outer_products(state.context, d_hidden),
-            output=_sum_of_outer_products(state.hidden * scale, odds),
-            distance_bias=by_distance.astype(odds.dtype),
+            embeddings=np.add.reduceat(_take_rows(d_embedded, order, out=work.hidden), firsts),
+            query_key=by_query_key.sum(axis=0),
+            value=by_value.sum(axis=0),
+            output=np.concatenate(by_output).sum(axis=0),
+            distance_bias=by_distance.astype(d_scores.dtype),
         )
 
     def _steps(self, stream: Stream, lead: int) -> Iterator[tuple[slice, slice]]:
@@ -188,49 +266,71 @@ class AttentionModel:
         for start in range(lead, len(stream.inputs), size):
             yield slice(start - lead, start + size), slice(start, start + size)
 
-    def _forward(
-        self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, lead: int
-    ) -> _Pass:
-        """A pass over windows whose first ``lead`` places are context from the window before."""
-        width, window = self.architecture.width, self.architecture.window
-        stride, distances = window - lead, self._distances[lead:]
-        embedded = weights.embeddings.take(inputs, axis=0)
-        tokens = embedded[lead:]
-        windows = sliding_window_view(embedded, (window, width))[::stride, 0]
-        keys = sliding_window_view(embedded.T.copy(), (width, window))[0, ::stride]
-        queries = (tokens @ weights.query_key).reshape(-1, stride, width)
-
-        attention = queries @ keys
+    def _workspaces(self, lead: int) -> Callable[[int], _Workspace]:
+        """Workspaces by size. That of the full steps outlasts those of the streams' last steps."""
+        return lru_cache(2)(partial(_Workspace, self.architecture, self.parameters.dtype, lead))
+
+    def _attend(self, weights: Weights, inputs: np.ndarray, work: _Workspace) -> None:
+        """Fill the workspace, from the embeddings of ``inputs`` up to the hidden states."""
+        distances = self._distances[work.lead :]
+        work.transposed[:] = _take_rows(weights.embeddings, inputs, out=work.embedded).T
+        queries = work.multiply(work.tokens, weights.query_key, out=work.queries)
+
+        attention = work.multiply_windows(queries, work.keys, out=work.attention)
         np.exp(attention.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=attention), out=attention)
         # The causal mask: a token that comes later has a negative distance and no weight.
-        attention *= np.exp(weights.distance_bias)[distances] * (distances >= 0)
-        attention /= _row_sums(attention)[..., None]
-        context = (attention @ windows).reshape(-1, width)
-        hidden = context @ weights.value
-        hidden += tokens
+        by_window = work.by_window(attention)
+        by_window *= np.exp(weights.distance_bias)[distances] * (distances >= 0)
+        attention /= work.spread(_row_sums(attention), out=work.spare(*attention.shape))
+        context = work.multiply_windows(attention, work.windows, out=work.context)
+        hidden = work.multiply(context, weights.value, out=work.hidden)
+        hidden += work.tokens
         # The last unit is constant, which makes the last row of the output weights their bias.
         hidden[:, -1] = 1
 
-        scores = _banded(hidden, weights.output)
-        chosen = np.arange(0, scores.size, scores.shape[1]) + self.classes.class_of.take(targets)
-        if scores.max() > _LARGEST_SCORE or scores.take(chosen).min() < -_LARGEST_SCORE:
-            scores -= scores.max(axis=1, keepdims=True)
-        chosen_scores = scores.take(chosen)
-        odds = np.exp2(scores, out=scores)
-        prediction = odds, _row_sums(odds), chosen, chosen_scores
-        return _Pass(tokens, windows, keys, queries, attention, context, hidden, *prediction)
-
-
-def _bands(rows: np.ndarray) -> np.ndarray:
-    return rows.reshape(-1, gcd(len(rows), _BAND_ROWS), rows.shape[1])
-
-
-def _banded(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (_bands(rows) @ matrix).reshape(len(rows), -1)
-
-
-def _sum_of_outer_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (_bands(left).transpose(0, 2, 1) @ _bands(right)).sum(axis=0)
+    def _predict(
+        self, weights: Weights, targets: np.ndarray, work: _Workspace
+    ) -> Iterator[_Prediction]:
+        """The classes' odds by tile of hidden states. A tile overwrites the one before."""
+        classes = self.classes.class_of.take(targets).astype(np.intp)
+        for start in range(0, len(targets), _TILE_ROWS):
+            rows = slice(start, start + _TILE_ROWS)
+            hidden = work.hidden[rows]
+            scores = work.spare(len(hidden), self.architecture.classes)
+            work.multiply(hidden, weights.output, out=scores)
+            chosen = work.first_scores[: len(hidden)] + classes[rows]
+            chosen_scores = scores.take(chosen)
+            if scores.max() > _LARGEST_SCORE or chosen_scores.min() < -_LARGEST_SCORE:
+                scores -= scores.max(axis=1, keepdims=True)
+                chosen_scores = scores.take(chosen)
+            odds = _exp2_in_place(scores)
+            yield _Prediction(rows, odds, _row_sums(odds), chosen, chosen_scores)
+
+
+def _aligned(dtype: np.dtype, *shape: int) -> np.ndarray:
+    """An empty array that starts on a cache line, so that no vector load straddles two."""
+    memory = np.empty(prod(shape) * dtype.itemsize + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
+
+
+def _take_rows(rows: np.ndarray, places: np.ndarray, out: np.ndarray) -> np.ndarray:
+    # In its default mode, take fills a temporary copy of ``out``.
+    return rows.take(places, axis=0, out=out, mode="clip")
+
+
+def _exp2_in_place(values: np.ndarray) -> np.ndarray:
+    # Without AVX-512, numpy computes exp2 one value at a time, at twice the cost of exp or more.
+    if _is_vectorised("exp") and not _is_vectorised("exp2"):
+        values *= log(2)
+        return np.exp(values, out=values)
+    return np.exp2(values, out=values)
+
+
+@cache
+def _is_vectorised(function: str) -> bool:
+    """Whether numpy has float32 code of ``function`` for this processor's vector extensions."""
+    loops = opt_func_info(f"^{function}$", "float32").get(function, {})
+    return any(not loop["current"].startswith("baseline") for loop in loops.values())
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -135,7 +135,6 @@ class _Reader:
         self._frequent = HashLookup(hashes[order])
         self._gains = np.append(_gain(np, frequent["n"].to_numpy()[order]), 0)
         self._ranks = ranks
-        self._memo = subwords.WordMemo(list(map(len, sorted(ranks, key=ranks.get))), prefix=b" ")
         spelt = sorted(ranks), sorted(ranks, key=lambda token: token[::-1])
         self.orders = SpellingOrders(*np.array([[*map(ranks.get, by), len(ranks)] for by in spelt]))
         self.dtype = np.min_scalar_type(len(ranks))
@@ -146,19 +145,24 @@ class _Reader:
             "subwords", pat_str=_WORD_PIECES, mergeable_ranks=self._ranks, special_tokens={}
         )
 
+    @cached_property
+    def _memo(self) -> subwords.HashedWordMemo:
+        tokens = sorted(self._ranks, key=self._ranks.get)
+        return subwords.HashedWordMemo(list(map(len, tokens)), self.dtype, prefix=b" ")
+
     def read(self, texts: Texts) -> dict[str, np.ndarray | pa.Array]:
         words = texts.words()
         hashes = words.hashes()
         places = self._frequent.find(hashes)
         rare = np.flatnonzero(places < 0)
         rare_offsets = np.searchsorted(rare, words.offsets)
-        ids, offsets = self._memo.encode(words.as_column(), words.offsets, self._tokenise)
+        ids, offsets = self._memo.encode(words, hashes, self._tokenise)
         return {
             "n_tokens": words.counts + 1,
             "known": words.counts - np.diff(rare_offsets),
             "gain": reduce_rows(np.add, self._gains.take(places), words.offsets),
             "rare_words": as_lists(hashes[rare].view(np.int64), rare_offsets),
-            "ids": pack(ids.astype(self.dtype), offsets),
+            "ids": pack(ids, offsets),
         }
 
     def _tokenise(self, strings: list[str]) -> Iterator[list[int]]:

@@ -20,7 +20,7 @@ import regex
 import tiktoken
 
 from sirenlake.llm.arrays import offsets_of, pack, run_offsets, unpack
-from sirenlake.llm.texts import PUNCTUATION, WHITE_SPACE, Texts, is_among
+from sirenlake.llm.texts import PUNCTUATION, WHITE_SPACE, Texts, Words, is_among
 
 SLICE_BYTES = 5 << 20
 
@@ -32,6 +32,7 @@ _WIDE_SPACE_ENDINGS = [
     int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
 ]
 _MEMO_BYTES = 12 << 20
+_MEMO_SLOT_BITS = 22
 _WORDS_PER_STRING = 64
 _STRINGS_PER_CALL = 64
 
@@ -121,7 +122,8 @@ class WordMemo:
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         known = pa.concat_arrays([self._words, new])
-        answers = pa.concat_arrays([self._ids, self._ask(new, tokenise)])
+        asked = pack(*_ask(new, self._prefix, tokenise, self._token_bytes))
+        answers = pa.concat_arrays([self._ids, asked])
 
         # Frequent words are met early, so the oldest are the ones worth keeping.
         kept = int(np.searchsorted(unpack(known)[1], _MEMO_BYTES, "right")) - 1
@@ -129,17 +131,67 @@ class WordMemo:
         ids, word_offsets = unpack(answers.take(places).take(coded.indices), np.uint32)
         return ids, word_offsets[offsets]
 
-    def _ask(self, words: pa.Array, tokenise: Tokenise) -> pa.Array:
-        """Tokenise words many to a string, where they stay apart, and part the ids by length."""
-        content, offsets = unpack(pc.binary_join_element_wise(self._prefix, words, b""))
-        joined = Texts(content.tobytes(), offsets[[0, -1]])
-        stays_apart = np.isin(offsets, unpack(cut_at_word_ends(joined)[0])[1], kind="table")
-        stays_apart[::_WORDS_PER_STRING] = stays_apart[-1] = False
-        bounds = pairwise(offsets[~stays_apart].tolist())
-        strings = (joined.content[start:end].decode() for start, end in bounds)
-        answers = chain.from_iterable(map(tokenise, _in_lists(strings, _STRINGS_PER_CALL)))
-        ids = np.fromiter(chain.from_iterable(answers), np.uint32)
-        return pack(ids, np.searchsorted(offsets_of(self._token_bytes.take(ids)), offsets))
+
+class HashedWordMemo:
+    """Like :class:`WordMemo`, for words that are known by their hashes.
+
+    A hash has one slot, which the first word to come keeps, so a lookup costs the same however
+    much is remembered. Words without a slot are tokenised once in each call that meets them.
+    """
+
+    def __init__(self, token_bytes: Sequence[int], dtype: np.dtype, prefix: bytes = b""):
+        self._token_bytes = np.array(token_bytes, np.int32)
+        self._dtype = dtype
+        self._prefix = prefix
+        # Entry 0 is no word. It stands in every free slot.
+        self._entries = np.zeros(1 << _MEMO_SLOT_BITS, np.int32)
+        self._hashes = np.zeros(1, np.uint64)
+        self._ids = pa.array([b""])
+
+    def encode(
+        self, words: Words, hashes: np.ndarray, tokenise: Tokenise
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of valid UTF-8 words, as values and offsets by text."""
+        entries = self._entries.take(_slots(hashes))
+        missed = np.flatnonzero((self._hashes.take(entries) != hashes) | (entries == 0))
+        coded = pa.array(hashes.take(missed)).dictionary_encode()
+        new_hashes, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        # Codes are given out in order, so their running maximum rises at each new word.
+        firsts = missed.take(run_offsets(np.maximum.accumulate(codes))[:-1])
+        ids, offsets = _ask(words.as_column(firsts), self._prefix, tokenise, self._token_bytes)
+        answers = pa.concat_arrays([self._ids, pack(ids.astype(self._dtype), offsets)])
+        entries[missed] = len(self._ids) + codes
+        self._remember(new_hashes, answers[len(self._ids) :])
+        ids, word_offsets = unpack(answers.take(entries), self._dtype)
+        return ids, word_offsets[words.offsets]
+
+    def _remember(self, hashes: np.ndarray, ids: pa.Array) -> None:
+        room = _MEMO_BYTES - self._ids.nbytes
+        free = np.flatnonzero(self._entries.take(_slots(hashes)) == 0)
+        kept = free[np.diff(unpack(ids)[1]).take(free).cumsum() <= room]
+        if len(kept):
+            self._entries[_slots(hashes[kept])] = len(self._ids) + np.arange(len(kept))
+            self._hashes = np.append(self._hashes, hashes[kept])
+            self._ids = pa.concat_arrays([self._ids, ids.take(kept)])
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _MEMO_SLOT_BITS)).view(np.int64)
+
+
+def _ask(
+    words: pa.Array, prefix: bytes, tokenise: Tokenise, token_bytes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Tokenise words many to a string, where they stay apart, and part the ids by length."""
+    content, offsets = unpack(pc.binary_join_element_wise(prefix, words, b""))
+    joined = Texts(content.tobytes(), offsets[[0, -1]])
+    stays_apart = np.isin(offsets, unpack(cut_at_word_ends(joined)[0])[1], kind="table")
+    stays_apart[::_WORDS_PER_STRING] = stays_apart[-1] = False
+    bounds = pairwise(offsets[~stays_apart].tolist())
+    strings = (joined.content[start:end].decode() for start, end in bounds)
+    answers = chain.from_iterable(map(tokenise, _in_lists(strings, _STRINGS_PER_CALL)))
+    ids = np.fromiter(chain.from_iterable(answers), np.uint32)
+    return ids, np.searchsorted(offsets_of(token_bytes.take(ids)), offsets)
 
 
 def _in_lists(strings: Iterator[str], size: int) -> Iterator[list[str]]:

@@ -70,9 +70,10 @@ class Words:
         hashes[longer] = np.fromiter(digests, np.uint64, len(longer))
         return hashes
 
-    def as_column(self) -> pa.Array:
-        """The words themselves, as a binary column."""
-        edges = np.column_stack([self.starts, self.starts + self.lengths]).ravel()
+    def as_column(self, places: np.ndarray | slice = slice(None)) -> pa.Array:
+        """The words themselves, or those at ascending ``places``, as a binary column."""
+        starts = self.starts[places]
+        edges = np.column_stack([starts, starts + self.lengths[places]]).ravel()
         with_gaps = pack(np.frombuffer(self.content, np.uint8), np.append(edges, len(self.content)))
         return with_gaps.take(np.arange(0, len(edges), 2))
 

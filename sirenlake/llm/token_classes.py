@@ -32,7 +32,7 @@ class TokenClasses:
         self.share_in_class = (mass / self.class_mass[self.class_of]).astype(np.float32)
 
     def pairs(self, previous: np.ndarray, following: np.ndarray) -> np.ndarray:
-        """One number for each ``previous`` id's kind of ending and the id or class after it."""
+        """One number for each ``previous`` id's kind of ending and the id after it."""
         return following.astype(np.int32) * self.endings + self.ending_of.take(previous)
 
 
@@ -51,18 +51,17 @@ class Successions:
         self._back_off = (left_over / totals).astype(np.float32)
 
     @cached_property
-    def _counted(self) -> np.ndarray:
-        table = np.zeros(len(self._classes.class_of) * self._classes.endings, np.float32)
-        table[self._pairs] = self._counted_shares
-        return table
+    def _shares(self) -> np.ndarray:
+        """The share of every pair, seen or not, worked out once in the process that scores."""
+        classes = self._classes
+        table = self._back_off.reshape(-1, classes.endings).take(classes.class_of, axis=0)
+        table *= classes.share_in_class[:, None]
+        table.ravel()[self._pairs] += self._counted_shares
+        return table.ravel()
 
     def shares(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """After any previous id, the shares of a class's tokens are positive and add up to 1."""
-        classes = self._classes
-        shares = self._back_off.take(classes.pairs(previous, classes.class_of.take(tokens)))
-        shares *= classes.share_in_class.take(tokens)
-        shares += self._counted.take(classes.pairs(previous, tokens))
-        return shares
+        return self._shares.take(self._classes.pairs(previous, tokens))
 
 
 def _equal_stretches(mass: np.ndarray, order: np.ndarray, stretches: int) -> np.ndarray:

@@ -1,19 +1,22 @@
 """The attention model is causal, normalised and learns; the baseline equals plain counting."""
 
+import tracemalloc
 from collections import Counter
-from itertools import pairwise
+from itertools import chain, pairwise
 from math import log10
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sirenlake.llm import attention
+from sirenlake.llm import attention, language_model, subwords
 from sirenlake.llm.arrays import offsets_of
 from sirenlake.llm.attention import Architecture, AttentionModel
 from sirenlake.llm.language_model import score_texts
 from sirenlake.llm.subwords import read_ranks, tokenizer_file
+from sirenlake.llm.texts import Texts, Words
 from sirenlake.llm.token_classes import DISCOUNT, SpellingOrders, Successions
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing_columns, words_of
 from tests.llm.test_byte_bpe import tiktoken_of
@@ -120,6 +123,80 @@ def test_attention_learns_what_the_last_token_cannot_tell():
     assert -scores.mean() / 61 < 1
 
 
+@pytest.mark.parametrize("sharpness", [1, 100])
+def test_tiles_change_neither_scores_nor_learning(model, monkeypatch, sharpness):
+    def outcome():
+        own = model.copy()
+        own.learn(streams, 0.1)
+        scores = [own.log_probabilities(stream, successions_of(own, COUNTED)) for stream in streams]
+        return np.concatenate([own.parameters.ravel(), *scores])
+
+    model.weights.output[:] *= sharpness
+    random = np.random.default_rng(4)
+    streams = [stream_of(model, [random.integers(0, END, length)]) for length in (150, 3, 90, 150)]
+    monkeypatch.setattr(attention, "_TOKENS_PER_STEP", 40)
+    whole = outcome()
+    monkeypatch.setattr(attention, "_BAND_ROWS", 8)
+    monkeypatch.setattr(attention, "_TILE_ROWS", 16)
+    assert outcome() == pytest.approx(whole, rel=1e-6)
+
+
+def test_scores_are_the_same_without_exp2_where_only_exp_is_vectorised(model, monkeypatch):
+    stream, successions = stream_of(model, COUNTED), successions_of(model, COUNTED)
+    monkeypatch.setattr(attention, "_is_vectorised", lambda function: True)
+    expected = model.log_probabilities(stream, successions)
+    monkeypatch.setattr(attention, "_is_vectorised", lambda function: function == "exp")
+    monkeypatch.delattr(np, "exp2")
+    assert model.log_probabilities(stream, successions) == pytest.approx(expected, rel=1e-6)
+
+
+def test_a_training_step_holds_few_bytes_per_token():
+    model = AttentionModel(Architecture(), np.ones(IDS), ORDERS)
+    length = 4 * attention._TOKENS_PER_STEP - model.architecture.window
+    stream = stream_of(model, [np.random.default_rng(5).integers(0, END, length)])
+    tracemalloc.start()
+    try:
+        assert model.learn([stream], 0.3) == length + 1
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak / attention._TOKENS_PER_STEP < 800
+
+
+def new_reader():
+    no_words = pa.table(dict.fromkeys(["word", "n"], pa.array([], pa.int64())))
+    return language_model._Reader(read_ranks(RANKS), no_words)
+
+
+def ids_read_by(reader, texts):
+    packed = reader.read(Texts.of(pa.array(texts, pa.string())))["ids"]
+    return [np.frombuffer(row, reader.dtype).tolist() for row in packed.to_pylist()]
+
+
+def test_each_distinct_word_is_copied_out_of_the_texts_once(monkeypatch):
+    def recorded(*arguments):
+        column = as_column(*arguments)
+        copied.extend(column.to_pylist())
+        return column
+
+    as_column, copied, reader = Words.as_column, [], new_reader()
+    monkeypatch.setattr(Words, "as_column", recorded)
+    first = ids_read_by(reader, ["one two One", "two three"])
+    assert ids_read_by(reader, ["one two one", "two three", "four one"])[:2] == first
+    assert copied == [b"one", b"two", b"three", b"four"]
+
+
+@pytest.mark.parametrize(("slot_bits", "memo_bytes"), [(22, 1 << 20), (3, 1 << 20), (22, 100)])
+def test_words_keep_their_ids_in_a_crowded_or_full_memo(monkeypatch, slot_bits, memo_bytes):
+    monkeypatch.setattr(subwords, "_MEMO_SLOT_BITS", slot_bits)
+    monkeypatch.setattr(subwords, "_MEMO_BYTES", memo_bytes)
+    reader, plain = new_reader(), [prose(Random(seed), 200) for seed in range(4)]
+    encode = reader._encoding.encode_ordinary
+    for texts in [None, ""], plain[:2], ODD_TEXTS, plain, ODD_TEXTS:
+        by_word = ([encode(f" {word}") for word in words_of(text)] for text in texts)
+        assert ids_read_by(reader, texts) == [list(chain.from_iterable(own)) for own in by_word]
+
+
 def baseline(texts, held_out):
     tokens = [[*words_of(text), " end"] for text in texts]
     counts = Counter(token for own, out in zip(tokens, held_out) if not out for token in own)
